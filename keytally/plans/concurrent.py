@@ -1,0 +1,14 @@
+"""Running independent writes side by side, so that small ones do not leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+    """Run all steps at once and return their results. If one fails, raise once all have ended."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

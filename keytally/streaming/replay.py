@@ -1,0 +1,34 @@
+"""Replaying a stored table as a stream, to backfill a streaming job from history."""
+
+import time
+
+from pyspark.sql import DataFrame
+
+from keytally.sources import storage
+from keytally.sources.scratch import scratch_path
+from keytally.streaming.base import watch_folder
+
+
+def replay(table: DataFrame, batches: int = 3, in_order_of: str | None = None) -> DataFrame:
+    """Every row of the table, unchanged, as a stream of about `batches` batches.
+
+    The rows are laid out as files in the shared scratch folder, several to a batch if the table is
+    large. With `in_order_of`, no batch holds a lower value of that column than an earlier batch.
+    """
+    spark = table.sparkSession
+    files_per_batch = max(table.rdd.getNumPartitions(), 1)
+    n_files = batches * files_per_batch
+    if in_order_of is None:
+        spread = table.repartition(n_files)
+    else:
+        spread = table.repartitionByRange(n_files, in_order_of)
+    folder = scratch_path(spark, "replay")
+    spread.write.parquet(folder)
+
+    if in_order_of is not None:
+        # The file source goes by modification time, and range partitions are named in order.
+        files = [name for name in storage.list_names(spark, folder) if name.startswith("part-")]
+        files.sort(key=lambda name: int(name.split("-")[1]))
+        for second, name in enumerate(files, int(time.time()) - len(files)):
+            storage.set_modified(spark, f"{folder}/{name}", second * 1000)
+    return watch_folder(spark, folder, table.schema.toDDL(), files_per_batch)
