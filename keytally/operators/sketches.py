@@ -60,6 +60,8 @@ def approx_frequent_tokens(corpus: DataFrame, one_in: int = 1000) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(token, {tracked})").alias("sketch"),
             F.count("*").alias("n"),
         )
+        # A constant key gives no row for an empty corpus, where a global aggregate would fail.
+        .groupBy(F.lit(WHOLE_CORPUS))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("n").alias("n_total"),

@@ -25,9 +25,14 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables}/{name}.parquet"
 
 
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the Parquet files at a path under the schema of one of the tables of `SCHEMAS`."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read one of the tables of `SCHEMAS` from a folder of tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
+    return read_as(spark, table_path(tables, name), name)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

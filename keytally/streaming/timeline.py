@@ -129,7 +129,7 @@ class WinnerChanges(_TimelineJob):
     def close(self) -> DataFrame:
         """End a stopped stream for good: write the events of all pending uploads, and return all."""
         last_batch = self._screened.latest_version()
-        if self._pending.latest_version() < last_batch or self._winners.latest_version() < last_batch:
+        if min(t.latest_version() for t in (self.late, self._pending, self._winners)) < last_batch:
             self._publish(last_batch)
         storage.pin_note(self.spark, f"{self.output}/{_CLOSED}", "")
         self._raise_events(self._pending.read(last_batch), last_batch + 1)
