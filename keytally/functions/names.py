@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keytally.functions.scalars import let
-from keytally.functions.text import contains_any, fold_case
+from keytally.functions.text import contains_any, drop_last_bytes, fold_case
 
 # Characters that would end a field or a line of a `key<TAB>value` file.
 FIELD_BREAKS = "\t\n\r"
@@ -17,7 +17,7 @@ def after_last(text: Column | str, delimiter: str) -> Column:
 
 def before_last(text: Column | str, delimiter: str) -> Column:
     """What precedes the last delimiter; the empty string if there is none."""
-    return F.left(text, F.length(text) - F.length(after_last(text, delimiter)) - len(delimiter))
+    return drop_last_bytes(text, F.octet_length(after_last(text, delimiter)) + len(delimiter.encode()))
 
 
 def is_helper_file(path: Column | str) -> Column:
@@ -33,7 +33,7 @@ def fits_one_field(name: Column) -> Column:
 
 def folder_of(path: Column | str) -> Column:
     """The path up to and including its last slash; the empty string without one."""
-    return F.left(path, F.length(path) - F.length(after_last(path, "/")))
+    return drop_last_bytes(path, F.octet_length(after_last(path, "/")))
 
 
 def folders_above(path: Column | str) -> Column:
@@ -53,6 +53,12 @@ def site_of(url: Column | str) -> Column:
     return F.coalesce(F.regexp_extract(fold_case(url), "://([^/?#]*)", 1), F.lit(""))
 
 
-def percent_decode(text: Column | str) -> Column:
+def digest(name: str) -> Column:
+    """A 16-byte stand-in for a name column, for shuffles that carry the name with every word."""
+    return F.unhex(F.md5(F.col(name).cast("string")))
+
+
+def percent_decode(text: Column) -> Column:
     """Undo the `%XX` escapes of a URI. A plus stays a plus, unlike in form data."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)

@@ -42,11 +42,18 @@ def lines(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*)(?:\r\n?|\n|\z)"), 1)
 
 
+def drop_last_bytes(text: Column | str, n: Column) -> Column:
+    """The text without its last `n` bytes. Unlike counting characters, this needs no scan."""
+    kept = F.greatest(F.octet_length(text) - n, F.lit(0))
+    encoded = (F.col(text) if isinstance(text, str) else text).cast("binary")
+    return F.substring(encoded, F.lit(1), kept).cast("string")
+
+
 def strip_tags(text: Column | str, replacement: str = " ") -> Column:
     """Replace each span from `<` to the next `>`. A `<` that is never closed is ordinary text."""
     # The regex never sees what follows the last `>`, where each `<` would search to the end in vain.
     tail = F.substring_index(text, ">", -1)
-    head = F.left(text, F.length(text) - F.length(tail))
+    head = drop_last_bytes(text, F.octet_length(tail))
     return F.concat(F.regexp_replace(head, "<[^>]*>", replacement), tail)
 
 

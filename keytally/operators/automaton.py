@@ -1,8 +1,9 @@
 """Finding hundreds of keywords in one pass over a text, with an Aho-Corasick automaton.
 
 Spark has no multi-pattern search: `contains` costs one pass per keyword, and its regex engine tries
-the branches of an alternation one at a time. So long lists are searched in Arrow batches. Each batch
-is reduced to its distinct tokens, and only those that hold a keyword reach Python code.
+the branches of an alternation one at a time. So long lists are searched in Arrow batches. NumPy
+first narrows a batch down to the few distinct tokens in which a keyword might start, and only those
+reach Python code.
 """
 
 import sys
@@ -18,18 +19,30 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keytally.functions.text import fold_case, spaced
+from keytally.functions.text import TOKEN_SEPARATORS, fold_case
 
 # Tasks receive this module's code with the plan, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task remembers the hits of this many tokens, if they are short enough to be likely to recur.
+# A task remembers the answers for this many tokens, if they are short enough to be likely to recur.
 REMEMBERED_TOKENS = 1 << 16
 REMEMBERED_LENGTH = 128
 
 # A list's id and one of its keywords. Terms are ordered list by list, each in matching order.
 Term = tuple[int, str]
 
+_TO_SPACES = bytes.maketrans(TOKEN_SEPARATORS.encode(), b" " * len(TOKEN_SEPARATORS))
+_PADDING = b" " * 8
+_HASH_BITS = 18
+
+
+def _prefix_hashes(padded: bytes, width: int) -> np.ndarray:
+    """For each position, a Fibonacci hash of the `width` bytes that start there."""
+    windows = np.ndarray(len(padded) - len(_PADDING), "<u8", padded, strides=1)
+    hashes = windows * np.uint64((0x9E3779B97F4A7C15 << 8 * (8 - width)) % 2**64)
+    hashes >>= np.uint64(64 - _HASH_BITS)
+    return hashes.view(np.int64)
+
 
 class _Automaton:
     """Searches for all terms at once, and answers with their places in the term list."""
@@ -37,10 +50,13 @@ class _Automaton:
     def __init__(self, terms: Sequence[Term]):
         self.list_ids = [list_id for list_id, _ in terms]
         self.keywords = [keyword for _, keyword in terms]
+        self._width = min([8, *(len(keyword.encode()) for keyword in self.keywords)])
+        self._is_prefix = np.zeros(1 << _HASH_BITS, bool)
         self._trie = ahocorasick.Automaton()
         for at, keyword in enumerate(self.keywords):
             if keyword not in self._trie:
                 self._trie.add_word(keyword, [])
+                self._is_prefix[_prefix_hashes(keyword.encode() + _PADDING, self._width)[0]] = True
             self._trie.get(keyword).append(at)
         self._trie.make_automaton()
 
@@ -62,28 +78,37 @@ class _Automaton:
                 term = min(later, default=None)
         return found
 
-    def search(
-        self, texts: pa.Array, terms_of: Callable[[str], list[int]]
-    ) -> tuple[pa.ListArray, pa.DictionaryArray]:
-        """Each text's terms, and the token behind each of those terms, for space-separated texts."""
-        pieces = pc.split_pattern(texts.fill_null(""), " ")
-        tokens = pieces.values.dictionary_encode()
-        distinct = tokens.dictionary.to_numpy(zero_copy_only=False)
-
-        match_ends = [end for end, _ in self._trie.iter(" ".join(distinct))] if self.keywords else []
-        token_ends = np.cumsum(pc.utf8_length(tokens.dictionary).to_numpy() + 1)
-        hosts = np.unique(np.searchsorted(token_ends, match_ends, side="right"))
-
-        answers = pa.array([[], *map(terms_of, distinct[hosts])], pa.list_(pa.int32()))
-        answer_of = np.zeros(len(distinct), np.int32)
-        answer_of[hosts] = np.arange(1, len(answers))
-        by_token = answers.take(answer_of[tokens.indices.to_numpy()])
-        by_text = pa.ListArray.from_arrays(by_token.offsets.take(pieces.offsets), by_token.values)
-        return by_text, tokens.take(by_token.value_parent_indices())
-
+    def candidates(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's tokens that hold the first bytes of a keyword, give or take a hash collision."""
+        texts = texts.cast(pa.string()).fill_null("")
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), " ")[0].as_buffer()
+        data = b"".join([b" ", joined, _PADDING]).translate(_TO_SPACES)
+        spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
+        prefixes = np.flatnonzero(self._is_prefix.take(_prefix_hashes(data, self._width)))
+
+        after = np.unique(np.searchsorted(spaces, prefixes, side="right"))
+        starts, ends = spaces[after - 1] + 1, spaces[after]
+        cuts = np.r_[0, np.column_stack([starts, ends]).ravel()].astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        text_starts = np.cumsum(np.r_[1, pc.binary_length(texts).to_numpy() + 1])
+        return pa.ListArray.from_arrays(np.searchsorted(starts, text_starts), pieces[1::2])
 
-def _searchable(text: Column | str) -> Column:
-    return fold_case(spaced(text))
+    def search(
+        self, batches: Iterator[pa.Array], terms_of: Callable[[str], list[int]]
+    ) -> Iterator[tuple[pa.ListArray, pa.DictionaryArray]]:
+        """Per batch: each text's terms, and the token behind each of those terms."""
+        remembered = lru_cache(REMEMBERED_TOKENS)(terms_of)
+        for texts in batches:
+            candidates = self.candidates(texts)
+            tokens = candidates.values.dictionary_encode()
+            answers = [
+                remembered(token) if len(token) <= REMEMBERED_LENGTH else terms_of(token)
+                for token in tokens.dictionary.to_numpy(zero_copy_only=False)
+            ]
+            by_token = pa.array(answers, pa.list_(pa.int32())).take(tokens.indices)
+            offsets = by_token.offsets.take(candidates.offsets)
+            hosts = tokens.take(by_token.value_parent_indices())
+            yield pa.ListArray.from_arrays(offsets, by_token.values), hosts
 
 
 def term_hits(text: Column | str, terms: Sequence[Term]) -> Column:
@@ -93,16 +118,10 @@ def term_hits(text: Column | str, terms: Sequence[Term]) -> Column:
     def find_hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = _Automaton(terms)
         named = pa.array(terms, pa.struct([("list_id", pa.int64()), ("keyword", pa.string())]))
-        remembered = lru_cache(REMEMBERED_TOKENS)(automaton.hits)
-
-        def hits(token: str) -> list[int]:
-            return remembered(token) if len(token) <= REMEMBERED_LENGTH else automaton.hits(token)
-
-        for texts in batches:
-            found, _ = automaton.search(texts, hits)
+        for found, _ in automaton.search(batches, automaton.hits):
             yield pa.ListArray.from_arrays(found.offsets, named.take(found.values))
 
-    return find_hits(_searchable(text))
+    return find_hits(fold_case(text))
 
 
 def token_matches(text: Column | str, keywords: Sequence[str]) -> Column:
@@ -112,10 +131,9 @@ def token_matches(text: Column | str, keywords: Sequence[str]) -> Column:
     def find_matches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = _Automaton([(0, keyword) for keyword in keywords])
         named = pa.array(keywords, pa.string())
-        for texts in batches:
-            found, hosts = automaton.search(texts, automaton.contained)
+        for found, hosts in automaton.search(batches, automaton.contained):
             fields = [hosts.dictionary_decode(), named.take(found.values)]
             pairs = pa.StructArray.from_arrays(fields, ["token", "keyword"])
             yield pa.ListArray.from_arrays(found.offsets, pairs)
 
-    return find_matches(_searchable(text))
+    return find_matches(fold_case(text))

@@ -1,8 +1,9 @@
 """Counting a list of keywords under the consuming rule of `keytally.functions.matching`."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,33 +20,43 @@ from keytally.operators.tokens import filter_lines
 LONGEST_SHORT_LIST = 16
 
 
+class _Matching(NamedTuple):
+    sweeps: list[Column]
+    any_hit: Column
+    outcome: Column
+    hits: Column
+
+
+@lru_cache(maxsize=32)
+def _matching(keywords: tuple[str, ...]) -> _Matching:
+    """The expressions behind `with_hits`; building them takes hundreds of calls into the JVM."""
+    rests = [F.col(f"_rest_{turn}") for turn in range(len(keywords) + 1)]
+    turns = list(zip(rests, rests[1:], keywords))
+    swept_hits = F.array(*(deletions(*turn) for turn in turns))
+    tangled_text = F.when(reduce(or_, (is_tangled(*turn) for turn in turns)), rests[0])
+    tangled = F.col("_tangled")
+    return _Matching(
+        sweeps=[sweep(before, keyword) for before, _, keyword in turns],
+        any_hit=F.octet_length(rests[-1]) < F.octet_length(rests[0]),
+        outcome=F.array(F.struct(swept_hits.alias("_swept"), tangled_text.alias("_tangled"))),
+        hits=F.when(tangled.isNull(), F.col("_swept")).otherwise(hits_one_by_one(tangled, keywords)),
+    )
+
+
 def with_hits(
-    rows: DataFrame, keywords: Sequence[str], text: str = "text", keep_misses: bool = False
+    rows: DataFrame, keywords: Sequence[str], text: str = "text", keep_misses: bool | Column = False
 ) -> DataFrame:
     """Add `hits`, an array with each keyword's hits in the row's text, in list order.
 
-    Rows without any hit are dropped unless `keep_misses` is set. Works on streams too.
+    Rows without any hit are dropped, except where `keep_misses` holds. Works on streams too.
     """
-    keywords = validate_keywords(keywords)
+    matching = _matching(validate_keywords(keywords))
     swept = rows.withColumn("_rest_0", fold_case(F.coalesce(text, F.lit(""))))
-    steps = []
-    for turn, keyword in enumerate(keywords, 1):
-        before, after = F.col(f"_rest_{turn - 1}"), F.col(f"_rest_{turn}")
-        swept = swept.withColumn(f"_rest_{turn}", sweep(before, keyword))
-        steps.append((before, after, keyword))
-
-    whole, rest = steps[0][0], steps[-1][1]
-    swept_hits = F.array(*(deletions(*step) for step in steps))
-    tangled_text = F.when(reduce(or_, (is_tangled(*step) for step in steps)), whole)
-    outcome = F.array(F.struct(swept_hits.alias("_swept"), tangled_text.alias("_tangled")))
-    if not keep_misses:
-        outcome = F.when(F.octet_length(rest) < F.octet_length(whole), outcome)
+    for turn, rest in enumerate(matching.sweeps, 1):
+        swept = swept.withColumn(f"_rest_{turn}", rest)
     # Filters stop at a generator. Pushed any further, each would repeat the whole chain of sweeps.
-    measured = swept.select(*rows.columns, F.inline(outcome))
-
-    tangled = F.col("_tangled")
-    hits = F.when(tangled.isNull(), F.col("_swept")).otherwise(hits_one_by_one(tangled, keywords))
-    return measured.select(*rows.columns, hits.alias("hits"))
+    outcome = F.inline(F.when(matching.any_hit | keep_misses, matching.outcome))
+    return swept.select(*rows.columns, outcome).select(*rows.columns, matching.hits.alias("hits"))
 
 
 def sum_hits(keywords: Sequence[str]) -> Column:

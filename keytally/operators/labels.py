@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keytally.functions.names import digest
 from keytally.functions.profiles import winner_name
 from keytally.functions.text import fold_case, words
 from keytally.operators.counting import count_profiles
@@ -34,9 +35,9 @@ def winner_label_agreement(corpus: DataFrame, labels: DataFrame, keywords: Seque
 
 def label_word_counts(corpus: DataFrame, labels: DataFrame) -> DataFrame:
     """`(label, word, n_docs)`: how many documents with the label hold the lower-cased word."""
-    # A digest is a quarter of a typical name. Grouping by it also shuffles the words afresh, where
-    # grouping by `doc` would keep all words of a huge document in the one task that joined it.
-    keyed = labels.withColumn("digest", F.unhex(F.md5(F.col("doc").cast("string"))))
+    # Grouping by a digest shuffles the words afresh. Grouping by `doc` would keep all words of a
+    # huge document in the one task that joined it.
+    keyed = labels.withColumn("digest", digest("doc"))
     return (
         corpus.join(keyed, "doc")
         .select("digest", "label", F.explode(words(fold_case("text"))).alias("word"))

@@ -62,16 +62,16 @@ def section_keyword_counts(
     """
     keywords = validate_keywords(keywords)
     heading = F.when(T.contains_any(F.col("text"), HEADING_TAGS), F.trim(T.strip_tags("text", "")))
+    is_heading = F.col("heading").isNotNull()
     marked = (
-        with_hits(lines.withColumn("heading", heading), keywords, keep_misses=True)
-        .where(F.col("heading").isNotNull() | (F.array_max("hits") > 0))
+        with_hits(lines.withColumn("heading", heading), keywords, keep_misses=is_heading)
         .groupBy("doc", "line_no", "heading")
         .agg(sum_hits(keywords))
         .withColumn("block", block_of(F.col("line_no"), block_lines))
     )
 
     in_block = Window.partitionBy("doc", "block")
-    opened = F.when(F.col("heading").isNotNull(), F.struct("line_no", "heading"))
+    opened = F.when(is_heading, F.struct("line_no", "heading"))
     current = F.last("section", ignorenulls=True).over(in_block.orderBy("line_no"))
     pieces = (
         marked.withColumn("section", opened)

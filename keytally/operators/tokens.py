@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions import text as T
+from keytally.functions.names import digest
+from keytally.functions.scalars import computed_once
 from keytally.keywords import validate_keywords
 
 
@@ -30,8 +32,7 @@ def filter_lines(corpus: DataFrame, keywords: Sequence[str]) -> DataFrame:
 
     Searching a text is far cheaper than splitting it, so this goes before any tokenizing.
     """
-    # A plain column would be inlined into the filter and lower-cased again for every keyword.
-    folded = corpus.withColumn("folded", F.explode(F.array(T.fold_case("text"))))
+    folded = corpus.withColumn("folded", computed_once(T.fold_case("text")))
     return folded.where(T.contains_any(F.col("folded"), validate_keywords(keywords)))
 
 
@@ -41,24 +42,26 @@ def keyword_tokens(corpus: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return filter_tokens(tokenize(lines), keywords)
 
 
-def vocabulary(tokens: DataFrame) -> DataFrame:
+def vocabulary(corpus: DataFrame) -> DataFrame:
     """Per lower-cased token: its occurrences `n`, its `n_docs` and its original `n_spellings`.
 
     Documents and spellings are counted side by side in one shuffle, whose key spreads a frequent
-    token over its documents.
+    token over its documents. Most tokens are in lower case already and need no row for their spelling.
     """
-    facets = fold_case(tokens.withColumn("spelling", F.col("token"))).select(
-        "token",
-        F.posexplode(F.array(F.col("doc").cast("string"), "spelling")).alias("facet", "value"),
-    )
+    spellings = tokenize(corpus.withColumn("doc", digest("doc")))
+    as_is = F.col("spelling") == F.col("token")
+    facets = F.array("doc", F.when(~as_is, F.col("spelling").cast("binary")))
     is_doc = F.col("facet") == 0
     return (
-        facets.groupBy("token", "facet", "value")
-        .count()
+        fold_case(spellings.withColumn("spelling", F.col("token")))
+        .select("token", as_is.alias("as_is"), F.posexplode(facets).alias("facet", "value"))
+        .where(F.col("value").isNotNull())
+        .groupBy("token", "facet", "value")
+        .agg(F.count("*").alias("n"), F.max("as_is").alias("as_is"))
         .groupBy("token")
         .agg(
-            F.sum(F.when(is_doc, F.col("count"))).alias("n"),
+            F.sum(F.when(is_doc, F.col("n"))).alias("n"),
             F.count_if(is_doc).alias("n_docs"),
-            F.count_if(~is_doc).alias("n_spellings"),
+            (F.count_if(~is_doc) + F.max("as_is").cast("long")).alias("n_spellings"),
         )
     )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keytally.queries import sql
 from keytally.queries.reports import DOMINANT_REPORT_SQL, KEYWORD_COUNTS_SQL
 from keytally.sources.scratch import scratch_path
-from keytally.sources.tables import read_table
+from keytally.sources.tables import SCHEMAS, read_table, table_path
 from keytally.streaming.ingest import UploadIngest
 from keytally.streaming.replay import replay
 from keytally.streaming.reports import LiveCounts, LiveDominantReport, LiveRankingReport
@@ -14,11 +14,12 @@ from keytally.streaming.trending import TrendingKeywords
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return replay(read_table(spark, tables, "page_lines"))
+    return replay(spark, table_path(tables, "page_lines"), SCHEMAS["page_lines"])
 
 
 def _uploads(spark: SparkSession, tables: str, in_order_of: str | None = None) -> DataFrame:
-    return replay(read_table(spark, tables, "page_uploads"), in_order_of=in_order_of)
+    path = table_path(tables, "page_uploads")
+    return replay(spark, path, SCHEMAS["page_uploads"], in_order_of=in_order_of)
 
 
 STREAM_INGEST_UPLOADS_SQL = f"""

@@ -23,7 +23,7 @@ FROM ({TOKENIZE_SQL}) AS tokens(doc, spelling) GROUP BY ALL"""
 
 def fold_case(spark: SparkSession, tables: str) -> DataFrame:
     """Give the lower-cased vocabulary, with frequencies and the spellings that fall together."""
-    return tokens.vocabulary(tokenize(spark, tables))
+    return tokens.vocabulary(read_table(spark, tables, "page_lines"))
 
 
 FILTER_TOKENS_SQL = f"""{sql.PAGES}

@@ -14,7 +14,7 @@ from keytally.queries import sql
 from keytally.sources import exports
 from keytally.sources.corpus import scan_lines
 from keytally.sources.scratch import scratch_path
-from keytally.sources.tables import read_table, table_path
+from keytally.sources.tables import read_spread, read_table, table_path
 
 # The list that replaces the default one in `rerun_reports`.
 REVISED_KEYWORDS = ("sports", "culture", "history")
@@ -172,7 +172,7 @@ SELECT lang, winner AS keyword, count(*) AS n_docs FROM docs GROUP BY ALL"""
 
 def language_dominant_report(spark: SparkSession, tables: str) -> DataFrame:
     """Give the dominant-keyword report per language, for a table of whole documents."""
-    documents = read_table(spark, tables, "documents").select(
+    documents = read_spread(spark, tables, "documents").select(
         F.col("doc_id").alias("doc"), F.coalesce("lang", F.lit("unknown")).alias("lang"), "text"
     )
     return reports.dominant_report(documents, PROSE_KEYWORDS, by=["lang"])
@@ -189,7 +189,7 @@ SELECT site, desc_kept AS signature, count(*) AS n_docs FROM docs GROUP BY ALL""
 
 def site_ranking_report(spark: SparkSession, tables: str) -> DataFrame:
     """Give the ranking report per site, for a table of crawled pages."""
-    pages = read_table(spark, tables, "pages").select(
+    pages = read_spread(spark, tables, "pages").select(
         F.col("page_id").alias("doc"), site_of("url").alias("site"), F.col("html").alias("text")
     )
     return reports.ranking_report(pages, PROSE_KEYWORDS, by=["site"])

@@ -40,7 +40,7 @@ def scan_corpus(
     files can form one document: either a regex whose first group is the name, or a function of the
     path column. A path that the regex does not match stays whole.
     """
-    doc = percent_decode("file.file_path")
+    doc = percent_decode(F.col("file.file_path"))
     if callable(doc_pattern):
         doc = doc_pattern(doc)
     elif doc_pattern is not None:

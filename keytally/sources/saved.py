@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.names import after_last, before_last, is_helper_file
+from keytally.functions.scalars import computed_once
 from keytally.sources.corpus import Format, scan_lines
 from keytally.sources.tables import SCHEMAS
 
@@ -51,20 +52,8 @@ def read_saved_lines(
     return archive.select(*folders, F.make_valid_utf8("line").alias("line"))
 
 
-def _key() -> Column:
-    return F.substring_index("line", "\t", 1)
-
-
-def _value() -> Column:
-    return after_last("line", "\t")
-
-
-def _is_number(text: Column, digits: int | None) -> Column:
-    return text.rlike(rf"\A[0-9]{{1,{digits or ''}}}\z")
-
-
-def _is_entry(text: Column, digits: int | None) -> Column:
-    return (before_last(text, "-") != "") & _is_number(after_last(text, "-"), digits)
+def _is_number(text: Column, digits: int) -> Column:
+    return text.rlike(rf"\A[0-9]{{1,{digits}}}\z")
 
 
 def _when_empty() -> Column:
@@ -72,33 +61,36 @@ def _when_empty() -> Column:
 
 
 def _when_not_two_fields() -> Column:
-    one_tab_between = F.octet_length(_key()) + 1 + F.octet_length(_value()) == F.octet_length("line")
-    return _when_empty().when(~one_tab_between, "fields")
+    no_tab = F.col("value") == F.col("line")
+    return _when_empty().when(no_tab | F.col("key").contains("\t"), "fields")
 
 
 def _scan(lines: DataFrame, reason: Column, *typed: Column | str) -> Scan:
+    """`reason` and `typed` may use `key` and `value`, the text on either side of the last tab."""
+    fields = lines.withColumn("key", computed_once(before_last("line", "\t")))
+    fields = fields.withColumn("value", computed_once(after_last("line", "\t")))
     return Scan(
-        valid=lines.where(reason.isNull()).select("run_id", *typed),
-        rejected=lines.where(reason.isNotNull()).withColumn("reason", reason),
+        valid=fields.where(reason.isNull()).select("run_id", *typed),
+        rejected=fields.where(reason.isNotNull()).select(*lines.columns, reason.alias("reason")),
     )
 
 
 def scan_counts(lines: DataFrame) -> Scan:
     """Read `doc/keyword<TAB>n` as `(run_id, doc, keyword, n)`; the key splits at its last slash."""
-    doc, keyword = before_last(_key(), "/"), after_last(_key(), "/")
+    doc, keyword, number = before_last("key", "/"), after_last("key", "/"), F.col("value")
     reason = (
         _when_not_two_fields()
         .when((doc == "") | (keyword == ""), "key")
-        .when(~_is_number(_value(), COUNT_DIGITS), "number")
+        .when(~_is_number(number, COUNT_DIGITS), "number")
     )
-    n = _value().try_cast("long")
+    n = number.try_cast("long")
     return _scan(lines, reason, doc.alias("doc"), keyword.alias("keyword"), n.alias("n"))
 
 
 def scan_winners(lines: DataFrame) -> Scan:
     """Read `keyword-n<TAB>...` as `(run_id, keyword)`. Equal lines stand for different documents."""
-    entry = F.trim(_key())
-    reason = _when_empty().when(~_is_entry(entry, None), "entry")
+    entry = F.trim(F.substring_index("line", "\t", 1))
+    reason = _when_empty().when(~entry.rlike(r"(?s)\A.+-[0-9]+\z"), "entry")
     return _scan(lines, reason, before_last(entry, "-").alias("keyword"))
 
 
@@ -112,10 +104,12 @@ def scan_profiles(lines: DataFrame) -> Scan:
         n = after_last(entry, "-").try_cast("long")
         return F.struct(before_last(entry, "-").alias("keyword"), n.alias("n"))
 
-    listed = F.array_remove(F.split(_value(), ","), "")
-    sound = (F.size(listed) > 0) & F.forall(listed, lambda entry: _is_entry(entry, COUNT_DIGITS))
-    reason = _when_not_two_fields().when(_key() == "", "key").when(~sound, "entry")
-    return _scan(lines, reason, _key().alias("doc"), F.transform(listed, typed).alias("profile"))
+    doc, listing = F.col("key"), F.col("value")
+    sound_entry = rf"[^,]+-[0-9]{{1,{COUNT_DIGITS}}}(,|\z)"
+    unsound = F.concat(F.lit(","), listing).rlike(rf"\A,++\z|,(?!{sound_entry})[^,]")
+    reason = _when_not_two_fields().when(doc == "", "key").when(unsound, "entry")
+    profile = F.transform(F.array_remove(F.split(listing, ","), ""), typed)
+    return _scan(lines, reason, doc.alias("doc"), profile.alias("profile"))
 
 
 def scan_reports(lines: DataFrame) -> Scan:
@@ -123,12 +117,12 @@ def scan_reports(lines: DataFrame) -> Scan:
 
     `keywords` is the line's label as an array: one winner, or a ranking in its saved order.
     """
-    keywords = F.array_remove(F.split(_key(), ","), "")
+    keywords, number = F.array_remove(F.split("key", ","), ""), F.col("value")
     reason = (
         _when_not_two_fields()
         .when(F.size(keywords) == 0, "key")
-        .when(~_is_number(_value(), REPORT_DIGITS), "number")
+        .when(~_is_number(number, REPORT_DIGITS), "number")
         .when(F.col("report").isNull() | ~F.col("report").isin(*REPORTS), "report")
     )
-    n_docs = _value().try_cast("long").alias("n_docs")
+    n_docs = number.try_cast("long").alias("n_docs")
     return _scan(lines, reason, "report", keywords.alias("keywords"), n_docs)

@@ -18,10 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, which means the same on every machine."""
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of a file in bytes; None for a folder."""
     store, location = _locate(spark, path)
-    return store.makeQualified(location).toUri().toString()
+    status = store.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -82,8 +83,7 @@ def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
 
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder inside `parent`; that one folder goes when Spark exits."""
-    folder = f"{parent.rstrip('/')}/keytally-{uuid4().hex}"
-    store, location = _locate(spark, folder)
+    store, location = _locate(spark, f"{parent}/keytally-{uuid4().hex}")
     store.mkdirs(location)
     store.deleteOnExit(location)
-    return folder
+    return store.makeQualified(location).toString()

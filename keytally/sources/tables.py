@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from keytally.sources import storage
+
+# Parquet writers start a new row group at about this size, so a smaller file often has just one.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 SCHEMAS = {
     "page_lines": "doc string, line_no bigint, text string",
     "page_files": "doc string, size_bytes bigint, modified_at timestamp",
@@ -35,6 +40,18 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_as(spark, table_path(tables, name), name)
 
 
+def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    """Like `read_table`, but a single small file, which one task would get whole, is dealt out.
+
+    That pays for long texts. Any larger table has splits of its own and is not shuffled.
+    """
+    table = read_table(spark, tables, name)
+    size = storage.file_size(spark, table_path(tables, name))
+    if size is None or size > ROW_GROUP_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it, read back. A path that exists is refused."""
     rows.write.mode("errorifexists").parquet(path)

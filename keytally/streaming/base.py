@@ -14,8 +14,9 @@ def watch_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, oldest file first, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # Left to itself, Spark ignores a file that is dated a week before the newest one it has seen.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
 class StreamJob(ABC):

@@ -1,34 +1,46 @@
 """Replaying a stored table as a stream, to backfill a streaming job from history."""
 
+import math
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from keytally.sources import storage
 from keytally.sources.scratch import scratch_path
 from keytally.streaming.base import watch_folder
 
 
-def replay(table: DataFrame, batches: int = 3, in_order_of: str | None = None) -> DataFrame:
-    """Every row of the table, unchanged, as a stream of about `batches` batches.
+def _split_up(table: DataFrame, n_files: int) -> str:
+    folder = scratch_path(table.sparkSession, "replay")
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
+    return folder
 
-    The rows are laid out as files in the shared scratch folder, several to a batch if the table is
-    large. With `in_order_of`, no batch holds a lower value of that column than an earlier batch.
-    """
+
+def _put_in_order(table: DataFrame, n_files: int, column: str) -> str:
     spark = table.sparkSession
-    files_per_batch = max(table.rdd.getNumPartitions(), 1)
-    n_files = batches * files_per_batch
-    if in_order_of is None:
-        spread = table.repartition(n_files)
-    else:
-        spread = table.repartitionByRange(n_files, in_order_of)
     folder = scratch_path(spark, "replay")
-    spread.write.parquet(folder)
+    table.repartitionByRange(max(n_files, table.rdd.getNumPartitions()), column).write.parquet(folder)
+    # The file source goes by modification time, and range partitions are numbered in order.
+    files = [name for name in storage.list_names(spark, folder) if name.startswith("part-")]
+    files.sort(key=lambda name: int(name.split("-")[1]))
+    for second, name in enumerate(files, int(time.time()) - len(files)):
+        storage.set_modified(spark, f"{folder}/{name}", second * 1000)
+    return folder
+
 
+def replay(
+    spark: SparkSession, path: str, schema: str, batches: int = 3, in_order_of: str | None = None
+) -> DataFrame:
+    """Every row of a Parquet table, unchanged, as a stream of about `batches` batches.
+
+    A table of many files is streamed where it lies. One of too few files is first copied to the shared
+    scratch folder, and so is one that has to come `in_order_of` a column from batch to batch.
+    """
+    reader = spark.read.schema(schema)
+    table, enough_files = reader.parquet(path), 2 * batches
     if in_order_of is not None:
-        # The file source goes by modification time, and range partitions are named in order.
-        files = [name for name in storage.list_names(spark, folder) if name.startswith("part-")]
-        files.sort(key=lambda name: int(name.split("-")[1]))
-        for second, name in enumerate(files, int(time.time()) - len(files)):
-            storage.set_modified(spark, f"{folder}/{name}", second * 1000)
-    return watch_folder(spark, folder, table.schema.toDDL(), files_per_batch)
+        path = _put_in_order(table, enough_files, in_order_of)
+    elif len(table.inputFiles()) < enough_files:
+        path = _split_up(table, enough_files)
+    n_files = len(reader.parquet(path).inputFiles())
+    return watch_folder(spark, path, schema, max(math.ceil(n_files / batches), 1))

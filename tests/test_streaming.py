@@ -157,16 +157,18 @@ def test_a_job_cannot_resume_with_other_keywords(spark, tmp_path):
         LiveCounts(spark, f"{tmp_path}/out", ["b", "a"]).catch_up(inbox.stream)
 
 
-@pytest.mark.parametrize("in_order_of", [None, "received_at"])
-def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, in_order_of):
-    table = frame(spark, awkward.page_uploads(random.Random(4)), UPLOADS)
+@pytest.mark.parametrize(("n_files", "in_order_of"), [(1, None), (9, None), (2, "received_at")])
+def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, n_files, in_order_of):
+    rows, folder = awkward.page_uploads(random.Random(4)), tmp_path / "table"
+    for part in range(n_files):
+        os.utime(write_parquet(folder / f"{part}.parquet", rows[part::n_files], UPLOADS), (0, part * 1e7))
     batches = []
-    writer = replay(table, 3, in_order_of).writeStream.option("checkpointLocation", str(tmp_path))
+    writer = replay(spark, str(folder), UPLOADS, 3, in_order_of).writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda batch, _: batches.append(batch.collect()))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
 
     assert len(batches) == 3
-    assert_rows(table, [row for batch in batches for row in batch])
+    assert_rows(spark.read.parquet(str(folder)), [row for batch in batches for row in batch])
     if in_order_of:
         times = [time for batch in batches for time in sorted(row.received_at for row in batch)]
         assert times == sorted(times)
