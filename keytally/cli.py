@@ -102,6 +102,10 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     TABLE_KINDS[args.kind](spark, args.output).merge(read_as(spark, args.input, "page_uploads"))
 
 
+def _export_table(spark: SparkSession, args: argparse.Namespace) -> None:
+    write_table(TABLE_KINDS[args.kind](spark, args.input).read(), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job_type, kind = STREAM_JOBS[args.job]
     if args.close and job_type is not WinnerChanges:
@@ -117,9 +121,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
     stream = watch_folder(spark, args.input, SCHEMAS[kind], args.files_per_batch)
     if args.every:
-        job.start(stream, processingTime=args.every).awaitTermination()
+        job.start(stream, args.partitions, processingTime=args.every).awaitTermination()
     else:
-        job.catch_up(stream)
+        job.catch_up(stream, args.partitions)
     if args.close:
         job.close()
 
@@ -181,13 +185,10 @@ def build_parser() -> argparse.ArgumentParser:
         *("input", "output", "--format"),
         ("--run-id", {"type": int, "help": "read one run's plain folder under this id"}),
     )
-    command(
-        "create-table",
-        _create_table,
-        "start a table that takes uploads, from a line table",
-        *("kind", "input", "output", "--keywords"),
-    )
-    command("merge", _merge, "merge a table of uploads into such a table", "kind", "input", "output")
+    tables = ("kind", "input", "output")
+    command("create-table", _create_table, "start a table that takes uploads", *tables, "--keywords")
+    command("merge", _merge, "merge a table of uploads into such a table", *tables)
+    command("export-table", _export_table, "copy such a table's rows to plain Parquet", *tables)
     command(
         "stream",
         _stream,
@@ -196,6 +197,7 @@ def build_parser() -> argparse.ArgumentParser:
         *("input", "output", "--keywords"),
         ("--lexicon", {"help": "the lexicon table, for trending"}),
         ("--files-per-batch", {"type": int, "default": 1000}),
+        ("--partitions", {"type": int, "help": "how to split the state; fixed by the first start"}),
         ("--every", {"help": "keep running, such as '1 minute'; else stop when caught up"}),
         ("--close", {"action": "store_true", "help": "end winner-changes and flush its last events"}),
     )

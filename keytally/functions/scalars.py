@@ -23,6 +23,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def bit(position: Column) -> Column:
+    """A 64-bit mask with only the bit at `position`, modulo 64, set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63).cast("int"))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

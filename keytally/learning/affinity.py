@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.keywords import validate_keywords
+from keytally.operators.joins import broadcast_if_small
 from keytally.operators.pairs import keyword_pairs
 from keytally.sources.scratch import materialize
 
@@ -47,7 +48,7 @@ def topic_affinity(
     totals = counts.groupBy("keyword").agg(F.sum("n").alias("n_hits"))
     per_hit = weights.join(totals, "keyword").withColumn("weight", weight / F.col("n_hits"))
     return (
-        counts.join(materialize(per_hit, "weights"), "keyword")
+        counts.join(broadcast_if_small(materialize(per_hit, "weights")), "keyword")
         .groupBy("topic", "doc")
         .agg(F.sum(weight * F.col("n")).alias("affinity"))
     )

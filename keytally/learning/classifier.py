@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.text import fold_case, words
+from keytally.operators.joins import broadcast_if_small
 from keytally.operators.labels import label_sizes, label_word_counts, telling_words
 from keytally.sources import storage
 from keytally.sources.scratch import materialize
 from keytally.sources.tables import write_table
 
 WORDS_PER_LABEL = 200
+MAX_LABELS = 1_000
 WEIGHT_SCALE = 1_000_000
 
 # One labelled document in this many is held out, chosen by the length of its name.
@@ -64,25 +66,29 @@ def train(corpus: DataFrame, labels: DataFrame, words_per_label: int = WORDS_PER
 
 def predict(corpus: DataFrame, documents: DataFrame, model: DataFrame) -> DataFrame:
     """Add the `predicted` label to each row of `documents`; without a known word, the commonest."""
-    priors = model.where(F.col("word").isNull()).select("label", F.col("weight").alias("prior"))
-    scores = (
+    priors = sorted(model.where(F.col("word").isNull()).select("label", "weight").take(MAX_LABELS + 1))
+    if len(priors) > MAX_LABELS:
+        raise ValueError(f"a model can tell at most {MAX_LABELS} labels apart")
+    if not priors:
+        return documents.withColumn("predicted", F.lit(None).cast("string"))
+
+    of_label = (F.max(F.when(F.col("label") == label, F.col("weight"))) for label, _ in priors)
+    weights = model.groupBy("word").agg(*(w.alias(f"for_{at}") for at, w in enumerate(of_label)))
+    weights = broadcast_if_small(weights)
+    evidence = (
         corpus.select("doc", F.explode(words(fold_case("text"))).alias("word"))
-        .join(model, "word", "left_semi")
+        .join(weights, "word", "left_semi")
         .distinct()
-        .join(model, "word")
-        .groupBy("doc", "label")
-        .agg(F.sum("weight").alias("evidence"))
-        .join(priors, "label")
+        .join(weights, "word")
+        .groupBy("doc")
+        .agg(F.array(*map(F.sum, weights.columns[1:])).alias("evidence"))
     )
-
-    def best(score: Column) -> Column:
-        return F.min_by("label", F.struct(-score, "label")).alias("predicted")
-
-    choices = scores.groupBy("doc").agg(best(F.col("prior") + F.col("evidence")))
-    commonest = priors.agg(best(F.col("prior"))).scalar()
-    return documents.join(choices, "doc", "left").withColumn(
-        "predicted", F.coalesce("predicted", commonest)
+    scores = (
+        F.struct(-prior - F.coalesce(F.col("evidence")[at], F.lit(0)), F.lit(label).alias("label"))
+        for at, (label, prior) in enumerate(priors)
     )
+    best = F.array_min(F.array(*scores))["label"]
+    return documents.join(evidence, "doc", "left").withColumn("predicted", best).drop("evidence")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

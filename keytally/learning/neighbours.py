@@ -1,27 +1,27 @@
-"""Words that are used like each keyword, judged by the company they keep.
+"""Words that are used like each keyword, going by the company they keep.
 
 A word's vector is its positive pointwise mutual information with the words that stand near it (Levy
 and Goldberg, 2014). That takes one pass over the corpus and no training, and always gives the same
 answer.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keytally.execution import ship_with_plan
 from keytally.functions.scalars import let
 from keytally.functions.text import prose_words
 from keytally.operators.lexicon import lexicon_keywords
+from keytally.operators.matrices import owning_rows
 from keytally.operators.ordering import top_per_group
 from keytally.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_plan(__name__)
 
 # Added to both the seen and the expected count of a pair, so that one chance meeting means little.
 SMOOTHING = 2
@@ -56,8 +56,10 @@ def word_vectors(counts: DataFrame, n_contexts: int, min_pairs: int) -> DataFram
     words = counts.groupBy("word").agg(F.sum("n").alias("n_word"))
     commonest = words.orderBy(F.desc("n_word"), "word").limit(n_contexts).toArrow()
     totals = commonest["n_word"].to_numpy()
-    contexts = {"context": commonest["word"], "at": np.arange(len(totals)), "share": totals / totals.sum()}
-    cells = counts.join(F.broadcast(counts.sparkSession.createDataFrame(pa.table(contexts))), "context")
+    contexts = pa.table(
+        {"context": commonest["word"], "at": np.arange(len(totals)), "share": totals / totals.sum()}
+    )
+    cells = counts.join(F.broadcast(counts.sparkSession.createDataFrame(contexts)), "context")
 
     def weighted(cell: Column) -> Column:
         ratio = (cell["n"] + SMOOTHING) / (F.col("n_word") * cell["share"] + SMOOTHING)
@@ -81,9 +83,8 @@ def word_vectors(counts: DataFrame, n_contexts: int, min_pairs: int) -> DataFram
 
 def _dense(vectors: pa.Array, n_contexts: int) -> np.ndarray:
     cells = vectors.flatten()
-    rows = np.repeat(np.arange(len(vectors)), vectors.value_lengths().to_numpy())
     matrix = np.zeros((len(vectors), n_contexts))
-    matrix[rows, cells.field("at").to_numpy()] = cells.field("weight").to_numpy()
+    matrix[owning_rows(vectors), cells.field("at").to_numpy()] = cells.field("weight").to_numpy()
     return matrix
 
 
@@ -132,11 +133,12 @@ def keyword_neighbours(
     """`(keyword, place, word, similarity)`: per keyword, the words whose contexts are most alike.
 
     A keyword stands for its first word, so `c++` is looked up as `c`. Words and keywords that were
-    seen in fewer than `min_pairs` pairs are too rare to judge and take no part.
+    seen in fewer than `min_pairs` pairs are too rare to place and take no part.
     """
     counts = materialize(context_counts(corpus, window), "contexts")
     vectors = materialize(word_vectors(counts, n_contexts, min_pairs), "word-vectors")
-    keywords = lexicon_keywords(lexicon).select("keyword", F.get(prose_words("keyword"), 0).alias("target"))
+    first_word = F.get(prose_words("keyword"), 0)
+    keywords = lexicon_keywords(lexicon).select("keyword", first_word.alias("target"))
     targets = vectors.join(keywords, F.col("word") == F.col("target"), "left_semi")
     matches = (
         _cosines(vectors, targets, n_contexts, limit)

@@ -7,7 +7,6 @@ document's best match. A crowded region simply spans more leaves, so no document
 task grows with the crowd. Trees are added until further ones stop finding better neighbours.
 """
 
-import sys
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -15,15 +14,15 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.execution import ship_with_plan
 from keytally.operators.matrices import profile_matrix, unit_rows
 from keytally.operators.ranking import keyword_profile
 from keytally.sources.scratch import materialize
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_plan(__name__)
 
 HASHES_PER_TREE = 12
 LEAF_SIZE = 512
@@ -40,8 +39,8 @@ def _with_tree_keys(trees: range, batches: Iterator[pa.RecordBatch]) -> Iterator
         entries = batch["profile"].flatten()
         keywords = entries.field("keyword").dictionary_encode()
         codes = [zlib.crc32(keyword.encode()) for keyword in keywords.dictionary.to_pylist()]
-        shape = (len(trees), HASHES_PER_TREE)
-        luck = np.array([np.random.default_rng([trees.start, c]).exponential(size=shape) for c in codes])
+        seeded = (np.random.default_rng([trees.start, code]) for code in codes)
+        luck = np.array([rng.exponential(size=(len(trees), HASHES_PER_TREE)) for rng in seeded])
 
         columns = keywords.indices.to_numpy()
         tags = np.array(codes).astype(np.uint16)[columns, None]

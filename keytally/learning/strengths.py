@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keytally.operators.pairs import keyword_pairs
 
-# The model has a term for every two keywords, which limits the list to about 2,000 that all meet.
-MAX_PAIRS = 2048**2
+# The model has a term for every two keywords, whether or not they ever meet.
+MAX_KEYWORDS = 2048
 
 _MAX_STEPS = 200
 
@@ -41,15 +42,22 @@ def keyword_strengths(counts: DataFrame) -> DataFrame:
     pair also starts with one win each way, so keywords that never meet can still be compared. Spark
     reduces the corpus to that table of wins; the fit then works on the table alone.
     """
-    pairs = keyword_pairs(counts).select("keyword_a", "keyword_b", "n_ahead")
-    pairs = pairs.limit(MAX_PAIRS + 1).toArrow()
-    keywords = pairs["keyword_a"].unique().sort()
-    if max(len(pairs), len(keywords) ** 2) > MAX_PAIRS:
-        raise ValueError(f"strengths can be fitted for at most {MAX_PAIRS} pairs of keywords")
-
-    a, b = (pc.index_in(pairs[side], keywords).to_numpy() for side in ("keyword_a", "keyword_b"))
+    beaten = F.collect_list(F.when(F.col("n_ahead") > 0, F.struct("keyword_b", "n_ahead")))
+    records = (
+        keyword_pairs(counts)
+        .groupBy("keyword_a")
+        .agg(F.when(F.size(beaten) < MAX_KEYWORDS, beaten).alias("beaten"))
+        .orderBy("keyword_a")
+        .limit(MAX_KEYWORDS + 1)
+        .toArrow()
+    )
+    if len(records) > MAX_KEYWORDS:
+        raise ValueError(f"strengths can be fitted for at most {MAX_KEYWORDS} keywords")
+
+    keywords, beaten = (column.combine_chunks() for column in records.columns)
+    losers, n_ahead = beaten.flatten().flatten()
     wins = np.ones((len(keywords), len(keywords)), np.int64)
-    wins[a, b] += pairs["n_ahead"].to_numpy()
+    wins[beaten.value_parent_indices(), pc.index_in(losers, keywords)] += n_ahead.to_numpy()
     np.fill_diagonal(wins, 0)
     fitted = {"keyword": keywords, "n_wins": wins.sum(axis=1), "strength": fit_strengths(wins)}
     return counts.sparkSession.createDataFrame(pa.table(fitted))

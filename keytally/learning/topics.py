@@ -1,28 +1,76 @@
-"""Finding the subjects of a corpus without a keyword list, by latent Dirichlet allocation."""
+"""Finding the subjects of a corpus without a keyword list, by spectral co-clustering.
+
+Words of one subject share documents, so they point the same way among the leading singular vectors of
+the normalised document-by-word matrix (Dhillon, 2001). A few passes over the documents find those
+vectors, and a rotation turns them into topics (Damle, Minden and Ying, 2019). Unlike a mixture model
+that starts from a random guess, this cannot get stuck with two subjects merged into one.
+"""
+
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.execution import ship_with_plan
+from keytally.functions.names import digest
 from keytally.functions.text import prose_words
 from keytally.operators.counting import count_documents
+from keytally.operators.matrices import owning_rows
 from keytally.sources.scratch import materialize
 
-# Online inference (Hoffman, Blei and Bach, 2010) learns from about this many documents per iteration.
-MINI_BATCH_DOCS = 2_000
-MIN_MINI_BATCH_SHARE = 0.05
+ship_with_plan(__name__)
+
+# Following more directions than there are topics makes the leading ones settle in fewer passes.
+OVERSAMPLING = 3
 
 _TOPICS = pa.schema({"topic_no": pa.int64(), "top_words": pa.string(), "n_docs": pa.int64()})
 
 
-def topic_vocabulary(doc_words: DataFrame, max_docs: float, size: int) -> list[str]:
-    """The `size` most widespread words, apart from those in one document or in over `max_docs`."""
-    spread = doc_words.groupBy("word").count().where(F.col("count").between(2, max_docs))
-    return [row.word for row in spread.orderBy(F.desc("count"), "word").take(size)]
+def _document_means(bags: pa.Array, word_values: np.ndarray) -> np.ndarray:
+    """For each row of `word_values`, its mean over the words of each document."""
+    docs, words = owning_rows(bags), bags.flatten().to_numpy()
+    return np.array([np.bincount(docs, row[words]) for row in word_values]) / np.bincount(docs)
+
+
+def _word_sums(word_values: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One pass: documents average their words' values, and words add up their documents' averages."""
+    sums = np.zeros_like(word_values)
+    for batch in batches:
+        docs, words = owning_rows(batch["bag"]), batch["bag"].flatten().to_numpy()
+        for row, means in zip(sums, _document_means(batch["bag"], word_values)):
+            row += np.bincount(words, means[docs], len(row))
+    yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+
+
+def _dominant(shares: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"topic": _document_means(batch["bag"], shares).argmax(axis=0)})
+
+
+def _leading_directions(bags: DataFrame, spread: np.ndarray, n: int, passes: int) -> np.ndarray:
+    """The first `n` singular vectors on the word side, as rows, by subspace iteration."""
+    directions = np.random.default_rng(0).normal(size=(OVERSAMPLING * n, len(spread)))
+    for _ in range(passes):
+        one_pass = partial(_word_sums, directions / np.sqrt(spread))
+        sums = bags.mapInArrow(one_pass, "cell bigint, value double").groupBy("cell").sum("value")
+        product = sums.toArrow().sort_by("cell")[1].to_numpy().reshape(directions.shape)
+        directions = np.linalg.svd(product / np.sqrt(spread), full_matrices=False).Vh
+    return directions[:n]
+
+
+def _topic_shares(directions: np.ndarray) -> np.ndarray:
+    """Each topic's share of each word, after turning the axes towards the most distinct words."""
+    anchors, unexplained = [], directions.copy()
+    for _ in directions:
+        anchors.append(np.linalg.norm(unexplained, axis=0).argmax())
+        axis = unexplained[:, anchors[-1]] / np.linalg.norm(unexplained[:, anchors[-1]])
+        unexplained -= np.outer(axis, axis @ unexplained)
+    left, _, right = np.linalg.svd(directions[:, anchors])
+    loadings = np.maximum((left @ right).T @ directions, 1e-3) ** 2
+    return loadings / loadings.sum(axis=0)
 
 
 def discover_topics(
@@ -31,59 +79,37 @@ def discover_topics(
     n_words: int = 10,
     vocabulary_size: int = 3_000,
     max_doc_share: float = 0.15,
-    iterations: int = 20,
-    seed: int = 1,
+    passes: int = 5,
 ) -> DataFrame:
     """`(topic_no, top_words, n_docs)`: each topic's leading words and the documents it dominates.
 
-    Topics are numbered from the largest. Markup is ignored, and so are words that occur in more than
-    `max_doc_share` of all documents. A word counts once per document, which bounds a document's
-    vector by the vocabulary and keeps one huge document from shaping every topic. Documents without
-    any word of the vocabulary have no topic.
+    Topics are numbered from the largest, and are made of the `vocabulary_size` most widespread words
+    that occur in at least two documents and in at most `max_doc_share` of all. Markup is ignored. A
+    word counts once per document, which keeps one huge document from shaping every topic. Documents
+    without any word of the vocabulary have no topic.
     """
     spark = corpus.sparkSession
-    doc_words = corpus.select("doc", F.explode(prose_words("text")).alias("word")).distinct()
+    keyed = corpus.withColumn("doc", digest("doc"))
+    doc_words = keyed.select("doc", F.explode(prose_words("text")).alias("word")).distinct()
     doc_words = materialize(doc_words, "doc-words")
-    n_documents = count_documents(corpus)
-    vocabulary = topic_vocabulary(doc_words, max(max_doc_share * n_documents, 2), vocabulary_size)
-    if not vocabulary:
+    telling = F.col("count").between(2, max(max_doc_share * count_documents(corpus), 2))
+    widespread = doc_words.groupBy("word").count().where(telling).orderBy(F.desc("count"), "word")
+    words, spread = (column.to_numpy() for column in widespread.limit(vocabulary_size).toArrow())
+    if not len(words):
         return spark.createDataFrame(_TOPICS.empty_table())
 
-    known = F.broadcast(spark.createDataFrame(pa.table({"word": vocabulary})))
-    bags = doc_words.join(known, "word").groupBy("doc").agg(F.collect_list("word").alias("words"))
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    n_tasks = max(spark.sparkContext.defaultParallelism, doc_words.rdd.getNumPartitions())
-    vectors = vectorizer.transform(bags.repartition(n_tasks, "doc").sortWithinPartitions("doc"))
-    vectors = vectors.select("features").persist()
-    try:
-        model = LDA(
-            k=n_topics,
-            maxIter=iterations,
-            seed=seed,
-            learningOffset=1,
-            subsamplingRate=min(max(MINI_BATCH_DOCS / n_documents, MIN_MINI_BATCH_SHARE), 1),
-        ).fit(vectors)
-        shares = F.col("shares")
-        dominated = dict(
-            model.transform(vectors)
-            .select(vector_to_array("topicDistribution").alias("shares"))
-            .groupBy(F.array_position(shares, F.array_max(shares)) - 1)
-            .count()
-            .collect()
-        )
-    finally:
-        vectors.unpersist()
-
-    # Words lead by their weight in the topic times the share of their use that the topic accounts for.
-    weights = model.topicsMatrix().toArray()
-    leading = np.argsort(-weights * weights / weights.sum(axis=1, keepdims=True), axis=0)[:n_words]
-    by_size = sorted(range(n_topics), key=lambda topic: -dominated.get(topic, 0))
-    topics = [
-        {
-            "topic_no": topic_no,
-            "top_words": ",".join(vocabulary[at] for at in leading[:, topic]),
-            "n_docs": dominated.get(topic, 0),
-        }
-        for topic_no, topic in enumerate(by_size, 1)
+    numbered = spark.createDataFrame(pa.table({"word": words, "at": np.arange(len(words))}))
+    known = doc_words.join(F.broadcast(numbered), "word")
+    bags = materialize(known.groupBy("doc").agg(F.collect_list("at").alias("bag")).drop("doc"), "bags")
+    shares = _topic_shares(_leading_directions(bags, spread, n_topics, passes))
+    dominant = bags.mapInArrow(partial(_dominant, shares), "topic bigint")
+    n_docs = dict(dominant.groupBy("topic").count().collect())
+
+    # A leading word is both frequent within its topic and rare outside it.
+    leading = np.argsort(-spread * shares * shares, kind="stable")[:, :n_words]
+    ranked = sorted((-n_docs.get(topic, 0), ",".join(words[at])) for topic, at in enumerate(leading))
+    rows = [
+        {"topic_no": topic_no, "top_words": top_words, "n_docs": -rank}
+        for topic_no, (rank, top_words) in enumerate(ranked, 1)
     ]
-    return spark.createDataFrame(pa.Table.from_pylist(topics, _TOPICS))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _TOPICS))

@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames, with no knowledge of where the data lives."""
+"""Transformations from DataFrames to DataFrames.
+
+Most are lazy. One that needs an intermediate result twice writes it to scratch space when called.
+"""

@@ -9,7 +9,7 @@ from keytally.functions import text as T
 from keytally.functions.matching import deletions, sweep
 from keytally.functions.names import is_helper_file
 from keytally.functions.profiles import profile_of, total_hits, winner
-from keytally.functions.scalars import total
+from keytally.functions.scalars import bit, total
 from keytally.keywords import keyword_rows, validate_keywords
 from keytally.operators import ranking
 from keytally.operators.counting import count_profiles, keyword_counts, sum_hits, with_hits
@@ -36,10 +36,9 @@ def corpus_load_check(lines: DataFrame, listing: DataFrame) -> DataFrame:
     'repeated' has a line twice, 'unreadable' has null text, and 'size' differs from its listed size.
     """
     # Distinct lines are counted as bits of 64-line masks, which shuffles a row per mask, not per line.
-    line_bit = F.expr("shiftleft(1L, cast(pmod(line_no, 64) AS int))")
     masks = lines.groupBy("doc", F.shiftright("line_no", 6)).agg(
         F.count("*").alias("n_rows"),
-        F.bit_count(F.bit_or(line_bit)).alias("n_lines"),
+        F.bit_count(F.bit_or(bit(F.col("line_no")))).alias("n_lines"),
         (total(F.octet_length("text")) + F.count("*")).alias("loaded_bytes"),
         F.count("text").alias("n_readable"),
     )

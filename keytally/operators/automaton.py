@@ -6,7 +6,6 @@ first narrows a batch down to the few distinct tokens in which a keyword might s
 reach Python code.
 """
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
@@ -15,14 +14,13 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from keytally.execution import ship_with_plan
 from keytally.functions.text import TOKEN_SEPARATORS, fold_case
 
-# Tasks receive this module's code with the plan, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_plan(__name__)
 
 # A task remembers the answers for this many tokens, if they are short enough to be likely to recur.
 REMEMBERED_TOKENS = 1 << 16

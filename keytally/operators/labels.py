@@ -9,6 +9,7 @@ from keytally.functions.names import digest
 from keytally.functions.profiles import winner_name
 from keytally.functions.text import fold_case, words
 from keytally.operators.counting import count_profiles
+from keytally.operators.joins import broadcast_if_small
 from keytally.operators.ordering import top_per_group
 from keytally.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ def label_word_counts(corpus: DataFrame, labels: DataFrame) -> DataFrame:
     # huge document in the one task that joined it.
     keyed = labels.withColumn("digest", digest("doc"))
     return (
-        corpus.join(keyed, "doc")
+        corpus.join(broadcast_if_small(keyed), "doc")
         .select("digest", "label", F.explode(words(fold_case("text"))).alias("word"))
         .distinct()
         .groupBy("label", "word")

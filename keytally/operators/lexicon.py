@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from keytally.functions.scalars import total
 from keytally.functions.text import TOKEN_SEPARATORS, contains_any, fold_case
 from keytally.operators import automaton, substring_join, tokens
+from keytally.operators.joins import broadcast_if_small
 
 # The most that is sent to every task: this many terms, of this many bytes each.
 MAX_BROADCAST_TERMS = 100_000
@@ -124,7 +125,7 @@ def lexicon_coverage(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
 def dominant_theme(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each document's theme with the most hits: `(doc, theme, n, n_keywords, share)`."""
     themes = (
-        counts.join(lexicon_keywords(lexicon), "keyword")
+        counts.join(broadcast_if_small(lexicon_keywords(lexicon)), "keyword")
         .groupBy("doc", "theme")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_keywords"))
     )

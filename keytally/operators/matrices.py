@@ -1,21 +1,24 @@
-"""Arrow batches of profiles as NumPy matrices, for use inside tasks."""
-
-import sys
+"""Arrow columns of lists as NumPy matrices, for use inside tasks."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from keytally.execution import ship_with_plan
+
+ship_with_plan(__name__)
+
+
+def owning_rows(lists: pa.Array) -> np.ndarray:
+    """For each item of `lists.flatten()`, the row that it came from."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
 def profile_matrix(profiles: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """A row of hits per profile, and the keywords that the columns stand for."""
     entries = profiles.flatten()
     keywords = entries.field("keyword").dictionary_encode()
-    rows = np.repeat(np.arange(len(profiles)), profiles.value_lengths().to_numpy())
     matrix = np.zeros((len(profiles), len(keywords.dictionary)))
-    matrix[rows, keywords.indices.to_numpy()] = entries.field("n").to_numpy()
+    matrix[owning_rows(profiles), keywords.indices.to_numpy()] = entries.field("n").to_numpy()
     return matrix, keywords.dictionary
 
 

@@ -5,20 +5,19 @@ Each task lays its documents out as a matrix and emits only that matrix's sums,
 on the keyword list and not on the corpus.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from keytally.execution import ship_with_plan
 from keytally.operators.matrices import profile_matrix
 from keytally.operators.ranking import keyword_profile
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_plan(__name__)
 
 # The most cells of a document-by-keyword matrix that a task holds at a time.
 MAX_CELLS = 1 << 23

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.functions import text as T
-from keytally.functions.scalars import let, total
+from keytally.functions.scalars import bit, let, total
 from keytally.keywords import validate_keywords
 from keytally.operators.counting import keyword_counts, sum_hits, unpivot_hits, with_hits
 from keytally.operators.ordering import block_of, gather_seams
@@ -148,8 +148,8 @@ def keyword_proximity(lines: DataFrame, keywords: Sequence[str], distance: int =
 
     line_no = F.col("line_no")
     reached = (block_of(line_no + step, block_lines) for step in (-distance, distance))
-    bit = F.expr(f"shiftleft(1L, cast(line_no - block + {distance} AS int))")
-    mask_of = (F.bit_or(F.when(F.col("hits")[at] > 0, bit).otherwise(0)) for at in places)
+    line_bit = bit(line_no - F.col("block") + distance)
+    mask_of = (F.bit_or(F.when(F.col("hits")[at] > 0, line_bit).otherwise(0)) for at in places)
     blocks = (
         with_hits(lines, keywords)
         .withColumn("block", F.explode(F.sequence(*reached, F.lit(block_lines))))

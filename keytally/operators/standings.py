@@ -13,6 +13,7 @@ from keytally.functions.profiles import ranking, signature, total_hits, winner
 from keytally.functions.text import tokens
 from keytally.keywords import validate_keywords
 from keytally.operators.counting import hit_totals, sum_hits, unpivot_hits, with_hits
+from keytally.operators.joins import broadcast_if_small
 from keytally.operators.ordering import top_per_group, with_running_total
 from keytally.operators.ranking import unpack_profiles
 from keytally.sources.scratch import materialize
@@ -48,7 +49,8 @@ def distinctive_keywords(counts: DataFrame, n_documents: int, limit: int = 3) ->
     Reads `counts` twice, so pass a stored table.
     """
     rarity = F.log(F.lit(n_documents) / F.count("*")).alias("rarity")
-    scored = counts.join(counts.groupBy("keyword").agg(rarity), "keyword")
+    rarities = materialize(counts.groupBy("keyword").agg(rarity), "rarities")
+    scored = counts.join(broadcast_if_small(rarities), "keyword")
     scored = scored.withColumn("score", F.col("n") * F.col("rarity"))
     # Scores that are equal on paper can differ in their last bits; those have to tie.
     best = top_per_group(scored, ["doc"], [F.round("score", 8).desc(), "keyword"], limit)

@@ -89,10 +89,13 @@ def winner_changes(versions: DataFrame, known: DataFrame) -> DataFrame:
     """
     block = block_of(F.unix_seconds("modified_at"), BLOCK_SECONDS)
     chained = with_previous(versions, ["doc"], VERSION, block, F.col("winner"))
-    earlier = known.select("doc", F.col("winner").alias("known"))
+    # Only a document's first version needs its known winner; a salt spreads the others over tasks.
+    salt = F.when(F.col("previous").isNull(), 0).otherwise(F.xxhash64("upload_id"))
+    earlier = known.select("doc", F.lit(0).alias("salt"), F.col("winner").alias("known"))
     return (
         chained.where(~F.col("winner").eqNullSafe(F.col("previous")))
-        .join(earlier, "doc", "left")
+        .withColumn("salt", salt)
+        .join(earlier, ["doc", "salt"], "left")
         .select(
             "doc",
             *VERSION,

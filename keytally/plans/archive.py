@@ -11,9 +11,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from keytally.execution import run_together
 from keytally.functions.profiles import Order, Ties, validate_ranking
 from keytally.operators import history, ranking, reports
-from keytally.plans.concurrent import run_together
 from keytally.sources import exports, saved, storage
 from keytally.sources.tables import write_table
 

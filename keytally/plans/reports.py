@@ -11,11 +11,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.execution import run_together
 from keytally.functions.profiles import Order, Ties, validate_ranking
 from keytally.keywords import DEFAULT_KEYWORDS, validate_keywords
 from keytally.operators import lexicon, ranking, reports
 from keytally.operators.counting import count_profiles
-from keytally.plans.concurrent import run_together
 from keytally.sources import exports, storage
 from keytally.sources.corpus import DocPattern, scan_corpus
 from keytally.sources.tables import write_table

@@ -15,11 +15,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytally.execution import run_together
 from keytally.functions.names import before_last
 from keytally.functions.profiles import PROFILE_TYPE
 from keytally.keywords import DEFAULT_KEYWORDS, validate_keywords
 from keytally.operators.counting import count_profiles
-from keytally.plans.concurrent import run_together
 from keytally.plans.reports import REPORT_STAGES, Stages
 from keytally.sources import exports, storage
 from keytally.sources.commits import Commits

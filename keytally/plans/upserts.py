@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from keytally.functions.profiles import PROFILE_TYPE
 from keytally.keywords import DEFAULT_KEYWORDS, validate_keywords
 from keytally.operators.counting import count_profiles
+from keytally.operators.joins import without_keys
 from keytally.operators.ranking import unpack_profiles
 from keytally.operators.uploads import VERSION, latest_versions, upload_lines, upload_profiles
 from keytally.sources import storage
@@ -35,10 +36,10 @@ class _DocumentTable:
         unversioned = {name: F.lit(None).cast(self.versions.schema[name].dataType) for name in VERSION}
         self.versions.replace(rows.withColumns(unversioned), 0)
 
-    def _next_version(self) -> int:
+    def _latest_version(self) -> int:
         if (latest := self.versions.latest_version()) < 0:
-            raise FileNotFoundError(f"{self.path} holds no table to merge into")
-        return latest + 1
+            raise FileNotFoundError(f"{self.path} holds no table")
+        return latest
 
     def _newer_than_stored(self, uploads: DataFrame) -> DataFrame:
         # Parquet statistics let this filter skip the files of the first load unread.
@@ -61,13 +62,14 @@ class CorpusTable(_DocumentTable):
 
     def merge(self, uploads: DataFrame) -> None:
         """Replace each uploaded document's rows by the lines of its latest version."""
-        version = self._next_version()
+        version = self._latest_version() + 1
         self.versions.change(upload_lines(self._newer_than_stored(uploads), keep_empty=True), version)
 
     def read(self) -> DataFrame:
         """The current corpus."""
         has_content = F.col("line_no").isNotNull() | F.col("upload_id").isNull()
-        return self.versions.read().where(has_content).select("doc", "line_no", "text")
+        current = self.versions.read(self._latest_version(), anti_join=without_keys)
+        return current.where(has_content).select("doc", "line_no", "text")
 
 
 class CountTable(_DocumentTable):
@@ -86,10 +88,10 @@ class CountTable(_DocumentTable):
 
     def merge(self, uploads: DataFrame) -> None:
         """Replace each uploaded document's counts by those of its latest version."""
-        version = self._next_version()
+        version = self._latest_version() + 1
         keywords = json.loads(storage.read_note(self.spark, self._keywords_note))
         self.versions.change(self._newer_than_stored(upload_profiles(uploads, keywords)), version)
 
     def read(self) -> DataFrame:
         """The current `(doc, keyword, n)` counts."""
-        return unpack_profiles(self.versions.read().select("doc", "profile"))
+        return unpack_profiles(self.versions.read(self._latest_version()).select("doc", "profile"))

@@ -6,6 +6,7 @@ from keytally.queries import sql
 from keytally.queries.reports import DOMINANT_REPORT_SQL, KEYWORD_COUNTS_SQL
 from keytally.sources.scratch import scratch_path
 from keytally.sources.tables import SCHEMAS, read_table, table_path
+from keytally.streaming.base import StreamJob
 from keytally.streaming.ingest import UploadIngest
 from keytally.streaming.replay import replay
 from keytally.streaming.reports import LiveCounts, LiveDominantReport, LiveRankingReport
@@ -13,13 +14,9 @@ from keytally.streaming.timeline import DailyHits, WinnerChanges
 from keytally.streaming.trending import TrendingKeywords
 
 
-def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return replay(spark, table_path(tables, "page_lines"), SCHEMAS["page_lines"])
-
-
-def _uploads(spark: SparkSession, tables: str, in_order_of: str | None = None) -> DataFrame:
-    path = table_path(tables, "page_uploads")
-    return replay(spark, path, SCHEMAS["page_uploads"], in_order_of=in_order_of)
+def _backfill(job: StreamJob, tables: str, name: str, in_order_of: str | None = None) -> DataFrame:
+    stream = replay(job.spark, table_path(tables, name), SCHEMAS[name], in_order_of=in_order_of)
+    return job.catch_up(stream, partitions=job.spark.sparkContext.defaultParallelism)
 
 
 STREAM_INGEST_UPLOADS_SQL = f"""
@@ -29,7 +26,7 @@ FROM ({sql.numbered_lines(sql.DISTINCT_UPLOADS, "body")})"""
 
 def stream_ingest_uploads(spark: SparkSession, tables: str) -> DataFrame:
     """Land a stream of uploads in a table of page versions, each upload exactly once."""
-    return UploadIngest(spark, scratch_path(spark, "versions")).catch_up(_uploads(spark, tables))
+    return _backfill(UploadIngest(spark, scratch_path(spark, "versions")), tables, "page_uploads")
 
 
 STREAM_KEYWORD_COUNTS_SQL = KEYWORD_COUNTS_SQL
@@ -37,7 +34,7 @@ STREAM_KEYWORD_COUNTS_SQL = KEYWORD_COUNTS_SQL
 
 def stream_keyword_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the count table current while lines arrive."""
-    return LiveCounts(spark, scratch_path(spark, "live-counts")).catch_up(_lines(spark, tables))
+    return _backfill(LiveCounts(spark, scratch_path(spark, "live-counts")), tables, "page_lines")
 
 
 STREAM_DOMINANT_REPORT_SQL = DOMINANT_REPORT_SQL
@@ -46,7 +43,7 @@ STREAM_DOMINANT_REPORT_SQL = DOMINANT_REPORT_SQL
 def stream_dominant_report(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the dominant-keyword report current while lines arrive and winners change."""
     job = LiveDominantReport(spark, scratch_path(spark, "live-dominant"))
-    return job.catch_up(_lines(spark, tables))
+    return _backfill(job, tables, "page_lines")
 
 
 STREAM_RANKING_REPORT_SQL = f"""
@@ -57,7 +54,7 @@ SELECT desc_kept AS signature, count(*) AS n_docs FROM docs GROUP BY ALL"""
 def stream_ranking_report(spark: SparkSession, tables: str) -> DataFrame:
     """Keep the ranking report current over a stream of uploads, replacements and deletions."""
     job = LiveRankingReport(spark, scratch_path(spark, "live-ranking"))
-    return job.catch_up(_uploads(spark, tables))
+    return _backfill(job, tables, "page_uploads")
 
 
 _DATED_UPLOADS = f"""
@@ -75,7 +72,7 @@ FROM hits GROUP BY ALL"""
 def stream_daily_hits(spark: SparkSession, tables: str) -> DataFrame:
     """Track keyword hits per day of change, without repeated and late uploads."""
     job = DailyHits(spark, scratch_path(spark, "daily-hits"))
-    return job.catch_up(_uploads(spark, tables, in_order_of="received_at"))
+    return _backfill(job, tables, "page_uploads", in_order_of="received_at")
 
 
 STREAM_WINNER_CHANGES_SQL = f"""{sql.counted(_ON_TIME, by="upload_id")},
@@ -92,7 +89,7 @@ FROM versions QUALIFY old_winner <> new_winner"""
 def stream_winner_changes(spark: SparkSession, tables: str) -> DataFrame:
     """Raise an event whenever an upload changes a page's dominant keyword."""
     job = WinnerChanges(spark, scratch_path(spark, "winner-changes"))
-    job.catch_up(_uploads(spark, tables, in_order_of="received_at"))
+    _backfill(job, tables, "page_uploads", in_order_of="received_at")
     return job.close()
 
 
@@ -111,4 +108,4 @@ def stream_trending_keywords(spark: SparkSession, tables: str) -> DataFrame:
     """Follow the five most widespread keywords of the lexicon over a sliding week of uploads."""
     lexicon = read_table(spark, tables, "lexicon")
     job = TrendingKeywords(spark, scratch_path(spark, "trending"), lexicon)
-    return job.catch_up(_uploads(spark, tables))
+    return _backfill(job, tables, "page_uploads")

@@ -30,7 +30,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     store, location = _locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in store.listStatus(location))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(location))
+    # Fetching "{folder/a,folder/b}" is one call into the JVM, where each name would take three.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]) if paths else []
 
 
 def require_absent(spark: SparkSession, path: str) -> None:

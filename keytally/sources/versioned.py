@@ -1,10 +1,10 @@
 """A Parquet table that takes changes at a cost in proportion to the changes, not to the table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,12 @@ from keytally.sources.commits import Commits
 CHANGES = "changes"
 SNAPSHOT = "snapshot"
 
+AntiJoin = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
+
+
+def _anti_join(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+    return rows.join(keys, on, "left_anti")
+
 
 class _Piece(NamedTuple):
     version: int
@@ -60,22 +66,31 @@ class VersionedTable:
         """The rows that were passed to `change` for a version."""
         return self._load([p for p in self._pieces() if (p.version, p.kind) == (version, CHANGES)])
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest. Before its first version it is empty."""
+    def read(self, version: int | None = None, anti_join: AntiJoin = _anti_join) -> DataFrame:
+        """The table as of a version, by default the latest. Before its first version it is empty.
+
+        `anti_join` is how the rows that have changed are taken out of the last snapshot.
+        """
         pieces = self._live_pieces(version)
         if not self.key or len(pieces) < 2:
             return self._load(pieces)
         base, *later = pieces
-        changes = reduce(
-            DataFrame.union,
-            (self._load([piece]).withColumn("_version", F.lit(piece.version)) for piece in later),
-        )
+        changes = self._load_numbered(later)
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
         if len(later) > 1:
             changes = changes.join(newest, [*self.key, "_version"], "left_semi")
-        unchanged = self._load([base]).join(newest, self.key, "left_anti")
+        unchanged = anti_join(self._load([base]), newest, self.key)
         return unchanged.unionByName(changes.drop("_version")).select(*self.schema.names)
 
+    def lookup(self, keys: DataFrame, version: int) -> DataFrame:
+        """The rows that some keys had in a version, for tables with only a few rows per key."""
+        pieces = self._live_pieces(version)
+        if len(pieces) < 2:
+            return self._load(pieces).join(keys, self.key, "left_semi")
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        found = self._load_numbered(pieces).join(keys, self.key, "left_semi").withColumn("_age", age)
+        return found.where(F.col("_age") == 1).select(*self.schema.names)
+
     def history(self) -> DataFrame:
         """The current rows and those they replaced since the last snapshot; this needs no join."""
         return self._load(self._live_pieces(None))
@@ -98,6 +113,10 @@ class VersionedTable:
         snapshots = [at for at, piece in enumerate(pieces) if piece.kind == SNAPSHOT]
         return pieces[max(snapshots, default=0) :]
 
+    def _load_numbered(self, pieces: Sequence[_Piece]) -> DataFrame:
+        numbered = (self._load([p]).withColumn("_version", F.lit(p.version)) for p in pieces)
+        return reduce(DataFrame.union, numbered)
+
     def _load(self, pieces: Sequence[_Piece]) -> DataFrame:
         if not pieces:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)

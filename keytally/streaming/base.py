@@ -1,7 +1,10 @@
 """What all streaming jobs share: a file source, an output folder, and exactly-once batches."""
 
 import json
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from keytally.sources import storage
 from keytally.sources.versioned import VersionedTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = threading.Lock()
+
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
@@ -19,6 +25,18 @@ def watch_folder(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A query takes its number of state partitions from the session, at the moment that it starts."""
+    with _starting:
+        before = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+
+
 class StreamJob(ABC):
     """A streaming job whose tables and checkpoint all lie in one output folder.
 
@@ -41,16 +59,21 @@ class StreamJob(ABC):
         """Whatever gives the stored state its meaning, and so must not change on a restart."""
         return {}
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
-        """Start in the background; `trigger` is passed to Spark, such as `processingTime=...`."""
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start in the background; `trigger` is passed to Spark, such as `processingTime=...`.
+
+        The first start splits the state into `partitions`, by default the session's number of
+        shuffle partitions, and that cannot be changed later.
+        """
         settings = json.dumps({"job": type(self).__name__, **self._settings()})
         storage.pin_note(self.spark, f"{self.output}/_settings.json", settings)
         writer = self._writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_partitions(stream.sparkSession, partitions):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Work through everything that has arrived, batch by batch, then stop and give the result."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, partitions, availableNow=True).awaitTermination()
         return self.result()
 
     def _table(self, name: str, schema: str, *key: str) -> VersionedTable:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from keytally.operators.uploads import upload_lines
 from keytally.streaming.base import StreamJob
+from keytally.streaming.deliveries import first_deliveries
 
 VERSIONS_SCHEMA = "upload_id bigint, line_no bigint, doc string, text string"
 
@@ -22,6 +23,6 @@ class UploadIngest(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         files = stream.where(F.col("body") != "").select("upload_id", "doc", "body")
-        lines = upload_lines(files.dropDuplicates(["upload_id"]))
+        lines = upload_lines(first_deliveries(files))
         writer = lines.select("upload_id", "line_no", "doc", "text").writeStream
         return writer.format("parquet").option("path", f"{self.output}/versions")

@@ -4,6 +4,7 @@ import math
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytally.sources import storage
 from keytally.sources.scratch import scratch_path
@@ -19,7 +20,10 @@ def _split_up(table: DataFrame, n_files: int) -> str:
 def _put_in_order(table: DataFrame, n_files: int, column: str) -> str:
     spark = table.sparkSession
     folder = scratch_path(spark, "replay")
-    table.repartitionByRange(max(n_files, table.rdd.getNumPartitions()), column).write.parquet(folder)
+    # The row id lets a value that very many rows share span several files.
+    numbered = table.withColumn("_row", F.monotonically_increasing_id())
+    n_files = max(n_files, table.rdd.getNumPartitions())
+    numbered.repartitionByRange(n_files, column, "_row").drop("_row").write.parquet(folder)
     # The file source goes by modification time, and range partitions are numbered in order.
     files = [name for name in storage.list_names(spark, folder) if name.startswith("part-")]
     files.sort(key=lambda name: int(name.split("-")[1]))

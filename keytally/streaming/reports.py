@@ -62,7 +62,7 @@ class _LiveHistogram(StreamJob):
 
     def _publish(self, batch_id: int) -> None:
         added = self.documents.changes(batch_id)
-        withdrawn = self.documents.read(batch_id - 1).join(added, "doc", "left_semi")
+        withdrawn = self.documents.lookup(added, batch_id - 1)
         report = (
             self.report.read(batch_id - 1)
             .union(added.select(self.label, F.lit(1)))

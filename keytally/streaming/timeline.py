@@ -13,16 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keytally.execution import run_together
 from keytally.functions.profiles import PROFILE_TYPE
 from keytally.functions.scalars import utc_date
 from keytally.keywords import DEFAULT_KEYWORDS, validate_keywords
 from keytally.operators import uploads
 from keytally.operators.ranking import unpack_profiles
-from keytally.plans.concurrent import run_together
 from keytally.sources import storage
 from keytally.sources.tables import SCHEMAS
 from keytally.sources.versioned import VersionedTable
 from keytally.streaming.base import StreamJob
+from keytally.streaming.deliveries import first_deliveries
 
 # How far the stream may stray from `received_at` order before a row is taken for a repeat.
 DISORDER = "7 days"
@@ -32,11 +33,7 @@ _VERSIONS = "doc string, modified_at timestamp, upload_id bigint"
 
 
 class _TimelineJob(StreamJob):
-    """Drops repeated deliveries, counts the uploads that are on time, and sets late ones aside.
-
-    A repeat carries the `received_at` of the first delivery. It is therefore either still in the
-    state or already behind the watermark, and the state holds only the most recent ids.
-    """
+    """Drops repeated deliveries, counts the uploads that are on time, and sets late ones aside."""
 
     def __init__(
         self,
@@ -58,13 +55,8 @@ class _TimelineJob(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         marked = stream.withColumn("late", uploads.is_late(self.max_delay))
         marked = marked.withColumn("late_body", F.when(F.col("late"), F.col("body")))
-        screened = (
-            uploads.upload_profiles(marked, self.keywords)
-            .withColumnRenamed("late_body", "body")
-            .withWatermark("received_at", DISORDER)
-            .dropDuplicates(["upload_id", "received_at"])
-        )
-        return self._land(screened, self._screened, "append")
+        counted = uploads.upload_profiles(marked, self.keywords).withColumnRenamed("late_body", "body")
+        return self._land(first_deliveries(counted, DISORDER), self._screened, "append")
 
     def _publish(self, batch_id: int) -> None:
         batch = self._screened.changes(batch_id)
@@ -121,10 +113,10 @@ class WinnerChanges(_TimelineJob):
     def result(self) -> DataFrame:
         return self.events.read().select("upload_id", "doc", "old_winner", "new_winner")
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger) -> StreamingQuery:
         if storage.exists(self.spark, f"{self.output}/{_CLOSED}"):
             raise RuntimeError(f"the job in {self.output} is closed and takes no more uploads")
-        return super().start(stream, **trigger)
+        return super().start(stream, partitions, **trigger)
 
     def close(self) -> DataFrame:
         """End a stopped stream for good: write the events of all pending uploads, and return all."""
@@ -155,4 +147,5 @@ class WinnerChanges(_TimelineJob):
         return F.unix_micros("modified_at") < clock - self.max_delay // timedelta(microseconds=1)
 
     def _raise_events(self, settled: DataFrame, version: int) -> None:
-        self.events.change(uploads.winner_changes(settled, self._winners.read(version - 1)), version)
+        known = self._winners.lookup(settled.select("doc").distinct(), version - 1)
+        self.events.change(uploads.winner_changes(settled, known), version)

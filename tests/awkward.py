@@ -112,7 +112,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         return f"{','.join(rng.choices([*SAVED_KEYWORDS[:3], ''], k=rng.randint(1, 3)))}\t{number()}"
 
     listed = [*DOCS[3:], "x://h/unreadable", *(f"x://h/lost{no}" for no in range(8)), "x://h/_lost"]
-    urls = [None, "no scheme", "HTTP://Example.test", "a://b?c/d", "a://b#c", "a:///x", "?u=a://b/c://d"]
+    urls = [None, "bare", "HTTP://Example.test", "a://b?c/d", "a://b#c", "a:///x", "?u=a://b/c://d"]
     topics = ["sports", "politics", "Other", None]
     sources = ["a", "a b/c", "_x", "50%", "", None]
     return {

@@ -8,7 +8,6 @@ import pytest
 
 import keytally
 from keytally import cli
-from keytally.plans.upserts import CorpusTable, CountTable
 from keytally.streaming.timeline import WinnerChanges
 from tests import awkward
 from tests.helpers import (
@@ -42,9 +41,10 @@ def uploads(tmp_path):
 def test_from_files_to_a_table_to_reports_and_on_from_the_saved_text(run, pages, tmp_path):
     table, first, second = tmp_path / "table", tmp_path / "first", tmp_path / "second"
     assert run("ingest", pages, table, "--doc-pattern", "([^/]+)$") == 0
-    assert run("ranking", table, first, "--format", "table", "--order", "asc", "--ties", "collapse") == 0
+    assert run("ranking", table, first, "--format=table", "--order=asc", "--ties=collapse") == 0
     assert run("archive", "ranking-from-counts", first / "counts", second, "--run-id", 3) == 0
-    assert written_lines(first / "profiles") == ["a\tpolitics-1,sports-2,,", "b\teducation-1,politics-1,,"]
+    profiles = ["a\tpolitics-1,sports-2,,", "b\teducation-1,politics-1,,"]
+    assert written_lines(first / "profiles") == profiles
     assert written_lines(first / "ranking") == ["politics,\t1", "politics,sports,\t1"]
     assert written_lines(second / "ranking/run_id=3") == written_lines(first / "ranking")
 
@@ -70,13 +70,15 @@ def test_replacing_earlier_output_has_to_be_asked_for(run, pages, tmp_path):
     assert statuses == [0, 1, 0]
 
 
-def test_tables_take_uploads(spark, run, uploads, tmp_path):
+def test_tables_take_uploads(run, uploads, tmp_path):
     lines = write_parquet(tmp_path / "lines", [("a", 1, "sports")], LINES)
-    for kind in ("corpus", "counts"):
-        assert run("create-table", kind, lines, tmp_path / kind) == 0
-        assert run("merge", kind, uploads, tmp_path / kind) == 0
-    assert_rows(CorpusTable(spark, f"{tmp_path}/corpus").read(), [("a", 1, "politics")])
-    assert_rows(CountTable(spark, f"{tmp_path}/counts").read(), [("a", "politics", 1)])
+    for kind, row in {"corpus": ("a", 1, "politics"), "counts": ("a", "politics", 1)}.items():
+        table, copy = tmp_path / kind, tmp_path / f"{kind}-copy"
+        assert run("export-table", kind, table, copy) == 1
+        assert run("create-table", kind, lines, table) == 0
+        assert run("merge", kind, uploads, table) == 0
+        assert run("export-table", kind, table, copy) == 0
+        assert read_parquet(copy) == [row]
 
 
 def test_a_stream_catches_up_and_closes(spark, run, uploads, tmp_path):
@@ -96,6 +98,8 @@ def test_a_stage_that_fails_inside_spark_ends_the_process_with_an_error(tmp_path
     table = write_files(tmp_path / "table", {"part-0.parquet": "damaged"})
     command = [sys.executable, "-m", "keytally", "--local", "1", "dominant", "--format", "table"]
     home = Path(keytally.__file__).parent.parent
-    ended = subprocess.run([*command, table, tmp_path / "out"], cwd=home, capture_output=True, timeout=300)
+    ended = subprocess.run(
+        [*command, table, tmp_path / "out"], cwd=home, capture_output=True, timeout=300
+    )
     assert ended.returncode != 0 and b"part-0.parquet" in ended.stderr
     assert not (tmp_path / "out/_SUCCESS").exists()

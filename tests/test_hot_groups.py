@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keytally.operators import history, ordering, positions
+from keytally.operators import history, joins, ordering, positions
 from tests import brute_force
 from tests.helpers import LINES, assert_rows, frame
 
@@ -21,8 +21,12 @@ KEYWORDS = ("politics", "sports", "education")
 def lines():
     rng = random.Random(3)
     texts = ["sports", "politics sports sports", "education", "plain", "plain", "", None]
+
+    def text(no):
+        return f" <h2>Part {no} {rng.choice(texts)}</h2>" if rng.random() < 0.06 else rng.choice(texts)
+
     rows = [
-        (doc, no, f" <h2>Part {no} {rng.choice(texts)}</h2>" if rng.random() < 0.06 else rng.choice(texts))
+        (doc, no, text(no))
         for doc, size in (("dump", 500), ("small", 30), ("single", 1))
         for no in rng.sample([*range(-40, 0), *range(1, size + 100)], size)
     ]
@@ -73,15 +77,15 @@ def test_proximity_looks_into_neighbouring_blocks(spark, lines, distance):
 @pytest.fixture
 def skewed(spark):
     rng = random.Random(5)
-    rows = [(rng.choice("aaaaaabc"), key, rng.randint(1, 4)) for key in rng.sample(range(-300, 900), 700)]
+    keys = rng.sample(range(-300, 900), 700)
+    rows = [(rng.choice("aaaaaabc"), key, rng.randint(1, 4)) for key in keys]
     return frame(spark, rows, "name string, key bigint, size bigint")
 
 
 def test_running_totals_equal_a_plain_window(skewed):
     group = Window.partitionBy("name")
-    expected = skewed.select(
-        "*", F.sum("size").over(group.orderBy("key")), F.sum("size").over(group), F.min("key").over(group)
-    )
+    so_far = F.sum("size").over(group.orderBy("key"))
+    expected = skewed.select("*", so_far, F.sum("size").over(group), F.min("key").over(group))
     assert_rows(ordering.with_running_total(skewed, "name", "key", F.col("size")), expected.collect())
 
 
@@ -99,3 +103,13 @@ def test_runs_are_compared_with_the_last_one_that_had_the_document(spark):
     counts = frame(spark, rows, "run_id bigint, doc string, keyword string, n bigint")
     expected = [("d", 9, "b", 1, 1, 0), ("d", 9, "c", 1, 0, 2), ("d", 10, "a", 9, 7, 8)]
     assert_rows(history.run_diff(counts, block_runs=4), expected)
+
+
+@pytest.mark.parametrize(("max_bytes", "filter_words"), [(10**6, 1), (0, 1), (0, 5), (0, 1 << 22)])
+def test_an_anti_join_is_exact_however_coarse_its_filter(skewed, monkeypatch, max_bytes, filter_words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    monkeypatch.setattr(joins, "FILTER_WORDS", filter_words)
+    gone = skewed.where(F.col("key") % 9 == 0)
+    assert joins.is_small(gone) == bool(max_bytes)
+    expected = [row for row in skewed.collect() if row.key % 9]
+    assert_rows(joins.without_keys(skewed, gone, ["key"]), expected)

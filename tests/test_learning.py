@@ -72,7 +72,7 @@ def test_a_lone_keyword_has_all_the_strength(spark):
 
 
 def test_too_many_keywords_for_strengths_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(strengths, "MAX_PAIRS", 8)
+    monkeypatch.setattr(strengths, "MAX_KEYWORDS", 2)
     with pytest.raises(ValueError):
         strengths.keyword_strengths(frame(spark, [(k, k, 1) for k in "abc"], COUNTS))
 
@@ -96,8 +96,8 @@ def test_components_follow_chains_of_any_length(spark):
 
 
 def test_the_cover_stops_when_no_keyword_adds_a_document(spark):
-    counts = frame(spark, [("1", "b", 1), ("1", "a", 1), ("2", "a", 1), ("2", "b", 9), ("3", "c", 1)], COUNTS)
-    assert_rows(cover.keyword_cover(counts), [(1, "a", 2, 2), (2, "c", 1, 3)])
+    counts = [("1", "b", 1), ("1", "a", 1), ("2", "a", 1), ("2", "b", 9), ("3", "c", 1)]
+    assert_rows(cover.keyword_cover(frame(spark, counts, COUNTS)), [(1, "a", 2, 2), (2, "c", 1, 3)])
 
 
 def test_an_empty_cluster_keeps_its_centre_and_the_lowest_number_wins_a_tie(spark):
@@ -111,7 +111,8 @@ def test_an_empty_cluster_keeps_its_centre_and_the_lowest_number_wins_a_tie(spar
 def test_the_classifier_beats_the_baseline_on_held_out_pages(spark, data_dir, tmp_path):
     tables = str(data_dir / "sf0.1")
     labels = document_labels(read_table(spark, tables, "page_labels"))
-    found = classifier.topic_classifier(read_table(spark, tables, "page_lines"), labels, f"{tmp_path}/out")
+    lines = read_table(spark, tables, "page_lines")
+    found = classifier.topic_classifier(lines, labels, f"{tmp_path}/out")
 
     label, rows = dict(labels.collect()), found.predictions.collect()
     ((commonest, _),) = Counter(label[r.doc] for r in rows if r.doc_role == "train").most_common(1)
@@ -119,16 +120,18 @@ def test_the_classifier_beats_the_baseline_on_held_out_pages(spark, data_dir, tm
     accuracy = np.mean([label[row.doc] == row.predicted for row in held_out])
     baseline = np.mean([label[row.doc] == commonest for row in held_out])
     assert accuracy >= baseline + 0.25
-    assert read_parquet(tmp_path / "out/accuracy") == [pytest.approx((len(held_out), accuracy, baseline))]
+    (reported,) = read_parquet(tmp_path / "out/accuracy")
+    assert reported == pytest.approx((len(held_out), accuracy, baseline))
 
 
 def test_predictions_ignore_held_out_labels_case_and_row_order(spark, planted, tmp_path):
     corpus = frame(spark, planted, CORPUS)
     truth = {doc: doc[:4] for doc, _ in planted if doc[:4] in SUBJECTS}
     spoiled = {doc: "wrong" if len(doc) % 5 == 0 else label for doc, label in truth.items()}
-    first = classifier.topic_classifier(corpus, frame(spark, truth.items(), LABELS), f"{tmp_path}/a")
+    true_labels, spoiled_labels = (frame(spark, each.items(), LABELS) for each in (truth, spoiled))
+    first = classifier.topic_classifier(corpus, true_labels, f"{tmp_path}/a")
     shouted = corpus.withColumn("text", F.translate("text", "aeost", "AEOST")).repartition(5)
-    second = classifier.topic_classifier(shouted, frame(spark, spoiled.items(), LABELS), f"{tmp_path}/b")
+    second = classifier.topic_classifier(shouted, spoiled_labels, f"{tmp_path}/b")
 
     expected = [(doc, "train" if len(doc) % 5 else "test", label) for doc, label in truth.items()]
     expected += [(doc, "unlabelled", "farm") for doc in ("null", "blank", "digits")]
@@ -138,13 +141,14 @@ def test_predictions_ignore_held_out_labels_case_and_row_order(spark, planted, t
 
 def test_without_training_pages_nothing_is_predicted(spark, tmp_path):
     corpus = frame(spark, [("12345", "goal"), ("other", "goal")], CORPUS)
-    found = classifier.topic_classifier(corpus, frame(spark, [("12345", "x")], LABELS), f"{tmp_path}/out")
+    labels = frame(spark, [("12345", "x")], LABELS)
+    found = classifier.topic_classifier(corpus, labels, f"{tmp_path}/out")
     assert_rows(found.predictions, [("12345", "test", None), ("other", "unlabelled", None)])
 
 
 def test_planted_topics_are_discovered(spark, planted):
     found = topics.discover_topics(frame(spark, planted, CORPUS), 3, n_words=6, max_doc_share=0.6)
-    assert [(no, sorted(words.split(",")), n_docs) for no, words, n_docs in sorted(found.collect())] == [
+    assert [(no, sorted(words.split(",")), n) for no, words, n in sorted(found.collect())] == [
         (1, sorted(SUBJECTS["farm"]), 60),
         (2, sorted(SUBJECTS["game"]), 40),
         (3, sorted(SUBJECTS["vote"]), 30),
@@ -157,16 +161,29 @@ def test_neighbours_are_the_words_of_the_same_subject_with_or_without_a_broadcas
     corpus = frame(spark, planted, CORPUS)
     lexicon = frame(spark, [(1, "WHEAT", None), (2, "goal++", None), (3, "unseen", None)], LEXICON)
     rows = neighbours.keyword_neighbours(corpus, lexicon, limit=5).collect()
-    expected = [("wheat", w) for w in SUBJECTS["farm"][1:]] + [("goal++", w) for w in SUBJECTS["game"][1:]]
+    expected = [("wheat", w) for w in SUBJECTS["farm"][1:]]
+    expected += [("goal++", w) for w in SUBJECTS["game"][1:]]
     assert_rows([(row.keyword, row.word) for row in rows], expected)
 
     monkeypatch.setattr(neighbours, "MAX_BROADCAST_CELLS", 0)
     assert_rows(neighbours.keyword_neighbours(corpus, lexicon, limit=5), rows)
 
 
-def test_neighbours_agree_with_the_themes_that_they_never_saw(spark, data_dir):
-    tables = str(data_dir / "sf0.01")
-    theme = dict(lexicon_keywords(read_table(spark, tables, "lexicon")).select("keyword", "theme").collect())
-    rows = topic_queries.keyword_neighbours(spark, tables).collect()
+@pytest.fixture(scope="module")
+def theme(spark, data_dir):
+    """The theme of each keyword, which neither unsupervised model gets to see."""
+    keywords = lexicon_keywords(read_table(spark, str(data_dir / "sf0.01"), "lexicon"))
+    return dict(keywords.select("keyword", "theme").collect())
+
+
+def test_neighbours_agree_with_the_themes(spark, data_dir, theme):
+    rows = topic_queries.keyword_neighbours(spark, str(data_dir / "sf0.01")).collect()
     agree = [theme[row.keyword] == theme[row.word] for row in rows if row.word in theme]
     assert len(agree) > 200 and np.mean(agree) > 0.6
+
+
+def test_discovered_topics_agree_with_the_themes(spark, data_dir, theme):
+    rows = topic_queries.discover_topics(spark, str(data_dir / "sf0.1")).collect()
+    votes = [Counter(theme[w] for w in row.top_words.split(",") if w in theme) for row in rows]
+    assert len({vote.most_common(1)[0][0] for vote in votes}) >= 11
+    assert sum(max(vote.values()) for vote in votes) >= 0.9 * sum(vote.total() for vote in votes)

@@ -149,7 +149,7 @@ def test_an_unclosed_tag_is_ordinary_text(spark):
 def test_join_keywords_consumes_nothing(spark, monkeypatch, max_terms):
     monkeypatch.setattr(lexicon, "MAX_BROADCAST_TERMS", max_terms)
     corpus = frame(spark, [("d", "SportsSports\tport port x"), ("e", None)], CORPUS)
-    keywords = frame(spark, [(k,) for k in ["sports", "PORT", "port", "", None, "t p"]], "keyword string")
+    keywords = frame(spark, zip(["sports", "PORT", "port", "", None, "t p"]), "keyword string")
     expected = [("sportssports", "sports"), ("sportssports", "port"), *[("port", "port")] * 2]
     assert_rows(lexicon.join_keywords(corpus, keywords), [("d", *pair) for pair in expected])
 

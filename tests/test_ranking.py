@@ -27,7 +27,8 @@ def corpus(spark):
 
 
 def test_the_first_keyword_in_the_alphabet_wins_a_tie(corpus):
-    expected = [("a", "education", 2), ("b", "education", 2), ("c", "politics", 1), ("d e", "sports", 2)]
+    expected = [("a", "education", 2), ("b", "education", 2)]
+    expected += [("c", "politics", 1), ("d e", "sports", 2)]
     counts = keyword_counts(corpus, DEFAULT_KEYWORDS)
     assert_rows(ranking.dominant_keyword(counts), expected)
     assert_rows(ranking.profile_winners(ranking.keyword_profile(counts)), expected)
@@ -82,5 +83,6 @@ def test_the_audit_adds_up(corpus):
 def test_the_audit_fails_when_a_report_has_lost_a_document(corpus):
     profiles = count_profiles(corpus, DEFAULT_KEYWORDS, keep_misses=True)
     short = dominant_report(corpus.where(F.col("doc") != "b"))
-    with pytest.raises(PySparkException, match="4 documents have a hit, but the dominant report counts 3"):
+    complaint = "4 documents have a hit, but the dominant report counts 3"
+    with pytest.raises(PySparkException, match=complaint):
         audits.reconcile_reports(profiles, short, ranking_report(corpus)).count()

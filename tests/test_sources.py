@@ -156,6 +156,15 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch.shared_folder(session({}))
 
 
+def test_listing_a_folder(spark, tmp_path):
+    folder = tmp_path / "a, {b}"
+    assert storage.list_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert storage.list_names(spark, str(folder)) == []
+    names = sorted(["x,", ",y}", "_done", "50% z"])
+    assert storage.list_names(spark, write_files(folder, dict.fromkeys(names, ""))) == names
+
+
 def test_a_pinned_note_cannot_be_changed(spark, tmp_path):
     for _ in range(2):
         storage.pin_note(spark, f"{tmp_path}/_note", "été")
@@ -184,7 +193,13 @@ def test_upserts_time_travel_and_compaction(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), schema, ["doc"], compact_after=3)
     assert table.latest_version() == -1 and table.read().isEmpty()
 
-    batches = [[("a", 1), ("a", 1), ("b", 2)], [("b", 3), ("c", 4)], [], [("c", 5), ("c", 6)], [("a", 7)]]
+    batches = [
+        [("a", 1), ("a", 1), ("b", 2)],
+        [("b", 3), ("c", 4)],
+        [],
+        [("c", 5), ("c", 6)],
+        [("a", 7)],
+    ]
     states = [[]]
     for version, batch in enumerate(batches):
         table.change(frame(spark, batch, schema), version)

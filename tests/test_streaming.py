@@ -161,7 +161,8 @@ def test_a_job_cannot_resume_with_other_keywords(spark, tmp_path):
 def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, n_files, in_order_of):
     rows, folder = awkward.page_uploads(random.Random(4)), tmp_path / "table"
     for part in range(n_files):
-        os.utime(write_parquet(folder / f"{part}.parquet", rows[part::n_files], UPLOADS), (0, part * 1e7))
+        file = write_parquet(folder / f"{part}.parquet", rows[part::n_files], UPLOADS)
+        os.utime(file, (0, part * 1e7))
     batches = []
     writer = replay(spark, str(folder), UPLOADS, 3, in_order_of).writeStream.trigger(availableNow=True)
     writer = writer.foreachBatch(lambda batch, _: batches.append(batch.collect()))
