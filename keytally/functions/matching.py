@@ -17,7 +17,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keytally.functions.scalars import let
-from keytally.functions.text import tokens
+
+
+def _escaped(letters: str) -> str:
+    return "".join(f"\\x{{{ord(letter):x}}}" for letter in letters)
 
 
 def sweep(text: Column, keyword: str) -> Column:
@@ -42,8 +45,7 @@ def is_tangled(before: Column, after: Column, keyword: str) -> Column:
     tangled = after.contains(keyword)
     stems = [keyword[:at] for at in range(1, len(keyword)) if keyword.startswith(keyword[at:])]
     if stems:
-        literal = "".join(f"\\x{{{ord(letter):x}}}" for letter in keyword)
-        close_pair = f"{literal}[^ ]{{0,{len(keyword) - 2}}}{literal}"
+        close_pair = f"{_escaped(keyword)}[^ ]{{0,{len(keyword) - 2}}}{_escaped(keyword)}"
         tangled = after.contains(stems[0]) & (tangled | before.rlike(close_pair))
     return (F.octet_length(after) < F.octet_length(before)) & tangled
 
@@ -74,6 +76,9 @@ def hits_one_by_one(text: Column, keywords: Sequence[str]) -> Column:
 
         return let(F.transform(state["rest"], lambda token: consume(token, keyword)), scored)
 
-    hosts = F.filter(tokens(text), lambda token: F.exists(listed, lambda k: token.contains(k)))
+    # A character that no keyword has is never deleted, so it cuts even the longest token into pieces.
+    alphabet = "".join(sorted(set("".join(keywords))))
+    pieces = F.regexp_extract_all(text, F.lit(f"[{_escaped(alphabet)}]+"), 0)
+    hosts = F.filter(pieces, lambda piece: F.exists(listed, lambda keyword: piece.contains(keyword)))
     start = F.struct(hosts.alias("rest"), F.array().cast("array<bigint>").alias("hits"))
     return F.aggregate(listed, start, take_turn)["hits"]

@@ -59,7 +59,7 @@ def strip_tags(text: Column | str, replacement: str = " ") -> Column:
 
 def prose_words(html: Column | str) -> Column:
     """The lower-cased words that a reader sees: no markup, and inner hyphens and apostrophes kept."""
-    word = r"\p{L}(?:[\p{L}\p{M}'-]*[\p{L}\p{M}])?"
+    word = r"\p{L}[\p{L}\p{M}'-]*(?<!['-])"
     return F.array_remove(F.regexp_extract_all(fold_case(html), F.lit(f"({word})|<[^<>]*+>"), 1), "")
 
 

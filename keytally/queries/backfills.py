@@ -6,17 +6,16 @@ from keytally.queries import sql
 from keytally.queries.reports import DOMINANT_REPORT_SQL, KEYWORD_COUNTS_SQL
 from keytally.sources.scratch import scratch_path
 from keytally.sources.tables import SCHEMAS, read_table, table_path
+from keytally.streaming.backfill import backfill
 from keytally.streaming.base import StreamJob
 from keytally.streaming.ingest import UploadIngest
-from keytally.streaming.replay import replay
 from keytally.streaming.reports import LiveCounts, LiveDominantReport, LiveRankingReport
 from keytally.streaming.timeline import DailyHits, WinnerChanges
 from keytally.streaming.trending import TrendingKeywords
 
 
 def _backfill(job: StreamJob, tables: str, name: str, in_order_of: str | None = None) -> DataFrame:
-    stream = replay(job.spark, table_path(tables, name), SCHEMAS[name], in_order_of=in_order_of)
-    return job.catch_up(stream, partitions=job.spark.sparkContext.defaultParallelism)
+    return backfill(job, table_path(tables, name), SCHEMAS[name], in_order_of=in_order_of)
 
 
 STREAM_INGEST_UPLOADS_SQL = f"""

@@ -10,7 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression doubles the time to build a plan.
+    # Micro-batches and iterations repeat their plans, whose code outgrows the default cache of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -25,6 +27,7 @@ CLUSTER_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     # Local files are cheap to open, and a low cost lets a small table use every core.
     "spark.sql.files.openCostInBytes": "256k",
 }

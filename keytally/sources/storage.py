@@ -78,12 +78,6 @@ def mark_success(spark: SparkSession, folder: str) -> None:
     write_note(spark, f"{folder}/{SUCCESS}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    """Set a file's modification time."""
-    store, location = _locate(spark, path)
-    store.setTimes(location, epoch_millis, -1)
-
-
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder inside `parent`; that one folder goes when Spark exits."""
     store, location = _locate(spark, f"{parent}/keytally-{uuid4().hex}")

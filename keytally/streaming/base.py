@@ -12,29 +12,32 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from keytally.sources import storage
 from keytally.sources.versioned import VersionedTable
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
 def watch_folder(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = 1000
 ) -> DataFrame:
     """The rows of the Parquet files that appear in a folder, oldest file first, as a stream."""
     # Left to itself, Spark ignores a file that is dated a week before the newest one it has seen.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 @contextmanager
-def _state_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """A query takes its number of state partitions from the session, at the moment that it starts."""
+def _query_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Settings for one query alone: a query copies the session's at the moment that it starts."""
     with _starting:
-        before = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or before)
+        before = {name: spark.conf.get(name) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, before)
+            for name, value in before.items():
+                spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -68,7 +71,11 @@ class StreamJob(ABC):
         settings = json.dumps({"job": type(self).__name__, **self._settings()})
         storage.pin_note(self.spark, f"{self.output}/_settings.json", settings)
         writer = self._writer(stream).option("checkpointLocation", f"{self.output}/checkpoint")
-        with _state_partitions(stream.sparkSession, partitions):
+        # No job here emits anything when only the watermark moves, so such a batch would be wasted.
+        overrides = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if partitions:
+            overrides["spark.sql.shuffle.partitions"] = str(partitions)
+        with _query_settings(stream.sparkSession, overrides):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:

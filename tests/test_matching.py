@@ -81,6 +81,11 @@ def test_long_texts_and_deep_nesting_are_counted_in_full(count):
     assert_rows(count(rows, ["sports"]), [("deep", "sports", 400), ("long", "sports", 1)])
 
 
+def test_a_huge_token_with_one_nested_match_is_counted_in_full(spark):
+    corpus = frame(spark, [("d", '"sports",' * 200_000 + "sposportsrts")], CORPUS)
+    assert_rows(keyword_counts(corpus, DEFAULT_KEYWORDS), [("d", "sports", 200_002)])
+
+
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.text("abc", min_size=1, max_size=5), min_size=1, max_size=4, unique=True))
 def test_random_lists_on_texts_built_by_nesting(spark, keywords):

@@ -11,9 +11,9 @@ from pyspark.errors import StreamingQueryException
 from keytally.queries import backfills
 from keytally.sources import commits, storage
 from keytally.sources.tables import SCHEMAS
-from keytally.streaming.base import watch_folder
+from keytally.streaming.backfill import backfill
+from keytally.streaming.base import StreamJob, watch_folder
 from keytally.streaming.ingest import UploadIngest
-from keytally.streaming.replay import replay
 from keytally.streaming.reports import LiveCounts, LiveDominantReport, LiveRankingReport
 from keytally.streaming.timeline import DailyHits, WinnerChanges
 from keytally.streaming.trending import TrendingKeywords
@@ -157,16 +157,25 @@ def test_a_job_cannot_resume_with_other_keywords(spark, tmp_path):
         LiveCounts(spark, f"{tmp_path}/out", ["b", "a"]).catch_up(inbox.stream)
 
 
+class BatchRecorder(StreamJob):
+    def __init__(self, spark, output):
+        super().__init__(spark, output)
+        self.batches = []
+
+    def result(self):
+        return self.batches
+
+    def _writer(self, stream):
+        return stream.writeStream.foreachBatch(lambda batch, _: self.batches.append(batch.collect()))
+
+
 @pytest.mark.parametrize(("n_files", "in_order_of"), [(1, None), (9, None), (2, "received_at")])
-def test_a_replay_delivers_every_row_in_several_batches(spark, tmp_path, n_files, in_order_of):
+def test_a_backfill_delivers_every_row_in_several_batches(spark, tmp_path, n_files, in_order_of):
     rows, folder = awkward.page_uploads(random.Random(4)), tmp_path / "table"
     for part in range(n_files):
         file = write_parquet(folder / f"{part}.parquet", rows[part::n_files], UPLOADS)
         os.utime(file, (0, part * 1e7))
-    batches = []
-    writer = replay(spark, str(folder), UPLOADS, 3, in_order_of).writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda batch, _: batches.append(batch.collect()))
-    writer.start(checkpointLocation=f"{tmp_path}/checkpoint").awaitTermination()
+    batches = backfill(BatchRecorder(spark, f"{tmp_path}/out"), str(folder), UPLOADS, 3, in_order_of)
 
     assert len(batches) == 3
     assert_rows(spark.read.parquet(str(folder)), [row for batch in batches for row in batch])
