@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keytally.functions.matching import deletions, hits_one_by_one, is_tangled, sweep
 from keytally.functions.profiles import entries, profile_of
+from keytally.functions.scalars import computed_once
 from keytally.functions.text import contains_any, fold_case, tokens
 from keytally.keywords import validate_keywords
 from keytally.operators.automaton import term_hits
@@ -17,7 +18,7 @@ from keytally.operators.ranking import keyword_profile
 from keytally.operators.tokens import filter_lines
 
 # Built-in expressions make one pass over a text per keyword; past this many, the automaton is faster.
-LONGEST_SHORT_LIST = 16
+LONGEST_SHORT_LIST = 8
 
 
 class _Matching(NamedTuple):
@@ -29,7 +30,7 @@ class _Matching(NamedTuple):
 
 @lru_cache(maxsize=32)
 def _matching(keywords: tuple[str, ...]) -> _Matching:
-    """The expressions behind `with_hits`; building them takes hundreds of calls into the JVM."""
+    """The expressions for a short list; building them takes hundreds of calls into the JVM."""
     rests = [F.col(f"_rest_{turn}") for turn in range(len(keywords) + 1)]
     turns = list(zip(rests, rests[1:], keywords))
     swept_hits = F.array(*(deletions(*turn) for turn in turns))
@@ -43,14 +44,10 @@ def _matching(keywords: tuple[str, ...]) -> _Matching:
     )
 
 
-def with_hits(
-    rows: DataFrame, keywords: Sequence[str], text: str = "text", keep_misses: bool | Column = False
+def _with_swept_hits(
+    rows: DataFrame, keywords: tuple[str, ...], text: str, keep_misses: bool | Column
 ) -> DataFrame:
-    """Add `hits`, an array with each keyword's hits in the row's text, in list order.
-
-    Rows without any hit are dropped, except where `keep_misses` holds. Works on streams too.
-    """
-    matching = _matching(validate_keywords(keywords))
+    matching = _matching(keywords)
     swept = rows.withColumn("_rest_0", fold_case(F.coalesce(text, F.lit(""))))
     for turn, rest in enumerate(matching.sweeps, 1):
         swept = swept.withColumn(f"_rest_{turn}", rest)
@@ -59,6 +56,32 @@ def with_hits(
     return swept.select(*rows.columns, outcome).select(*rows.columns, matching.hits.alias("hits"))
 
 
+def _found_keywords(text: str, keywords: Sequence[str]) -> Column:
+    return term_hits(text, [(0, keyword) for keyword in keywords])["keyword"]
+
+
+def with_hits(
+    rows: DataFrame, keywords: Sequence[str], text: str = "text", keep_misses: bool | Column = False
+) -> DataFrame:
+    """Add `hits`, an array with each keyword's hits in the row's text, in list order.
+
+    Rows without any hit are dropped, except where `keep_misses` holds. Works on streams too.
+    """
+    keywords = validate_keywords(keywords)
+    if len(keywords) <= LONGEST_SHORT_LIST:
+        return _with_swept_hits(rows, keywords, text, keep_misses)
+    found = F.col("_found")
+    hits = F.transform(
+        F.lit(list(keywords)),
+        lambda keyword: (F.size(found) - F.size(F.array_remove(found, keyword))).cast("long"),
+    )
+    return (
+        rows.withColumn("_found", computed_once(_found_keywords(text, keywords)))
+        .where((F.size(found) > 0) | keep_misses)
+        .select(*rows.columns, hits.alias("hits"))
+    )
+
+
 def sum_hits(keywords: Sequence[str]) -> Column:
     """An aggregate that adds up `hits` arrays, keyword by keyword."""
     return F.array(*(F.sum(F.col("hits")[at]) for at in range(len(keywords)))).alias("hits")
@@ -88,8 +111,8 @@ def keyword_counts(
     keywords = validate_keywords(keywords)
     if len(keywords) <= LONGEST_SHORT_LIST:
         return unpivot_hits(hit_totals(corpus, keywords, by), keywords)
-    hits = corpus.select(*by, F.explode(term_hits("text", [(0, k) for k in keywords])).alias("hit"))
-    return hits.groupBy(*by, "hit.keyword").agg(F.count("*").alias("n"))
+    hits = corpus.select(*by, F.explode(_found_keywords("text", keywords)).alias("keyword"))
+    return hits.groupBy(*by, "keyword").agg(F.count("*").alias("n"))
 
 
 def count_profiles(
@@ -100,10 +123,14 @@ def count_profiles(
 ) -> DataFrame:
     """The counts as `(doc, profile)`. With `keep_misses`, documents without hits have an empty one."""
     keywords = validate_keywords(keywords)
-    if len(keywords) > LONGEST_SHORT_LIST and not keep_misses:
-        return keyword_profile(keyword_counts(corpus, keywords, by), by)
-    totals = hit_totals(corpus, keywords, by, keep_misses)
-    return totals.select(*by, profile_of(F.col("hits"), keywords).alias("profile"))
+    if len(keywords) <= LONGEST_SHORT_LIST:
+        totals = hit_totals(corpus, keywords, by, keep_misses)
+        return totals.select(*by, profile_of(F.col("hits"), keywords).alias("profile"))
+    profiles = keyword_profile(keyword_counts(corpus, keywords, by), by)
+    if not keep_misses:
+        return profiles
+    every_document = corpus.select(*by).distinct().join(profiles, list(by), "left")
+    return every_document.withColumn("profile", F.coalesce("profile", F.array()))
 
 
 def match_keywords(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:

@@ -25,7 +25,9 @@ def keyword_profile(counts: DataFrame, by: Sequence[str] = ("doc",)) -> DataFram
 
 def unpack_profiles(profiles: DataFrame) -> DataFrame:
     """Replace `profile` by one `(keyword, n)` row per entry."""
-    return profiles.select("*", F.inline("profile")).drop("profile")
+    # A plain `inline` makes Spark add a filter on the profile, which computes the profile twice more.
+    entries = profiles.select("*", F.inline_outer("profile")).drop("profile")
+    return entries.where(F.col("keyword").isNotNull())
 
 
 def dominant_keyword(counts: DataFrame, by: Sequence[str] = ("doc",)) -> DataFrame:

@@ -22,11 +22,11 @@ from keytally.sources.versioned import VersionedTable
 
 
 class _DocumentTable:
-    def __init__(self, spark: SparkSession, path: str, content: str):
+    def __init__(self, spark: SparkSession, path: str, content: str, **options):
         self.spark = spark
         self.path = path
         schema = f"doc string, {content}, modified_at timestamp, upload_id bigint"
-        self.versions = VersionedTable(spark, path, schema, key=["doc"])
+        self.versions = VersionedTable(spark, path, schema, key=["doc"], **options)
 
     def _require_new(self) -> None:
         if self.versions.latest_version() >= 0:
@@ -53,7 +53,7 @@ class CorpusTable(_DocumentTable):
     """The corpus as `(doc, line_no, text)` rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "line_no bigint, text string")
+        super().__init__(spark, path, "line_no bigint, text string", anti_join=without_keys)
 
     def create(self, lines: DataFrame) -> None:
         """Write the first load, exactly as it is."""
@@ -68,7 +68,7 @@ class CorpusTable(_DocumentTable):
     def read(self) -> DataFrame:
         """The current corpus."""
         has_content = F.col("line_no").isNotNull() | F.col("upload_id").isNull()
-        current = self.versions.read(self._latest_version(), anti_join=without_keys)
+        current = self.versions.read(self._latest_version())
         return current.where(has_content).select("doc", "line_no", "text")
 
 

@@ -10,6 +10,12 @@ from keytally.sources import storage
 MARKER_PREFIX = "_done."
 
 
+def marker_of(folder: str) -> str:
+    """The file that declares a folder complete."""
+    root, _, name = folder.rpartition("/")
+    return f"{root}/{MARKER_PREFIX}{name}"
+
+
 class Commits:
     """Named outputs below one root, each of which is either complete or invisible.
 
@@ -32,7 +38,7 @@ class Commits:
         """Return the folder of an output, first calling `write(folder)` unless it is complete."""
         if existing := self.finished().get(name):
             return existing
-        folder = f"{name}.{uuid4().hex[:12]}"
-        write(f"{self.root}/{folder}")
-        storage.write_note(self.spark, f"{self.root}/{MARKER_PREFIX}{folder}")
-        return f"{self.root}/{folder}"
+        folder = f"{self.root}/{name}.{uuid4().hex[:12]}"
+        write(folder)
+        storage.write_note(self.spark, marker_of(folder))
+        return folder

@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.functions.names import is_helper_file, percent_decode
+from keytally.sources.storage import input_size
 
 CORPUS_SCHEMA = "doc string, text string"
 
+# A task reads about this much, where opening a file counts as reading a little.
+TASK_BYTES = 128 * 1024 * 1024
+OPEN_COST_BYTES = 64 * 1024
+
 Format = Literal["text", "table"]
 DocPattern = str | Callable[[Column], Column]
 
@@ -17,13 +22,17 @@ DocPattern = str | Callable[[Column], Column]
 def text_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every line below a folder as `(text, file)`, where `file` is Spark's file metadata.
 
-    Files are read line by line, so a large one is split over many tasks. Helper files are skipped,
-    and bytes that are not UTF-8 become U+FFFD.
+    A large file is split over many tasks, and small ones are packed together. Helper files are
+    skipped, and bytes that are not UTF-8 become U+FFFD.
     """
     raw = spark.read.schema("value string").text(folder, recursiveFileLookup=True)
-    return raw.where(~is_helper_file("_metadata.file_name")).select(
+    lines = raw.where(~is_helper_file("_metadata.file_name")).select(
         F.make_valid_utf8("value").alias("text"), F.col("_metadata").alias("file")
     )
+    # Spark gives a task at most 32 files, which for web pages means tiny tasks and tiny output files.
+    size, cores = input_size(raw), spark.sparkContext.defaultParallelism
+    n_tasks = max((size.bytes + size.files * OPEN_COST_BYTES) // TASK_BYTES, cores)
+    return lines.coalesce(n_tasks) if size.files > 32 * n_tasks else lines
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:

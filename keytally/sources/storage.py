@@ -1,12 +1,20 @@
 """The few file-system calls that DataFrames lack, on whichever store Hadoop finds for a path."""
 
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
 
 
+class InputSize(NamedTuple):
+    """A number of files, and their total size."""
+
+    files: int
+    bytes: int
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -18,11 +26,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int | None:
-    """The size of a file in bytes; None for a folder."""
-    store, location = _locate(spark, path)
-    status = store.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+def input_size(source: DataFrame) -> InputSize:
+    """What lies behind a DataFrame that was just read, from the listing that Spark already has."""
+    relation = source._jdf.queryExecution().analyzed()
+    return InputSize(len(source._jdf.inputFiles()), int(str(relation.stats().sizeInBytes())))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -46,8 +46,8 @@ def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
     That pays for long texts. Any larger table has splits of its own and is not shuffled.
     """
     table = read_table(spark, tables, name)
-    size = storage.file_size(spark, table_path(tables, name))
-    if size is None or size > ROW_GROUP_BYTES:
+    n_files, n_bytes = storage.input_size(table)
+    if n_files > 1 or n_bytes > ROW_GROUP_BYTES:
         return table
     return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keytally.sources.commits import Commits
+from keytally.sources.commits import Commits, marker_of
 
 CHANGES = "changes"
 SNAPSHOT = "snapshot"
@@ -16,7 +16,7 @@ SNAPSHOT = "snapshot"
 AntiJoin = Callable[[DataFrame, DataFrame, list[str]], DataFrame]
 
 
-def _anti_join(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
+def _plain_anti_join(rows: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
     return rows.join(keys, on, "left_anti")
 
 
@@ -31,7 +31,8 @@ class VersionedTable:
 
     With a `key`, changed rows replace all earlier rows with that key; without one they are appended.
     A version is written at most once, so repeating a write after a stop changes nothing. A keyed
-    table takes a new snapshot after `compact_after` versions, which keeps reading cheap.
+    table takes a new snapshot after `compact_after` versions, which keeps reading cheap. `anti_join`
+    is how the rows that have changed since then are taken out of the snapshot.
     """
 
     def __init__(
@@ -41,11 +42,13 @@ class VersionedTable:
         schema: str,
         key: Sequence[str] = (),
         compact_after: int = 16,
+        anti_join: AntiJoin = _plain_anti_join,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.compact_after = compact_after
+        self._anti_join = anti_join
         self._commits = Commits(spark, root)
 
     def latest_version(self) -> int:
@@ -66,11 +69,8 @@ class VersionedTable:
         """The rows that were passed to `change` for a version."""
         return self._load([p for p in self._pieces() if (p.version, p.kind) == (version, CHANGES)])
 
-    def read(self, version: int | None = None, anti_join: AntiJoin = _anti_join) -> DataFrame:
-        """The table as of a version, by default the latest. Before its first version it is empty.
-
-        `anti_join` is how the rows that have changed are taken out of the last snapshot.
-        """
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of a version, by default the latest. Before its first version it is empty."""
         pieces = self._live_pieces(version)
         if not self.key or len(pieces) < 2:
             return self._load(pieces)
@@ -79,7 +79,7 @@ class VersionedTable:
         newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_version"))
         if len(later) > 1:
             changes = changes.join(newest, [*self.key, "_version"], "left_semi")
-        unchanged = anti_join(self._load([base]), newest, self.key)
+        unchanged = self._anti_join(self._load([base]), newest, self.key)
         return unchanged.unionByName(changes.drop("_version")).select(*self.schema.names)
 
     def lookup(self, keys: DataFrame, version: int) -> DataFrame:
@@ -96,9 +96,13 @@ class VersionedTable:
         return self._load(self._live_pieces(None))
 
     def superseded(self) -> list[str]:
-        """Folders that the latest version no longer needs; expiring them is up to their owner."""
-        live = self._live_pieces(None)
-        return [piece.folder for piece in self._pieces() if live and piece < live[0]]
+        """The paths that only old versions need; expiring them is up to their owner.
+
+        The version before the latest stays readable, since a restarted job may look back at it.
+        """
+        live = self._live_pieces(self.latest_version() - 1)
+        folders = [piece.folder for piece in self._pieces() if live and piece < live[0]]
+        return [path for folder in folders for path in (marker_of(folder), folder)]
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.select(*self.schema.names).write

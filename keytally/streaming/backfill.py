@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.sources.scratch import scratch_path
+from keytally.sources.storage import input_size
 from keytally.streaming.base import StreamJob, watch_folder
 
 
@@ -39,8 +40,8 @@ def backfill(
         return job.result()
 
     enough_files = 2 * batches
-    if len(table.inputFiles()) < enough_files:
+    if input_size(table).files < enough_files:
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / enough_files)).parquet(inbox)
         path = inbox
-    files_per_batch = max(math.ceil(len(reader.parquet(path).inputFiles()) / batches), 1)
+    files_per_batch = max(math.ceil(input_size(reader.parquet(path)).files / batches), 1)
     return job.catch_up(watch_folder(spark, path, schema, files_per_batch), partitions)

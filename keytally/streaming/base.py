@@ -30,14 +30,17 @@ def watch_folder(
 def _query_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Settings for one query alone: a query copies the session's at the moment that it starts."""
     with _starting:
-        before = {name: spark.conf.get(name) for name in settings}
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
             for name, value in before.items():
-                spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -89,15 +92,16 @@ class StreamJob(ABC):
     def _land(self, rows: DataFrame, table: VersionedTable, mode: str) -> DataStreamWriter:
         """A sink that stores batch N as version N of the table, and then calls `_publish(N)`.
 
-        Versions are written at most once, so a batch that Spark replays after a stop only fills in
-        what is missing.
+        A keyed table takes the batch as an upsert; any other just holds the latest batch. Versions are
+        written at most once, so a batch that Spark replays after a stop only fills in what is missing.
         """
+        store = table.change if table.key else table.replace
 
         def land_batch(batch: DataFrame, batch_id: int) -> None:
             if table.latest_version() >= batch_id:
                 # Spark still has to run the batch in full to bring its state store up to date.
                 batch.write.format("noop").mode("append").save()
-            table.change(batch, batch_id)
+            store(batch, batch_id)
             self._publish(batch_id)
 
         return rows.writeStream.outputMode(mode).foreachBatch(land_batch)

@@ -59,7 +59,7 @@ class _TimelineJob(StreamJob):
         return self._land(first_deliveries(counted, DISORDER), self._screened, "append")
 
     def _publish(self, batch_id: int) -> None:
-        batch = self._screened.changes(batch_id)
+        batch = self._screened.read(batch_id)
         set_aside = partial(self.late.change, batch.where("late"), batch_id)
         run_together(self.spark, [set_aside, partial(self._advance, batch, batch_id)])
 

@@ -56,7 +56,7 @@ class TrendingKeywords(StreamJob):
 
     def _publish(self, batch_id: int) -> None:
         # Totals only rise, so a window's new leaders are among its old ones and those that just rose.
-        risen = self._risen.changes(batch_id)
+        risen = self._risen.read(batch_id)
         leaders = self.top.lookup(risen, batch_id - 1)
         contenders = (
             risen.unionByName(leaders.drop("place"))

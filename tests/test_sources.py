@@ -43,6 +43,14 @@ def test_line_ends_compression_and_invalid_utf8(spark, tmp_path):
     assert_rows(corpus.scan_lines(spark, write_files(tmp_path, files)), zip(expected))
 
 
+def test_small_files_are_packed_into_few_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "4m"})
+    pages = {f"page{no}": f"line {no}" for no in range(400)}
+    lines = corpus.scan_corpus(spark, write_files(tmp_path, pages), "([^/]+)$")
+    assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert_rows(lines, pages.items())
+
+
 def test_a_pattern_gathers_files_into_one_document(spark, tmp_path):
     folder = write_files(tmp_path, {"book a/1.txt": "x", "book a/2.txt": "y", "stray": "z"})
     expected = [("book a", "x"), ("book a", "y"), (f"file:{tmp_path}/stray", "z")]
@@ -208,5 +216,9 @@ def test_upserts_time_travel_and_compaction(spark, tmp_path):
 
     for version, state in enumerate(states, -1):
         assert_rows(table.read(version), state)
-    assert len(table.superseded()) == 4
-    assert not any(old in file for old in table.superseded() for file in table.read().inputFiles())
+    assert_rows(table.lookup(frame(spark, [("c",), ("x",)], "doc string"), 2), [("c", 4)])
+
+    # Four batches of changes lie before the snapshot, each with a folder and a marker.
+    assert len(table.superseded()) == 8
+    needed = table.read(3).inputFiles() + table.read(4).inputFiles()
+    assert not any(old in file for old in table.superseded() for file in needed)

@@ -150,6 +150,13 @@ def test_closing_finishes_a_batch_that_was_stopped(spark, tmp_path, stop_before,
     assert_rows(job.late.read().select("upload_id"), [(2,)])
 
 
+def test_a_stream_can_count_hundreds_of_keywords(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "page_lines")
+    job = LiveCounts(spark, f"{tmp_path}/out", [f"k{no}x" for no in range(300)])
+    counts = job.catch_up(inbox.deliver([("a", 1, "k299k7xx K7X"), ("a", 2, None)]))
+    assert_rows(counts, [("a", "k7x", 2), ("a", "k299x", 1)])
+
+
 def test_a_job_cannot_resume_with_other_keywords(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "page_lines")
     LiveCounts(spark, f"{tmp_path}/out", ["a", "b"]).catch_up(inbox.stream)
