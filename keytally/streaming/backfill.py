@@ -11,6 +11,9 @@ from keytally.sources.scratch import scratch_path
 from keytally.sources.storage import input_size
 from keytally.streaming.base import StreamJob, watch_folder
 
+# Each state partition writes files in every batch, so a small table gets fewer than one per core.
+PARTITION_BYTES = 2 * 1024 * 1024
+
 
 def _periods(table: DataFrame, timestamp: str, n: int) -> Iterator[DataFrame]:
     """The table cut into at most `n` consecutive periods of about equal size."""
@@ -31,8 +34,10 @@ def backfill(
     which a stream picks up files cannot be set on every store.
     """
     spark = job.spark
-    reader, partitions = spark.read.schema(schema), spark.sparkContext.defaultParallelism
+    reader = spark.read.schema(schema)
     table, inbox = reader.parquet(path), scratch_path(spark, "inbox")
+    size = input_size(table)
+    partitions = min(size.bytes // PARTITION_BYTES + 2, spark.sparkContext.defaultParallelism)
     if in_order_of is not None:
         for period in _periods(table, in_order_of, batches):
             period.write.mode("append").parquet(inbox)
@@ -40,7 +45,7 @@ def backfill(
         return job.result()
 
     enough_files = 2 * batches
-    if input_size(table).files < enough_files:
+    if size.files < enough_files:
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / enough_files)).parquet(inbox)
         path = inbox
     files_per_batch = max(math.ceil(input_size(reader.parquet(path)).files / batches), 1)
