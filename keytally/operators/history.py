@@ -3,26 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.operators.ordering import block_of, with_previous
+from keytally.operators.ordering import with_previous
 from keytally.operators.ranking import keyword_profile
 
-# A document's runs are ordered in blocks of this many run ids.
-BLOCK_RUNS = 4096
-
 
 def distinct_counts(counts: DataFrame) -> DataFrame:
     """One row per `(run_id, doc, keyword)`; a key that was saved twice keeps its largest `n`."""
     return counts.groupBy("run_id", "doc", "keyword").agg(F.max("n").alias("n"))
 
 
-def run_diff(counts: DataFrame, block_runs: int = BLOCK_RUNS) -> DataFrame:
+def run_diff(counts: DataFrame) -> DataFrame:
     """Each count that differs from the last earlier run that covered the same document.
 
     A keyword that one of the two runs lacks counts as 0 there.
     """
     runs = keyword_profile(distinct_counts(counts), ["doc", "run_id"])
-    block = block_of(F.col("run_id"), block_runs)
-    pairs = with_previous(runs, ["doc"], ["run_id"], block, F.struct("run_id", "profile"))
+    pairs = with_previous(runs, "doc", ["run_id"], F.struct("run_id", "profile"))
     sides = F.map_zip_with(
         F.map_from_entries("previous.profile"),
         F.map_from_entries("profile"),

@@ -24,33 +24,38 @@ def top_per_group(
     return placed.where(F.col("place") <= limit).withColumn("place", F.col("place").cast("long"))
 
 
+def _in_sampled_blocks(rows: DataFrame, *order: str) -> DataFrame:
+    """Add a `block` that rises with the order. Blocks are about equal in size, whatever the skew."""
+    return rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id())
+
+
 def with_running_total(rows: DataFrame, group: str, sort_key: str, weight: Column) -> DataFrame:
     """Add `running_total` of `weight` by rising `sort_key`, with `group_total` and `group_first`.
 
-    `sort_key` must be unique within a group; `group_first` is its lowest value there. Rows are cut
-    into sampled ranges, which are written down so that both uses below see the same cut.
+    `sort_key` must be unique within a group; `group_first` is its lowest value there.
     """
-    ranged = rows.repartitionByRange(group, sort_key).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged.withColumn("_weight", weight), "ranges")
+    # The blocks are written down, so that their summaries and their rows come from the same cut.
+    blocks = _in_sampled_blocks(rows.withColumn("_weight", weight), group, sort_key)
+    blocks = materialize(blocks, "blocks")
 
     whole = Window.partitionBy(group)
     summaries = (
-        ranged.groupBy(group, "_range")
+        blocks.groupBy(group, "block")
         .agg(F.sum("_weight").alias("_weight"), F.min(sort_key).alias("_first"))
         .select(
             group,
-            "_range",
-            (F.sum("_weight").over(whole.orderBy("_range")) - F.col("_weight")).alias("_offset"),
+            "block",
+            (F.sum("_weight").over(whole.orderBy("block")) - F.col("_weight")).alias("_offset"),
             F.sum("_weight").over(whole).alias("group_total"),
             F.min("_first").over(whole).alias("group_first"),
         )
     )
-    so_far = F.sum("_weight").over(Window.partitionBy(group, "_range").orderBy(sort_key))
+    so_far = F.sum("_weight").over(Window.partitionBy(group, "block").orderBy(sort_key))
     return (
-        ranged.withColumn("running_total", so_far)
-        .join(summaries, [group, "_range"])
+        blocks.withColumn("running_total", so_far)
+        .join(summaries, [group, "block"])
         .withColumn("running_total", F.col("_offset") + F.col("running_total"))
-        .drop("_range", "_weight", "_offset")
+        .drop("block", "_weight", "_offset")
     )
 
 
@@ -68,16 +73,14 @@ def gather_seams(rows: DataFrame, at_seam: Column) -> DataFrame:
     return rows.withColumn("block", F.when(~at_seam, F.col("block")))
 
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], block: Column, value: Column
-) -> DataFrame:
+def with_previous(rows: DataFrame, group: str, order: Sequence[str], value: Column) -> DataFrame:
     """Add `previous`: the `value` of the row before in the group, null for the first row.
 
-    `block` must not fall as `order` rises, and `value` must not be null.
+    `order` must be unique within a group, and `value` must not be null.
     """
-    in_block = Window.partitionBy(*group, "block").orderBy(*order)
+    in_block = Window.partitionBy(group, "block").orderBy(*order)
     before = F.lag(value).over(in_block)
-    local = rows.withColumn("block", block).withColumns(
+    local = _in_sampled_blocks(rows, group, *order).withColumns(
         {"previous": before, "_last": F.lead(F.lit(0)).over(in_block).isNull()}
     )
     seams = gather_seams(local, F.col("previous").isNull() | F.col("_last"))

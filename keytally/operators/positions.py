@@ -18,7 +18,7 @@ from keytally.operators.counting import keyword_counts, sum_hits, unpivot_hits,
 from keytally.operators.ordering import block_of, gather_seams
 from keytally.operators.tokens import filter_lines
 
-BLOCK_LINES = 65_536
+BLOCK_LINES = 8_192
 
 # The ways in which the tag of a section heading can start.
 HEADING_TAGS = ("<h2>", "<h2 ", "<H2>", "<H2 ")

@@ -14,16 +14,13 @@ from keytally.functions.profiles import ABSENT, profile_of, winner_name
 from keytally.functions.text import lines
 from keytally.keywords import validate_keywords
 from keytally.operators.counting import count_profiles, with_hits
-from keytally.operators.ordering import block_of, with_previous
+from keytally.operators.ordering import with_previous
 
 # The columns that order the versions of one document.
 VERSION = ("modified_at", "upload_id")
 
 MAX_DELAY = timedelta(hours=24)
 
-# A page's uploads are ordered in blocks of this many seconds, which spreads a busy page over tasks.
-BLOCK_SECONDS = 60
-
 
 def is_late(max_delay: timedelta = MAX_DELAY) -> Column:
     """Whether an upload arrived more than `max_delay` after its file changed."""
@@ -87,8 +84,7 @@ def winner_changes(versions: DataFrame, known: DataFrame) -> DataFrame:
     `versions` holds distinct `(doc, modified_at, upload_id, winner)` rows. `known` gives each
     document's `winner` before the first of them; a document that it lacks was 'absent'.
     """
-    block = block_of(F.unix_seconds("modified_at"), BLOCK_SECONDS)
-    chained = with_previous(versions, ["doc"], VERSION, block, F.col("winner"))
+    chained = with_previous(versions, "doc", VERSION, F.col("winner"))
     # Only a document's first version needs its known winner; a salt spreads the others over tasks.
     salt = F.when(F.col("previous").isNull(), 0).otherwise(F.xxhash64("upload_id"))
     earlier = known.select("doc", F.lit(0).alias("salt"), F.col("winner").alias("known"))

@@ -101,6 +101,7 @@ def read_tsv_in_order(spark: SparkSession, path: str) -> DataFrame:
         "text",
         F.monotonically_increasing_id().alias("read_as"),
     )
+    # This window runs in one task, but over just one row per split.
     so_far = Window.orderBy(*split)
     offsets = (
         lines.groupBy(*split)

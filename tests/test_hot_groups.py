@@ -89,12 +89,12 @@ def test_running_totals_equal_a_plain_window(skewed):
     assert_rows(ordering.with_running_total(skewed, "name", "key", F.col("size")), expected.collect())
 
 
-@pytest.mark.parametrize("block_size", [1, 16, 10_000])
-def test_previous_values_equal_a_plain_window(skewed, block_size):
-    expected = skewed.select("*", F.lag("size").over(Window.partitionBy("name").orderBy("key")))
-    block = ordering.block_of(F.col("key"), block_size)
-    chained = ordering.with_previous(skewed, ["name"], ["key"], block, F.col("size"))
-    assert_rows(chained, expected.collect())
+@pytest.mark.parametrize("n_blocks", [1, 7, 60])
+def test_previous_values_equal_a_plain_window(skewed, configure, n_blocks):
+    in_order = Window.partitionBy("name").orderBy("key")
+    expected = skewed.select("*", F.lag("size").over(in_order)).collect()
+    configure({"spark.sql.shuffle.partitions": str(n_blocks)})
+    assert_rows(ordering.with_previous(skewed, "name", ["key"], F.col("size")), expected)
 
 
 def test_runs_are_compared_with_the_last_one_that_had_the_document(spark):
@@ -102,7 +102,7 @@ def test_runs_are_compared_with_the_last_one_that_had_the_document(spark):
     rows += [(9, "d", "c", 2), (9, "d", "z", 0), (10, "d", "a", 8), (10, "d", "c", 2)]
     counts = frame(spark, rows, "run_id bigint, doc string, keyword string, n bigint")
     expected = [("d", 9, "b", 1, 1, 0), ("d", 9, "c", 1, 0, 2), ("d", 10, "a", 9, 7, 8)]
-    assert_rows(history.run_diff(counts, block_runs=4), expected)
+    assert_rows(history.run_diff(counts), expected)
 
 
 @pytest.mark.parametrize(("max_bytes", "filter_words"), [(10**6, 1), (0, 1), (0, 5), (0, 1 << 22)])
