@@ -141,6 +141,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands. Each sets `run`, a function of a session and the arguments."""
     parser = argparse.ArgumentParser("keytally", description="Keyword analytics on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, summary: str, *arguments: str | tuple[str, dict]) -> None:
@@ -215,8 +216,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     args = build_parser().parse_args(argv)
+    settings = {name: value for name, _, value in (pair.partition("=") for pair in args.conf)}
     try:
-        args.run(build_session(local_cores=args.local), args)
+        args.run(build_session(local_cores=args.local, settings=settings), args)
     except (ValueError, OSError, AnalysisException) as problem:
         print(f"keytally: {problem}", file=sys.stderr)
         return 1

@@ -1,8 +1,8 @@
 """Jobs over the saved text of earlier runs; none of them reads a page.
 
 Each takes `(run_id, line)` rows from `keytally.sources.saved.read_saved_lines` and a new output
-folder. Damaged lines go to the table `quarantine` there, with their run, reason and `n_rows`. Text
-output has one subfolder `run_id=N` per run.
+folder. Its first result goes to the Parquet `table` there, and damaged lines to `quarantine`, with
+their run, reason and `n_rows`. Text output has one subfolder `run_id=N` per run.
 """
 
 from collections.abc import Callable

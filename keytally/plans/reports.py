@@ -45,18 +45,22 @@ class Stages:
 
     @property
     def counts(self) -> DataFrame:
+        """`(doc, keyword, n)` for every keyword with a hit."""
         return ranking.unpack_profiles(self.profiles)
 
     @property
     def winners(self) -> DataFrame:
+        """`(doc, keyword, n)` for each document's most frequent keyword."""
         return ranking.profile_winners(self.profiles)
 
     @property
     def dominant(self) -> DataFrame:
+        """`(keyword, n_docs)`: the documents that each keyword wins."""
         return ranking.dominant_histogram(self.winners)
 
     @property
     def ranking(self) -> DataFrame:
+        """`(signature, n_docs)`: the documents that share each ranking."""
         signatures = ranking.rank_signature(self.profiles, self.order, self.ties)
         return ranking.signature_histogram(signatures)
 

@@ -85,7 +85,9 @@ def test_pair_sums_do_not_depend_on_how_documents_are_batched(spark, monkeypatch
     assert_rows(pairs.keyword_pairs(frame(spark, rows, COUNTS)), whole)
 
 
-def test_components_follow_chains_of_any_length(spark):
+@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
+def test_components_follow_chains_of_any_length(spark, configure, edges_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
     nodes = [f"n{no:02d}" for no in range(40)]
     random.Random(2).shuffle(nodes)
     chains = [nodes[:30], nodes[30:39], nodes[39:]]
