@@ -7,7 +7,7 @@ do not depend on the order in which tasks add them up.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from keytally.functions.text import fold_case, words
@@ -46,11 +46,18 @@ def _weight(ratio: Column) -> Column:
     return F.round(F.log(ratio) * WEIGHT_SCALE).cast("long").alias("weight")
 
 
+def _per_label(rows: DataFrame) -> list[Row]:
+    taken = rows.take(MAX_LABELS + 1)
+    if len(taken) > MAX_LABELS:
+        raise ValueError(f"a model can tell at most {MAX_LABELS} labels apart")
+    return sorted(taken)
+
+
 def train(corpus: DataFrame, labels: DataFrame, words_per_label: int = WORDS_PER_LABEL) -> DataFrame:
     """Fit a model to the documents named in `labels`; a word counts once per document."""
     sizes = label_sizes(labels)
+    every_label = F.lit([label for label, _ in _per_label(sizes)]).cast("array<string>")
     word_counts = materialize(label_word_counts(corpus, labels), "label-words")
-    every_label = sizes.agg(F.collect_list("label")).scalar()
     smoothed = (
         telling_words(word_counts, sizes, words_per_label)
         .select("word")
@@ -66,9 +73,7 @@ def train(corpus: DataFrame, labels: DataFrame, words_per_label: int = WORDS_PER
 
 def predict(corpus: DataFrame, documents: DataFrame, model: DataFrame) -> DataFrame:
     """Add the `predicted` label to each row of `documents`; without a known word, the commonest."""
-    priors = sorted(model.where(F.col("word").isNull()).select("label", "weight").take(MAX_LABELS + 1))
-    if len(priors) > MAX_LABELS:
-        raise ValueError(f"a model can tell at most {MAX_LABELS} labels apart")
+    priors = _per_label(model.where(F.col("word").isNull()).select("label", "weight"))
     if not priors:
         return documents.withColumn("predicted", F.lit(None).cast("string"))
 

@@ -4,6 +4,7 @@ The starting centres and the tie rule are fixed, which gives the cluster numbers
 from run to run: one cluster per keyword, in list order, and a last one for mixed documents.
 """
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ class Clustering(NamedTuple):
     centres: DataFrame
 
 
-def _nearest(mix: Column, centres: np.ndarray) -> Column:
+def _nearest(mix: Column, centres: Column) -> Column:
     def distance(centre: Column) -> Column:
         squares = F.zip_with(mix, centre, lambda a, b: (a - b) * (a - b))
         return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
@@ -37,7 +38,12 @@ def _nearest(mix: Column, centres: np.ndarray) -> Column:
         tied = F.transform(distances, lambda d: d - F.array_min(distances) <= TIE_MARGIN)
         return F.array_position(tied, True)
 
-    return let(F.transform(F.lit(centres.tolist()), distance), first_of_least)
+    return let(F.transform(centres, distance), first_of_least)
+
+
+def _with_centres(rows: DataFrame, centres: np.ndarray) -> DataFrame:
+    literal = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return rows.withColumn("centres", literal)
 
 
 def profile_clusters(corpus: DataFrame, keywords: Sequence[str], iterations: int = 10) -> Clustering:
@@ -54,13 +60,14 @@ def profile_clusters(corpus: DataFrame, keywords: Sequence[str], iterations: int
     documents = materialize(hit_totals(corpus, keywords).select("doc", mix), "mixes")
     points = materialize(documents.groupBy("mix").count(), "points")
 
+    nearest = _nearest(F.col("mix"), F.col("centres")).alias("cluster_no")
     size = F.sum("count")
     mean = F.array(*(F.sum(F.col("mix")[at] * F.col("count")) / size for at in places))
     centres = np.vstack([np.eye(len(keywords)), np.full(len(keywords), 1 / len(keywords))])
     for iteration in range(iterations + 1):
-        nearest = _nearest(F.col("mix"), centres).alias("cluster_no")
+        found = _with_centres(points, centres).groupBy(nearest).agg(size, mean)
         moved, sizes = centres.copy(), [0] * len(centres)
-        for cluster_no, n_docs, middle in points.groupBy(nearest).agg(size, mean).collect():
+        for cluster_no, n_docs, middle in found.collect():
             moved[cluster_no - 1], sizes[cluster_no - 1] = middle, n_docs
         if iteration == iterations or np.array_equal(moved, centres):
             break
@@ -72,7 +79,8 @@ def profile_clusters(corpus: DataFrame, keywords: Sequence[str], iterations: int
         "keyword": keywords * len(centres),
         "share": centres.ravel(),
     }
+    assigned = _with_centres(documents, centres).select("doc", nearest)
     return Clustering(
-        assignments=documents.select("doc", nearest).withColumn("cluster_size", cluster_size),
+        assignments=assigned.withColumn("cluster_size", cluster_size),
         centres=corpus.sparkSession.createDataFrame(pa.table(shares)),
     )

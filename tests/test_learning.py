@@ -148,6 +148,12 @@ def test_without_training_pages_nothing_is_predicted(spark, tmp_path):
     assert_rows(found.predictions, [("12345", "test", None), ("other", "unlabelled", None)])
 
 
+def test_too_many_labels_are_refused_before_training(spark, monkeypatch):
+    monkeypatch.setattr(classifier, "MAX_LABELS", 1)
+    with pytest.raises(ValueError):
+        classifier.train(frame(spark, [], CORPUS), frame(spark, [("a", "x"), ("b", "y")], LABELS))
+
+
 def test_planted_topics_are_discovered(spark, planted):
     found = topics.discover_topics(frame(spark, planted, CORPUS), 3, n_words=6, max_doc_share=0.6)
     assert [(no, sorted(words.split(",")), n) for no, words, n in sorted(found.collect())] == [

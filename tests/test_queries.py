@@ -10,6 +10,22 @@ from tests.helpers import assert_rows, run_sql
 
 QUERIES = all_queries()
 
+# The queries that SQL cannot state. Their values are tested in `test_estimates` and `test_learning`.
+COLUMNS_WITHOUT_SQL = {
+    "approx_vocabulary": "folder string, n_tokens bigint, n_distinct bigint",
+    "approx_frequent_tokens": "token string, n_estimate bigint, n_total bigint",
+    "approx_count_quantiles": "keyword string, pct bigint, n_docs bigint, n_estimate bigint",
+    "approx_keyword_reach": (
+        "keyword string, change_date date, docs_that_day bigint, docs_so_far bigint"
+    ),
+    "approx_similar_profiles": "doc string, neighbour string, cosine double",
+    "sampled_dominant_report": "keyword string, n_sampled bigint, n_estimate bigint",
+    "keyword_strengths": "keyword string, n_wins bigint, strength double",
+    "topic_classifier": "doc string, doc_role string, predicted string",
+    "discover_topics": "topic_no bigint, top_words string, n_docs bigint",
+    "keyword_neighbours": "keyword string, place bigint, word string, similarity double",
+}
+
 
 @pytest.fixture(scope="module")
 def folders(spark, data_dir, tmp_path_factory):
@@ -43,3 +59,5 @@ def test_query(name, tables, folders, outcomes):
         expected_columns, expected_rows = run_sql(folders[tables], sql)
         assert columns == expected_columns
         assert_rows(rows, expected_rows)
+    else:
+        assert ", ".join(map(" ".join, columns)) == COLUMNS_WITHOUT_SQL[name]

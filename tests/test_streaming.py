@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from itertools import count
 
 import pytest
@@ -124,6 +124,13 @@ def test_only_uploads_over_a_day_late_go_to_the_side_table(spark, tmp_path):
     assert_rows(job.late.read().select("upload_id", "body"), [(2, "politics")])
 
 
+def test_an_upload_with_zeroed_times_is_counted(spark, tmp_path):
+    epoch = datetime.fromtimestamp(0, UTC)
+    inbox = Inbox(spark, tmp_path / "inbox", "page_uploads")
+    stream = inbox.deliver([(1, "a", epoch, epoch, "sports")])
+    assert_rows(DailyHits(spark, f"{tmp_path}/out").catch_up(stream), [(epoch.date(), "sports", 1, 1)])
+
+
 def test_an_event_waits_until_no_earlier_version_can_arrive(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "page_uploads")
     job = WinnerChanges(spark, f"{tmp_path}/out")
