@@ -14,6 +14,7 @@ from keytally.functions.scalars import total
 from keytally.functions.text import TOKEN_SEPARATORS, contains_any, fold_case
 from keytally.operators import automaton, substring_join, tokens
 from keytally.operators.joins import broadcast_if_small
+from keytally.sources.scratch import materialize
 
 # The most that is sent to every task: this many terms, of this many bytes each.
 MAX_BROADCAST_TERMS = 100_000
@@ -72,7 +73,8 @@ def term_counts(corpus: DataFrame, terms: DataFrame, by: Sequence[str] = ("doc",
         hits = corpus.select(*by, F.inline(automaton.term_hits("text", local)))
         return hits.groupBy(*by, "list_id", "keyword").agg(F.count("*").alias("n"))
     distinct = terms.groupBy("list_id", "keyword").agg(F.min("priority").alias("priority"))
-    return substring_join.count_terms(tokens.fold_case(tokens.tokenize(corpus, by)), distinct, by)
+    folded = tokens.fold_case(tokens.tokenize(corpus, by))
+    return substring_join.count_terms(folded, materialize(distinct, "terms"), by)
 
 
 def lexicon_counts(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -98,11 +100,9 @@ def lexicon_coverage(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
     A keyword is 'shadowed' when earlier keywords take some of its matches, and 'unused' when it
     never matches. Each keyword is also matched as a list of its own, so one scan gives both counts.
     """
-    keywords = lexicon_keywords(lexicon)
-    term_id = F.col("term_id")
-    # List 0 is the whole lexicon, so the ids of the single-keyword lists step over 0.
-    own_list = F.when(term_id > 0, term_id).otherwise(term_id - 1)
-    terms = lexicon_terms(lexicon).union(keywords.select(own_list, term_id, "keyword"))
+    own_list = F.monotonically_increasing_id() + 1
+    alone = lexicon_keywords(lexicon).select(own_list, "term_id", "keyword")
+    terms = lexicon_terms(lexicon).union(alone)
     together = F.col("list_id") == 0
     totals = (
         term_counts(corpus, terms)

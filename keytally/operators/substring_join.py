@@ -16,13 +16,16 @@ from keytally.sources.scratch import materialize
 
 def _with_substrings(rows: DataFrame, column: str, keywords: DataFrame) -> DataFrame:
     """Add as `keyword` each substring that is as long as some keyword, for an equi-join to test."""
-    sizes = keywords.agg(F.collect_set(F.length("keyword"))).scalar()
-    size = F.col("_size")
+    # Cutting bytes takes constant time, where cutting characters scans the token from its start.
+    sizes = keywords.agg(F.collect_set(F.octet_length("keyword"))).scalar()
+    size, length = F.col("_size"), F.octet_length(column)
+    substring = F.substring("_bytes", F.col("_start"), size).cast("string")
     return (
-        rows.withColumn("_size", F.explode(sizes))
-        .where(size <= F.length(column))
-        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(column) - size + 1)))
-        .select(*rows.columns, F.substring(column, F.col("_start"), size).alias("keyword"))
+        rows.withColumn("_bytes", F.col(column).cast("binary"))
+        .withColumn("_size", F.explode(sizes))
+        .where(size <= length)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), length - size + 1)))
+        .select(*rows.columns, substring.alias("keyword"))
     )
 
 

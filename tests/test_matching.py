@@ -168,6 +168,15 @@ def test_lists_are_matched_independently(spark, monkeypatch, max_terms):
     assert_rows(counts, [("d", 1, "sport", 1), ("d", 2, "sports", 1), ("d", 3, "x", 1)])
 
 
+@pytest.mark.parametrize("max_terms", [0, 100])
+def test_coverage_tells_shadowed_from_unused_keywords(spark, monkeypatch, max_terms):
+    monkeypatch.setattr(lexicon, "MAX_BROADCAST_TERMS", max_terms)
+    terms = [(-(2**63), "sport", None), (0, "sports", None), (2**63 - 1, "never", None)]
+    corpus = frame(spark, [("d", "sports sport"), ("e", "sports")], CORPUS)
+    expected = [("sport", 3, 2, 3, "ok"), ("sports", 0, 0, 2, "shadowed"), ("never", 0, 0, 0, "unused")]
+    assert_rows(lexicon.lexicon_coverage(corpus, frame(spark, terms, LEXICON)), expected)
+
+
 def test_a_lexicon_is_only_broadcast_within_both_bounds(spark, monkeypatch):
     monkeypatch.setattr(lexicon, "MAX_BROADCAST_TERMS", 2)
 
