@@ -1,56 +1,13 @@
 """Grouping keywords into subjects by chains of strong co-occurrence."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.execution import ship_with_plan
+from keytally.operators.components import connected_components
+from keytally.operators.joins import with_group_totals
 from keytally.operators.pairs import keyword_pairs, with_document_counts
 from keytally.sources.scratch import materialize
 
-ship_with_plan(__name__)
-
-
-def _labels_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each node with the least node that the edges of its own batch connect it to."""
-    for batch in batches:
-        nodes = pa.concat_arrays(batch.columns).unique().sort()
-        ends = np.array([pc.index_in(column, nodes) for column in batch.columns])
-        labels = np.arange(len(nodes))
-        while np.ptp(labels[ends], axis=0).any():
-            for side in ends:
-                np.minimum.at(labels, side, labels[ends].min(axis=0))
-            labels = labels[labels]
-        yield pa.record_batch({"node": nodes, "neighbour": nodes.take(labels)})
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """`(node, component)`, where a component is named by its least node.
-
-    `edges` holds `(node, neighbour)` in both directions, and each node with itself. Tasks first join
-    up what their own edges connect. Then, in every pass, a node takes the least label among its
-    neighbours and that label's own label, so that labels run along a chain in leaps.
-    """
-    local = edges.mapInArrow(_labels_within_batches, edges.schema)
-    labels = materialize(local.groupBy("node").agg(F.min("neighbour").alias("component")), "components")
-    while True:
-        heard = (
-            edges.join(labels.withColumnRenamed("node", "neighbour"), "neighbour")
-            .groupBy("node")
-            .agg(F.min("component").alias("via"), F.max("component").alias("highest"))
-        )
-        progress = Observation()
-        leapt = heard.join(labels.withColumnRenamed("node", "via"), "via").observe(
-            progress, F.count_if(F.col("via") != F.col("highest")).alias("unsettled")
-        )
-        labels = materialize(leapt.select("node", "component"), "components")
-        if not progress.get.get("unsettled"):
-            return labels
-
 
 def keyword_groups(counts: DataFrame, min_docs: int = 2, min_jaccard: float = 0.25) -> DataFrame:
     """`(keyword, group_keyword, group_size, n_links)` for every keyword with a hit.
@@ -66,13 +23,8 @@ def keyword_groups(counts: DataFrame, min_docs: int = 2, min_jaccard: float = 0.
     )
     edges = materialize(edges, "links")
     degrees = edges.groupBy("node").agg((F.count("*") - 1).alias("n_links"))
-    return (
-        connected_components(edges)
-        .join(degrees, "node")
-        .select(
-            F.col("node").alias("keyword"),
-            F.col("component").alias("group_keyword"),
-            F.count("*").over(Window.partitionBy("component")).alias("group_size"),
-            "n_links",
-        )
+    grouped = degrees.join(connected_components(edges), "node", "left").select(
+        F.col("node").alias("keyword"), F.coalesce("component", "node").alias("group_keyword"), "n_links"
     )
+    sized = with_group_totals(grouped, ["group_keyword"], "keyword", {"group_size": F.count("*")})
+    return sized.select("keyword", "group_keyword", "group_size", "n_links")

@@ -1,9 +1,10 @@
-"""Joining a large table with one that is usually, but not provably, small."""
+"""Joins whose small side is not provably small, and joins where one key holds much of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from keytally.functions.scalars import bit, total
 
@@ -12,20 +13,92 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # A hash filter of this many 64-bit words is 32 MB, and lets through a tenth at 30 million keys.
 FILTER_WORDS = 1 << 22
 
+# The rows of one key are dealt over at most this many tasks.
+SALTS = 1024
+
+_VALUE_BYTES = 16
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """A generous estimate of the memory that a value takes in a broadcast table."""
+    fixed = F.lit(_VALUE_BYTES).cast("long")
+    if isinstance(kind, StructType):
+        return sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, fixed, lambda so_far, item: so_far + _bytes(item, kind.elementType))
+        return F.coalesce(items, fixed)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(fixed + F.octet_length(value), fixed)
+    return fixed
+
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a flat table is small enough to broadcast. Evaluates it, so pass a stored one."""
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    fixed = F.count("*") * 16 * len(rows.columns)
-    (size,) = rows.agg(sum((total(F.octet_length(name)) for name in texts), fixed)).first()
-    return size <= MAX_BROADCAST_BYTES
+    """Whether a table is small enough to broadcast. Evaluates it, so pass a stored one."""
+    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return rows.agg(total(row_bytes)).first()[0] <= MAX_BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a join side for broadcast if `is_small`; else adaptive execution splits its hot keys."""
+    """Mark a join side for broadcast if `is_small`. If keys can be hot, use `lookup` instead."""
     return F.broadcast(rows) if is_small(rows) else rows
 
 
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that deals the `rows` of each key over many tasks, by `spread`.
+
+    A row of the table is copied only to the tasks that have rows for it, so rare keys cost nothing
+    extra. `spread` is any value that differs between the rows of a key.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)))
+    copies = table.join(salted.select(*on, "_salt").distinct(), list(on))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join rows with a stored table: by broadcast if it `is_small`, or else by `salted_join`."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, spread, how)
+
+
+def with_group_totals(
+    rows: DataFrame,
+    group: Sequence[str],
+    spread: Column | str,
+    totals: Mapping[str, Column],
+    having: Column | None = None,
+) -> DataFrame:
+    """Add aggregates of its group to each row, keeping the groups whose aggregate `having` holds.
+
+    A window would do this with a whole group in one task. Here the aggregates are partial, and each
+    group notes which of 64 salts its rows have, so that its totals can be sent to just those.
+    Rows with a null in `group` are dropped.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(64)).cast("int"))
+    groups = salted.groupBy(*group).agg(
+        F.bit_or(bit(F.col("_salt"))).alias("_salt"),
+        (F.lit(True) if having is None else having).alias("_wanted"),
+        *(value.alias(name) for name, value in totals.items()),
+    )
+    salts = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda salt: F.getbit("_salt", salt) == 1)
+    copies = groups.where("_wanted").withColumn("_salt", F.explode(salts))
+    return salted.join(copies, [*group, "_salt"]).drop("_salt", "_wanted")
+
+
+def _screened(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the keys and those that cannot, by a bitmap of fixed size."""
+    code = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(code, 6), F.lit(FILTER_WORDS))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit(code)).alias("_bits"))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    suspect = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit(code)) != 0
+    return marked.where(suspect).select(*rows.columns), marked.where(~suspect).select(*rows.columns)
+
+
 def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """An anti-join for bulky rows, most of which stay: those are not shuffled.
 
@@ -35,10 +108,14 @@ def without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFra
     keys = keys.select(*on)
     if is_small(keys):
         return rows.join(F.broadcast(keys), list(on), "left_anti").select(*rows.columns)
-    code = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(code, 6), F.lit(FILTER_WORDS))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit(code)).alias("_bits"))
-    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
-    suspect = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit(code)) != 0
-    cleared = marked.where(suspect).join(keys, list(on), "left_anti")
-    return marked.where(~suspect).unionByName(cleared).select(*rows.columns)
+    suspects, others = _screened(rows, keys, on)
+    return others.unionByName(suspects.join(keys, list(on), "left_anti"))
+
+
+def with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A semi-join for bulky rows, most of which go: as in `without_keys`, those are not shuffled."""
+    keys = keys.select(*on)
+    if is_small(keys):
+        return rows.join(F.broadcast(keys), list(on), "left_semi").select(*rows.columns)
+    suspects, _ = _screened(rows, keys, on)
+    return suspects.join(keys, list(on), "left_semi").select(*rows.columns)

@@ -1,7 +1,9 @@
-"""Arrow columns of lists as NumPy matrices, for use inside tasks."""
+"""Columns of lists as NumPy matrices, and back."""
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keytally.execution import ship_with_plan
 
@@ -25,3 +27,22 @@ def profile_matrix(profiles: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale each row to length 1, so that products of rows are cosines. No row may be all zero."""
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """A column of at least one list, all of one length and without nulls, with a row per list."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A list per row of the matrix."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def summed_matrix(parts: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Add up `(row, values)` pairs, such as the partial sums of tasks, into a matrix of known shape."""
+    cells = parts.select("row", F.posexplode("values").alias("column", "value"))
+    rows, columns, sums = cells.groupBy("row", "column").agg(F.sum("value")).toArrow().columns
+    matrix = np.zeros(shape)
+    matrix[rows.to_numpy(), columns.to_numpy()] = sums.to_numpy()
+    return matrix

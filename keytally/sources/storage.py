@@ -1,5 +1,6 @@
 """The few file-system calls that DataFrames lack, on whichever store Hadoop finds for a path."""
 
+import re
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -20,6 +21,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers that stands for itself, even if it looks like a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     store, location = _locate(spark, path)

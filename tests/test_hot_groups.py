@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keytally.operators import history, joins, ordering, positions
+from keytally.operators import components, history, joins, ordering, positions
 from tests import brute_force
 from tests.helpers import LINES, assert_rows, frame
 
@@ -113,3 +113,32 @@ def test_an_anti_join_is_exact_however_coarse_its_filter(skewed, monkeypatch, ma
     assert joins.is_small(gone) == bool(max_bytes)
     expected = [row for row in skewed.collect() if row.key % 9]
     assert_rows(joins.without_keys(skewed, gone, ["key"]), expected)
+    assert_rows(joins.with_keys(skewed, gone, ["key"]), gone.collect())
+
+
+@pytest.mark.parametrize("max_bytes", [0, 10**6])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_equals_a_plain_join(spark, skewed, monkeypatch, max_bytes, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_bytes)
+    table = frame(spark, [("a", [1]), ("a", None), ("b", []), (None, [2])], "name string, x array<int>")
+    expected = skewed.join(table, "name", how).collect()
+    assert_rows(joins.lookup(skewed, table, ["name"], spread="key", how=how), expected)
+
+
+def test_group_totals_equal_a_plain_window_and_spread_the_hot_group(skewed):
+    totalled = joins.with_group_totals(skewed, ["name"], "key", {"n": F.sum("size")}, F.count("*") > 200)
+    plain = skewed.select("*", F.sum("size").over(Window.partitionBy("name"))).where("name = 'a'")
+    assert_rows(totalled, plain.collect())
+    per_task = Counter(task for (task,) in totalled.select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) < per_task.total() / 3
+
+
+@pytest.mark.parametrize("links_per_task", [25, 10_000])
+def test_components_follow_chains_and_hubs(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
+    nodes = [f"n{no:02d}" for no in range(90)]
+    random.Random(2).shuffle(nodes)
+    chain, star, loop = nodes[:50], nodes[50:89], nodes[89:]
+    links = [*zip(chain, chain[1:]), *((max(star), node) for node in star), *zip(loop, loop)]
+    found = components.connected_components(frame(spark, links, "a string, b string"))
+    assert_rows(found, [(node, min(part)) for part in (chain, star) for node in part if node > min(part)])

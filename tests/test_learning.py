@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from keytally.learning import classifier, clusters, cover, groups, neighbours, strengths, topics
+from keytally.learning import classifier, clusters, cover, neighbours, strengths, topics
 from keytally.operators import pairs
 from keytally.operators.labels import document_labels
 from keytally.operators.lexicon import lexicon_keywords
@@ -85,18 +85,6 @@ def test_pair_sums_do_not_depend_on_how_documents_are_batched(spark, monkeypatch
     assert_rows(pairs.keyword_pairs(frame(spark, rows, COUNTS)), whole)
 
 
-@pytest.mark.parametrize("edges_per_batch", ["1", "10000"])
-def test_components_follow_chains_of_any_length(spark, configure, edges_per_batch):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": edges_per_batch})
-    nodes = [f"n{no:02d}" for no in range(40)]
-    random.Random(2).shuffle(nodes)
-    chains = [nodes[:30], nodes[30:39], nodes[39:]]
-    links = [pair for chain in chains for pair in zip(chain, chain[1:])]
-    edges = [*links, *((b, a) for a, b in links), *zip(nodes, nodes)]
-    found = groups.connected_components(frame(spark, edges, "node string, neighbour string"))
-    assert_rows(found, [(node, min(chain)) for chain in chains for node in chain])
-
-
 def test_the_cover_stops_when_no_keyword_adds_a_document(spark):
     counts = [("1", "b", 1), ("1", "a", 1), ("2", "a", 1), ("2", "b", 9), ("3", "c", 1)]
     assert_rows(cover.keyword_cover(frame(spark, counts, COUNTS)), [(1, "a", 2, 2), (2, "c", 1, 3)])
