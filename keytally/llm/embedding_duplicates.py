@@ -192,7 +192,7 @@ def near_duplicate_vectors(
     met = (
         tiled.drop("place")
         .join(_meetings(tiled, threshold), [*_BLOCK, "tile"])
-        .groupBy("meeting")
+        .groupBy(*_BLOCK, "meeting")
         .applyInArrow(
             lambda table: _meet(table, axes, threshold),
             "point array<bigint>, first_id bigint, n_links bigint, joins bigint",

@@ -68,7 +68,9 @@ class Featurizer:
         coded = words.dictionary_encode()
         codes = coded.indices.to_numpy()
         hashes = string_hashes(coded.dictionary)[codes]
-        shapes = self._shapes(coded.dictionary)[codes] + (np.diff(codes, prepend=-1) == 0)
+        repeats = np.diff(codes, prepend=-1, append=-1) == 0
+        repeats[offsets] = False
+        shapes = self._shapes(coded.dictionary)[codes] + repeats[:-1]
         shapes ^= shapes >> np.uint64(32)
         ngrams = [
             (n, (window_hashes(values, n) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
