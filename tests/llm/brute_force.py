@@ -140,7 +140,11 @@ def byte_encoding(name: str = "byte_bpe_50k.tiktoken") -> tiktoken.Encoding:
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@cache
+def tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_path(name))
+
+
 def token_ids(texts: list[str | None], name: str = "word_bpe_49k.json") -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = tokenizer(name).encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids for encoding in encodings]
