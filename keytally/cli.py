@@ -33,8 +33,12 @@ ARCHIVE_JOBS = {
     "dominant-from-winners": (archive.dominant_from_winners, "saved_winners"),
     "ranking-from-counts": (archive.ranking_from_counts, "saved_counts"),
     "ranking-from-profiles": (archive.ranking_from_profiles, "saved_profiles"),
+    "rerank-profiles": (archive.rerank_profiles, "saved_profiles"),
     "merge-reports": (archive.merge_reports, "saved_reports"),
+    "check-totals": (archive.check_totals, "saved_runs"),
+    "lost-documents": (archive.trace_lost_documents, "saved_runs"),
 }
+RANKING_JOBS = ("ranking-from-counts", "ranking-from-profiles", "rerank-profiles")
 STREAM_JOBS = {
     "counts": (LiveCounts, "page_lines"),
     "dominant": (LiveDominantReport, "page_lines"),
@@ -53,8 +57,8 @@ _ARGUMENTS = {
     "--format": {"choices": ["text", "table"], "default": "text", "help": "text files or Parquet"},
     "--doc-pattern": {"help": "a regex whose first group names the document within a file's path"},
     "--keywords": {"nargs": "+", "default": DEFAULT_KEYWORDS, "help": "in matching order"},
-    "--order": {"choices": ["desc", "asc"], "default": "desc", "help": "most or fewest hits first"},
-    "--ties": {"choices": ["keep", "collapse"], "default": "keep", "help": "list all, or the last"},
+    "--order": {"choices": ["desc", "asc"], "help": "most or fewest hits first"},
+    "--ties": {"choices": ["keep", "collapse"], "help": "list all, or the last"},
 }
 
 
@@ -62,9 +66,13 @@ def _corpus(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_corpus(spark, args.input, args.format, args.doc_pattern)
 
 
+def _rules(args: argparse.Namespace) -> dict[str, str]:
+    """The ranking rules that were asked for; a job keeps its own default for the others."""
+    return {rule: getattr(args, rule) for rule in ("order", "ties") if getattr(args, rule, None)}
+
+
 def _publish(stages: Sequence[str], spark: SparkSession, args: argparse.Namespace) -> None:
-    rules = {rule: getattr(args, rule) for rule in ("order", "ties") if rule in args}
-    reports.write_stages(_corpus(spark, args), args.output, args.keywords, stages, **rules)
+    reports.write_stages(_corpus(spark, args), args.output, args.keywords, stages, **_rules(args))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,7 +85,8 @@ def _folder_reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rerun(spark: SparkSession, args: argparse.Namespace) -> None:
     folder = ReportFolder(spark, args.output)
-    print(folder.run(args.input, args.format, args.keywords, args.replace, args.count_only))
+    options = {"replace": args.replace, "count_only": args.count_only, "stages": args.stages}
+    print(folder.run(args.input, args.format, args.keywords, **options, **_rules(args)))
 
 
 def _lists(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -87,7 +96,10 @@ def _lists(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     job, kind = ARCHIVE_JOBS[args.job]
-    job(read_saved_lines(spark, args.input, args.format, args.run_id, SCHEMAS[kind]), args.output)
+    if _rules(args) and args.job not in RANKING_JOBS:
+        raise ValueError(f"--order and --ties apply to {', '.join(RANKING_JOBS)} only")
+    lines = read_saved_lines(spark, args.input, args.format, args.run_id, SCHEMAS[kind])
+    job(lines, args.output, **_rules(args))
 
 
 def _create_table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -166,8 +178,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "rerun",
         _rerun,
-        "both reports, as a run that can be resumed and replaced",
-        *("input", "output", "--format", "--keywords"),
+        "publish stages as a run that can be resumed and replaced",
+        *("input", "output", "--format", "--keywords", "--order", "--ties"),
+        ("--stages", {"nargs": "+", "choices": reports.ALL_STAGES, "default": reports.ALL_STAGES}),
         ("--replace", {"action": "store_true", "help": "supersede the run in the output folder"}),
         ("--count-only", {"action": "store_true", "help": "stop after the count stage"}),
     )
@@ -183,7 +196,7 @@ def build_parser() -> argparse.ArgumentParser:
         _archive,
         "work from the saved text of earlier runs",
         ("job", {"choices": ARCHIVE_JOBS}),
-        *("input", "output", "--format"),
+        *("input", "output", "--format", "--order", "--ties"),
         ("--run-id", {"type": int, "help": "read one run's plain folder under this id"}),
     )
     tables = ("kind", "input", "output")

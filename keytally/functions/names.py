@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keytally.functions.scalars import let
-from keytally.functions.text import contains_any, drop_last_bytes, fold_case
+from keytally.functions.text import drop_last_bytes, fold_case
 
 # Characters that would end a field or a line of a `key<TAB>value` file.
 FIELD_BREAKS = "\t\n\r"
@@ -28,7 +28,7 @@ def is_helper_file(path: Column | str) -> Column:
 
 def fits_one_field(name: Column) -> Column:
     """Whether a name can be written to a `key<TAB>value` file as it is."""
-    return ~contains_any(name, FIELD_BREAKS)
+    return ~name.rlike(f"[{FIELD_BREAKS}]")
 
 
 def folder_of(path: Column | str) -> Column:

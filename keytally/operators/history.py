@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.operators.joins import with_group_totals
 from keytally.operators.ordering import with_previous
 from keytally.operators.ranking import keyword_profile
 
@@ -54,3 +55,41 @@ def tally_rejects(rejected: DataFrame) -> DataFrame:
     """Each distinct rejected line of a run once, with `n_rows`; null counts as the empty line."""
     lines = rejected.withColumn("line", F.coalesce("line", F.lit("")))
     return lines.groupBy(*lines.columns).agg(F.count("*").alias("n_rows"))
+
+
+def report_totals(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per `run_id` of `runs`: the documents in each report and in the counts, and whether they agree.
+
+    `records` are `(run_id, stage, doc, label, n)` rows. A label that a report has twice counts once,
+    with its largest number. A stage without records has a null total.
+    """
+    stage = F.col("stage")
+    keyed = records.groupBy("run_id", "stage", F.coalesce("doc", "label")).agg(F.max("n").alias("n"))
+    dominant, ranking = (F.sum(F.when(stage == name, F.col("n"))) for name in ("dominant", "ranking"))
+    n_docs = F.nullifzero(F.count_if(stage == "counts"))
+    status = (
+        F.when(dominant.isNull() | ranking.isNull(), "incomplete")
+        .when(dominant != ranking, "reports_differ")
+        .when(n_docs != dominant, "counts_differ")
+        .otherwise("ok")
+    )
+    return (
+        keyed.unionByName(runs.select("run_id"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(dominant, ranking, n_docs, status)
+        .toDF("run_id", "dominant_total", "ranking_total", "n_docs", "status")
+    )
+
+
+def winner_shortfalls(expected: DataFrame, saved: DataFrame) -> DataFrame:
+    """`n_expected` and `n_saved` for each `(run_id, keyword, n)` that `saved` has too few rows of.
+
+    Runs that saved no winner at all are left out.
+    """
+    key = ["run_id", "keyword", "n"]
+    both = expected.select(*key, F.lit(False).alias("saved")).union(saved.select(*key, F.lit(True)))
+    tallies = both.groupBy(*key).agg(
+        F.count_if(~F.col("saved")).alias("n_expected"), F.count_if("saved").alias("n_saved")
+    )
+    with_winners = with_group_totals(tallies, ["run_id"], "n", {}, F.max("n_saved") > 0)
+    return with_winners.where(F.col("n_saved") < F.col("n_expected"))

@@ -10,11 +10,14 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keytally.execution import run_together
 from keytally.functions.profiles import Order, Ties, validate_ranking
 from keytally.operators import history, ranking, reports
+from keytally.operators.joins import lookup
 from keytally.sources import exports, saved, storage
+from keytally.sources.scratch import materialize
 from keytally.sources.tables import write_table
 
 _RUN = ("run_id",)
@@ -78,9 +81,20 @@ def ranking_from_counts(
     lines: DataFrame, output: str, order: Order = "asc", ties: Ties = "collapse"
 ) -> DataFrame:
     """From count lines, write each run's `profiles` and `ranking` report, and return the reports."""
+    return _rank_documents(*saved.scan_counts(lines), output, order, ties)
+
+
+def rerank_profiles(lines: DataFrame, output: str, order: Order = "desc", ties: Ties = "keep") -> DataFrame:
+    """Like `ranking_from_counts`, from profile lines: all lines of one document are merged first."""
+    valid, rejected = saved.scan_profiles(lines)
+    return _rank_documents(ranking.unpack_profiles(valid), rejected, output, order, ties)
+
+
+def _rank_documents(
+    counts: DataFrame, rejected: DataFrame, output: str, order: Order, ties: Ties
+) -> DataFrame:
     validate_ranking(order, ties)
-    valid, rejected = saved.scan_counts(lines)
-    profiles = ranking.keyword_profile(history.distinct_counts(valid), _RUN_AND_DOC)
+    profiles = ranking.keyword_profile(history.distinct_counts(counts), _RUN_AND_DOC)
     landed = _land(profiles, rejected, output)
     report = ranking.signature_histogram(ranking.rank_signature(landed.table, order, ties), _RUN)
     _finish(
@@ -124,3 +138,31 @@ def merge_reports(lines: DataFrame, output: str) -> DataFrame:
         partial(exports.write_dominant, reports.dominant_part(landed.table), f"{output}/dominant"),
         partial(exports.write_ranking, reports.ranking_part(landed.table), f"{output}/ranking"),
     ).table
+
+
+def check_totals(lines: DataFrame, output: str) -> DataFrame:
+    """From `(run_id, stage, line)` rows, write and return whether each run's stages total the same."""
+    valid, rejected = saved.scan_runs(lines)
+    return _finish(_land(history.report_totals(valid, lines), rejected, output), output).table
+
+
+def trace_lost_documents(lines: DataFrame, output: str) -> DataFrame:
+    """From `(run_id, stage, line)` rows, write and return the documents that a run may have lost.
+
+    Winner lines name no document. So where a run saved fewer of some winner and count than its count
+    lines give, all documents with that winner and count are suspects. Each run with a suspect also
+    gets the `dominant` report that its counts give.
+    """
+    storage.require_absent(lines.sparkSession, output)
+    valid, rejected = saved.scan_runs(lines)
+    counts, saved_winners = (
+        valid.where(F.col("stage") == stage).withColumnRenamed("label", "keyword")
+        for stage in ("counts", "winners")
+    )
+    winners = materialize(ranking.dominant_keyword(counts, _RUN_AND_DOC), "winners")
+    shortfalls = materialize(history.winner_shortfalls(winners, saved_winners), "shortfalls")
+    suspects = lookup(winners, shortfalls, ["run_id", "keyword", "n"], spread="doc")
+    landed = _land(suspects.select(*winners.columns, "n_expected", "n_saved"), rejected, output)
+    rebuilt = ranking.dominant_histogram(winners, _RUN).join(shortfalls, "run_id", "left_semi")
+    write = partial(exports.write_dominant, rebuilt, f"{output}/dominant", _RUN)
+    return _finish(landed, output, write).table

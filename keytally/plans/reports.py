@@ -17,7 +17,7 @@ from keytally.keywords import DEFAULT_KEYWORDS, validate_keywords
 from keytally.operators import lexicon, ranking, reports
 from keytally.operators.counting import count_profiles
 from keytally.sources import exports, storage
-from keytally.sources.corpus import DocPattern, scan_corpus
+from keytally.sources.corpus import DocPattern, read_corpus, scan_corpus_in_parts
 from keytally.sources.tables import write_table
 
 COUNT_STAGES = ("counts",)
@@ -26,6 +26,9 @@ RANKING_STAGES = ("counts", "profiles", "ranking")
 REPORT_STAGES = ("counts", "dominant", "ranking")
 ALL_STAGES = ("counts", "winners", "profiles", "dominant", "ranking")
 
+# Spark holds an entry for each file that it is reading, so a larger tree is landed in parts.
+FILES_PER_PART = 500_000
+
 _WRITERS = {
     "counts": exports.write_counts,
     "winners": exports.write_winners,
@@ -78,18 +81,25 @@ def write_stages(
     ties: Ties = "keep",
 ) -> Stages:
     """Count the corpus and publish the chosen stages in `output`, which must not exist yet."""
-    keywords = _checked(keywords, stages)
+    keywords = checked_keywords(keywords, stages)
     validate_ranking(order, ties)
     storage.require_absent(corpus.sparkSession, output)
     return _publish(corpus, output, keywords, stages, order, ties)
 
 
 def ingest_corpus(
-    spark: SparkSession, source: str, destination: str, doc_pattern: DocPattern | None = None
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    doc_pattern: DocPattern | None = None,
+    files_per_part: int = FILES_PER_PART,
 ) -> DataFrame:
     """Land a folder of page files in a new `(doc, text)` table, one row per line, and return it."""
     storage.require_absent(spark, destination)
-    return write_table(scan_corpus(spark, source, doc_pattern), destination)
+    for part in scan_corpus_in_parts(spark, source, doc_pattern, files_per_part):
+        part.write.options(**storage.UNMARKED).mode("append").parquet(destination)
+    storage.mark_success(spark, destination)
+    return read_corpus(spark, destination, "table")
 
 
 def folder_reports(
@@ -100,7 +110,7 @@ def folder_reports(
     doc_pattern: DocPattern | None = None,
 ) -> Stages:
     """Land a folder of page files in `output/corpus`, then publish its counts and both reports."""
-    keywords = _checked(keywords, REPORT_STAGES)
+    keywords = checked_keywords(keywords, REPORT_STAGES)
     storage.require_absent(spark, output)
     corpus = ingest_corpus(spark, source, f"{output}/corpus", doc_pattern)
     return _publish(corpus, output, keywords, REPORT_STAGES, "desc", "keep")
@@ -129,7 +139,8 @@ def multi_list_reports(corpus: DataFrame, keyword_lists: DataFrame, output: str)
     return both
 
 
-def _checked(keywords: Sequence[str], stages: Sequence[str]) -> tuple[str, ...]:
+def checked_keywords(keywords: Sequence[str], stages: Sequence[str]) -> tuple[str, ...]:
+    """The keywords, once it is sure that the stages exist and that their formats can carry them."""
     if unknown := set(stages) - set(ALL_STAGES):
         raise ValueError(f"unknown stages {sorted(unknown)}; choose from {ALL_STAGES}")
     lists_keywords = "profiles" in stages or "ranking" in stages

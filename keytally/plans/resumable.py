@@ -2,28 +2,29 @@
 
 Each run has its own folder, `run-NUMBER-FINGERPRINT`, and gains a `_SUCCESS` file when all its stages
 are complete. Readers take the newest such run, so they never see a mix of two runs, and replacing
-output deletes nothing. The fingerprint covers the keywords and the input files: a restart reuses
-finished stages only if neither has changed.
+output deletes nothing. The fingerprint covers the input files, the keywords, the direction and the
+tie rule: a restart reuses finished stages only if none of them has changed.
 """
 
 import hashlib
 import json
 import re
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytally.execution import run_together
 from keytally.functions.names import before_last
-from keytally.functions.profiles import PROFILE_TYPE
-from keytally.keywords import DEFAULT_KEYWORDS, validate_keywords
+from keytally.functions.profiles import PROFILE_TYPE, Order, Ties, validate_ranking
+from keytally.keywords import DEFAULT_KEYWORDS
 from keytally.operators.counting import count_profiles
-from keytally.plans.reports import REPORT_STAGES, Stages
+from keytally.plans.reports import ALL_STAGES, Stages, checked_keywords
 from keytally.sources import exports, storage
 from keytally.sources.commits import Commits
 from keytally.sources.corpus import Format, read_corpus
+from keytally.sources.trees import read_roots, tree_parts
 
 _RUN_FOLDER = re.compile(r"run-(\d+)-([0-9a-f]+)")
 
@@ -42,24 +43,29 @@ class ReportFolder:
         keywords: Sequence[str] = DEFAULT_KEYWORDS,
         replace: bool = False,
         count_only: bool = False,
+        stages: Sequence[str] = ALL_STAGES,
+        order: Order = "desc",
+        ties: Ties = "keep",
     ) -> str:
-        """Publish the counts and both reports, and return the run's folder.
+        """Publish the chosen stages, and return the run's folder.
 
         If the newest run is this same run and unfinished, it is resumed. Otherwise an output folder
         that exists is refused, unless `replace` is set. `count_only` stops after the costly count
         stage and leaves the rest to the next call.
         """
-        keywords = validate_keywords(keywords, reserved="/,")
+        keywords = checked_keywords(keywords, stages)
+        validate_ranking(order, ties)
         corpus = read_corpus(self.spark, source, fmt)
-        folder = self._choose_run(self._fingerprint(source, fmt, keywords), replace)
+        settings = [fmt, keywords, sorted(set(stages)), order, ties]
+        folder = self._choose_run(self._fingerprint(source, settings), replace)
         commits = Commits(self.spark, folder)
         table = commits.write_once(
             "count_table", lambda path: count_profiles(corpus, keywords).write.parquet(path)
         )
         if not count_only:
             schema = f"doc string, profile {PROFILE_TYPE}"
-            stages = Stages(self.spark.read.schema(schema).parquet(table))
-            writes = (partial(commits.write_once, s, partial(stages.write, s)) for s in REPORT_STAGES)
+            write = Stages(self.spark.read.schema(schema).parquet(storage.literal(table)), order, ties).write
+            writes = (partial(commits.write_once, stage, partial(write, stage)) for stage in set(stages))
             run_together(self.spark, writes)
             storage.mark_success(self.spark, folder)
         return folder
@@ -76,6 +82,15 @@ class ReportFolder:
                 return Commits(self.spark, f"{self.output}/{run}").finished()
         raise FileNotFoundError(f"{self.output} holds no finished run")
 
+    def records(self) -> DataFrame:
+        """Every published record of the newest complete run, as `(stage, record_key, record_value)`."""
+        stages = (
+            exports.read_tsv(self.spark, folder).select(F.lit(stage), "key", "value")
+            for stage, folder in self.stage_folders().items()
+            if stage in ALL_STAGES
+        )
+        return reduce(DataFrame.union, stages).toDF("stage", "record_key", "record_value")
+
     def read(self) -> DataFrame:
         """Both reports of the newest complete run, as `(report, label, n_docs)`."""
         folders = self.stage_folders()
@@ -107,9 +122,9 @@ class ReportFolder:
             storage.require_absent(self.spark, self.output)
         return f"{self.output}/run-{number:06d}-{fingerprint}"
 
-    def _fingerprint(self, source: str, fmt: Format, keywords: Sequence[str]) -> str:
+    def _fingerprint(self, source: str, settings: list) -> str:
         # Without its `content` column, this source lists the files but opens none of them.
-        files = self.spark.read.load(source, format="binaryFile", recursiveFileLookup=True)
+        files = read_roots(self.spark, *tree_parts(self.spark, source), "binaryFile")
         stamp = F.xxhash64("path", "length", "modificationTime")
         listing = files.agg(F.count("*"), F.bit_xor(stamp)).first()
-        return hashlib.sha256(json.dumps([keywords, fmt, listing]).encode()).hexdigest()[:16]
+        return hashlib.sha256(json.dumps([settings, listing]).encode()).hexdigest()[:16]

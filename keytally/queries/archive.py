@@ -1,6 +1,7 @@
 """Importing, finishing and comparing earlier runs, from the text that they saved."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keytally.operators import history
 from keytally.plans import archive
@@ -157,3 +158,75 @@ GROUP BY ALL HAVING n_before <> n_after"""
 def saved_run_diff(spark: SparkSession, tables: str) -> DataFrame:
     """Show how each page's counts changed from one archived run to the next."""
     return history.run_diff(saved.scan_counts(read_table(spark, tables, "saved_counts")).valid)
+
+
+RERANK_SAVED_RUNS_SQL = f"""
+WITH counts AS (
+  SELECT source, run_id, doc, keyword, max(n) AS n
+  FROM (SELECT 'counts' AS source, * FROM ({SCAN_COUNTS_SQL})
+        UNION ALL SELECT 'profiles', * FROM ({SCAN_PROFILES_SQL}))
+  GROUP BY ALL)
+SELECT source, run_id, desc_kept AS signature, count(*) AS n_docs
+FROM ({sql.ranked("counts", "source, run_id, doc")}) GROUP BY ALL"""
+
+
+def rerank_saved_runs(spark: SparkSession, tables: str) -> DataFrame:
+    """Publish each archived run's ranking with the most frequent first, from its counts or profiles."""
+
+    def rerank(source: str, job) -> DataFrame:
+        lines = read_table(spark, tables, f"saved_{source}")
+        report = job(lines, scratch_path(spark, "reranked"), order="desc", ties="keep")
+        return report.select(F.lit(source).alias("source"), "*")
+
+    from_counts = rerank("counts", archive.ranking_from_counts)
+    return from_counts.union(rerank("profiles", archive.rerank_profiles))
+
+
+_RUN_COUNTS = f"""
+  SELECT run_id, parts.doc, parts.keyword, try_cast(parts.n AS BIGINT) AS n
+  FROM (SELECT run_id, regexp_extract(line, '{_COUNT_LINE}', ['doc', 'keyword', 'n']) AS parts
+        FROM saved_runs WHERE stage = 'counts' AND regexp_full_match(line, '{_COUNT_LINE}'))"""
+
+SAVED_REPORT_TOTALS_SQL = rf"""
+WITH labels AS (
+  SELECT run_id, stage, split_part(line, chr(9), 1),
+         max(try_cast(split_part(line, chr(9), 2) AS BIGINT)) AS n
+  FROM saved_runs WHERE regexp_full_match(line, '[^\t]+\t[0-9]{{1,10}}') GROUP BY ALL),
+totals AS (
+  SELECT run_id, (sum(n) FILTER (stage = 'dominant'))::BIGINT AS dominant_total,
+         (sum(n) FILTER (stage = 'ranking'))::BIGINT AS ranking_total
+  FROM labels GROUP BY ALL),
+docs AS (SELECT run_id, count(DISTINCT doc) AS n_docs FROM ({_RUN_COUNTS}) GROUP BY ALL)
+SELECT run_id, dominant_total, ranking_total, n_docs,
+       CASE WHEN dominant_total IS NULL OR ranking_total IS NULL THEN 'incomplete'
+            WHEN dominant_total <> ranking_total THEN 'reports_differ'
+            WHEN n_docs <> dominant_total THEN 'counts_differ' ELSE 'ok' END AS status
+FROM (SELECT DISTINCT run_id FROM saved_runs)
+LEFT JOIN totals USING (run_id) LEFT JOIN docs USING (run_id)"""
+
+
+def saved_report_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Check that each archived run's two reports and its counts hold as many documents."""
+    return archive.check_totals(read_table(spark, tables, "saved_runs"), scratch_path(spark, "totals"))
+
+
+_WINNER_LINE = r"([^\t]+)-([0-9]{1,18})\t[^\t]*"
+
+SAVED_LOST_DOCUMENTS_SQL = f"""
+WITH winners AS (
+  SELECT run_id, doc, first(keyword ORDER BY n DESC, keyword) AS keyword, max(n) AS n
+  FROM ({_RUN_COUNTS}) GROUP BY ALL),
+saved AS (
+  SELECT run_id, regexp_extract(line, '{_WINNER_LINE}', 1) AS keyword,
+         try_cast(regexp_extract(line, '{_WINNER_LINE}', 2) AS BIGINT) AS n, count(*) AS n_lines
+  FROM saved_runs WHERE stage = 'winners' AND regexp_full_match(line, '{_WINNER_LINE}') GROUP BY ALL)
+SELECT run_id, doc, keyword, n, count(*) OVER (PARTITION BY run_id, keyword, n) AS n_expected,
+       coalesce(n_lines, 0) AS n_saved
+FROM winners LEFT JOIN saved USING (run_id, keyword, n)
+WHERE run_id IN (SELECT run_id FROM saved) QUALIFY n_saved < n_expected"""
+
+
+def saved_lost_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """List the pages that an archived run may have lost between its counts and its winners."""
+    lines = read_table(spark, tables, "saved_runs")
+    return archive.trace_lost_documents(lines, scratch_path(spark, "suspects"))

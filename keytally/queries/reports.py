@@ -1,6 +1,6 @@
 """The count table and the two reports, from a corpus to published files."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from keytally.queries import sql
 from keytally.sources import exports
 from keytally.sources.corpus import scan_lines
 from keytally.sources.scratch import scratch_path
-from keytally.sources.tables import read_spread, read_table, table_path
+from keytally.sources.tables import read_table, table_path
 
 # The list that replaces the default one in `rerun_reports`.
 REVISED_KEYWORDS = ("sports", "culture", "history")
@@ -100,12 +100,30 @@ def rerun_reports(spark: SparkSession, tables: str) -> DataFrame:
     """Replace published reports by those of a revised list, in a run that is stopped and resumed."""
     source, output = table_path(tables, "page_lines"), scratch_path(spark, "reruns")
     folder = ReportFolder(spark, output)
-    folder.run(source, "table", DEFAULT_KEYWORDS)
-    folder.run(source, "table", REVISED_KEYWORDS, replace=True, count_only=True)
-    folder.run(source, "table", REVISED_KEYWORDS, replace=True)
+    run = partial(folder.run, source, "table", stages=jobs.REPORT_STAGES)
+    run(DEFAULT_KEYWORDS)
+    run(REVISED_KEYWORDS, replace=True, count_only=True)
+    run(REVISED_KEYWORDS, replace=True)
     return folder.read()
 
 
+RERUN_RANKING_STAGES_SQL = f"""{sql.PAGES}
+SELECT 'counts' AS stage, doc || '/' || keyword AS record_key, n::VARCHAR AS record_value FROM counts
+UNION ALL
+SELECT 'profiles', doc, profile || ',,' FROM docs
+UNION ALL
+SELECT 'ranking', asc_collapsed || ',', count(*)::VARCHAR FROM docs GROUP BY asc_collapsed"""
+
+
+def rerun_ranking_stages(spark: SparkSession, tables: str) -> DataFrame:
+    """Replace a published ranking by one with the other direction and tie rule, and read it all back."""
+    folder = ReportFolder(spark, scratch_path(spark, "reruns"))
+    run = partial(folder.run, table_path(tables, "page_lines"), "table", stages=jobs.RANKING_STAGES)
+    run(order="desc", ties="keep")
+    run(order="asc", ties="collapse", replace=True)
+    return folder.records()
+
+
 PACK_COUNTS_SQL = f"{sql.PAGES} SELECT doc || '/' || keyword AS packed_key, n FROM counts"
 
 
@@ -115,13 +133,13 @@ def pack_counts(spark: SparkSession, tables: str) -> DataFrame:
     return exports.pack_counts(counting.keyword_counts(lines, DEFAULT_KEYWORDS))
 
 
-WRITE_TSV_SQL = f"""{sql.counted(_EXPORTABLE_PAGES)}
+WRITE_TSV_SQL = f"""{sql.PAGES}
 SELECT doc || '/' || keyword AS key, n::VARCHAR AS value FROM counts"""
 
 
 def write_tsv(spark: SparkSession, tables: str) -> DataFrame:
     """Export the count table as text without sorting it, and read it back as `(key, value)`."""
-    counts = counting.keyword_counts(_exportable_lines(spark, tables), DEFAULT_KEYWORDS)
+    counts = counting.keyword_counts(read_table(spark, tables, "page_lines"), DEFAULT_KEYWORDS)
     output = scratch_path(spark, "export")
     exports.write_tsv(exports.pack_counts(counts), output, "packed_key", "n")
     return exports.read_tsv(spark, output)
@@ -172,7 +190,7 @@ SELECT lang, winner AS keyword, count(*) AS n_docs FROM docs GROUP BY ALL"""
 
 def language_dominant_report(spark: SparkSession, tables: str) -> DataFrame:
     """Give the dominant-keyword report per language, for a table of whole documents."""
-    documents = read_spread(spark, tables, "documents").select(
+    documents = read_table(spark, tables, "documents").select(
         F.col("doc_id").alias("doc"), F.coalesce("lang", F.lit("unknown")).alias("lang"), "text"
     )
     return reports.dominant_report(documents, PROSE_KEYWORDS, by=["lang"])
@@ -189,7 +207,7 @@ SELECT site, desc_kept AS signature, count(*) AS n_docs FROM docs GROUP BY ALL""
 
 def site_ranking_report(spark: SparkSession, tables: str) -> DataFrame:
     """Give the ranking report per site, for a table of crawled pages."""
-    pages = read_spread(spark, tables, "pages").select(
+    pages = read_table(spark, tables, "pages").select(
         F.col("page_id").alias("doc"), site_of("url").alias("site"), F.col("html").alias("text")
     )
     return reports.ranking_report(pages, PROSE_KEYWORDS, by=["site"])

@@ -1,13 +1,14 @@
 """Reading a corpus: `(doc, text)` rows, where one document may span any number of rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytally.functions.names import is_helper_file, percent_decode
-from keytally.sources.storage import input_size
+from keytally.functions.names import percent_decode
+from keytally.sources.storage import input_size, literal
+from keytally.sources.trees import read_roots, tree_parts
 
 CORPUS_SCHEMA = "doc string, text string"
 
@@ -19,16 +20,14 @@ Format = Literal["text", "table"]
 DocPattern = str | Callable[[Column], Column]
 
 
-def text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line below a folder as `(text, file)`, where `file` is Spark's file metadata.
+def text_files(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """Every line below the roots as `(text, file)`, where `file` is Spark's file metadata.
 
     A large file is split over many tasks, and small ones are packed together. Helper files are
     skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    raw = spark.read.schema("value string").text(folder, recursiveFileLookup=True)
-    lines = raw.where(~is_helper_file("_metadata.file_name")).select(
-        F.make_valid_utf8("value").alias("text"), F.col("_metadata").alias("file")
-    )
+    raw = read_roots(spark, roots, "text", "value string")
+    lines = raw.select(F.make_valid_utf8("value").alias("text"), F.col("_metadata").alias("file"))
     # Spark gives a task at most 32 files, which for web pages means tiny tasks and tiny output files.
     size, cores = input_size(raw), spark.sparkContext.defaultParallelism
     n_tasks = max((size.bytes + size.files * OPEN_COST_BYTES) // TASK_BYTES, cores)
@@ -37,7 +36,7 @@ def text_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line below a folder as `(text)`, without its line end."""
-    return text_files(spark, folder).select("text")
+    return text_files(spark, *tree_parts(spark, folder)).select("text")
 
 
 def scan_corpus(
@@ -49,12 +48,20 @@ def scan_corpus(
     files can form one document: either a regex whose first group is the name, or a function of the
     path column. A path that the regex does not match stays whole.
     """
+    return next(scan_corpus_in_parts(spark, folder, doc_pattern, float("inf")))
+
+
+def scan_corpus_in_parts(
+    spark: SparkSession, folder: str, doc_pattern: DocPattern | None, max_files: float
+) -> Iterator[DataFrame]:
+    """The rows of `scan_corpus`, as one DataFrame per `max_files` files, each listed when it is due."""
     doc = percent_decode(F.col("file.file_path"))
     if callable(doc_pattern):
         doc = doc_pattern(doc)
     elif doc_pattern is not None:
         doc = F.regexp_replace(doc, rf"\A(?s:.*?)(?:{doc_pattern})(?s:.*)", "$1")
-    return text_files(spark, folder).select(doc.alias("doc"), "text")
+    for roots in tree_parts(spark, folder, max_files):
+        yield text_files(spark, roots).select(doc.alias("doc"), "text")
 
 
 def read_corpus(
@@ -67,4 +74,4 @@ def read_corpus(
         raise ValueError(f"the format must be 'text' or 'table', not {fmt!r}")
     if doc_pattern is not None:
         raise ValueError("a document pattern applies to text files only")
-    return spark.read.schema(CORPUS_SCHEMA).parquet(path)
+    return spark.read.schema(CORPUS_SCHEMA).parquet(literal(path))

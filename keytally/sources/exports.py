@@ -7,37 +7,31 @@
     ranking    keyword,keyword,<TAB>n_docs
 
 `keytally.sources.saved` reads the same formats back. Every writer takes `by`, columns such as
-`run_id` that each get a subfolder of their own.
+`run_id` that each get a subfolder of their own. Nothing is escaped: a record with a tab or a line end
+in a field goes to the Parquet table `_set_aside`, beside the lines, and the readers take in both.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keytally.functions.names import FIELD_BREAKS
+from keytally.execution import run_together
+from keytally.functions.names import fits_one_field
 from keytally.functions.profiles import entry_text, profile_text
 from keytally.sources import storage
 from keytally.sources.corpus import text_files
 
+SET_ASIDE = "_set_aside"
 
-def _field(value: Column | str) -> Column:
-    text = (F.col(value) if isinstance(value, str) else value).cast("string")
-    for character in FIELD_BREAKS:
-        text = F.replace(text, F.lit(character), F.lit(f"%{ord(character):02X}"))
-    return F.coalesce(text, F.lit(""))
 
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
-def write_tsv(
-    rows: DataFrame, path: str, key: Column | str, value: Column | str, by: Sequence[str] = ()
-) -> None:
-    """Write one line per row, in the rows' order, to a folder that must not exist yet.
 
-    A tab or line end inside a field is percent-encoded, so that each row stays one valid line.
-    """
-    storage.require_absent(rows.sparkSession, path)
-    lines = rows.select(*by, F.concat_ws("\t", _field(key), _field(value)).alias("line"))
-    lines.write.mode("errorifexists").partitionBy(*by).text(path)
+def _field(value: Column | str) -> Column:
+    return F.coalesce(_column(value).cast("string"), F.lit(""))
 
 
 def sort_by_key(rows: DataFrame, key: Column | str, by: Sequence[str] = ()) -> DataFrame:
@@ -45,6 +39,28 @@ def sort_by_key(rows: DataFrame, key: Column | str, by: Sequence[str] = ()) -> D
     return rows.orderBy(*by, _field(key))
 
 
+def write_tsv(
+    rows: DataFrame,
+    path: str,
+    key: Column | str,
+    value: Column | str,
+    by: Sequence[str] = (),
+    sorted_by: Column | str | None = None,
+) -> None:
+    """Write one record per row to a folder that must not exist yet. Null is written as nothing."""
+    spark = rows.sparkSession
+    storage.require_absent(spark, path)
+    fits = fits_one_field(F.concat(_field(key), _field(value)))
+    fitting = rows.where(fits) if sorted_by is None else sort_by_key(rows.where(fits), sorted_by, by)
+    lines = fitting.select(*by, F.concat_ws("\t", _field(key), _field(value)).alias("line"))
+    unfit = rows.where(~fits).select(*by, _field(key).alias("key"), _column(value).alias("value"))
+    write_lines = partial(lines.write.options(**storage.UNMARKED).partitionBy(*by).text, path)
+    _, all_fit = run_together(spark, [write_lines, unfit.isEmpty])
+    if not all_fit:
+        unfit.write.parquet(f"{path}/{SET_ASIDE}")
+    storage.mark_success(spark, path)
+
+
 def pack_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn `(doc, keyword, n)` into `(packed_key, n)`, with the key `doc/keyword`."""
     return counts.select(*by, F.concat_ws("/", "doc", "keyword").alias("packed_key"), "n")
@@ -52,30 +68,30 @@ def pack_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def write_counts(counts: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write `(doc, keyword, n)` rows, sorted by packed key."""
-    write_tsv(sort_by_key(pack_counts(counts, by), "packed_key", by), path, "packed_key", "n", by)
+    write_tsv(pack_counts(counts, by), path, "packed_key", "n", by, sorted_by="packed_key")
 
 
 def write_winners(winners: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write `(doc, keyword, n)` winners. The lines do not name the document but follow its order."""
     entry = entry_text("keyword", "n")
-    write_tsv(sort_by_key(winners, "doc", by), path, entry, entry, by)
+    write_tsv(winners, path, entry, entry, by, sorted_by="doc")
 
 
 def write_profiles(profiles: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write `(doc, profile)` rows, sorted by document."""
     listing = F.concat(profile_text(F.col("profile")), F.lit(",,"))
-    write_tsv(sort_by_key(profiles, "doc", by), path, "doc", listing, by)
+    write_tsv(profiles, path, "doc", listing, by, sorted_by="doc")
 
 
 def write_dominant(report: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write `(keyword, n_docs)` rows, sorted by keyword."""
-    write_tsv(sort_by_key(report, "keyword", by), path, "keyword", "n_docs", by)
+    write_tsv(report, path, "keyword", "n_docs", by, sorted_by="keyword")
 
 
 def write_ranking(report: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Write `(signature, n_docs)` rows, sorted by the signature with its closing comma."""
     key = F.concat("signature", F.lit(","))
-    write_tsv(sort_by_key(report, key, by), path, key, "n_docs", by)
+    write_tsv(report, path, key, "n_docs", by, sorted_by=key)
 
 
 def _key_and_value() -> list[Column]:
@@ -83,9 +99,17 @@ def _key_and_value() -> list[Column]:
     return [fields[0].alias("key"), F.get(fields, 1).alias("value")]
 
 
+def read_set_aside(spark: SparkSession, path: str) -> DataFrame | None:
+    """The records of an export that no line could carry, with `key` and `value` as text, if any."""
+    if not storage.exists(spark, f"{path}/{SET_ASIDE}"):
+        return None
+    return spark.read.parquet(storage.literal(f"{path}/{SET_ASIDE}")).withColumn("value", _field("value"))
+
+
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read exported lines back as `(key, value)` strings."""
-    return text_files(spark, path).select(*_key_and_value())
+    """Read all records of an export back as `(key, value)` strings."""
+    lines, set_aside = text_files(spark, [path]).select(*_key_and_value()), read_set_aside(spark, path)
+    return lines if set_aside is None else lines.union(set_aside.select("key", "value"))
 
 
 def read_tsv_in_order(spark: SparkSession, path: str) -> DataFrame:
@@ -95,7 +119,7 @@ def read_tsv_in_order(spark: SparkSession, path: str) -> DataFrame:
     sees more than one split.
     """
     split = ["file_path", "file_block_start"]
-    lines = text_files(spark, path).select(
+    lines = text_files(spark, [path]).select(
         "file.file_path",
         "file.file_block_start",
         "text",

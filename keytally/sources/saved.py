@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from keytally.functions.names import after_last, before_last, is_helper_file
 from keytally.functions.scalars import computed_once
-from keytally.sources.corpus import Format, scan_lines
+from keytally.sources.corpus import Format, text_files
+from keytally.sources.exports import read_set_aside
+from keytally.sources.storage import literal
 from keytally.sources.tables import SCHEMAS
 
 REPORTS = ("dominant", "ranking")
@@ -37,19 +39,26 @@ def read_saved_lines(
 ) -> DataFrame:
     """Read `(run_id, line)` from a table or from a folder of text files.
 
-    A text archive has one subfolder `run_id=N` per run, and for reports `report=NAME` below that.
-    Pass `run_id` instead to read the plain output folder of a single run.
+    A text archive has one subfolder `run_id=N` per run, and `report=NAME` or `stage=NAME` below that
+    if the schema has such a column. Pass `run_id` instead to read the plain output folder of a single
+    run. Records that an export set aside come too, marked as `set_aside`, since their keys hold tabs.
     """
     if fmt == "table":
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(literal(path))
     if fmt != "text":
         raise ValueError(f"the format must be 'text' or 'table', not {fmt!r}")
-    if run_id is not None:
-        run = F.lit(run_id).cast("long").alias("run_id")
-        return scan_lines(spark, path).select(run, F.col("text").alias("line"))
-    archive = spark.read.schema(schema).text(path).where(~is_helper_file("_metadata.file_name"))
-    folders = [name for name in archive.columns if name != "line"]
-    return archive.select(*folders, F.make_valid_utf8("line").alias("line"))
+    if run_id is None:
+        archive = spark.read.schema(schema).text(literal(path))
+        folders = [name for name in archive.columns if name != "line"]
+        archive = archive.where(~is_helper_file("_metadata.file_name"))
+        lines = archive.select(*folders, F.make_valid_utf8("line").alias("line"))
+    else:
+        folders = [F.lit(run_id).cast("long").alias("run_id")]
+        lines = text_files(spark, [path]).select(*folders, F.col("text").alias("line"))
+    if (set_aside := read_set_aside(spark, path)) is None:
+        return lines
+    joined = set_aside.select(*folders, F.concat_ws("\t", "key", "value"), F.lit(True))
+    return lines.withColumn("set_aside", F.lit(False)).union(joined)
 
 
 def _is_number(text: Column, digits: int) -> Column:
@@ -62,16 +71,18 @@ def _when_empty() -> Column:
 
 def _when_not_two_fields() -> Column:
     no_tab = F.col("value") == F.col("line")
-    return _when_empty().when(no_tab | F.col("key").contains("\t"), "fields")
+    return _when_empty().when(no_tab | (F.col("key").contains("\t") & ~F.col("set_aside")), "fields")
 
 
 def _scan(lines: DataFrame, reason: Column, *typed: Column | str) -> Scan:
     """`reason` and `typed` may use `key` and `value`, the text on either side of the last tab."""
-    fields = lines.withColumn("key", computed_once(before_last("line", "\t")))
+    given = lines.drop("set_aside").columns
+    fields = lines if "set_aside" in lines.columns else lines.withColumn("set_aside", F.lit(False))
+    fields = fields.withColumn("key", computed_once(before_last("line", "\t")))
     fields = fields.withColumn("value", computed_once(after_last("line", "\t")))
     return Scan(
         valid=fields.where(reason.isNull()).select("run_id", *typed),
-        rejected=fields.where(reason.isNotNull()).select(*lines.columns, reason.alias("reason")),
+        rejected=fields.where(reason.isNotNull()).select(*given, reason.alias("reason")),
     )
 
 
@@ -126,3 +137,25 @@ def scan_reports(lines: DataFrame) -> Scan:
     )
     n_docs = number.try_cast("long").alias("n_docs")
     return _scan(lines, reason, "report", keywords.alias("keywords"), n_docs)
+
+
+def scan_runs(lines: DataFrame) -> Scan:
+    """Read the `(run_id, stage, line)` rows of whole runs as `(run_id, stage, doc, label, n)`.
+
+    At the stage `counts`, `label` is the keyword. At `winners`, it and `n` come from the text before
+    the tab. In a report, it is the whole key. Only counts have a `doc`.
+    """
+    stage, key = F.col("stage"), F.col("key")
+    is_count, is_winner = stage == "counts", stage == "winners"
+    doc = F.when(is_count, before_last(key, "/"))
+    label = F.when(is_count, after_last(key, "/")).when(is_winner, before_last(key, "-")).otherwise(key)
+    number = F.when(is_winner, after_last(key, "-")).otherwise(F.col("value"))
+    too_long = stage.isin(*REPORTS) & (F.length(number) > REPORT_DIGITS)
+    reason = (
+        _when_not_two_fields()
+        .when(stage.isNull() | ~stage.isin("counts", "winners", *REPORTS), "stage")
+        .when((doc == "") | (label == ""), "key")
+        .when(~_is_number(number, COUNT_DIGITS) | too_long, "number")
+    )
+    n = number.try_cast("long")
+    return _scan(lines, reason, "stage", doc.alias("doc"), label.alias("label"), n.alias("n"))

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
 
+# Options for a write that is only part of its folder, and so must leave the marking to the caller.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class InputSize(NamedTuple):
     """A number of files, and their total size."""
@@ -34,19 +37,31 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def input_size(source: DataFrame) -> InputSize:
     """What lies behind a DataFrame that was just read, from the listing that Spark already has."""
-    relation = source._jdf.queryExecution().analyzed()
+    relation = source._jdf.queryExecution().analyzed().collectLeaves().head()
     return InputSize(len(source._jdf.inputFiles()), int(str(relation.stats().sizeInBytes())))
 
 
+def _as_text(spark: SparkSession, array) -> str:
+    """A whole array as "{a,b}". That is one call into the JVM, where each item would take three."""
+    return getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(array)
+
+
+def list_folder(spark: SparkSession, folder: str) -> dict[str, bool]:
+    """The sorted names directly inside a folder, each with whether it is a folder too."""
+    store, location = _locate(spark, folder)
+    if not store.isDirectory(location) or not (entries := store.listStatus(location)):
+        return {}
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    names = f",{_as_text(spark, paths)[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
+    are_folders = [flag == "true" for flag in re.findall(r"; isDirectory=(\w+)", _as_text(spark, entries))]
+    if len(are_folders) != len(names):
+        are_folders = [entry.isDirectory() for entry in entries]
+    return dict(sorted(zip(names, are_folders)))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder does not exist."""
-    store, location = _locate(spark, folder)
-    if not store.exists(location):
-        return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(location))
-    # Fetching "{folder/a,folder/b}" is one call into the JVM, where each name would take three.
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent()}/")[1:]) if paths else []
+    return list(list_folder(spark, folder))
 
 
 def require_absent(spark: SparkSession, path: str) -> None:

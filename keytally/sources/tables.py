@@ -4,9 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from keytally.sources import storage
 
-# Parquet writers start a new row group at about this size, so a smaller file often has just one.
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-
 SCHEMAS = {
     "page_lines": "doc string, line_no bigint, text string",
     "page_files": "doc string, size_bytes bigint, modified_at timestamp",
@@ -20,6 +17,7 @@ SCHEMAS = {
     "saved_winners": "run_id bigint, line string",
     "saved_profiles": "run_id bigint, line string",
     "saved_reports": "run_id bigint, report string, line string",
+    "saved_runs": "run_id bigint, stage string, line string",
     "documents": "doc_id bigint, text string, lang string, source string",
     "pages": "page_id bigint, url string, html string",
 }
@@ -32,7 +30,7 @@ def table_path(tables: str, name: str) -> str:
 
 def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the Parquet files at a path under the schema of one of the tables of `SCHEMAS`."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).parquet(storage.literal(path))
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -40,19 +38,7 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_as(spark, table_path(tables, name), name)
 
 
-def read_spread(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Like `read_table`, but a single small file, which one task would get whole, is dealt out.
-
-    That pays for long texts. Any larger table has splits of its own and is not shuffled.
-    """
-    table = read_table(spark, tables, name)
-    n_files, n_bytes = storage.input_size(table)
-    if n_files > 1 or n_bytes > ROW_GROUP_BYTES:
-        return table
-    return table.repartition(spark.sparkContext.defaultParallelism, table.columns[0])
-
-
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new table and return it, read back. A path that exists is refused."""
     rows.write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(storage.literal(path))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keytally.sources.commits import Commits, marker_of
+from keytally.sources.storage import literal
 
 CHANGES = "changes"
 SNAPSHOT = "snapshot"
@@ -125,4 +126,4 @@ class VersionedTable:
         if not pieces:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
             return self.spark.range(1).select(*nulls).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(piece.folder for piece in pieces))
+        return self.spark.read.schema(self.schema).parquet(*(literal(p.folder) for p in pieces))

@@ -115,7 +115,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     urls = [None, "bare", "HTTP://Example.test", "a://b?c/d", "a://b#c", "a:///x", "?u=a://b/c://d"]
     topics = ["sports", "politics", "Other", None]
     sources = ["a", "a b/c", "_x", "50%", "", None]
-    return {
+    rows = {
         "page_lines": lines,
         "page_files": [(doc, size(doc), START) for doc in listed],
         "page_uploads": page_uploads(rng),
@@ -135,6 +135,9 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         ],
         "pages": [(no, rng.choice(urls), text(rng)) for no in range(150)],
     }
+    staged = [(run, stage, line) for stage in ("counts", "winners") for run, line in rows[f"saved_{stage}"]]
+    lone = [(7, "counts", "d/k\t1"), (8, "winners", None)]
+    return rows | {"saved_runs": staged + rows["saved_reports"] + lone}
 
 
 def write_tables(folder: Path, rows: dict[str, list[tuple]]) -> str:

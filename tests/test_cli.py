@@ -47,6 +47,10 @@ def test_from_files_to_a_table_to_reports_and_on_from_the_saved_text(run, pages,
     assert written_lines(first / "profiles") == profiles
     assert written_lines(first / "ranking") == ["politics,\t1", "politics,sports,\t1"]
     assert written_lines(second / "ranking/run_id=3") == written_lines(first / "ranking")
+    rules = ["--run-id=3", "--order=desc", "--ties=keep"]
+    assert run("archive", "ranking-from-counts", first / "counts", tmp_path / "third", *rules) == 0
+    meant = ["education,politics,\t1", "sports,politics,\t1"]
+    assert written_lines(tmp_path / "third/ranking/run_id=3") == meant
 
 
 def test_own_keywords_and_lists(run, pages, tmp_path):

@@ -141,6 +141,33 @@ def test_files_of_equal_name_in_different_folders_are_different_documents(spark,
     assert written_lines(out / "ranking") == ["sports,\t2"]
 
 
+@pytest.mark.parametrize("files_per_part", [2, reports.FILES_PER_PART])
+def test_every_page_of_an_awkward_tree_is_landed_once(spark, tmp_path, out, files_per_part):
+    names = ["page", "Category:Sports", "_drafts/page", ".well-known/page", "_k=v/page", "_metadata/page"]
+    names += ["a/_x/.y/page", "a/_x/page", *(f"a/b*/{no}" for no in range(3))]
+    helpers = ["_SUCCESS", "_drafts/.crc", "a/_x/_notes"]
+    write_files(tmp_path / "crawl1", {"page": "the wrong folder"})
+    tree = write_files(tmp_path / "crawl[1]", {name: name for name in names + helpers})
+    landed = reports.ingest_corpus(spark, tree, str(out), files_per_part=files_per_part)
+    assert_rows(landed, [(f"file:{tree}/{name}", name) for name in names])
+    assert (out / "_SUCCESS").exists()
+
+
+def test_a_run_with_suspects_gets_the_report_of_its_counts(spark, out):
+    rows = [(run, "counts", f"{doc}/k\t2") for run in (1, 2) for doc in "ab"]
+    rows += [(1, "winners", "k-2\tk-2"), *[(2, "winners", "k-2\tk-2")] * 2, (2, "winners", "cut")]
+    archive.trace_lost_documents(frame(spark, rows, SCHEMAS["saved_runs"]), str(out))
+    assert [folder.name for folder in out.glob("dominant/run_id=*")] == ["run_id=1"]
+    assert written_lines(out / "dominant/run_id=1") == ["k\t2"]
+    assert read_parquet(out / "quarantine") == [(2, "winners", "cut", "fields", 1)]
+
+
+def test_a_stopped_run_is_not_resumed_under_another_direction_or_tie_rule(spark, pages, out):
+    folder = ReportFolder(spark, str(out))
+    rules = [{}, {"order": "asc"}, {"order": "asc", "ties": "collapse"}]
+    assert len({folder.run(pages, replace=True, count_only=True, **rule) for rule in rules}) == 3
+
+
 def test_refused_lists_do_not_stop_the_others(spark, corpus, out):
     lists = [["CULTURE", "a/b"], None, [], ["a", None], ["a", ""], ["a\tb"], ["a,b"], ["a", "A"]]
     table = frame(spark, enumerate(lists), SCHEMAS["keyword_lists"])

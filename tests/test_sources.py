@@ -112,12 +112,24 @@ def test_a_damaged_count_line_gets_the_first_reason_that_applies(spark):
     assert_rows(rejected, [(1, line, reason) for line, reason in reasons.items()])
 
 
-def test_a_field_break_cannot_split_an_exported_line(spark, tmp_path):
-    rows = frame(spark, [('a\tb\nc "quoted"', None)], "key string, value string")
-    exports.write_tsv(rows, f"{tmp_path}/out", "key", "value")
-    assert written_lines(tmp_path / "out") == ['a%09b%0Ac "quoted"\t']
+@pytest.mark.parametrize("fitting", [[], [('a%09b "quoted"', "")]])
+def test_records_that_no_line_can_carry_are_set_aside_and_read_back(spark, tmp_path, fitting):
+    records = [*fitting, ("a\tb", "1"), ("c\r", "2"), ("d", "two\nlines")]
+    rows = frame(spark, records, "key string, value string")
+    exports.write_tsv(rows, f"{tmp_path}/out[1]", "key", "value", sorted_by="key")
+    assert written_lines(tmp_path / "out[1]") == list(map("\t".join, fitting))
+    assert_rows(exports.read_tsv(spark, f"{tmp_path}/out[1]"), records)
     with pytest.raises(FileExistsError):
-        exports.write_tsv(rows, f"{tmp_path}/out", "key", "value")
+        exports.write_tsv(rows, f"{tmp_path}/out[1]", "key", "value")
+
+
+@pytest.mark.parametrize(("by", "run_id"), [([], 7), (["run_id"], None)])
+def test_names_that_differ_only_by_escaping_stay_apart(spark, tmp_path, by, run_id):
+    rows = [(7, doc, "k", 1) for doc in ("a\tb", "a%09b", "a\nb")]
+    exports.write_counts(frame(spark, rows, f"run_id bigint, {COUNTS}"), f"{tmp_path}/out[1]", by)
+    valid, rejected = saved.scan_counts(saved.read_saved_lines(spark, f"{tmp_path}/out[1]", run_id=run_id))
+    assert_rows(valid, rows)
+    assert rejected.columns == ["run_id", "line", "reason"] and rejected.isEmpty()
 
 
 @pytest.fixture
