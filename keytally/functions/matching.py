@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from keytally.functions.scalars import let
 
+# A token is consumed this many characters at a time.
+STRIDE = 256
+
 
 def _escaped(letters: str) -> str:
     return "".join(f"\\x{{{ord(letter):x}}}" for letter in letters)
@@ -50,8 +53,8 @@ def is_tangled(before: Column, after: Column, keyword: str) -> Column:
     return (F.octet_length(after) < F.octet_length(before)) & tangled
 
 
-def consume(token: Column, keyword: Column) -> Column:
-    """What is left of a token after deleting the keyword's leftmost match until there is none."""
+def _consume_short(token: Column, keyword: Column) -> Column:
+    """`consume` by searching again after every deletion, which is quadratic in the token's length."""
 
     def search(rest: Column) -> Column:
         return F.struct(rest.alias("rest"), F.position(keyword, rest).alias("at"))
@@ -65,6 +68,26 @@ def consume(token: Column, keyword: Column) -> Column:
     return F.when(token.contains(keyword), consumed).otherwise(token)
 
 
+def consume(token: Column, keyword: Column) -> Column:
+    """What is left of a token after deleting the keyword's leftmost match until there is none.
+
+    It takes one pass from left to right, and keeps what is left so far as a stack of segments. Every
+    new match ends in the new stride, so its deletions reach back by less than one full segment.
+    """
+
+    def cut(text: Column, size: Column) -> Column:
+        return F.regexp_extract_all(text, F.format_string("(?s).{1,%s}", size), 0)
+
+    def push(stack: Column, stride: Column) -> Column:
+        n_safe = F.greatest(F.size(stack) - 2, F.lit(0))
+        top = F.concat(F.array_join(F.slice(stack, n_safe + 1, 2), ""), stride)
+        rest = let(top, lambda text: _consume_short(text, keyword))
+        return F.concat(F.slice(stack, 1, n_safe), cut(rest, STRIDE * F.length(keyword)))
+
+    segments = F.aggregate(cut(token, F.lit(STRIDE)), F.array().cast("array<string>"), push)
+    return F.when(token.contains(keyword), F.array_join(segments, "")).otherwise(token)
+
+
 def hits_one_by_one(text: Column, keywords: Sequence[str]) -> Column:
     """Each keyword's hits in a lower-cased text, as an array in list order. Exact, but interpreted."""
     listed = F.lit(list(keywords))

@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from keytally.execution import ship_with_plan
+from keytally.functions.matching import STRIDE
 from keytally.functions.text import TOKEN_SEPARATORS, fold_case
 
 ship_with_plan(__name__)
@@ -42,6 +43,17 @@ def _prefix_hashes(padded: bytes, width: int) -> np.ndarray:
     return hashes.view(np.int64)
 
 
+def _consume(token: str, keyword: str) -> str:
+    """Delete leftmost matches in one pass. A deletion moves only the bytes of the current stride."""
+    data, wanted, kept = token.encode(), keyword.encode(), bytearray()
+    for start in range(0, len(data), STRIDE):
+        at = len(kept)
+        kept += data[start : start + STRIDE]
+        while (at := kept.find(wanted, max(at - len(wanted), 0))) >= 0:
+            del kept[at : at + len(wanted)]
+    return kept.decode()
+
+
 class _Automaton:
     """Searches for all terms at once, and answers with their places in the term list."""
 
@@ -68,10 +80,8 @@ class _Automaton:
         for list_id, terms in groupby(self.contained(token), self.list_ids.__getitem__):
             rest, term = token, next(terms)
             while term is not None:
-                keyword, at = self.keywords[term], 0
-                while (at := rest.find(keyword, max(at - len(keyword), 0))) >= 0:
-                    rest = rest[:at] + rest[at + len(keyword) :]
-                    found.append(term)
+                length, rest = len(rest), _consume(rest, self.keywords[term])
+                found += [term] * ((length - len(rest)) // len(self.keywords[term]))
                 later = [t for t in self.contained(rest) if t > term and self.list_ids[t] == list_id]
                 term = min(later, default=None)
         return found

@@ -9,7 +9,7 @@ from keytally.functions.names import digest
 from keytally.functions.profiles import winner_name
 from keytally.functions.text import fold_case, words
 from keytally.operators.counting import count_profiles
-from keytally.operators.joins import broadcast_if_small
+from keytally.operators.joins import is_small, lookup
 from keytally.operators.ordering import top_per_group
 from keytally.sources.scratch import materialize
 
@@ -21,6 +21,9 @@ def document_labels(topics: DataFrame) -> DataFrame:
 
 def winner_label_agreement(corpus: DataFrame, labels: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """The confusion matrix of `label` and `winner`, with each cell's share of its row and column."""
+    labels = materialize(labels, "labels")
+    if is_small(labels):
+        corpus = corpus.join(F.broadcast(labels), "doc", "left_semi")
     cells = (
         count_profiles(corpus, keywords, keep_misses=True)
         .join(labels, "doc")
@@ -40,7 +43,7 @@ def label_word_counts(corpus: DataFrame, labels: DataFrame) -> DataFrame:
     # huge document in the one task that joined it.
     keyed = labels.withColumn("digest", digest("doc"))
     return (
-        corpus.join(broadcast_if_small(keyed), "doc")
+        lookup(corpus, keyed, ["doc"], spread="text")
         .select("digest", "label", F.explode(words(fold_case("text"))).alias("word"))
         .distinct()
         .groupBy("label", "word")

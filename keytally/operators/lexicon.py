@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from keytally.functions.scalars import total
 from keytally.functions.text import TOKEN_SEPARATORS, contains_any, fold_case
 from keytally.operators import automaton, substring_join, tokens
-from keytally.operators.joins import broadcast_if_small
+from keytally.operators.joins import lookup
 from keytally.sources.scratch import materialize
 
-# The most that is sent to every task: this many terms, of this many bytes each.
+# The most that is sent to every task: this many terms, of this many bytes together.
 MAX_BROADCAST_TERMS = 100_000
-MAX_BROADCAST_KEYWORD_BYTES = 256
+MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 NO_THEME = "none"
 
@@ -60,9 +60,11 @@ def list_terms(keyword_lists: DataFrame) -> DataFrame:
 
 def broadcastable(terms: DataFrame) -> list[automaton.Term] | None:
     """The distinct terms in matching order, or None if they fail the size check."""
-    if_short = F.when(F.octet_length("keyword") <= MAX_BROADCAST_KEYWORD_BYTES, F.col("keyword"))
-    rows = terms.select("list_id", "priority", if_short).take(MAX_BROADCAST_TERMS + 1)
-    if len(rows) > MAX_BROADCAST_TERMS or any(keyword is None for *_, keyword in rows):
+    size = total(F.octet_length("keyword"))
+    fits = (F.count("*") <= MAX_BROADCAST_TERMS) & (size <= MAX_BROADCAST_BYTES)
+    listed = F.collect_list(F.struct("list_id", "priority", "keyword"))
+    (rows,) = terms.limit(MAX_BROADCAST_TERMS + 1).agg(F.when(fits, listed)).first()
+    if rows is None:
         return None
     return list(dict.fromkeys((list_id, keyword) for list_id, _, keyword in sorted(rows)))
 
@@ -125,7 +127,7 @@ def lexicon_coverage(corpus: DataFrame, lexicon: DataFrame) -> DataFrame:
 def dominant_theme(counts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Each document's theme with the most hits: `(doc, theme, n, n_keywords, share)`."""
     themes = (
-        counts.join(broadcast_if_small(lexicon_keywords(lexicon)), "keyword")
+        lookup(counts, lexicon_keywords(lexicon), ["keyword"], spread="doc")
         .groupBy("doc", "theme")
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_keywords"))
     )

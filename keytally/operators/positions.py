@@ -58,7 +58,8 @@ def section_keyword_counts(
     """Hits `n` per document, section and keyword.
 
     A section starts at a line with an `<h2>` tag, its `section_line`, and is named by that line's
-    text without tags. What precedes the first heading has `section_line` 0 and a null `heading`.
+    text without tags. What precedes the first heading has a null `heading`, and `section_line` 0
+    or, if that heading is on line 0 or less, the number before it.
     """
     keywords = validate_keywords(keywords)
     heading = F.when(T.contains_any(F.col("text"), HEADING_TAGS), F.trim(T.strip_tags("text", "")))
@@ -75,8 +76,9 @@ def section_keyword_counts(
     current = F.last("section", ignorenulls=True).over(in_block.orderBy("line_no"))
     pieces = (
         marked.withColumn("section", opened)
+        .withColumn("first_heading", F.min("section.line_no").over(in_block))
         .withColumns({"section": current, "last_section": F.max("section").over(in_block)})
-        .groupBy("doc", "block", "section", "last_section")
+        .groupBy("doc", "block", "section", "last_section", "first_heading")
         .agg(sum_hits(keywords), F.min("line_no").alias("line_no"))
     )
 
@@ -84,11 +86,12 @@ def section_keyword_counts(
     section = F.col("section")
     sections = (
         gather_seams(pieces, section.isNull() | (section == F.col("last_section")))
-        .withColumn("section", current)
-        .groupBy("doc", "block", "section")
+        .withColumns({"section": current, "first_heading": F.min("first_heading").over(in_block)})
+        .groupBy("doc", "block", "section", "first_heading")
         .agg(sum_hits(keywords))
     )
-    section_line = F.coalesce("section.line_no", F.lit(0)).alias("section_line")
+    before_all = F.least(F.try_subtract("first_heading", F.lit(1)), F.lit(0))
+    section_line = F.coalesce("section.line_no", before_all).alias("section_line")
     return unpivot_hits(sections, keywords).select(
         "doc", section_line, "keyword", "section.heading", "n"
     )

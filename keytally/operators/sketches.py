@@ -34,8 +34,10 @@ def approx_vocabulary(corpus: DataFrame) -> DataFrame:
         .groupBy("folder")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg(F.xxhash64("token"), HLL_BITS).alias("sketch"))
     )
+    nothing = corpus.sparkSession.range(1).select(F.lit(WHOLE_CORPUS), F.lit(0), F.lit(None))
     return (
         folders.withColumn("folder", F.explode(F.array("folder", F.lit(WHOLE_CORPUS))))
+        .union(nothing)
         .groupBy("folder")
         .agg(
             F.sum("n").alias("n_tokens"),

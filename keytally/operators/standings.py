@@ -13,7 +13,7 @@ from keytally.functions.profiles import ranking, signature, total_hits, winner
 from keytally.functions.text import tokens
 from keytally.keywords import validate_keywords
 from keytally.operators.counting import hit_totals, sum_hits, unpivot_hits, with_hits
-from keytally.operators.joins import broadcast_if_small
+from keytally.operators.joins import lookup, salted_join
 from keytally.operators.ordering import top_per_group, with_running_total
 from keytally.operators.ranking import unpack_profiles
 from keytally.sources.scratch import materialize
@@ -50,7 +50,7 @@ def distinctive_keywords(counts: DataFrame, n_documents: int, limit: int = 3) ->
     """
     rarity = F.log(F.lit(n_documents) / F.count("*")).alias("rarity")
     rarities = materialize(counts.groupBy("keyword").agg(rarity), "rarities")
-    scored = counts.join(broadcast_if_small(rarities), "keyword")
+    scored = lookup(counts, rarities, ["keyword"], spread="doc")
     scored = scored.withColumn("score", F.col("n") * F.col("rarity"))
     # Scores that are equal on paper can differ in their last bits; those have to tie.
     best = top_per_group(scored, ["doc"], [F.round("score", 8).desc(), "keyword"], limit)
@@ -71,7 +71,7 @@ def keyword_density(corpus: DataFrame, keywords: Sequence[str]) -> DataFrame:
     levels = rows.groupBy("keyword", "per_thousand").count()
     levels = with_running_total(levels, "keyword", "per_thousand", F.col("count"))
     standing = (F.col("running_total") / F.col("group_total")).alias("standing")
-    return rows.join(levels, ["keyword", "per_thousand"]).select(
+    return salted_join(rows, levels, ["keyword", "per_thousand"], spread="doc").select(
         "doc", "keyword", "n", "n_tokens", "per_thousand", standing
     )
 

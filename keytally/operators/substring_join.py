@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.functions.matching import consume, deletions
+from keytally.operators.joins import salted_join
 from keytally.sources.scratch import materialize
 
 
@@ -30,10 +31,10 @@ def _with_substrings(rows: DataFrame, column: str, keywords: DataFrame) -> DataF
 
 
 def join_contained(tokens: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Add to each row every keyword that its lower-cased `token` contains."""
+    """Add to each `(doc, token)` row every keyword that its lower-cased token contains."""
     substrings = _with_substrings(tokens.select("token").distinct(), "token", keywords)
     pairs = substrings.join(keywords, "keyword", "left_semi").distinct()
-    return tokens.join(pairs, "token").select(*tokens.columns, "keyword")
+    return salted_join(tokens, pairs, ["token"], spread="doc").select(*tokens.columns, "keyword")
 
 
 def _take_next_turn(candidates: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def count_terms(tokens: DataFrame, terms: DataFrame, by: Sequence[str]) -> DataF
         later = rests.join(terms, ["list_id", "keyword"]).where("priority > reached")
         turns.append(_take_next_turn(later))
     return (
-        occurrences.join(reduce(DataFrame.union, turns), "token")
+        salted_join(occurrences, reduce(DataFrame.union, turns), ["token"], spread=F.struct(*by))
         .groupBy(*by, "list_id", "keyword")
         .agg(F.sum(F.col("count") * F.col("hits")).alias("n"))
     )

@@ -27,8 +27,11 @@ SECTION_KEYWORD_COUNTS_SQL = f"""{sql.PAGES},
 headings AS (
   SELECT DISTINCT doc, line_no, trim(regexp_replace(text, '<[^>]*>', '', 'g'), ' ') AS heading
   FROM page_lines WHERE regexp_matches(lower(text), '<h2[> ]'))
-SELECT hits.doc, coalesce(headings.line_no, 0) AS section_line, keyword, heading, count(*) AS n
+SELECT hits.doc, coalesce(headings.line_no, least(first_heading - 1, 0)) AS section_line, keyword,
+       heading, count(*) AS n
 FROM hits ASOF LEFT JOIN headings ON hits.doc = headings.doc AND hits.line_no >= headings.line_no
+LEFT JOIN (SELECT doc, min(line_no) AS first_heading FROM headings GROUP BY doc) AS firsts
+  ON hits.doc = firsts.doc
 GROUP BY ALL"""
 
 

@@ -154,3 +154,8 @@ def test_similar_profiles_with_tiny_leaves_and_a_third_of_all_documents_alike(sp
             counts += [(f"{pair}{twin}", k, int(rng.poisson(n)) + 1) for k, n in mix.items()]
     found = similarity.similar_profiles(frame(spark, counts, COUNTS), leaf_size=16)
     assert_good_neighbours(found.collect(), counts)
+
+
+def test_a_corpus_without_tokens_still_has_its_total(spark):
+    corpus = frame(spark, [("a/b", None), ("a/c", " ")], "doc string, text string")
+    assert sketches.approx_vocabulary(corpus).collect() == [("all", 0, 0)]

@@ -39,7 +39,8 @@ def test_sections_run_across_blocks(spark, lines, block_lines):
     expected = Counter()
     for doc, line_no, text in lines:
         above = [(no, name) for owner, no, name in headings if owner == doc and no <= line_no]
-        section_line, heading = max(above, default=(0, None))
+        before_all = min([0, *(no - 1 for owner, no, _ in headings if owner == doc)])
+        section_line, heading = max(above, default=(before_all, None))
         for keyword, n in brute_force.hits(text, KEYWORDS).items():
             expected[doc, section_line, keyword, heading] += n
     sections = positions.section_keyword_counts(frame(spark, lines, LINES), KEYWORDS, block_lines)

@@ -179,13 +179,15 @@ def test_coverage_tells_shadowed_from_unused_keywords(spark, monkeypatch, max_te
 
 def test_a_lexicon_is_only_broadcast_within_both_bounds(spark, monkeypatch):
     monkeypatch.setattr(lexicon, "MAX_BROADCAST_TERMS", 2)
+    monkeypatch.setattr(lexicon, "MAX_BROADCAST_BYTES", 1000)
 
     def local(*keywords):
         return lexicon.broadcastable(lexicon.lexicon_terms(as_lexicon(spark, keywords)))
 
     assert local("B", "a") == [(0, "b"), (0, "a")]
     assert local("a", "b", "c") is None
-    assert local("a" * (lexicon.MAX_BROADCAST_KEYWORD_BYTES + 1)) is None
+    assert local("a" * 999, "b") == [(0, "a" * 999), (0, "b")]
+    assert local("a" * 999, "bb") is None
 
 
 @pytest.mark.parametrize(
@@ -204,3 +206,12 @@ def test_hits_can_be_filtered_and_other_columns_survive(spark):
     rows = frame(spark, [(1, "sports"), (2, "politics"), (3, None)], "id int, body string")
     scored = counting.with_hits(rows, ["sports", "politics"], text="body", keep_misses=True)
     assert_rows(scored.where(F.col("hits")[0] == 0), [(2, "politics", [0, 1]), (3, None, [0, 0])])
+
+
+@pytest.mark.parametrize("count", ["expressions", "automaton"], indirect=True)
+def test_long_tangled_tokens_take_one_pass(count):
+    rng = random.Random(7)
+    rows = [("run", "sposportsrts" + "sports" * 400_000), ("nest", "sport" * 3000 + "s" * 3000)]
+    rows += [("deep", "spo" * 3000 + "rts" * 3000)]
+    rows += [(str(no), "".join(rng.choices(["spo", "rts", "s", "port"], k=2000))) for no in range(5)]
+    assert_rows(count(rows, ["sports"]), brute_force.count_rows(brute_force.profiles(rows, ["sports"])))
