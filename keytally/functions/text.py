@@ -57,10 +57,21 @@ def strip_tags(text: Column | str, replacement: str = " ") -> Column:
     return F.concat(F.regexp_replace(head, "<[^>]*>", replacement), tail)
 
 
+def _outside_markup(html: Column | str, pattern: str) -> Column:
+    found = F.regexp_extract_all(fold_case(html), F.lit(f"({pattern})|<[^<>]*+>"), 1)
+    return F.array_remove(found, "")
+
+
 def prose_words(html: Column | str) -> Column:
     """The lower-cased words that a reader sees: no markup, and inner hyphens and apostrophes kept."""
-    word = r"\p{L}[\p{L}\p{M}'-]*(?<!['-])"
-    return F.array_remove(F.regexp_extract_all(fold_case(html), F.lit(f"({word})|<[^<>]*+>"), 1), "")
+    return _outside_markup(html, r"\p{L}[\p{L}\p{M}'-]*(?<!['-])")
+
+
+def prose_terms(html: Column | str) -> Column:
+    """Like `prose_words`, but terms such as `c++`, `node.js`, `r2d2` and `page(s)` stay whole."""
+    letter = r"[\p{L}\p{M}\p{N}]"
+    bracketed = rf"\({letter}*+\)|\[{letter}*+\]"
+    return _outside_markup(html, rf"{letter}(?:{letter}++|[+#*]|['._-](?={letter}|\*)|{bracketed})*+")
 
 
 def contains_any(text: Column, keywords: Iterable[str]) -> Column:

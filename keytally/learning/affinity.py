@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.keywords import validate_keywords
-from keytally.operators.joins import broadcast_if_small
-from keytally.operators.pairs import keyword_pairs
+from keytally.operators.joins import lookup
 from keytally.sources.scratch import materialize
 
 
@@ -20,35 +19,25 @@ def topic_affinity(
     pass it back, both in proportion to hits; then the share `restart` returns to the topic. A
     document's affinity is what it receives in the last step.
 
-    The way from keyword to keyword is the same in every step, so it is summed over the corpus once,
-    and all steps but the last touch no document. Reads `counts` three times, so pass a stored table.
+    Each step costs one pass over the counts, however many keywords there are. Reads `counts` twice,
+    so pass a stored table.
     """
     topics = validate_keywords(topics)
-    chance = F.col("flow") / F.sum("flow").over(Window.partitionBy("keyword_a"))
-    moves = keyword_pairs(counts).select(
-        F.col("keyword_a").alias("keyword"), F.col("keyword_b").alias("next"), chance.alias("chance")
-    )
-    moves = materialize(moves, "moves")
-
-    keyword, weight = F.col("keyword"), F.col("weight")
-    home = moves.where(keyword.isin(*topics) & (keyword == F.col("next")))
-    home = home.select(keyword.alias("topic"), "keyword")
+    keyword, n, weight = F.col("keyword"), F.col("n"), F.col("weight")
+    totals = materialize(counts.groupBy("keyword").agg(F.sum("n").alias("n_hits")), "totals")
+    outward, back = n / F.col("n_hits"), n / F.sum("n").over(Window.partitionBy("doc"))
+    edges = lookup(counts, totals, ["keyword"], spread="doc")
+    edges = materialize(edges.select("doc", "keyword", outward.alias("out"), back.alias("back")), "edges")
+
+    def received(weights: DataFrame) -> DataFrame:
+        passed = lookup(edges, weights, ["keyword"], spread="doc")
+        return passed.groupBy("topic", "doc").agg(F.sum(weight * F.col("out")).alias("affinity"))
+
+    home = totals.where(keyword.isin(*topics)).select(keyword.alias("topic"), "keyword")
     weights = home.withColumn("weight", F.lit(1.0))
     for _ in range(steps - 1):
-        moved = weights.join(moves, "keyword").select(
-            "topic", "next", (1 - restart) * weight * F.col("chance")
-        )
-        weights = (
-            home.withColumn("weight", F.lit(restart))
-            .union(moved)
-            .groupBy("topic", "keyword")
-            .agg(F.sum("weight").alias("weight"))
-        )
-
-    totals = counts.groupBy("keyword").agg(F.sum("n").alias("n_hits"))
-    per_hit = weights.join(totals, "keyword").withColumn("weight", weight / F.col("n_hits"))
-    return (
-        counts.join(broadcast_if_small(materialize(per_hit, "weights")), "keyword")
-        .groupBy("topic", "doc")
-        .agg(F.sum(weight * F.col("n")).alias("affinity"))
-    )
+        returned = received(weights).join(edges, "doc")
+        moved = returned.select("topic", "keyword", (1 - restart) * F.col("affinity") * F.col("back"))
+        summed = home.withColumn("weight", F.lit(restart)).union(moved).groupBy("topic", "keyword")
+        weights = materialize(summed.agg(F.sum("weight").alias("weight")), "weights")
+    return received(weights)

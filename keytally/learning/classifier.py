@@ -1,24 +1,28 @@
 """Learning page topics from editors' labels, with naive Bayes over the words that tell them apart.
 
 The model is a table of `(label, word, weight)` rows; the row with a null word is the label's prior.
-Weights are log probabilities stored as whole numbers, so their sums, and with them the predictions,
+A word has a row for each label that it speaks for, so the model stays sparse with any number of
+words and labels.
+
+Weights are logarithms stored as whole numbers, so their sums, and with them the predictions,
 do not depend on the order in which tasks add them up.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keytally.functions.names import digest
 from keytally.functions.text import fold_case, words
-from keytally.operators.joins import broadcast_if_small
-from keytally.operators.labels import label_sizes, label_word_counts, telling_words
+from keytally.operators.joins import lookup, with_group_totals
+from keytally.operators.labels import label_sizes, label_word_counts
 from keytally.sources import storage
 from keytally.sources.scratch import materialize
 from keytally.sources.tables import write_table
 
-WORDS_PER_LABEL = 200
-MAX_LABELS = 1_000
+# A word speaks for a label by what its count exceeds chance, less this many standard deviations.
+CAUTION = 2
 WEIGHT_SCALE = 1_000_000
 
 # One labelled document in this many is held out, chosen by the length of its name.
@@ -46,54 +50,40 @@ def _weight(ratio: Column) -> Column:
     return F.round(F.log(ratio) * WEIGHT_SCALE).cast("long").alias("weight")
 
 
-def _per_label(rows: DataFrame) -> list[Row]:
-    taken = rows.take(MAX_LABELS + 1)
-    if len(taken) > MAX_LABELS:
-        raise ValueError(f"a model can tell at most {MAX_LABELS} labels apart")
-    return sorted(taken)
-
-
-def train(corpus: DataFrame, labels: DataFrame, words_per_label: int = WORDS_PER_LABEL) -> DataFrame:
-    """Fit a model to the documents named in `labels`; a word counts once per document."""
-    sizes = label_sizes(labels)
-    every_label = F.lit([label for label, _ in _per_label(sizes)]).cast("array<string>")
-    word_counts = materialize(label_word_counts(corpus, labels), "label-words")
-    smoothed = (
-        telling_words(word_counts, sizes, words_per_label)
-        .select("word")
-        .distinct()
-        .withColumn("label", F.explode(every_label))
-        .join(word_counts, ["label", "word"], "left")
-        .withColumn("n", F.coalesce("n_docs", F.lit(0)) + 1)
-    )
-    likelihood = F.col("n") / F.sum("n").over(Window.partitionBy("label"))
-    priors = sizes.select("label", F.lit(None), _weight(F.col("n_label")))
-    return smoothed.select("label", "word", _weight(likelihood)).union(priors)
+def train(corpus: DataFrame, labels: DataFrame) -> DataFrame:
+    """Fit a model to all words of the documents named in `labels`; a word counts once per document."""
+    counts = materialize(label_word_counts(corpus, labels), "label-words")
+    share = F.sum("n_docs") / F.lit(counts.agg(F.sum("n_docs")).first()[0])
+    shares = materialize(counts.groupBy("label").agg(share.alias("share")), "label-shares")
+    cells = with_group_totals(counts, ["word"], "label", {"n_word": F.sum("n_docs")})
+    expected = F.col("n_word") * F.col("share") + 1
+    lift = (F.col("n_docs") + 1 - CAUTION * F.sqrt(expected)) / expected
+    telling = lookup(cells, shares, ["label"], spread="word").where(lift > 1)
+    priors = label_sizes(labels).select("label", F.lit(None), _weight(F.col("n_label")))
+    return telling.select("label", "word", _weight(lift)).union(priors)
 
 
 def predict(corpus: DataFrame, documents: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the `predicted` label to each row of `documents`; without a known word, the commonest."""
-    priors = _per_label(model.where(F.col("word").isNull()).select("label", "weight"))
-    if not priors:
-        return documents.withColumn("predicted", F.lit(None).cast("string"))
-
-    of_label = (F.max(F.when(F.col("label") == label, F.col("weight"))) for label, _ in priors)
-    weights = model.groupBy("word").agg(*(w.alias(f"for_{at}") for at, w in enumerate(of_label)))
-    weights = broadcast_if_small(weights)
+    """Add the `predicted` label to each row of `documents`; without a known word, the commonest.
+
+    Words only add to a score, so no label can win that is not the commonest or has none of them.
+    """
+    priors = model.where(F.col("word").isNull()).select("label", F.col("weight").alias("prior"))
+    doc_words = corpus.select(digest("doc").alias("digest"), F.explode(words(fold_case("text"))).alias("word"))
     evidence = (
-        corpus.select("doc", F.explode(words(fold_case("text"))).alias("word"))
-        .join(weights, "word", "left_semi")
-        .distinct()
-        .join(weights, "word")
-        .groupBy("doc")
-        .agg(F.array(*map(F.sum, weights.columns[1:])).alias("evidence"))
+        lookup(doc_words.distinct(), model, ["word"], spread="digest")
+        .groupBy("digest", "label")
+        .agg(F.sum("weight").alias("evidence"))
     )
-    scores = (
-        F.struct(-prior - F.coalesce(F.col("evidence")[at], F.lit(0)), F.lit(label).alias("label"))
-        for at, (label, prior) in enumerate(priors)
-    )
-    best = F.array_min(F.array(*scores))["label"]
-    return documents.join(evidence, "doc", "left").withColumn("predicted", best).drop("evidence")
+
+    def best(score: Column) -> Column:
+        return F.min(F.struct((-score).alias("rank"), "label")).alias("best")
+
+    scored = lookup(evidence, priors, ["label"], spread="digest")
+    leaders = scored.groupBy("digest").agg(best(F.col("prior") + F.col("evidence")))
+    predicted = F.least("best", priors.agg(best(F.col("prior"))).scalar())["label"]
+    joined = documents.withColumn("digest", digest("doc")).join(leaders, "digest", "left")
+    return joined.select(*documents.columns, predicted.alias("predicted"))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

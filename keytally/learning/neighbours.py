@@ -1,21 +1,23 @@
 """Words that are used like each keyword, going by the company they keep.
 
 A word's vector is its positive pointwise mutual information with the words that stand near it (Levy
-and Goldberg, 2014). That takes one pass over the corpus and no training, and always gives the same
-answer.
+and Goldberg, 2014). Every context counts: each is hashed, with a sign, to one of a fixed number of
+dimensions. That takes one pass over the corpus and no training, and always gives the same answer.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.execution import ship_with_plan
 from keytally.functions.scalars import let
-from keytally.functions.text import prose_words
+from keytally.functions.text import prose_terms
+from keytally.operators.joins import lookup
 from keytally.operators.lexicon import lexicon_keywords
 from keytally.operators.matrices import owning_rows
 from keytally.operators.ordering import top_per_group
@@ -26,8 +28,8 @@ ship_with_plan(__name__)
 # Added to both the seen and the expected count of a pair, so that one chance meeting means little.
 SMOOTHING = 2
 
-# The most cells of keyword vectors that are sent to every task; beyond that, vectors meet in a join.
-MAX_BROADCAST_CELLS = 1 << 22
+# Keywords are sent to the tasks in blocks of about this many, and meet as many words at a time.
+BLOCK_WORDS = 1024
 
 SIMILARITY_DECIMALS = 6
 
@@ -43,7 +45,7 @@ def context_counts(corpus: DataFrame, window: int) -> DataFrame:
         return F.concat(*map(at_distance, range(1, window + 1)))
 
     unordered = (
-        corpus.select(F.inline(let(prose_words("text"), pairs)))
+        corpus.select(F.inline(let(prose_terms("text"), pairs)))
         .where(F.col("b").isNotNull())
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.count("*").alias("n"))
@@ -51,74 +53,53 @@ def context_counts(corpus: DataFrame, window: int) -> DataFrame:
     return unordered.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "context"), "n")
 
 
-def word_vectors(counts: DataFrame, n_contexts: int, min_pairs: int) -> DataFrame:
-    """`(word, vector)`: sparse `(at, weight)` vectors of length 1 over the commonest contexts."""
-    words = counts.groupBy("word").agg(F.sum("n").alias("n_word"))
-    commonest = words.orderBy(F.desc("n_word"), "word").limit(n_contexts).toArrow()
-    totals = commonest["n_word"].to_numpy()
-    contexts = pa.table(
-        {"context": commonest["word"], "at": np.arange(len(totals)), "share": totals / totals.sum()}
-    )
-    cells = counts.join(F.broadcast(counts.sparkSession.createDataFrame(contexts)), "context")
-
-    def weighted(cell: Column) -> Column:
-        ratio = (cell["n"] + SMOOTHING) / (F.col("n_word") * cell["share"] + SMOOTHING)
-        return F.struct(cell["at"].alias("at"), F.log(ratio).alias("weight"))
-
-    def scaled(vector: Column) -> Column:
-        length = F.sqrt(F.aggregate(vector["weight"], F.lit(0.0), lambda so_far, w: so_far + w * w))
-        return let(
-            length, lambda by: F.transform(vector, lambda c: c.withField("weight", c["weight"] / by))
-        )
-
-    positive = F.filter(F.transform("cells", weighted), lambda cell: cell["weight"] > 0)
+def word_vectors(counts: DataFrame, dimensions: int, min_pairs: int) -> DataFrame:
+    """`(word, vector)`: sparse `(at, weight)` vectors for the words with at least `min_pairs` pairs."""
+    totals = materialize(counts.groupBy("word").agg(F.sum("n").alias("n_word")), "word-totals")
+    share = F.col("n_word") / F.lit(totals.agg(F.sum("n_word")).first()[0])
+    contexts = totals.select(F.col("word").alias("context"), share.alias("share"))
+    cells = lookup(counts, totals.where(F.col("n_word") >= min_pairs), ["word"], spread="context")
+    ratio = (F.col("n") + SMOOTHING) / (F.col("n_word") * F.col("share") + SMOOTHING)
+    code = F.xxhash64("context")
     return (
-        cells.where(F.col("word") != F.col("context"))
+        lookup(cells, contexts, ["context"], spread="word")
+        .where((F.col("word") != F.col("context")) & (ratio > 1))
+        .groupBy("word", F.pmod(code, F.lit(dimensions)).alias("at"))
+        .agg(F.sum(F.signum(code) * F.log(ratio)).alias("weight"))
         .groupBy("word")
-        .agg(F.sum("n").alias("n_word"), F.collect_list(F.struct("at", "share", "n")).alias("cells"))
-        .where(F.col("n_word") >= min_pairs)
-        .select("word", let(positive, scaled).alias("vector"))
+        .agg(F.collect_list(F.struct("at", "weight")).alias("vector"))
     )
 
 
-def _dense(vectors: pa.Array, n_contexts: int) -> np.ndarray:
+def _directions(vectors: pa.Array, dimensions: int) -> np.ndarray:
     cells = vectors.flatten()
-    matrix = np.zeros((len(vectors), n_contexts))
+    matrix = np.zeros((len(vectors), dimensions))
     matrix[owning_rows(vectors), cells.field("at").to_numpy()] = cells.field("weight").to_numpy()
-    return matrix
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
 
 
 def _leading_matches(
-    targets: pa.Table, n_contexts: int, limit: int, batches: Iterator[pa.RecordBatch]
+    targets: pa.Table, dimensions: int, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per batch and keyword, the words that could be among its `limit` nearest, ties included."""
-    wanted = _dense(targets["vector"].combine_chunks(), n_contexts)
+    """Per keyword, the task's `limit` nearest words. They come in order, so the first of a tie stays."""
+    wanted, keywords = _directions(targets["vector"].combine_chunks(), dimensions), targets["word"]
+    names, best = np.empty((len(targets), 0), object), np.empty((len(targets), 0))
     for batch in batches:
-        cosines = wanted @ _dense(batch["vector"], n_contexts).T
-        # One more than the limit, since a keyword's nearest word is its own.
-        bar = np.sort(cosines, axis=1)[:, -limit - 1 :][:, :1] - 10.0**-SIMILARITY_DECIMALS
-        rows, columns = np.nonzero((cosines >= bar) & (cosines > 0))
-        yield pa.record_batch(
-            {
-                "target": targets["word"].take(rows).combine_chunks(),
-                "word": batch["word"].take(columns),
-                "cosine": cosines[rows, columns],
-            }
-        )
-
-
-def _cosines(vectors: DataFrame, targets: DataFrame, n_contexts: int, limit: int) -> DataFrame:
-    max_targets = MAX_BROADCAST_CELLS // n_contexts
-    local = targets.limit(max_targets + 1).toArrow()
-    if len(local) <= max_targets:
-        search = partial(_leading_matches, local, n_contexts, limit)
-        return vectors.mapInArrow(search, "target string, word string, cosine double")
-    wanted = targets.select(F.col("word").alias("target"), F.inline("vector").alias("at", "wanted"))
-    return (
-        vectors.select("word", F.inline("vector"))
-        .join(wanted, "at")
-        .groupBy("target", "word")
-        .agg(F.sum(F.col("weight") * F.col("wanted")).alias("cosine"))
+        for start in range(0, len(batch), BLOCK_WORDS):
+            block = batch.slice(start, BLOCK_WORDS)
+            cosines = (wanted @ _directions(block["vector"], dimensions).T).round(SIMILARITY_DECIMALS)
+            own = pc.index_in(keywords, block["word"])
+            cosines[np.asarray(own.is_valid()), own.drop_null().to_numpy()] = 0
+            names = np.hstack([names, np.broadcast_to(np.asarray(block["word"]), cosines.shape)])
+            best = np.hstack([best, cosines])
+            leading = np.argsort(-best, kind="stable")[:, :limit]
+            names, best = np.take_along_axis(names, leading, 1), np.take_along_axis(best, leading, 1)
+    yield pa.record_batch(
+        {
+            "keyword": keywords.take(np.nonzero(best > 0)[0]).combine_chunks(),
+            "word": pa.array(names[best > 0], pa.string()),
+            "similarity": best[best > 0],
+        }
     )
 
 
@@ -127,23 +108,28 @@ def keyword_neighbours(
     lexicon: DataFrame,
     limit: int = 10,
     window: int = 2,
-    n_contexts: int = 2_000,
+    dimensions: int = 4096,
     min_pairs: int = 20,
 ) -> DataFrame:
     """`(keyword, place, word, similarity)`: per keyword, the words whose contexts are most alike.
 
-    A keyword stands for its first word, so `c++` is looked up as `c`. Words and keywords that were
-    seen in fewer than `min_pairs` pairs are too rare to place and take no part.
+    Keywords are looked up whole, so `c++` is not `c`. Words and keywords that were seen in fewer than
+    `min_pairs` pairs are too rare to place, and serve only as contexts. Each block of keywords takes
+    one scan of the vectors, which passes on only each task's leading candidates.
     """
     counts = materialize(context_counts(corpus, window), "contexts")
-    vectors = materialize(word_vectors(counts, n_contexts, min_pairs), "word-vectors")
-    first_word = F.get(prose_words("keyword"), 0)
-    keywords = lexicon_keywords(lexicon).select("keyword", first_word.alias("target"))
-    targets = vectors.join(keywords, F.col("word") == F.col("target"), "left_semi")
-    matches = (
-        _cosines(vectors, targets, n_contexts, limit)
-        .where(F.col("word") != F.col("target"))
-        .withColumn("similarity", F.round("cosine", SIMILARITY_DECIMALS))
-    )
-    nearest = top_per_group(matches, ["target"], [F.desc("similarity"), "word"], limit)
-    return nearest.join(keywords, "target").select("keyword", "place", "word", "similarity")
+    vectors = materialize(word_vectors(counts, dimensions, min_pairs), "word-vectors")
+    keywords = lexicon_keywords(lexicon).select(F.col("keyword").alias("word"))
+    targets = materialize(vectors.join(keywords, "word", "left_semi"), "targets")
+    n_blocks = targets.count() // BLOCK_WORDS + 1
+
+    def nearest(block: int) -> DataFrame:
+        local = targets.where(F.pmod(F.xxhash64("word"), F.lit(n_blocks)) == block).toArrow()
+        matches = vectors.sortWithinPartitions("word").mapInArrow(
+            partial(_leading_matches, local, dimensions, limit),
+            "keyword string, word string, similarity double",
+        )
+        ranked = top_per_group(matches, ["keyword"], [F.desc("similarity"), "word"], limit)
+        return materialize(ranked.select("keyword", "place", "word", "similarity"), "neighbours")
+
+    return reduce(DataFrame.union, map(nearest, range(n_blocks)))

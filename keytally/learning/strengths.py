@@ -1,63 +1,108 @@
-"""One strength per keyword, fitted to all within-document rankings (Bradley and Terry, 1952)."""
+"""One strength per keyword, fitted to all within-document rankings (Bradley and Terry, 1952).
+
+The wins stay in a sparse table. In each pass, every block of keywords takes a Newton step in a task of
+its own, and Anderson mixing of the last few passes makes up for what the blocks miss of each other.
+Only the model itself, one number per keyword, goes to and from the tasks.
+"""
+
+from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.execution import ship_with_plan
+from keytally.operators.joins import lookup
+from keytally.operators.ordering import with_running_total
 from keytally.operators.pairs import keyword_pairs
+from keytally.sources.scratch import materialize
+
+ship_with_plan(__name__)
+
+BLOCK_KEYWORDS = 1024
+
+_MAX_PASSES = 500
+_MIXED_PASSES = 12
+
 
-# The model has a term for every two keywords, whether or not they ever meet.
-MAX_KEYWORDS = 2048
+def _chances(leads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chances to win and to lose, given a lead in log strength."""
+    return 1 / (1 + np.exp(-leads)), 1 / (1 + np.exp(leads))
 
-_MAX_STEPS = 200
 
+def _block_step(own: np.ndarray, levels: np.ndarray, games: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """The Newton step for the log strengths of the consecutive keywords `own`, with the others held."""
+    surplus, variance = np.zeros((2, len(own)))
+    for start in range(0, len(levels), BLOCK_KEYWORDS):
+        win, loss = _chances(levels[own, None] - levels[start : start + BLOCK_KEYWORDS])
+        surplus += (loss - win).sum(axis=1)
+        variance += 2 * (win * loss).sum(axis=1)
+    coupling = 2 * np.multiply(*_chances(levels[own, None] - levels[own]))
+    for batch in games:
+        at, other, won, lost = (batch[name].to_numpy() for name in ("at", "other", "won", "lost"))
+        win, loss = _chances(levels[at] - levels[other])
+        at, other, spread = at - own[0], other - own[0], (won + lost) * win * loss
+        np.add.at(surplus, at, won * loss - lost * win)
+        np.add.at(variance, at, spread)
+        inside = (other >= 0) & (other < len(own))
+        np.add.at(coupling, (at[inside], other[inside]), spread[inside])
+    # In a lone block, adding a constant pins the one free direction: a shift of all levels alike.
+    return np.linalg.solve(np.diag(variance) - coupling + (len(own) == len(levels)), surplus)
 
-def fit_strengths(wins: np.ndarray, tolerance: float = 1e-10) -> np.ndarray:
-    """The strengths, summing to 1, that best explain a matrix of wins with no empty pair.
 
-    Newton's method on the log strengths, with long steps cut short.
+def _step(games: DataFrame, levels: np.ndarray) -> np.ndarray:
+    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = key[0].as_py() * BLOCK_KEYWORDS
+        own = np.arange(first, min(first + BLOCK_KEYWORDS, len(levels)))
+        yield pa.record_batch({"at": own, "step": _block_step(own, levels, batches)})
+
+    steps = games.groupBy("block").applyInArrow(solve, "at bigint, step double")
+    step = steps.toArrow().sort_by("at")["step"].to_numpy()
+    # Blocks that move at once would each close the whole gap between them.
+    return (step - step.mean()) / (1 if len(levels) <= BLOCK_KEYWORDS else 2)
+
+
+def fit_strengths(games: DataFrame, n_keywords: int, tolerance: float = 1e-11) -> np.ndarray:
+    """The strengths, summing to 1, for `(at, other, won, lost)` rows plus one win each way per pair.
+
+    Keywords are numbered from 0, and each needs a row, if only one without games.
     """
-    games = wins + wins.T
-    levels = np.zeros(len(wins))
-    for _ in range(_MAX_STEPS):
-        chance = 1 / (1 + np.exp(levels[None, :] - levels[:, None]))
-        surplus = (wins * chance.T - wins.T * chance).sum(axis=1)
-        variance = games * chance * chance.T
-        # Adding a constant pins the one free direction, a shift of all levels alike.
-        step = np.linalg.solve(np.diag(variance.sum(axis=1)) - variance + 1, surplus)
-        step -= step.sum() / max(len(step), 1)
+    games = materialize(games.withColumn("block", F.floor(F.col("at") / BLOCK_KEYWORDS)), "games")
+    levels, history = np.zeros(n_keywords), deque(maxlen=_MIXED_PASSES)
+    for _ in range(_MAX_PASSES):
+        step = _step(games, levels) if n_keywords else levels
         length = np.abs(step).max(initial=0)
-        levels += step / max(length, 1)
+        levels = levels + step / max(length, 1)
         if length < tolerance:
             return np.exp(levels) / np.exp(levels).sum()
-    raise ArithmeticError(f"the strengths did not settle within {_MAX_STEPS} steps")
+        if length > 0.25 or n_keywords <= BLOCK_KEYWORDS:
+            history.clear()
+            continue
+        history.append((levels, step))
+        moves, changes = np.diff(history, axis=0).transpose(1, 2, 0)
+        correction = moves @ np.linalg.lstsq(changes, step)[0]
+        levels = levels - correction / max(np.abs(correction).max(), 1)
+    raise ArithmeticError(f"the strengths did not settle within {_MAX_PASSES} passes")
 
 
 def keyword_strengths(counts: DataFrame) -> DataFrame:
     """`(keyword, n_wins, strength)` for every keyword with a hit.
 
     A keyword wins against another in each document that has both and where it has more hits. Every
-    pair also starts with one win each way, so keywords that never meet can still be compared. Spark
-    reduces the corpus to that table of wins; the fit then works on the table alone.
+    pair also starts with one win each way, so keywords that never meet can still be compared.
     """
-    beaten = F.collect_list(F.when(F.col("n_ahead") > 0, F.struct("keyword_b", "n_ahead")))
-    records = (
-        keyword_pairs(counts)
-        .groupBy("keyword_a")
-        .agg(F.when(F.size(beaten) < MAX_KEYWORDS, beaten).alias("beaten"))
-        .orderBy("keyword_a")
-        .limit(MAX_KEYWORDS + 1)
-        .toArrow()
-    )
-    if len(records) > MAX_KEYWORDS:
-        raise ValueError(f"strengths can be fitted for at most {MAX_KEYWORDS} keywords")
-
-    keywords, beaten = (column.combine_chunks() for column in records.columns)
-    losers, n_ahead = beaten.flatten().flatten()
-    wins = np.ones((len(keywords), len(keywords)), np.int64)
-    wins[beaten.value_parent_indices(), pc.index_in(losers, keywords)] += n_ahead.to_numpy()
-    np.fill_diagonal(wins, 0)
-    fitted = {"keyword": keywords, "n_wins": wins.sum(axis=1), "strength": fit_strengths(wins)}
-    return counts.sparkSession.createDataFrame(pa.table(fitted))
+    pairs = materialize(keyword_pairs(counts), "pairs")
+    totals = pairs.groupBy(F.col("keyword_a").alias("keyword")).agg(F.sum("n_ahead").alias("n_won"))
+    numbered = with_running_total(totals.withColumn("all", F.lit(0)), "all", "keyword", F.lit(1))
+    n_wins, at = F.col("n_won") + F.col("group_total") - 1, F.col("running_total") - 1
+    keywords = materialize(numbered.select("keyword", at.alias("at"), n_wins.alias("n_wins")), "keywords")
+
+    for side, spread in ("ab", "ba"):
+        numbers = keywords.select(F.col("keyword").alias(f"keyword_{side}"), F.col("at").alias(side))
+        pairs = lookup(pairs, numbers, [f"keyword_{side}"], spread=f"keyword_{spread}")
+    games = pairs.selectExpr("stack(2, a, b, n_ahead, 0L, b, a, 0L, n_ahead) AS (at, other, won, lost)")
+    strengths = fit_strengths(games, keywords.count())
+    fitted = pa.table({"at": np.arange(len(strengths)), "strength": strengths})
+    return keywords.join(counts.sparkSession.createDataFrame(fitted), "at").drop("at")

@@ -4,21 +4,25 @@ Words of one subject share documents, so they point the same way among the leadi
 the normalised document-by-word matrix (Dhillon, 2001). A few passes over the documents find those
 vectors, and a rotation turns them into topics (Damle, Minden and Ying, 2019). Unlike a mixture model
 that starts from a random guess, this cannot get stuck with two subjects merged into one.
+
+The vectors of all words live in a table. Only matrices of the size of the number of topics leave it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.execution import ship_with_plan
 from keytally.functions.names import digest
 from keytally.functions.text import prose_words
 from keytally.operators.counting import count_documents
-from keytally.operators.matrices import owning_rows
+from keytally.operators.joins import lookup
+from keytally.operators.matrices import as_lists, as_matrix, summed_matrix
+from keytally.operators.ordering import top_per_group
 from keytally.sources.scratch import materialize
 
 ship_with_plan(__name__)
@@ -26,90 +30,123 @@ ship_with_plan(__name__)
 # Following more directions than there are topics makes the leading ones settle in fewer passes.
 OVERSAMPLING = 3
 
-_TOPICS = pa.schema({"topic_no": pa.int64(), "top_words": pa.string(), "n_docs": pa.int64()})
+NO_TOPIC = 0
+
+
+def _mapped(words: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Store the words with each `vector` replaced, by a function of a matrix of them."""
+
+    @F.arrow_udf("array<double>")
+    def apply(vectors: pa.Array) -> pa.Array:
+        return as_lists(function(as_matrix(vectors)))
+
+    return materialize(words.withColumn("vector", apply("vector")), "words")
 
 
-def _document_means(bags: pa.Array, word_values: np.ndarray) -> np.ndarray:
-    """For each row of `word_values`, its mean over the words of each document."""
-    docs, words = owning_rows(bags), bags.flatten().to_numpy()
-    return np.array([np.bincount(docs, row[words]) for row in word_values]) / np.bincount(docs)
+def _vector_sum(width: int, divisor: Column) -> Column:
+    """An aggregate: the sum of each row's `vector` over its `scale`, all over `divisor`."""
+    sums = ", ".join(f"sum(vector[{at}] / scale)" for at in range(width))
+    return F.transform(F.expr(f"array({sums})"), lambda value: value / divisor).alias("vector")
 
 
-def _word_sums(word_values: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One pass: documents average their words' values, and words add up their documents' averages."""
-    sums = np.zeros_like(word_values)
-    for batch in batches:
-        docs, words = owning_rows(batch["bag"]), batch["bag"].flatten().to_numpy()
-        for row, means in zip(sums, _document_means(batch["bag"], word_values)):
-            row += np.bincount(words, means[docs], len(row))
-    yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
+def _one_pass(doc_words: DataFrame, words: DataFrame, width: int) -> DataFrame:
+    """Documents average their words' vectors, and words add up their documents' averages."""
+    held = lookup(doc_words, words.select("word", "vector"), ["word"], spread="doc")
+    documents = materialize(held.groupBy("doc").agg(_vector_sum(width, F.count("*"))), "documents")
+    heard = lookup(doc_words, documents, ["doc"], spread="word")
+    return materialize(heard.groupBy("word").agg(_vector_sum(width, F.lit(1))), "words")
 
 
-def _dominant(shares: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({"topic": _document_means(batch["bag"], shares).argmax(axis=0)})
+def _whitening(words: DataFrame, width: int) -> np.ndarray:
+    """The matrix that makes the vectors' columns orthonormal, the strongest direction first."""
 
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for vectors in (as_matrix(batch["vector"]) for batch in batches):
+            yield pa.record_batch({"row": np.arange(width), "values": as_lists(vectors.T @ vectors)})
 
-def _leading_directions(bags: DataFrame, spread: np.ndarray, n: int, passes: int) -> np.ndarray:
-    """The first `n` singular vectors on the word side, as rows, by subspace iteration."""
-    directions = np.random.default_rng(0).normal(size=(OVERSAMPLING * n, len(spread)))
-    for _ in range(passes):
-        one_pass = partial(_word_sums, directions / np.sqrt(spread))
-        sums = bags.mapInArrow(one_pass, "cell bigint, value double").groupBy("cell").sum("value")
-        product = sums.toArrow().sort_by("cell")[1].to_numpy().reshape(directions.shape)
-        directions = np.linalg.svd(product / np.sqrt(spread), full_matrices=False).Vh
-    return directions[:n]
+    parts = words.mapInArrow(products, "row bigint, values array<double>")
+    axes, squares, _ = np.linalg.svd(summed_matrix(parts, (width, width)))
+    sound = squares > 1e-12 * squares[0]
+    return axes[:, sound] / np.sqrt(squares[sound])
 
 
-def _topic_shares(directions: np.ndarray) -> np.ndarray:
+def _most_distinct(vectors: np.ndarray) -> np.ndarray:
+    """As many rows as there are columns, each the one that the earlier ones explain least."""
+    chosen, unexplained = [], vectors.copy()
+    for _ in range(min(vectors.shape)):
+        chosen.append(np.linalg.norm(unexplained, axis=1).argmax())
+        axis = unexplained[chosen[-1]] / (np.linalg.norm(unexplained[chosen[-1]]) or 1)
+        unexplained -= np.outer(unexplained @ axis, axis)
+    return vectors[chosen]
+
+
+def _topic_shares(words: DataFrame) -> DataFrame:
     """Each topic's share of each word, after turning the axes towards the most distinct words."""
-    anchors, unexplained = [], directions.copy()
-    for _ in directions:
-        anchors.append(np.linalg.norm(unexplained, axis=0).argmax())
-        axis = unexplained[:, anchors[-1]] / np.linalg.norm(unexplained[:, anchors[-1]])
-        unexplained -= np.outer(axis, axis @ unexplained)
-    left, _, right = np.linalg.svd(directions[:, anchors])
-    loadings = np.maximum((left @ right).T @ directions, 1e-3) ** 2
-    return loadings / loadings.sum(axis=0)
+
+    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nominees = []
+        for batch in batches:
+            nominees = [_most_distinct(np.vstack([*nominees, as_matrix(batch["vector"])]))]
+        yield from (pa.record_batch({"vector": as_lists(vectors)}) for vectors in nominees)
+
+    schema = "vector array<double>"
+    anchors = words.mapInArrow(nominate, schema).repartition(1).mapInArrow(nominate, schema)
+    left, _, right = np.linalg.svd(np.array([row.vector for row in anchors.collect()]).T)
+
+    def shares(vectors: np.ndarray) -> np.ndarray:
+        loadings = np.maximum(vectors @ left @ right, 1e-3) ** 2
+        return loadings / loadings.sum(axis=1, keepdims=True)
+
+    return _mapped(words, shares)
+
+
+def _summary(doc_words: DataFrame, shares: DataFrame, n_topics: int, n_words: int) -> DataFrame:
+    held = lookup(doc_words, shares.select("word", "vector"), ["word"], spread="doc")
+    sums = held.withColumn("scale", F.lit(1)).groupBy("doc").agg(_vector_sum(n_topics, F.lit(1)))
+    dominant = F.array_position("vector", F.array_max("vector")) - 1
+    sizes = sums.groupBy(dominant.alias("topic")).count()
+
+    # A leading word is both frequent within its topic and rare outside it.
+    cells = shares.select("word", "spread", F.posexplode("vector").alias("topic", "share"))
+    order = [(F.col("spread") * F.col("share") ** 2).desc(), "word"]
+    listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ",")
+    named = top_per_group(cells, ["topic"], order, n_words).groupBy("topic").agg(listed.alias("top_words"))
+    topic_no = F.row_number().over(Window.orderBy(F.desc("count"), "top_words")).cast("long")
+    return named.join(sizes, "topic", "left").select(topic_no, "top_words", F.zeroifnull("count"))
 
 
 def discover_topics(
-    corpus: DataFrame,
-    n_topics: int = 12,
-    n_words: int = 10,
-    vocabulary_size: int = 3_000,
-    max_doc_share: float = 0.15,
-    passes: int = 5,
+    corpus: DataFrame, n_topics: int = 12, n_words: int = 10, max_doc_share: float = 0.15, passes: int = 4
 ) -> DataFrame:
     """`(topic_no, top_words, n_docs)`: each topic's leading words and the documents it dominates.
 
-    Topics are numbered from the largest, and are made of the `vocabulary_size` most widespread words
-    that occur in at least two documents and in at most `max_doc_share` of all. Markup is ignored. A
-    word counts once per document, which keeps one huge document from shaping every topic. Documents
-    without any word of the vocabulary have no topic.
+    Topics are numbered from the largest. Every word takes part that can tell documents apart: it
+    occurs in at least two of them and in at most `max_doc_share` of all. Markup is ignored. A word
+    counts once per document, which keeps one huge document from shaping every topic. Documents
+    without such a word are counted under `NO_TOPIC`, so `n_docs` adds up to the whole corpus.
     """
-    spark = corpus.sparkSession
-    keyed = corpus.withColumn("doc", digest("doc"))
+    n_documents, keyed = count_documents(corpus), corpus.withColumn("doc", digest("doc"))
     doc_words = keyed.select("doc", F.explode(prose_words("text")).alias("word")).distinct()
     doc_words = materialize(doc_words, "doc-words")
-    telling = F.col("count").between(2, max(max_doc_share * count_documents(corpus), 2))
-    widespread = doc_words.groupBy("word").count().where(telling).orderBy(F.desc("count"), "word")
-    words, spread = (column.to_numpy() for column in widespread.limit(vocabulary_size).toArrow())
-    if not len(words):
-        return spark.createDataFrame(_TOPICS.empty_table())
-
-    numbered = spark.createDataFrame(pa.table({"word": words, "at": np.arange(len(words))}))
-    known = doc_words.join(F.broadcast(numbered), "word")
-    bags = materialize(known.groupBy("doc").agg(F.collect_list("at").alias("bag")).drop("doc"), "bags")
-    shares = _topic_shares(_leading_directions(bags, spread, n_topics, passes))
-    dominant = bags.mapInArrow(partial(_dominant, shares), "topic bigint")
-    n_docs = dict(dominant.groupBy("topic").count().collect())
-
-    # A leading word is both frequent within its topic and rare outside it.
-    leading = np.argsort(-spread * shares * shares, kind="stable")[:, :n_words]
-    ranked = sorted((-n_docs.get(topic, 0), ",".join(words[at])) for topic, at in enumerate(leading))
-    rows = [
-        {"topic_no": topic_no, "top_words": top_words, "n_docs": -rank}
-        for topic_no, (rank, top_words) in enumerate(ranked, 1)
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _TOPICS))
+    telling = F.col("spread").between(2, max(max_doc_share * n_documents, 2))
+    spreads = doc_words.groupBy("word").agg(F.count("*").alias("spread")).where(telling)
+    spreads = materialize(spreads, "spreads")
+
+    # Adding the mean keeps a few rare words that go together from passing for a topic.
+    (mean_spread,) = spreads.agg(F.avg("spread")).first()
+    scales = spreads.select("word", F.sqrt(F.col("spread") + (mean_spread or 0)).alias("scale"))
+    doc_words = materialize(lookup(doc_words, scales, ["word"], spread="doc"), "telling-words")
+    n_left = F.lit(n_documents - count_documents(doc_words)).cast("long")
+    rows = corpus.sparkSession.range(NO_TOPIC, NO_TOPIC + 1).select("id", F.lit(""), n_left)
+    rows = rows.where(n_left > 0).toDF("topic_no", "top_words", "n_docs")
+    if mean_spread is None:
+        return rows
+
+    width = OVERSAMPLING * n_topics
+    noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda at: F.xxhash64("word", at) / 2.0**63)
+    words = spreads.select("word", noise.alias("vector"))
+    for passes_left in reversed(range(passes)):
+        words = _one_pass(doc_words, words, width)
+        whitening = _whitening(words, width)[:, : width if passes_left else n_topics]
+        words, width = _mapped(words, partial(np.dot, b=whitening)), whitening.shape[1]
+    return rows.union(_summary(doc_words, _topic_shares(words).join(spreads, "word"), width, n_words))

@@ -22,19 +22,17 @@ ship_with_plan(__name__)
 # The most cells of a document-by-keyword matrix that a task holds at a time.
 MAX_CELLS = 1 << 23
 
-_SUMS = "keyword_a string, keyword_b string, n_both bigint, n_ahead bigint, flow double"
+_SUMS = "keyword_a string, keyword_b string, n_both bigint, n_ahead bigint"
 
 
 def _matrix_sums(profiles: pa.Array) -> Iterator[pa.RecordBatch]:
     matrix, keywords = profile_matrix(profiles)
-    doc_hits = matrix.sum(axis=1)
     for keyword, hits in zip(keywords, matrix.T):
         docs = np.flatnonzero(hits)
         own, others = hits[docs], matrix[docs]
         present = others > 0
         n_both = present.sum(axis=0)
         n_ahead = (present & (others < own[:, None])).sum(axis=0)
-        flow = (own / doc_hits[docs]) @ others
         met = np.flatnonzero(n_both)
         yield pa.record_batch(
             {
@@ -42,7 +40,6 @@ def _matrix_sums(profiles: pa.Array) -> Iterator[pa.RecordBatch]:
                 "keyword_b": keywords.take(met),
                 "n_both": n_both[met],
                 "n_ahead": n_ahead[met],
-                "flow": flow[met],
             }
         )
 
@@ -60,11 +57,10 @@ def keyword_pairs(counts: DataFrame) -> DataFrame:
     """One row per ordered pair of keywords that meet in a document, each with itself included.
 
     `n_both` counts the documents with both, and `n_ahead` those where `keyword_a` has strictly more
-    hits. `flow` is how many of `keyword_a`'s hits land on `keyword_b` when each document hands its
-    hits on in proportion to its own keyword mix.
+    hits.
     """
     partial = keyword_profile(counts).select("profile").mapInArrow(_task_sums, _SUMS)
-    sums = (F.sum(name).alias(name) for name in ("n_both", "n_ahead", "flow"))
+    sums = (F.sum(name).alias(name) for name in ("n_both", "n_ahead"))
     return partial.groupBy("keyword_a", "keyword_b").agg(*sums)
 
 

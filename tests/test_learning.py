@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -14,6 +14,7 @@ from keytally.operators.labels import document_labels
 from keytally.operators.lexicon import lexicon_keywords
 from keytally.queries import lexicon as lexicon_queries
 from keytally.queries import topics as topic_queries
+from keytally.sources.scratch import materialize
 from keytally.sources.tables import read_table
 from tests import awkward
 from tests.helpers import CORPUS, COUNTS, LEXICON, assert_rows, frame, read_parquet, run_sql
@@ -60,9 +61,11 @@ def test_strengths_solve_their_equations(spark, data_dir, tmp_path, kind):
         assert n_wins == sum(1 + ahead[a, b] for b in others) == pytest.approx(expected, rel=1e-9)
 
 
-def test_strengths_settle_for_extremely_one_sided_wins():
+def test_strengths_settle_for_extremely_one_sided_wins(spark):
     wins = np.triu(np.full((5, 5), 10**11), 1) + np.tril(np.ones((5, 5), int), -1)
-    strength = strengths.fit_strengths(wins)
+    games = [(a, b, wins[a, b] - 1, wins[b, a] - 1) for a, b in permutations(range(5), 2)]
+    table = frame(spark, games, "at bigint, other bigint, won bigint, lost bigint")
+    strength = strengths.fit_strengths(table, 5)
     expected = ((wins + wins.T) * strength[:, None] / (strength[:, None] + strength)).sum(axis=1)
     assert expected == pytest.approx(wins.sum(axis=1), rel=1e-8)
 
@@ -71,10 +74,19 @@ def test_a_lone_keyword_has_all_the_strength(spark):
     assert_rows(strengths.keyword_strengths(frame(spark, [("d", "a", 3)], COUNTS)), [("a", 0, 1.0)])
 
 
-def test_too_many_keywords_for_strengths_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(strengths, "MAX_KEYWORDS", 2)
-    with pytest.raises(ValueError):
-        strengths.keyword_strengths(frame(spark, [(k, k, 1) for k in "abc"], COUNTS))
+def test_strengths_solve_their_equations_for_thousands_of_keywords(spark):
+    rng, n_keywords = random.Random(3), 2049
+    wins, counts = 1 - np.eye(n_keywords), []
+    for doc in range(3 * n_keywords):
+        members = {doc % n_keywords, *(n_keywords // rng.randint(1, 30) - 1 for _ in range(3))}
+        profile = {at: rng.randint(1, 2 + at % 5) for at in members}
+        counts += [(str(doc), f"k{at:04d}", n) for at, n in profile.items()]
+        for a, b in permutations(profile, 2):
+            wins[a, b] += profile[a] > profile[b]
+    _, n_wins, fitted = zip(*sorted(strengths.keyword_strengths(frame(spark, counts, COUNTS)).collect()))
+    chances = np.array(fitted)[:, None] / np.add.outer(fitted, fitted)
+    assert list(n_wins) == wins.sum(axis=1).tolist()
+    assert ((wins + wins.T) * chances).sum(axis=1) == pytest.approx(n_wins, rel=1e-9)
 
 
 def test_pair_sums_do_not_depend_on_how_documents_are_batched(spark, monkeypatch):
@@ -136,33 +148,55 @@ def test_without_training_pages_nothing_is_predicted(spark, tmp_path):
     assert_rows(found.predictions, [("12345", "test", None), ("other", "unlabelled", None)])
 
 
-def test_too_many_labels_are_refused_before_training(spark, monkeypatch):
-    monkeypatch.setattr(classifier, "MAX_LABELS", 1)
-    with pytest.raises(ValueError):
-        classifier.train(frame(spark, [], CORPUS), frame(spark, [("a", "x"), ("b", "y")], LABELS))
+def invented_words(n: int) -> list[str]:
+    return list(map("".join, product("bdfgklmnprstvz", "aeiou", repeat=2)))[:n]
+
+
+def test_any_number_of_labels_and_words_can_be_learned(spark):
+    words = invented_words(1400)
+    rows = [(f"{word}{no}", word, word if at < 1100 else "rest") for at, word in enumerate(words) for no in range(9)]
+    pages = frame(spark, rows, "doc string, text string, label string")
+    model = materialize(classifier.train(pages.drop("label"), pages.drop("text")), "model")
+    assert model.where("label = 'rest'").count() == 300 + 1
+    labelled = pages.where("label <> 'rest'")
+    predicted = classifier.predict(labelled.drop("label"), labelled, model.where("label <> 'rest'"))
+    assert predicted.where("predicted = label").count() == 9900
+
+
+def test_a_subject_is_found_however_many_words_are_more_widespread(spark):
+    rng, words = random.Random(5), invented_words(4000)
+    rows = [(f"{half}-{no}", " ".join(rng.sample(words[half::2], 500))) for half in (0, 1) for no in range(90)]
+    rows += [(f"rare{no}", " ".join(rng.sample(SUBJECTS["farm"], 4))) for no in range(14)]
+    found = topics.discover_topics(frame(spark, rows, CORPUS), 3, n_words=6, max_doc_share=0.5).collect()
+    assert [row.n_docs for row in sorted(found)] == [90, 90, 14]
+    assert sorted(max(found).top_words.split(",")) == sorted(SUBJECTS["farm"])
 
 
 def test_planted_topics_are_discovered(spark, planted):
     found = topics.discover_topics(frame(spark, planted, CORPUS), 3, n_words=6, max_doc_share=0.6)
     assert [(no, sorted(words.split(",")), n) for no, words, n in sorted(found.collect())] == [
+        (topics.NO_TOPIC, [""], 3),
         (1, sorted(SUBJECTS["farm"]), 60),
         (2, sorted(SUBJECTS["game"]), 40),
         (3, sorted(SUBJECTS["vote"]), 30),
     ]
 
 
-def test_neighbours_are_the_words_of_the_same_subject_with_or_without_a_broadcast(
-    spark, planted, monkeypatch
-):
-    corpus = frame(spark, planted, CORPUS)
-    lexicon = frame(spark, [(1, "WHEAT", None), (2, "goal++", None), (3, "unseen", None)], LEXICON)
-    rows = neighbours.keyword_neighbours(corpus, lexicon, limit=5).collect()
+def test_neighbours_are_the_words_of_the_same_subject_as_the_whole_keyword(spark, planted):
+    rows = [(doc, text and text.replace("ballot", "goal++")) for doc, text in planted]
+    lexicon = frame(spark, [(1, "WHEAT", None), (2, "goal++", None), (3, "goal.x", None)], LEXICON)
+    found = neighbours.keyword_neighbours(frame(spark, rows, CORPUS), lexicon, limit=5)
     expected = [("wheat", w) for w in SUBJECTS["farm"][1:]]
-    expected += [("goal++", w) for w in SUBJECTS["game"][1:]]
-    assert_rows([(row.keyword, row.word) for row in rows], expected)
+    expected += [("goal++", w) for w in SUBJECTS["vote"][1:]]
+    assert_rows(found.select("keyword", "word"), expected)
+
 
-    monkeypatch.setattr(neighbours, "MAX_BROADCAST_CELLS", 0)
-    assert_rows(neighbours.keyword_neighbours(corpus, lexicon, limit=5), rows)
+def test_thousands_of_keywords_find_their_twins_by_rare_contexts(spark):
+    numbers = range(2200)
+    rows = [("d", f"a{no} b{no} {twin}{no} c{no} d{no}") for no in numbers for twin in "kt"] * 5
+    lexicon = frame(spark, [(no, f"k{no}", None) for no in numbers], LEXICON)
+    found = neighbours.keyword_neighbours(frame(spark, rows, CORPUS), lexicon, limit=1)
+    assert_rows(found, [(f"k{no}", 1, f"t{no}", 1.0) for no in numbers])
 
 
 @pytest.fixture(scope="module")
@@ -180,6 +214,9 @@ def test_neighbours_agree_with_the_themes(spark, data_dir, theme):
 
 def test_discovered_topics_agree_with_the_themes(spark, data_dir, theme):
     rows = topic_queries.discover_topics(spark, str(data_dir / "sf0.1")).collect()
+    documents = read_table(spark, str(data_dir / "sf0.1"), "page_lines").select("doc").distinct()
+    assert sum(row.n_docs for row in rows) == documents.count()
+    rows = [row for row in rows if row.topic_no != topics.NO_TOPIC]
     votes = [Counter(theme[w] for w in row.top_words.split(",") if w in theme) for row in rows]
     assert len({vote.most_common(1)[0][0] for vote in votes}) >= 11
     assert sum(max(vote.values()) for vote in votes) >= 0.9 * sum(vote.total() for vote in votes)
