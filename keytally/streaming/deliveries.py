@@ -1,35 +1,25 @@
 """Dropping repeated deliveries from a stream of uploads."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytally.execution import ship_with_plan
-
-ship_with_plan(__name__)
-
-
-def _first_of_each_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["upload_id"].to_numpy(), return_index=True)
-        yield batch if len(firsts) == len(batch) else batch.take(firsts)
 
-
-def first_deliveries(uploads: DataFrame, disorder: str | None = None) -> DataFrame:
+def first_deliveries(uploads: DataFrame) -> DataFrame:
     """Each `upload_id` once, within and across batches.
 
-    The state keeps every id for good, unless the stream comes in `received_at` order give or take
-    `disorder`. A repeat carries the first delivery's `received_at`, so it is then either still in
-    the state or already behind the watermark.
+    A file can be picked up any time after it was received, and a watermark would drop its uploads
+    without a trace. So there is none: the state keeps every id, and nothing else, for good.
     """
+
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        firsts = np.zeros(len(ids), bool)
+        firsts[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(firsts)
+
     # Spark shuffles every copy to the task that owns its id, so a storm of retries is thinned first.
-    thinned = uploads.mapInArrow(_first_of_each_id, uploads.schema)
-    if disorder is None:
-        return thinned.dropDuplicates(["upload_id"])
-    # A watermark starts in 1970, so it would drop an upload with a zeroed time as too old.
-    clock = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
-    recent = thinned.withColumn("clock", clock).withWatermark("clock", disorder)
-    return recent.dropDuplicates(["upload_id", "clock"]).drop("clock")
+    # Only the ids leave the JVM for that.
+    thinned = uploads.where(is_first_in_batch.asNondeterministic()("upload_id"))
+    return thinned.dropDuplicates(["upload_id"])

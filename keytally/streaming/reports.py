@@ -7,15 +7,15 @@ are added up within each task first, so a document that floods the stream is no
 from abc import abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from keytally.functions.profiles import Order, Ties, profile_of, signature, winner
 from keytally.keywords import DEFAULT_KEYWORDS, validate_keywords
-from keytally.operators.counting import hit_totals, unpivot_hits
-from keytally.operators.uploads import VERSION, latest_versions, upload_profiles
+from keytally.operators.counting import hit_totals, unpivot_hits, with_hits
 from keytally.streaming.base import StreamJob
+from keytally.streaming.state import added_up, value_changes
 
 
 class LiveCounts(StreamJob):
@@ -40,33 +40,36 @@ class LiveCounts(StreamJob):
 class _LiveHistogram(StreamJob):
     """Documents per label, where a document may change its label or lose it.
 
-    After each batch, the changed documents are taken off their old labels and added to their new
-    ones; the others are not counted again.
+    The state of each changed document gives its old and its new label, so a batch moves just those
+    documents, and reads nothing about the others.
     """
 
     def __init__(self, spark: SparkSession, output: str, label: str):
         super().__init__(spark, output)
         self.label = label
-        self.documents = self._table("documents", f"doc string, {label} string", "doc")
+        self.moves = self._table("moves", f"{label} string, n_docs bigint")
         self.report = self._table("report", f"{label} string, n_docs bigint")
 
     def result(self) -> DataFrame:
         return self.report.read()
 
     @abstractmethod
-    def _labels(self, stream: DataFrame) -> DataFrame:
-        """An aggregation that gives each document its current label, or null."""
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        """The `value_changes` of the documents' states."""
+
+    @abstractmethod
+    def _label_of(self, value: Column) -> Column:
+        """The label that a state stands for, or null."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._land(self._labels(stream), self.documents, "update")
+        sides = self._changes(stream).selectExpr("stack(2, old, -1L, new, 1L) AS (value, n_docs)")
+        label = self._label_of(F.col("value")).alias(self.label)
+        return self._land(sides.dropna().select(label, "n_docs"), self.moves, "update")
 
     def _publish(self, batch_id: int) -> None:
-        added = self.documents.changes(batch_id)
-        withdrawn = self.documents.lookup(added, batch_id - 1)
         report = (
             self.report.read(batch_id - 1)
-            .union(added.select(self.label, F.lit(1)))
-            .union(withdrawn.select(self.label, F.lit(-1)))
+            .union(self.moves.read(batch_id))
             .groupBy(self.label)
             .agg(F.sum("n_docs").alias("n_docs"))
             .where(F.col(self.label).isNotNull() & (F.col("n_docs") > 0))
@@ -84,10 +87,12 @@ class LiveDominantReport(_LiveHistogram):
     def _settings(self) -> dict:
         return {"keywords": self.keywords}
 
-    def _labels(self, stream: DataFrame) -> DataFrame:
-        totals = hit_totals(stream, self.keywords)
-        profiles = totals.withColumn("profile", profile_of(F.col("hits"), self.keywords))
-        return profiles.select("doc", winner(F.col("profile"))["keyword"].alias("keyword"))
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        scored = with_hits(stream.select("doc", "text"), self.keywords)
+        return value_changes(scored.withColumnRenamed("hits", "value"), added_up)
+
+    def _label_of(self, value: Column) -> Column:
+        return winner(profile_of(value, self.keywords))["keyword"]
 
 
 class LiveRankingReport(_LiveHistogram):
@@ -109,7 +114,12 @@ class LiveRankingReport(_LiveHistogram):
     def _settings(self) -> dict:
         return {"keywords": self.keywords, "order": self.order, "ties": self.ties}
 
-    def _labels(self, stream: DataFrame) -> DataFrame:
-        ranked = F.when(F.size("profile") > 0, signature(F.col("profile"), self.order, self.ties))
-        versions = upload_profiles(stream, self.keywords)
-        return latest_versions(versions.select("doc", *VERSION, ranked.alias("signature")))
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        # A state is a version followed by its hits, so the greatest state is the latest.
+        version = F.array(F.unix_micros("modified_at"), "upload_id")
+        scored = with_hits(stream, self.keywords, text="body", keep_misses=True)
+        return value_changes(scored.withColumn("value", F.concat(version, "hits")), max)
+
+    def _label_of(self, value: Column) -> Column:
+        profile = profile_of(F.slice(value, 3, len(self.keywords)), self.keywords)
+        return F.nullif(signature(profile, self.order, self.ties), F.lit(""))

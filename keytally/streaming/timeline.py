@@ -1,4 +1,4 @@
-"""Jobs that follow uploads by the time of the change, over a stream in `received_at` order.
+"""Jobs that follow uploads by the time of the change.
 
 An upload is late if it took more than `max_delay` to arrive. That is a property of the row and not
 of the batch that it falls into, so results do not depend on batch boundaries.
@@ -25,9 +25,6 @@ from keytally.sources.versioned import VersionedTable
 from keytally.streaming.base import StreamJob
 from keytally.streaming.deliveries import first_deliveries
 
-# How far the stream may stray from `received_at` order before a row is taken for a repeat.
-DISORDER = "7 days"
-
 _CLOSED = "_CLOSED"
 _VERSIONS = "doc string, modified_at timestamp, upload_id bigint"
 
@@ -56,7 +53,7 @@ class _TimelineJob(StreamJob):
         marked = stream.withColumn("late", uploads.is_late(self.max_delay))
         marked = marked.withColumn("late_body", F.when(F.col("late"), F.col("body")))
         counted = uploads.upload_profiles(marked, self.keywords).withColumnRenamed("late_body", "body")
-        return self._land(first_deliveries(counted, DISORDER), self._screened, "append")
+        return self._land(first_deliveries(counted), self._screened, "append")
 
     def _publish(self, batch_id: int) -> None:
         batch = self._screened.read(batch_id)
@@ -94,7 +91,9 @@ class WinnerChanges(_TimelineJob):
     """One event per upload that changes its page's dominant keyword; no event is ever taken back.
 
     An upload waits in `pending` until the stream has moved `max_delay` past its change. From then
-    on, any earlier version of the page would be late, so the upload's predecessor is certain.
+    on, any earlier version of the page would be late, so the upload's predecessor is certain. That
+    needs batches in `received_at` order. If one brings a version that is older than a settled one of
+    its page, the job fails rather than raise a false event.
     """
 
     @cached_property
@@ -108,7 +107,7 @@ class WinnerChanges(_TimelineJob):
 
     @cached_property
     def _winners(self) -> VersionedTable:
-        return self._table("winners", "doc string, winner string", "doc")
+        return self._table("winners", f"{_VERSIONS}, winner string", "doc")
 
     def result(self) -> DataFrame:
         return self.events.read().select("upload_id", "doc", "old_winner", "new_winner")
@@ -134,8 +133,7 @@ class WinnerChanges(_TimelineJob):
 
         def settle() -> None:
             self._raise_events(waiting.where(settled), batch_id)
-            latest = uploads.latest_versions(self.events.changes(batch_id))
-            self._winners.change(latest.withColumnRenamed("new_winner", "winner"), batch_id)
+            self._winners.change(uploads.latest_versions(waiting.where(settled)), batch_id)
 
         keep_waiting = partial(self._pending.replace, waiting.where(~settled), batch_id)
         run_together(self.spark, [settle, keep_waiting])
@@ -148,4 +146,11 @@ class WinnerChanges(_TimelineJob):
 
     def _raise_events(self, settled: DataFrame, version: int) -> None:
         known = self._winners.lookup(settled.select("doc").distinct(), version - 1)
+        earliest = settled.groupBy("doc").agg(F.min(F.struct(*uploads.VERSION)).alias("earliest"))
+        overtaken = known.join(earliest, "doc").where(F.col("earliest") < F.struct(*uploads.VERSION))
+        if row := overtaken.first():
+            raise ValueError(
+                f"upload {row.earliest.upload_id} of {row.doc} came out of received_at order, after "
+                "the events that follow it; start a new job over the uploads in order"
+            )
         self.events.change(uploads.winner_changes(settled, known), version)

@@ -1,67 +1,104 @@
 """The most widespread keywords of a lexicon over a sliding window of days."""
 
-import hashlib
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from keytally.functions.names import after_last, before_last
 from keytally.functions.scalars import utc_date
 from keytally.operators.automaton import term_hits
-from keytally.operators.lexicon import broadcastable, lexicon_terms
+from keytally.operators.lexicon import broadcastable, lexicon_terms, term_counts
 from keytally.operators.ordering import top_per_group
-from keytally.streaming.base import StreamJob
+from keytally.streaming.base import StreamJob, watch_folder
+from keytally.streaming.state import united, value_changes
+
+_SIGHTINGS = "doc string, value array<string>"
+
+
+def _dated(keyword: Column | str, day: Column | str) -> Column:
+    """A keyword and the number of a day as `keyword@day`, which is cheap to keep in sets."""
+    return F.concat_ws("@", keyword, day)
+
+
+def _keyword_and_day(dated: Column) -> tuple[Column, Column]:
+    return before_last(dated, "@"), after_last(dated, "@").cast("int")
 
 
 class TrendingKeywords(StreamJob):
     """Per `window_start`, the `limit` keywords that the most distinct pages hit within `days` days.
 
-    Every upload counts however late it is, so the state remembers each page, keyword and window
-    that it has seen. A batch republishes only the windows that it changes.
+    Every upload counts however late it is. The state has one row per page, with the days on which it
+    hit each keyword. A batch republishes only the windows that it changes.
     """
 
     def __init__(
         self, spark: SparkSession, output: str, lexicon: DataFrame, days: int = 7, limit: int = 5
     ):
         super().__init__(spark, output)
-        self.terms = broadcastable(lexicon_terms(lexicon))
-        if self.terms is None:
-            raise ValueError("the lexicon is too large to be matched on a stream")
+        self.terms = lexicon_terms(lexicon)
         self.days = days
         self.limit = limit
         columns = "window_start date, keyword string, n_docs bigint"
-        self._risen = self._table("risen", columns)
+        self._gains = self._table("gains", columns)
+        self._totals = self._table("totals", columns, "window_start", "keyword")
         self.top = self._table("top", f"{columns}, place bigint", "window_start")
 
     def result(self) -> DataFrame:
         return self.top.read().select("window_start", "place", "keyword", "n_docs")
 
     def _settings(self) -> dict:
-        digest = hashlib.sha256(repr(self.terms).encode()).hexdigest()
+        (digest,) = self.terms.agg(F.bit_xor(F.xxhash64("priority", "keyword"))).first()
         return {"lexicon": digest, "days": self.days, "limit": self.limit}
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        date = F.col("change_date")
-        keywords = F.array_distinct(term_hits("body", self.terms)["keyword"])
-        totals = (
-            stream.withColumn("change_date", utc_date("modified_at"))
-            .withColumn("keyword", F.explode(keywords))
-            .withColumn("age", F.explode(F.lit(list(range(self.days)))))
-            .select(F.date_sub(date, F.col("age")).alias("window_start"), "keyword", "doc")
-            .dropDuplicates()
-            .groupBy("window_start", "keyword")
-            .agg(F.count("*").alias("n_docs"))
+        day = F.unix_date(utc_date("modified_at")).alias("day")
+        pages = stream.select("doc", day, F.col("body").alias("text"))
+        if (terms := broadcastable(self.terms)) is None:
+            return pages.writeStream.foreachBatch(self._match_by_joins)
+        found = pages.withColumn("keywords", F.array_distinct(term_hits("text", terms)["keyword"]))
+        sightings = found.withColumn("value", F.transform("keywords", lambda name: _dated(name, "day")))
+        return self._counter(sightings)
+
+    def _match_by_joins(self, pages: DataFrame, _batch_id: int) -> None:
+        """Match a lexicon that is too large for the tasks, and feed the sightings to a second query.
+
+        A sighting that is written twice, by a batch that is replayed, counts once.
+        """
+        folder = f"{self.output}/sightings"
+        hits = term_counts(pages, self.terms, by=["doc", "day"])
+        sightings = hits.select("doc", F.array(_dated("keyword", "day")).alias("value"))
+        sightings.write.mode("append").parquet(folder)
+        counter = self._counter(watch_folder(self.spark, folder, _SIGHTINGS, files_per_batch=None))
+        counter = counter.option("checkpointLocation", f"{self.output}/sightings-checkpoint")
+        counter.trigger(availableNow=True).start().awaitTermination()
+
+    def _counter(self, sightings: DataFrame) -> DataStreamWriter:
+        def windows_of(sighting: Column) -> Column:
+            keyword, day = _keyword_and_day(sighting)
+            return F.transform(F.sequence(day - self.days + 1, day), lambda start: _dated(keyword, start))
+
+        def windows(seen: Column) -> Column:
+            return F.flatten(F.transform(seen, windows_of))
+
+        old = F.coalesce("old", F.array())
+        entered = F.array_except(windows(F.array_except("new", old)), windows(old))
+        keyword, start = _keyword_and_day(F.col("window"))
+        gains = (
+            value_changes(sightings, united)
+            .select(F.explode(entered).alias("window"))
+            .select(F.date_from_unix_date(start), keyword, F.lit(1).cast("long"))
         )
-        return self._land(totals, self._risen, "update")
+        return self._land(gains.toDF(*self._gains.schema.names), self._gains, "update")
 
     def _publish(self, batch_id: int) -> None:
+        key, gains = self._totals.key, self._gains.read(batch_id)
+        before = self._totals.lookup(gains.select(*key).distinct(), batch_id - 1)
+        totals = gains.union(before).groupBy(*key).agg(F.sum("n_docs").alias("n_docs"))
+        self._totals.change(totals, batch_id)
+
         # Totals only rise, so a window's new leaders are among its old ones and those that just rose.
-        risen = self._risen.read(batch_id)
-        leaders = self.top.lookup(risen, batch_id - 1)
-        contenders = (
-            risen.unionByName(leaders.drop("place"))
-            .groupBy("window_start", "keyword")
-            .agg(F.max("n_docs").alias("n_docs"))
-        )
+        risen = self._totals.changes(batch_id)
+        leaders = self.top.lookup(risen, batch_id - 1).drop("place")
+        contenders = risen.unionByName(leaders).groupBy(*key).agg(F.max("n_docs").alias("n_docs"))
         order = [F.desc("n_docs"), "keyword"]
         self.top.change(top_per_group(contenders, ["window_start"], order, self.limit), batch_id)

@@ -8,9 +8,11 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from keytally.operators import lexicon
 from keytally.queries import backfills
 from keytally.sources import commits, storage
 from keytally.sources.tables import SCHEMAS
+from keytally.sources.versioned import VersionedTable
 from keytally.streaming.backfill import backfill
 from keytally.streaming.base import StreamJob, watch_folder
 from keytally.streaming.ingest import UploadIngest
@@ -92,7 +94,7 @@ def stop_before(monkeypatch):
     return lambda table, version: armed.append(f"/{table}/{commits.MARKER_PREFIX}{version:010d}")
 
 
-@pytest.mark.parametrize("table", ["documents", "report"])
+@pytest.mark.parametrize("table", ["moves", "report"])
 def test_a_document_leaves_its_old_keyword_even_across_a_stop(spark, tmp_path, stop_before, table):
     inbox = Inbox(spark, tmp_path / "inbox", "page_lines")
     job = LiveDominantReport(spark, f"{tmp_path}/out")
@@ -157,6 +159,46 @@ def test_closing_finishes_a_batch_that_was_stopped(spark, tmp_path, stop_before,
     assert_rows(job.late.read().select("upload_id"), [(2,)])
 
 
+def test_a_file_that_comes_weeks_out_of_order_is_counted(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "page_uploads")
+    for row in (upload(1, "sports", 500), upload(2, "sports", 501), upload(3, "sports", 0)):
+        inbox.deliver([row])
+    assert_rows(DailyHits(spark, f"{tmp_path}/out").catch_up(inbox.stream).select("n_hits"), [(2,), (1,)])
+
+
+def test_a_version_behind_a_settled_one_fails_instead_of_raising_a_false_event(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "page_uploads")
+    job = WinnerChanges(spark, f"{tmp_path}/out")
+    inbox.deliver([upload(2, "politics", 10), upload(3, None, 300)])
+    with pytest.raises(StreamingQueryException, match="upload 1 of page came out of received_at order"):
+        job.catch_up(inbox.deliver([upload(1, "sports", 9), upload(4, None, 301)]))
+    assert_rows(job.result(), [(2, "page", "absent", "politics")])
+
+
+def test_a_batch_reads_nothing_about_documents_that_it_does_not_change(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "inbox", "page_lines")
+    job = LiveDominantReport(spark, f"{tmp_path}/out")
+    job.catch_up(inbox.deliver([(str(no), 1, "sports") for no in range(300)]))
+    load, loaded = VersionedTable._load, []
+    monkeypatch.setattr(VersionedTable, "_load", lambda *args: loaded.append(load(*args)) or loaded[-1])
+    query = job.start(inbox.deliver([("7", 2, "politics")]), availableNow=True)
+    query.awaitTermination()
+    assert sum(table.count() for table in loaded) == 3
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == 1
+    assert_rows(job.result(), [("politics", 1), ("sports", 299)])
+
+
+@pytest.mark.parametrize("max_terms", [0, 100])
+def test_trends_take_any_lexicon_and_count_a_page_once_per_window(spark, tmp_path, monkeypatch, max_terms):
+    monkeypatch.setattr(lexicon, "MAX_BROADCAST_TERMS", max_terms)
+    keyword, inbox = "k" * 257, Inbox(spark, tmp_path / "inbox", "page_uploads")
+    inbox.deliver([upload(1, keyword, 24)])
+    job = TrendingKeywords(spark, f"{tmp_path}/out", frame(spark, [(1, keyword, None)], LEXICON), days=2)
+    starts = [awkward.START.date() + timedelta(days) for days in (-1, 0, 1)]
+    found = job.catch_up(inbox.deliver([upload(2, keyword, 0)]))
+    assert_rows(found, [(start, 1, keyword, 1) for start in starts])
+
+
 def test_a_stream_can_count_hundreds_of_keywords(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "page_lines")
     job = LiveCounts(spark, f"{tmp_path}/out", [f"k{no}x" for no in range(300)])
