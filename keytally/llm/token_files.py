@@ -9,17 +9,19 @@ indexes and Bloom filters on `doc_id` let a filtered read skip stripes and group
 """
 
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain
+import string
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from keytally.execution import ship_with_plan
-from keytally.llm.arrays import chunks, offsets_of, split_words
+from keytally.llm.arrays import chunks, flat_bytes, offsets_of, slices, split_words
 from keytally.llm.documents import id_and_text
 from keytally.llm.vocabularies import PieceCache, read_vocabulary
 from keytally.operators.joins import broadcast_if_small
@@ -33,50 +35,77 @@ TOKENS = "doc_id bigint, shard int, position bigint, n_tokens bigint, ids array<
 SHARDS = "shard int, shard_start bigint"
 
 # Every chunk pays for a look through the cache of words, so these are larger than usual.
-CHUNK_BYTES = 6 << 20
+CHUNK_BYTES = 8 << 20
 
-# Words are sent to the tokenizer in long lines, with a character between them that text rarely has.
-_DIVIDER = "\x01"
-_WORDS_PER_LINE = 128
+# The ASCII marks that can follow a word's letters without starting a contraction or a special token.
+_MARKS = "".join(sorted(set(string.punctuation) - set("'<")))
 
-# A tokenizer that encodes this text as it does its words, one by one, ignores white space.
-_PROBE = " It's a\ttest,  of\r\n12 words\x0b\x0cand (more) \u0301é 語\n\n"
+# Latin-1 and basic Cyrillic letters, which normalising leaves alone and lower-casing leaves as long.
+_STEM = "^[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+$"
 
+# Byte-level models read bytes as Latin-1, with the unprintable ones moved to code points from 256.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate(_UNPRINTABLE)}
 
-def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    ids = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-    values = np.fromiter(chain.from_iterable(ids), np.int32)
-    return pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), values)
+# A tokenizer has to encode this text as it does its parts, for the parts to be cached.
+_PROBE = " It's a\tTEST,  of\r\n12 Words.\x0b\x0cand (more) e\u0301! ÉTÉ Größe, Ёж 語?\n\n" + " Xyz".join(_MARKS)
 
 
-def _encode_words(tokenizer: Tokenizer, pieces: pa.BinaryArray) -> pa.ListArray:
-    """The ids of each word, with few calls unless a word could be mistaken for the divider."""
-    words = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-    divider = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
-    if len(divider) == 1:
-        starts = range(0, len(words), _WORDS_PER_LINE)
-        lines = [f" {_DIVIDER} ".join([*words[at : at + _WORDS_PER_LINE], ""]) for at in starts]
-        ids = _encode_each(tokenizer, lines).values.to_numpy()
-        ends = np.flatnonzero(ids == divider[0])
-        if len(ends) == len(words):
-            return pa.ListArray.from_arrays(np.r_[0, ends - np.arange(len(ends))], np.delete(ids, ends))
-    return _encode_each(tokenizer, words)
+def _as_id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
+    values, offsets = array("i"), [0]
+    for ids in lists:
+        values.fromlist(ids)
+        offsets.append(len(values))
+    return pa.ListArray.from_arrays(offsets, np.asarray(values, np.int32))
+
+
+def _stems_and_marks(words: pa.BinaryArray) -> tuple[pa.Array, np.ndarray]:
+    """Two parts per word: its lower-cased letters and closing marks; or, for any other, all and none."""
+    words = words.cast(pa.string())
+    letters = pc.ascii_rtrim(words, _MARKS)
+    is_plain = pc.match_substring_regex(letters, _STEM)
+    data, offsets = flat_bytes(pc.if_else(is_plain, pc.utf8_lower(words), words))
+    cuts = np.repeat(offsets, 2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.if_else(is_plain, letters, words)).to_numpy()
+    return slices(data, cuts), np.arange(0, len(cuts), 2)
 
 
 def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     """A function from texts to their ids, given the JSON of a tokenizer.
 
-    If the tokenizer ends its tokens at words and drops white space, it sees each distinct word once.
+    If the tokenizer lower-cases, drops white space and ends its tokens with words, then words are
+    cached, and behind them their stems. Any other tokenizer gets each text whole.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, in_words = _encode_each(tokenizer, [_PROBE]), _encode_each(tokenizer, _PROBE.split())
-    if getattr(tokenizer.model, "end_of_word_suffix", None) and whole.values == in_words.values:
-        cache = PieceCache(lambda words: _encode_words(tokenizer, words))
-        return lambda texts: cache.ids(*split_words(texts))
-    return lambda texts: _encode_each(tokenizer, texts.to_pylist())
+    model = tokenizer.model
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def encode_stem(stem: bytes) -> list[int]:
+        spelled = stem.decode() if stem.isascii() else stem.decode("latin-1").translate(_BYTE_LETTERS)
+        return [token.id for token in model.tokenize(spelled)]
+
+    def encode_parts(new: pa.BinaryArray) -> pa.ListArray:
+        are_stems = np.asarray(pc.match_substring_regex(new.cast(pa.string()), _STEM))
+        return _as_id_lists(
+            encode_stem(part) if is_stem else encode(part.decode())
+            for part, is_stem in zip(np.asarray(new), are_stems.tolist())
+        )
+
+    parts = PieceCache(encode_parts)
+    words = PieceCache(lambda new: parts.ids(*_stems_and_marks(new)))
+
+    def by_words(texts: pa.Array) -> pa.ListArray:
+        return words.ids(*split_words(texts))
+
+    ends_words = getattr(model, "end_of_word_suffix", None)
+    if ends_words and by_words(pa.array([_PROBE])).to_pylist() == [encode(_PROBE)]:
+        return by_words
+    return lambda texts: _as_id_lists(map(encode, texts.to_pylist()))
 
 
 def write_token_files(

@@ -13,7 +13,7 @@ from tests.llm import brute_force
 from tests.llm.samples import ODD_ROWS, documents, prose
 
 ROWS = [(2 * no, prose(no, 30), "web") for no in range(4000, 0, -1)] + ODD_ROWS
-PIECES = [*" \t\n\x0b\x01\x1c\x85 ́'.1aeΣİ語😀", "The", "'ll", "<|endoftext|>"]
+PIECES = [*" \t\n\x0b\x01\x1c\x85 ́'.1aeÉßЁΣİ語😀", "The", "!#", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
