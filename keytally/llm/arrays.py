@@ -23,9 +23,11 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
     """The same rows in batches of about `size` bytes of `text`. A longer text stays in one piece."""
     for batch in filter(len, batches):
         ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES)
-        cuts = np.flatnonzero(np.diff(ends // size)) + 1
+        n_chunks = max(round(ends[-1] / size), 1)
+        cuts = np.flatnonzero(np.diff((ends - 1) * n_chunks // ends[-1])) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

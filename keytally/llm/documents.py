@@ -3,6 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 16 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows, with their session told to send Python `BATCH_BYTES` at a time if it has no limit.
+
+    A task holds several copies of a batch outside the heap, and texts fill any batch to its limit.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A `text` column that any task can decode: null is empty, and invalid UTF-8 becomes U+FFFD."""
@@ -11,7 +24,7 @@ def whole_text(text: Column | str = "text") -> Column:
 
 def id_and_text(documents: DataFrame) -> DataFrame:
     """Just `doc_id`, as a long, and the `whole_text`."""
-    return documents.select(F.col("doc_id").cast("long"), whole_text())
+    return in_small_batches(documents).select(F.col("doc_id").cast("long"), whole_text())
 
 
 def packed(documents: DataFrame, *working: Column | str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from keytally.execution import ship_with_plan
 from keytally.llm.arrays import chunks
-from keytally.llm.documents import whole_text
+from keytally.llm.documents import in_small_batches, whole_text
 from keytally.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 from keytally.llm.html_furniture import furniture, is_landmark
 
@@ -162,5 +162,5 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
             texts = [main_text(html, threshold) for html in chunk["text"].to_pylist()]
             yield chunk.drop_columns("text").append_column("text", pa.array(texts, pa.string()))
 
-    rows = pages.select("page_id", "url", whole_text("html"))
+    rows = in_small_batches(pages).select("page_id", "url", whole_text("html"))
     return rows.mapInArrow(extract, rows.schema).withColumn("n_chars", F.length("text").cast("long"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from keytally.execution import ship_with_plan
 from keytally.functions.scalars import let
 from keytally.llm.arrays import chunks, split_words
-from keytally.llm.documents import packed, unpacked, whole_text
+from keytally.llm.documents import in_small_batches, packed, unpacked, whole_text
 from keytally.operators.joins import broadcast_if_small, lookup, with_group_totals
 from keytally.sources.scratch import materialize
 
@@ -114,7 +114,7 @@ def _boilerplate(measured: DataFrame, limits: Limits) -> DataFrame:
 
 
 def _verdicts(documents: DataFrame, host: Column | str, limits: Limits) -> DataFrame:
-    rows = documents.select(_key(host), whole_text())
+    rows = in_small_batches(documents).select(_key(host), whole_text())
     schema = (
         f"key {rows.schema['key'].dataType.simpleString()}, "
         + "".join(f"{name} bigint, " for name in _COUNTS)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keytally.execution import ship_with_plan
 from keytally.llm.arrays import chunks
-from keytally.llm.documents import id_and_text, packed, unpacked, whole_text
+from keytally.llm.documents import id_and_text, in_small_batches, packed, unpacked, whole_text
 from keytally.llm.encodings import Origin, unwrap
 
 ship_with_plan(__name__)
@@ -136,4 +136,4 @@ def redact_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array([_redacted(text.as_py(), mask) for text in texts], pa.string())
 
-    return unpacked(packed(documents), redact(whole_text("document.text")))
+    return unpacked(packed(in_small_batches(documents)), redact(whole_text("document.text")))
