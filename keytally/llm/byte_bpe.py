@@ -74,7 +74,9 @@ class Ranks:
             ids, owners = ids[live], owners[live]
         ids, owners = map(np.concatenate, zip(*finished))
         offsets = offsets_of(np.bincount(owners, minlength=len(pieces)))
-        return pa.ListArray.from_arrays(offsets, ids[np.argsort(owners, kind="stable")].astype(np.int32))
+        return pa.ListArray.from_arrays(
+            offsets, ids[np.argsort(owners, kind="stable")].astype(np.int32)
+        )
 
     def _merge_by_heap(self, piece: bytes) -> list[int]:
         """The same merges for one piece, in time n log n. Parts form a linked list."""
@@ -145,7 +147,9 @@ def encode_documents(documents: DataFrame, ranks: Ranks) -> DataFrame:
         for batch in _encoded(ranks, batches):
             yield batch.append_column("offsets", ranks.offsets(batch["ids"]))
 
-    return id_and_text(documents).mapInArrow(encode, "doc_id bigint, ids array<int>, offsets array<int>")
+    return id_and_text(documents).mapInArrow(
+        encode, "doc_id bigint, ids array<int>, offsets array<int>"
+    )
 
 
 def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:

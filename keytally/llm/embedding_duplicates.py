@@ -69,7 +69,7 @@ def contenders(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[n
     products, start, end = 0.0, 0, FIRST_DIMENSIONS
     while start < left.shape[1] and len(rows):
         products = products + left[rows, start:end] @ right[columns, start:end].T
-        suffixes = np.linalg.norm(left[rows, end:], axis=1), np.linalg.norm(right[columns, end:], axis=1)
+        suffixes = (np.linalg.norm(rest, axis=1) for rest in (left[rows, end:], right[columns, end:]))
         possible = products + np.outer(*suffixes) >= threshold - _MARGIN
         live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
         rows, columns = rows[live_rows], columns[live_columns]
@@ -87,7 +87,9 @@ def _links(
         block = rotated[start : min(start + _ROWS_AT_ONCE, n_first)]
         rows, columns = contenders(block, rotated[others:], threshold)
         rows, columns = rows + start, columns + others
-        cosines = vectors[rows] @ vectors[columns].T / np.sqrt(np.outer(squares[rows], squares[columns]))
+        cosines = vectors[rows] @ vectors[columns].T / np.sqrt(
+            np.outer(squares[rows], squares[columns])
+        )
         left, right = np.nonzero((cosines >= threshold) & (rows[:, None] < columns))
         yield rows[left], columns[right]
 
@@ -142,7 +144,8 @@ def _meetings(tiled: DataFrame, threshold: float) -> DataFrame:
         return F.array(*(extreme(F.col("place")[at]) for at in range(BOX_DIMENSIONS)))
 
     boxes = tiled.groupBy(*_BLOCK, "tile").agg(corner(F.min).alias("low"), corner(F.max).alias("high"))
-    boxes, box, radius = materialize(boxes, "boxes"), F.struct("tile", "low", "high"), _radius(threshold)
+    boxes = materialize(boxes, "boxes")
+    box, radius = F.struct("tile", "low", "high"), _radius(threshold)
     own_slab = _cell(F.col("low")[0], threshold)
     slabs = F.sequence(own_slab, _cell(F.col("high")[0] + radius, threshold))
     nearby = salted_join(
@@ -212,7 +215,8 @@ def near_duplicate_vectors(
     links = met.select("first_id", "joins").union(counted.select("first_id", "vec_id"))
     groups = connected_components(links.where(F.col("first_id") != F.col("joins")))
     component = F.coalesce("component", "vec_id")
-    return counted.join(broadcast_if_small(groups.toDF("vec_id", "component")), "vec_id", "left").select(
+    groups = broadcast_if_small(groups.toDF("vec_id", "component"))
+    return counted.join(groups, "vec_id", "left").select(
         "vec_id",
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),

@@ -67,7 +67,7 @@ def _unescape(escape: str) -> str:
 
 
 def _unescaped_line(text: str, start: int, end: int) -> Unwrapped:
-    """A line with one level of escapes decoded in place, so that plain text around them still counts."""
+    """A line with one level of escapes decoded in place, amid the plain text around them."""
     pieces, places, sources, length, done = [], [0], [start], 0, start
     for escape in _ESCAPE.finditer(text, start, end):
         pieces += [text[done : escape.start()], _unescape(escape[0])]
@@ -85,7 +85,8 @@ def _unescaped_line(text: str, start: int, end: int) -> Unwrapped:
 def _escapes(text: str) -> Iterator[Unwrapped]:
     end = 0
     while hint := _ESCAPE_START.search(text, end):
-        start, end = text.rfind("\n", 0, hint.start()) + 1, text.find("\n", hint.start()) % (len(text) + 1)
+        start = text.rfind("\n", 0, hint.start()) + 1
+        end = text.find("\n", hint.start()) % (len(text) + 1)
         if _ESCAPE.search(text, hint.start(), end):
             yield _unescaped_line(text, start, end)
 

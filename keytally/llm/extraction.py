@@ -130,7 +130,7 @@ def _smoothed_over_tree(paths: list[_Path], scores: dict[_Path, float]) -> dict[
 
 
 def _smoothed_over_page(sequence: list[_Path], scores: dict[_Path, float]) -> dict[_Path, float]:
-    """Raise each block to the lesser of its neighbours, and a heading to what it heads; then average."""
+    """Raise a block to its lesser neighbour, and a heading to what it heads; average per path."""
     values = [0.0, *(scores[path] for path in sequence), 0.0]
     totals = Counter()
     for before, path, after in zip(values, sequence, values[2:]):

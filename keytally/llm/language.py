@@ -53,7 +53,8 @@ class Profiler:
     def letter_vector(self, point: int) -> np.ndarray:
         """The plus and minus ones of a code point."""
         noise = hashlib.shake_128(f"{self._seed}:{point}".encode()).digest(self._dimensions // 8 + 1)
-        return np.unpackbits(np.frombuffer(noise, np.uint8), count=self._dimensions).view(np.int8) * 2 - 1
+        bits = np.unpackbits(np.frombuffer(noise, np.uint8), count=self._dimensions)
+        return bits.view(np.int8) * 2 - 1
 
     def _bind(self, trigrams: np.ndarray) -> np.ndarray:
         points = trigrams >> _POINT_BITS * np.arange(3)[:, None] & (1 << _POINT_BITS) - 1

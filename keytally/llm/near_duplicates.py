@@ -68,7 +68,9 @@ class Similarity:
 def _sign(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     minhash = None
     for chunk in chunks(batches):
-        minhash = minhash or CirculantMinHash(similarity.n_bands, similarity.band_width, similarity.seed)
+        minhash = minhash or CirculantMinHash(
+            similarity.n_bands, similarity.band_width, similarity.seed
+        )
         sets = list(shingle_sets(chunk["text"], similarity.shingle_words))
         yield pa.record_batch(
             {
@@ -196,7 +198,8 @@ def _prefixes(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) ->
         partial(_list_shingles, similarity.shingle_words),
         "doc_id bigint, group bigint, version bigint, shingles array<bigint>",
     )
-    size, shingle = F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle")
+    size = F.size("shingles").cast("long").alias("size")
+    shingle = F.explode("shingles").alias("shingle")
     postings = materialize(sets, "sets").select("doc_id", "group", "version", size, shingle)
     shared = with_group_totals(postings, ["shingle"], "doc_id", {"n": F.count("*")}, _varies("group"))
     common_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("n"), "shingle")
@@ -268,7 +271,9 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         prefixes = _prefixes(unsettled, texts, similarity)
         if (challenges := _challenges(prefixes, similarity)).count():
             trials = _remaining_trials(challenges, prefixes)
-            links = links.union(_confirmed_links(trials, with_keys(texts, trials, ["doc_id"]), similarity))
+            links = links.union(
+                _confirmed_links(trials, with_keys(texts, trials, ["doc_id"]), similarity)
+            )
 
     grouped = _with_group(signed, links.union(copies.select("doc_id", "first")))
     kept = F.col("doc_id").eqNullSafe(F.col("group")).alias("kept")

@@ -28,7 +28,8 @@ _WHITE_SPACE = [
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 # Classes. The last white space before other text is set apart, as are apostrophes before an ending.
-_LETTER, _DIGIT, _OTHER, _WHITE, _LAST_SPACE, _LAST_WHITE, _BEFORE_ONE, _BEFORE_TWO = _CLASSES = range(8)
+_CLASSES = range(8)
+_LETTER, _DIGIT, _OTHER, _WHITE, _LAST_SPACE, _LAST_WHITE, _BEFORE_ONE, _BEFORE_TWO = _CLASSES
 
 # States. The first four are inside a run of the class with the same number.
 _FRESH, _AFTER_SPACE, _ONE_LEFT, _TWO_LEFT = range(4, 8)
@@ -110,7 +111,7 @@ class Pretokenizer:
         return classes
 
     def split(self, texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-        """The pieces of all texts, as slices of their bytes, and the offsets of the texts among them."""
+        """The pieces of all texts, as bytes, and the offsets of the texts among them."""
         data, byte_offsets = flat_bytes(texts)
         points, offsets = code_points(texts)
         ends = offsets[offsets > 0]

@@ -53,13 +53,17 @@ class Featurizer:
     def __init__(self):
         characters = every_character()
         self._shape_of = np.arange(len(characters), dtype=np.uint32)
-        for test, shape in ((pc.utf8_is_alpha, "a"), (pc.utf8_is_upper, "A"), (pc.utf8_is_numeric, "0")):
+        for test, shape in (
+            (pc.utf8_is_alpha, "a"), (pc.utf8_is_upper, "A"), (pc.utf8_is_numeric, "0")
+        ):
             self._shape_of[np.asarray(test(characters))] = ord(shape)
 
     def _shapes(self, words: pa.Array) -> np.ndarray:
         points, offsets = code_points(words)
         first, last = offsets[:-1], offsets[1:] - 1
-        places = np.column_stack([first, np.minimum(first + 1, last), np.maximum(last - 1, first), last])
+        places = np.column_stack(
+            [first, np.minimum(first + 1, last), np.maximum(last - 1, first), last]
+        )
         return window_hashes(self._shape_of[points[places.ravel()]], 4)[::4]
 
     def features(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -78,7 +82,9 @@ class Featurizer:
             for n in widths
         ]
         for start, end in pairwise(offsets):
-            yield sorted_set(np.concatenate([found[start : max(end - n + 1, 0)] for n, found in ngrams]))
+            yield sorted_set(
+                np.concatenate([found[start : max(end - n + 1, 0)] for n, found in ngrams])
+            )
 
 
 def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -146,8 +152,8 @@ def fit_quality(
             weights = svm.fit_calibrated(features, np.array(classes), counts, cost)
             yield pa.record_batch({"weights": [weights.tobytes()]})
 
-    sample = _sample(examples, max_sample_rows, max_sample_bytes)
-    fitted = sample.repartition(1).sortWithinPartitions("draw").mapInArrow(fit, "weights binary").collect()
+    sample = _sample(examples, max_sample_rows, max_sample_bytes).repartition(1)
+    fitted = sample.sortWithinPartitions("draw").mapInArrow(fit, "weights binary").collect()
     weights = np.frombuffer(fitted[0].weights) if fitted else np.zeros(counts.shape[1] + 1)
     return QualityModel(svm.log_count_ratios(counts), weights)
 

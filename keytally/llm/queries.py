@@ -35,7 +35,9 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words that a mix takes from each document, when the sources weigh 1, 2 and 3 in turn."""
     size = mixing.word_count().alias("size")
-    sizes = materialize(read_table(spark, tables, "documents").select("doc_id", "source", size), "sizes")
+    sizes = materialize(
+        read_table(spark, tables, "documents").select("doc_id", "source", size), "sizes"
+    )
     plan = mixing.mixing_plan(sizes, size=F.col("size"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("document.doc_id", "size", "source_size", "target", taken, "copies")
@@ -80,7 +82,9 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
         return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter(plain, lambda span: span["kind"] == kind)).cast("long").alias(
+            f"n_{kind}"
+        )
 
     plain = F.filter("spans", lambda span: span["via"].isNull())
     return secret_scan.find_secrets(read_table(spark, tables, "documents")).select(
@@ -116,6 +120,8 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's chance of being good, by a model that never saw the held-out fifth's labels."""
     documents = read_table(spark, tables, "documents")
     labels = read_table(spark, tables, "labels").where(~is_held_out())
-    scored = quality_classifier.score_quality(documents, quality_classifier.fit_quality(documents, labels))
+    scored = quality_classifier.score_quality(
+        documents, quality_classifier.fit_quality(documents, labels)
+    )
     predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)

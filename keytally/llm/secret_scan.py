@@ -26,7 +26,8 @@ ship_with_plan(__name__)
 RULES = {
     "assign": (
         re.compile(
-            r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[a-z0-9+/_.=-]+)""",
+            r"""(?:password|passwd|secret|token|api_?key)"""
+            r"""["']? *[:=] *["']?(?P<value>[a-z0-9+/_.=-]+)""",
             re.IGNORECASE | re.ASCII,
         ),
         6,
@@ -45,7 +46,9 @@ ALLOWANCE = 1 << 24
 
 MASK = "[REDACTED]"
 
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("via", pa.string())])
+_SPAN = pa.struct(
+    [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("via", pa.string())]
+)
 
 
 class Span(NamedTuple):
@@ -72,7 +75,9 @@ class _Layer(NamedTuple):
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:
     for kind, (pattern, least) in RULES.items():
         if kind != "assign" or "=" in text or ":" in text:
-            yield from ((kind, *hit.span()) for hit in pattern.finditer(text) if len(hit["value"]) >= least)
+            yield from (
+                (kind, *hit.span()) for hit in pattern.finditer(text) if len(hit["value"]) >= least
+            )
 
 
 def secret_spans(text: str) -> list[Span]:

@@ -57,7 +57,9 @@ class CirculantMinHash:
         slots = self.first[shingles >> np.uint64(64 - SLOT_BITS)]
         least = self._shifts[slots[0]]
         for start in range(1, len(slots), _SHINGLES_AT_ONCE):
-            least = np.minimum(least, self._shifts[slots[start : start + _SHINGLES_AT_ONCE]].min(axis=0))
+            least = np.minimum(
+                least, self._shifts[slots[start : start + _SHINGLES_AT_ONCE]].min(axis=0)
+            )
         return least
 
     def buckets(self, shingles: np.ndarray) -> np.ndarray:

@@ -73,7 +73,9 @@ def _calibration(values: np.ndarray, labels: np.ndarray) -> np.ndarray:
     pull, line = 0.5, start
     bound = np.linalg.inv(inputs.T @ inputs / 4 + pull * np.eye(2))
     for _ in range(1000):
-        line = line - bound @ (inputs.T @ (probabilities(inputs @ line) - targets) + pull * (line - start))
+        line = line - bound @ (
+            inputs.T @ (probabilities(inputs @ line) - targets) + pull * (line - start)
+        )
     return line
 
 

@@ -48,7 +48,8 @@ _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate(_UNPRINTABLE)}
 
 # A tokenizer has to encode this text as it does its parts, for the parts to be cached.
-_PROBE = " It's a\tTEST,  of\r\n12 Words.\x0b\x0cand (more) e\u0301! ÉTÉ Größe, Ёж 語?\n\n" + " Xyz".join(_MARKS)
+_PROBE = " It's a\tTEST,  of\r\n12 Words.\x0b\x0cand (more) e\u0301! ÉTÉ Größe, Ёж 語?\n\n"
+_PROBE += " Xyz".join(_MARKS)
 
 
 def _as_id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
@@ -60,7 +61,7 @@ def _as_id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
 
 
 def _stems_and_marks(words: pa.BinaryArray) -> tuple[pa.Array, np.ndarray]:
-    """Two parts per word: its lower-cased letters and closing marks; or, for any other, all and none."""
+    """Two parts per word: a lower-cased stem and its closing marks, or else the word and nothing."""
     words = words.cast(pa.string())
     letters = pc.ascii_rtrim(words, _MARKS)
     is_plain = pc.match_substring_regex(letters, _STEM)

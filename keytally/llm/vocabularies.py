@@ -40,7 +40,9 @@ class PieceCache:
         fixed: tuple[pa.BinaryArray, pa.ListArray] | None = None,
     ):
         self._encode = encode
-        self._pieces, self._ids = fixed or (pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32())))
+        self._pieces, self._ids = fixed or (
+            pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        )
         self._n_fixed = len(self._pieces)
 
     def ids(self, pieces: pa.Array, offsets: np.ndarray) -> pa.ListArray:

@@ -85,7 +85,9 @@ def measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words(line)]
     windows = [tuple(tokens[at : at + 8]) for at in range(len(tokens) - 7)]
     times = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(8)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(8)
+    }
     failed = len(tokens) < 20 or 100 * len(repeated) > 30 * len(tokens)
     n_symbols = len(re.findall("[#*$%&|<>]", text or ""))
     n_dup_lines = len(lines) - len(set(lines))
@@ -107,7 +109,9 @@ def line_verdicts(rows: list[tuple]) -> list[tuple]:
     for doc_id, text, host in rows:
         lines, base = (text or "").split("\n"), measures(text)
         counts = [n_docs[host, line] if line else 0 for line in map(normal, lines)]
-        removed = [at for at, n in enumerate(counts) if n > 10 or (n >= 3 and n > 0.3 * host_docs[host])]
+        removed = [
+            at for at, n in enumerate(counts) if n > 10 or (n >= 3 and n > 0.3 * host_docs[host])
+        ]
         left = base[0] - sum(len(words(lines[at])) for at in removed)
         kept = not base[-1] and left >= 20 and left >= base[0] / 4
         verdicts.append((doc_id, *base, kept, left, removed))
@@ -116,7 +120,9 @@ def line_verdicts(rows: list[tuple]) -> list[tuple]:
 
 def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
     rules = [
-        ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+        (
+            "assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6
+        ),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]

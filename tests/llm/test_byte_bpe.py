@@ -54,7 +54,8 @@ def test_a_full_cache_forgets_pieces_but_not_how_to_encode_them(ranks, pretokeni
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_documents_encode_as_in_tiktoken_and_decode_to_their_text(spark, name):
-    ranks, encoding = Ranks.read(spark, f"file://{brute_force.tokenizer_path(name)}"), brute_force.byte_encoding(name)
+    ranks = Ranks.read(spark, f"file://{brute_force.tokenizer_path(name)}")
+    encoding = brute_force.byte_encoding(name)
     rows = [*ROWS, (3, "".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)])), "a")]
     expected = []
     for doc_id, text, _ in rows:

@@ -39,7 +39,8 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout):
-    assert main_text(f"<!DOCTYPE html><html><head><title>Tab</title></head><body>{LAYOUTS[layout]}") == TEXT
+    head = "<!DOCTYPE html><html><head><title>Tab</title></head><body>"
+    assert main_text(head + LAYOUTS[layout]) == TEXT
 
 
 def test_short_blocks_of_the_article_stay_and_lists_of_links_go():
@@ -70,7 +71,9 @@ def test_odd_markup(html, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/&; =\"x.", *"<p> </p> <li> <h1> <svg> </a> <td> <!--".split(), "<a href>"])))
+@given(
+    st.lists(st.sampled_from([*"<>/&; =\"x.", *"<p> </p> <li> <h1> <svg> </a> <td> <!--".split(), "<a href>"]))
+)
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

@@ -31,7 +31,9 @@ def corpus() -> list[tuple]:
     texts += [edited(lost, 3) for _ in range(120)]
     texts += [f"{passage} {prose(no, rng.randint(5, 60))}" for no in range(80)]
     texts += [counted("chain", 10 * no, 10 * no + 90) for no in range(25)]
-    texts += [counted("at", 0, 79), counted("at", 0, 104), counted("below", 0, 78), counted("below", 0, 104)]
+    texts += [
+        counted("at", 0, 79), counted("at", 0, 104), counted("below", 0, 78), counted("below", 0, 104)
+    ]
     texts += ["a b", "A  B", "b a", "a b c", "É", "é", ""]
     rng.shuffle(texts)
     return [(no, text, "web") for no, text in enumerate(texts)] + ODD_ROWS

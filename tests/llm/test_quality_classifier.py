@@ -48,7 +48,9 @@ def test_ratios_count_every_example_and_not_just_the_sample(model):
     texts = pa.array([text for _, text, _ in ROWS])
     for (_, label), features in zip(KNOWN, Featurizer().features(texts)):
         counts[label, features] += 1
-    assert np.allclose(model.ratios, np.log(counts[1] / counts[1].sum() / (counts[0] / counts[0].sum())))
+    assert np.allclose(
+        model.ratios, np.log(counts[1] / counts[1].sum() / (counts[0] / counts[0].sum()))
+    )
 
 
 def test_the_features_of_a_text_do_not_depend_on_its_neighbours():

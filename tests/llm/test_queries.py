@@ -32,7 +32,8 @@ COLUMNS = {
     ),
     queries.languages: "doc_id bigint, held_out boolean, lang_pred string, score double",
     queries.secrets: (
-        "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
+        "doc_id bigint, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, "
+        "spans string"
     ),
     queries.embedding_duplicates: "vec_id bigint, n_links bigint, component_id bigint, kept boolean",
     queries.stored_tokens: "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
@@ -100,7 +101,9 @@ def test_byte_tokens(run, table):
 
 
 def test_quality_verdicts(run, table):
-    expected = brute_force.line_verdicts([(doc_id, text, source) for doc_id, text, _, source, _ in table])
+    expected = brute_force.line_verdicts(
+        [(doc_id, text, source) for doc_id, text, _, source, _ in table]
+    )
     assert_rows(run(queries.quality_verdicts), [(*row[:-1], len(row[-1])) for row in expected])
 
 
@@ -135,7 +138,8 @@ def test_quality_of_held_out_documents(run, sample):
     labels = {doc_id: quality for doc_id, quality, _ in read_parquet(sample / "labels.parquet")}
     held_out = [row for row in run(queries.quality_scores) if row.held_out]
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in held_out if labels.get(row.doc_id) == label]) > 0.9
+        right = [row.predicted == label for row in held_out if labels.get(row.doc_id) == label]
+        assert np.mean(right) > 0.9
 
 
 def test_every_stage_of_the_pipeline_takes_effect(spark):
@@ -149,7 +153,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark):
     filtered, distinct, redacted, mixed = map(own_columns, results[:-1])
 
     long_enough = [row for row in ODD_ROWS if len(brute_force.words(row[1])) >= 20]
-    assert_rows(filtered, [*((no, body, "odd") for no, body in enumerate(bodies)), *rows[12:], *long_enough])
+    assert_rows(
+        filtered, [*((no, body, "odd") for no, body in enumerate(bodies)), *rows[12:], *long_enough]
+    )
     assert_rows(distinct, set(filtered) - {rows[12]})
     masked = (21, f"[REDACTED] {prose(21, 30)}", "rare")
     assert_rows(redacted, set(distinct) - {rows[13]} | {masked})

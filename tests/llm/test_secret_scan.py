@@ -80,7 +80,9 @@ def test_spans_map_back_to_exactly_the_encoded_secret(before, secret, after):
 
 def test_harmless_and_damaged_encodings_are_clean():
     damaged = gzip.compress(b"nothing to see here " * 9)[:-12] + b"\xff" * 9
-    texts = ["100% sure, %zz \\u12 &#;", *(wrap(b"nothing to see").decode() for wrap in WRAPPERS.values())]
+    texts = [
+        "100% sure, %zz \\u12 &#;", *(wrap(b"nothing to see").decode() for wrap in WRAPPERS.values())
+    ]
     assert not secret_spans(" ".join([*texts, base64.b64encode(damaged).decode()]))
 
 

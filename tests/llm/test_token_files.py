@@ -55,7 +55,9 @@ def test_stripes_have_run_lengths_row_indexes_and_bloom_filters(spark, folder):
     assert len(reader.getStripes()) > 1
     footer = reader.rows().readStripeFooter(reader.getStripes()[0])
     doc_id, token_id = 1, 6
-    streams = {stream.getKind().name() for stream in footer.getStreamsList() if stream.getColumn() == doc_id}
+    streams = {
+        stream.getKind().name() for stream in footer.getStreamsList() if stream.getColumn() == doc_id
+    }
     assert {"ROW_INDEX", "BLOOM_FILTER_UTF8"} <= streams
     assert footer.getColumns(token_id).getKind().name() == "DIRECT_V2"
 
@@ -67,7 +69,7 @@ def test_stripes_are_read_in_parallel(spark, folder, configure):
 
 
 @pytest.mark.parametrize(("doc_id", "n_found", "most_scanned"), [(500, 1, 1000), (501, 0, 0)])
-def test_a_lookup_skips_what_the_indexes_rule_out(spark, folder, configure, doc_id, n_found, most_scanned):
+def test_indexes_prune_a_lookup(spark, folder, configure, doc_id, n_found, most_scanned):
     configure({"spark.sql.adaptive.enabled": "false"})
     found = read_token_files(spark, str(folder)).where(f"doc_id = {doc_id}")
     assert len(found.collect()) == n_found
