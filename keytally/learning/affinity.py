@@ -27,7 +27,9 @@ def topic_affinity(
     totals = materialize(counts.groupBy("keyword").agg(F.sum("n").alias("n_hits")), "totals")
     outward, back = n / F.col("n_hits"), n / F.sum("n").over(Window.partitionBy("doc"))
     edges = lookup(counts, totals, ["keyword"], spread="doc")
-    edges = materialize(edges.select("doc", "keyword", outward.alias("out"), back.alias("back")), "edges")
+    edges = materialize(
+        edges.select("doc", "keyword", outward.alias("out"), back.alias("back")), "edges"
+    )
 
     def received(weights: DataFrame) -> DataFrame:
         passed = lookup(edges, weights, ["keyword"], spread="doc")

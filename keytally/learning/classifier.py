@@ -69,7 +69,9 @@ def predict(corpus: DataFrame, documents: DataFrame, model: DataFrame) -> DataFr
     Words only add to a score, so no label can win that is not the commonest or has none of them.
     """
     priors = model.where(F.col("word").isNull()).select("label", F.col("weight").alias("prior"))
-    doc_words = corpus.select(digest("doc").alias("digest"), F.explode(words(fold_case("text"))).alias("word"))
+    doc_words = corpus.select(
+        digest("doc").alias("digest"), F.explode(words(fold_case("text"))).alias("word")
+    )
     evidence = (
         lookup(doc_words.distinct(), model, ["word"], spread="digest")
         .groupBy("digest", "label")

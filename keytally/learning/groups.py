@@ -24,7 +24,9 @@ def keyword_groups(counts: DataFrame, min_docs: int = 2, min_jaccard: float = 0.
     edges = materialize(edges, "links")
     degrees = edges.groupBy("node").agg((F.count("*") - 1).alias("n_links"))
     grouped = degrees.join(connected_components(edges), "node", "left").select(
-        F.col("node").alias("keyword"), F.coalesce("component", "node").alias("group_keyword"), "n_links"
+        F.col("node").alias("keyword"),
+        F.coalesce("component", "node").alias("group_keyword"),
+        "n_links",
     )
     sized = with_group_totals(grouped, ["group_keyword"], "keyword", {"group_size": F.count("*")})
     return sized.select("keyword", "group_keyword", "group_size", "n_links")

@@ -81,7 +81,7 @@ def _directions(vectors: pa.Array, dimensions: int) -> np.ndarray:
 def _leading_matches(
     targets: pa.Table, dimensions: int, limit: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per keyword, the task's `limit` nearest words. They come in order, so the first of a tie stays."""
+    """Per keyword, the task's `limit` nearest words. Of a tie, the earliest stay."""
     wanted, keywords = _directions(targets["vector"].combine_chunks(), dimensions), targets["word"]
     names, best = np.empty((len(targets), 0), object), np.empty((len(targets), 0))
     for batch in batches:

@@ -53,7 +53,9 @@ def _block_step(own: np.ndarray, levels: np.ndarray, games: Iterator[pa.RecordBa
 
 
 def _step(games: DataFrame, levels: np.ndarray) -> np.ndarray:
-    def solve(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def solve(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         first = key[0].as_py() * BLOCK_KEYWORDS
         own = np.arange(first, min(first + BLOCK_KEYWORDS, len(levels)))
         yield pa.record_batch({"at": own, "step": _block_step(own, levels, batches)})
@@ -97,7 +99,9 @@ def keyword_strengths(counts: DataFrame) -> DataFrame:
     totals = pairs.groupBy(F.col("keyword_a").alias("keyword")).agg(F.sum("n_ahead").alias("n_won"))
     numbered = with_running_total(totals.withColumn("all", F.lit(0)), "all", "keyword", F.lit(1))
     n_wins, at = F.col("n_won") + F.col("group_total") - 1, F.col("running_total") - 1
-    keywords = materialize(numbered.select("keyword", at.alias("at"), n_wins.alias("n_wins")), "keywords")
+    keywords = materialize(
+        numbered.select("keyword", at.alias("at"), n_wins.alias("n_wins")), "keywords"
+    )
 
     for side, spread in ("ab", "ba"):
         numbers = keywords.select(F.col("keyword").alias(f"keyword_{side}"), F.col("at").alias(side))

@@ -110,13 +110,18 @@ def _summary(doc_words: DataFrame, shares: DataFrame, n_topics: int, n_words: in
     cells = shares.select("word", "spread", F.posexplode("vector").alias("topic", "share"))
     order = [(F.col("spread") * F.col("share") ** 2).desc(), "word"]
     listed = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], ",")
-    named = top_per_group(cells, ["topic"], order, n_words).groupBy("topic").agg(listed.alias("top_words"))
+    leading = top_per_group(cells, ["topic"], order, n_words)
+    named = leading.groupBy("topic").agg(listed.alias("top_words"))
     topic_no = F.row_number().over(Window.orderBy(F.desc("count"), "top_words")).cast("long")
     return named.join(sizes, "topic", "left").select(topic_no, "top_words", F.zeroifnull("count"))
 
 
 def discover_topics(
-    corpus: DataFrame, n_topics: int = 12, n_words: int = 10, max_doc_share: float = 0.15, passes: int = 4
+    corpus: DataFrame,
+    n_topics: int = 12,
+    n_words: int = 10,
+    max_doc_share: float = 0.15,
+    passes: int = 4,
 ) -> DataFrame:
     """`(topic_no, top_words, n_docs)`: each topic's leading words and the documents it dominates.
 

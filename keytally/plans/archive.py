@@ -84,7 +84,9 @@ def ranking_from_counts(
     return _rank_documents(*saved.scan_counts(lines), output, order, ties)
 
 
-def rerank_profiles(lines: DataFrame, output: str, order: Order = "desc", ties: Ties = "keep") -> DataFrame:
+def rerank_profiles(
+    lines: DataFrame, output: str, order: Order = "desc", ties: Ties = "keep"
+) -> DataFrame:
     """Like `ranking_from_counts`, from profile lines: all lines of one document are merged first."""
     valid, rejected = saved.scan_profiles(lines)
     return _rank_documents(ranking.unpack_profiles(valid), rejected, output, order, ties)

@@ -64,8 +64,11 @@ class ReportFolder:
         )
         if not count_only:
             schema = f"doc string, profile {PROFILE_TYPE}"
-            write = Stages(self.spark.read.schema(schema).parquet(storage.literal(table)), order, ties).write
-            writes = (partial(commits.write_once, stage, partial(write, stage)) for stage in set(stages))
+            profiles = self.spark.read.schema(schema).parquet(storage.literal(table))
+            write = Stages(profiles, order, ties).write
+            writes = (
+                partial(commits.write_once, stage, partial(write, stage)) for stage in set(stages)
+            )
             run_together(self.spark, writes)
             storage.mark_success(self.spark, folder)
         return folder

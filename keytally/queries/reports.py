@@ -116,7 +116,7 @@ SELECT 'ranking', asc_collapsed || ',', count(*)::VARCHAR FROM docs GROUP BY asc
 
 
 def rerun_ranking_stages(spark: SparkSession, tables: str) -> DataFrame:
-    """Replace a published ranking by one with the other direction and tie rule, and read it all back."""
+    """Replace a published ranking by one with the other direction and tie rule, and read it back."""
     folder = ReportFolder(spark, scratch_path(spark, "reruns"))
     run = partial(folder.run, table_path(tables, "page_lines"), "table", stages=jobs.RANKING_STAGES)
     run(order="desc", ties="keep")

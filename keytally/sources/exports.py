@@ -103,7 +103,9 @@ def read_set_aside(spark: SparkSession, path: str) -> DataFrame | None:
     """The records of an export that no line could carry, with `key` and `value` as text, if any."""
     if not storage.exists(spark, f"{path}/{SET_ASIDE}"):
         return None
-    return spark.read.parquet(storage.literal(f"{path}/{SET_ASIDE}")).withColumn("value", _field("value"))
+    return spark.read.parquet(storage.literal(f"{path}/{SET_ASIDE}")).withColumn(
+        "value", _field("value")
+    )
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:

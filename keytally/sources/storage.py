@@ -52,8 +52,11 @@ def list_folder(spark: SparkSession, folder: str) -> dict[str, bool]:
     if not store.isDirectory(location) or not (entries := store.listStatus(location)):
         return {}
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    names = f",{_as_text(spark, paths)[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
-    are_folders = [flag == "true" for flag in re.findall(r"; isDirectory=(\w+)", _as_text(spark, entries))]
+    parent = paths[0].getParent().toString().rstrip("/")
+    names = f",{_as_text(spark, paths)[1:-1]}".split(f",{parent}/")[1:]
+    are_folders = [
+        flag == "true" for flag in re.findall(r"; isDirectory=(\w+)", _as_text(spark, entries))
+    ]
     if len(are_folders) != len(names):
         are_folders = [entry.isDirectory() for entry in entries]
     return dict(sorted(zip(names, are_folders)))

@@ -53,7 +53,9 @@ def _roots_below(
     return None
 
 
-def tree_parts(spark: SparkSession, folder: str, max_files: float = float("inf")) -> Iterator[list[str]]:
+def tree_parts(
+    spark: SparkSession, folder: str, max_files: float = float("inf")
+) -> Iterator[list[str]]:
     """At least one list of roots. Each leads to `max_files` at most, and each file lies in just one."""
 
     def roots() -> Iterator[tuple[str, int]]:

@@ -38,7 +38,9 @@ def value_changes(rows: DataFrame, merge: Callable[[list[list]], list]) -> DataF
             by_doc = defaultdict(list)
             for doc, value in zip(*batch.to_pydict().values()):
                 by_doc[doc].append(value)
-            yield pa.record_batch([list(by_doc), list(map(merge, by_doc.values()))], schema=batch.schema)
+            yield pa.record_batch(
+                [list(by_doc), list(map(merge, by_doc.values()))], schema=batch.schema
+            )
 
     def update(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         old = new = list(state.get[0]) if state.exists else None

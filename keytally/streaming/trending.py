@@ -75,7 +75,9 @@ class TrendingKeywords(StreamJob):
     def _counter(self, sightings: DataFrame) -> DataStreamWriter:
         def windows_of(sighting: Column) -> Column:
             keyword, day = _keyword_and_day(sighting)
-            return F.transform(F.sequence(day - self.days + 1, day), lambda start: _dated(keyword, start))
+            return F.transform(
+                F.sequence(day - self.days + 1, day), lambda start: _dated(keyword, start)
+            )
 
         def windows(seen: Column) -> Column:
             return F.flatten(F.transform(seen, windows_of))

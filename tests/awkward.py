@@ -135,7 +135,9 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
         ],
         "pages": [(no, rng.choice(urls), text(rng)) for no in range(150)],
     }
-    staged = [(run, stage, line) for stage in ("counts", "winners") for run, line in rows[f"saved_{stage}"]]
+    staged = [
+        (run, stage, line) for stage in ("counts", "winners") for run, line in rows[f"saved_{stage}"]
+    ]
     lone = [(7, "counts", "d/k\t1"), (8, "winners", None)]
     return rows | {"saved_runs": staged + rows["saved_reports"] + lone}
 

@@ -127,7 +127,9 @@ def test_a_lookup_equals_a_plain_join(spark, skewed, monkeypatch, max_bytes, how
 
 
 def test_group_totals_equal_a_plain_window_and_spread_the_hot_group(skewed):
-    totalled = joins.with_group_totals(skewed, ["name"], "key", {"n": F.sum("size")}, F.count("*") > 200)
+    totalled = joins.with_group_totals(
+        skewed, ["name"], "key", {"n": F.sum("size")}, F.count("*") > 200
+    )
     plain = skewed.select("*", F.sum("size").over(Window.partitionBy("name"))).where("name = 'a'")
     assert_rows(totalled, plain.collect())
     per_task = Counter(task for (task,) in totalled.select(F.spark_partition_id()).collect())
@@ -142,4 +144,6 @@ def test_components_follow_chains_and_hubs(spark, monkeypatch, links_per_task):
     chain, star, loop = nodes[:50], nodes[50:89], nodes[89:]
     links = [*zip(chain, chain[1:]), *((max(star), node) for node in star), *zip(loop, loop)]
     found = components.connected_components(frame(spark, links, "a string, b string"))
-    assert_rows(found, [(node, min(part)) for part in (chain, star) for node in part if node > min(part)])
+    assert_rows(
+        found, [(node, min(part)) for part in (chain, star) for node in part if node > min(part)]
+    )

@@ -143,7 +143,9 @@ def test_files_of_equal_name_in_different_folders_are_different_documents(spark,
 
 @pytest.mark.parametrize("files_per_part", [2, reports.FILES_PER_PART])
 def test_every_page_of_an_awkward_tree_is_landed_once(spark, tmp_path, out, files_per_part):
-    names = ["page", "Category:Sports", "_drafts/page", ".well-known/page", "_k=v/page", "_metadata/page"]
+    names = [
+        "page", "Category:Sports", "_drafts/page", ".well-known/page", "_k=v/page", "_metadata/page"
+    ]
     names += ["a/_x/.y/page", "a/_x/page", *(f"a/b*/{no}" for no in range(3))]
     helpers = ["_SUCCESS", "_drafts/.crc", "a/_x/_notes"]
     write_files(tmp_path / "crawl1", {"page": "the wrong folder"})

@@ -83,7 +83,9 @@ def test_strengths_solve_their_equations_for_thousands_of_keywords(spark):
         counts += [(str(doc), f"k{at:04d}", n) for at, n in profile.items()]
         for a, b in permutations(profile, 2):
             wins[a, b] += profile[a] > profile[b]
-    _, n_wins, fitted = zip(*sorted(strengths.keyword_strengths(frame(spark, counts, COUNTS)).collect()))
+    _, n_wins, fitted = zip(
+        *sorted(strengths.keyword_strengths(frame(spark, counts, COUNTS)).collect())
+    )
     chances = np.array(fitted)[:, None] / np.add.outer(fitted, fitted)
     assert list(n_wins) == wins.sum(axis=1).tolist()
     assert ((wins + wins.T) * chances).sum(axis=1) == pytest.approx(n_wins, rel=1e-9)
@@ -154,7 +156,9 @@ def invented_words(n: int) -> list[str]:
 
 def test_any_number_of_labels_and_words_can_be_learned(spark):
     words = invented_words(1400)
-    rows = [(f"{word}{no}", word, word if at < 1100 else "rest") for at, word in enumerate(words) for no in range(9)]
+    rows = [
+        (f"{word}{no}", word, word if at < 1100 else "rest") for at, word in enumerate(words) for no in range(9)
+    ]
     pages = frame(spark, rows, "doc string, text string, label string")
     model = materialize(classifier.train(pages.drop("label"), pages.drop("text")), "model")
     assert model.where("label = 'rest'").count() == 300 + 1
@@ -165,9 +169,11 @@ def test_any_number_of_labels_and_words_can_be_learned(spark):
 
 def test_a_subject_is_found_however_many_words_are_more_widespread(spark):
     rng, words = random.Random(5), invented_words(4000)
-    rows = [(f"{half}-{no}", " ".join(rng.sample(words[half::2], 500))) for half in (0, 1) for no in range(90)]
+    rows = [
+        (f"{half}-{no}", " ".join(rng.sample(words[half::2], 500))) for half in (0, 1) for no in range(90)
+    ]
     rows += [(f"rare{no}", " ".join(rng.sample(SUBJECTS["farm"], 4))) for no in range(14)]
-    found = topics.discover_topics(frame(spark, rows, CORPUS), 3, n_words=6, max_doc_share=0.5).collect()
+    found = topics.discover_topics(frame(spark, rows, CORPUS), 3, 6, max_doc_share=0.5).collect()
     assert [row.n_docs for row in sorted(found)] == [90, 90, 14]
     assert sorted(max(found).top_words.split(",")) == sorted(SUBJECTS["farm"])
 

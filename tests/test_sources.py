@@ -127,7 +127,9 @@ def test_records_that_no_line_can_carry_are_set_aside_and_read_back(spark, tmp_p
 def test_names_that_differ_only_by_escaping_stay_apart(spark, tmp_path, by, run_id):
     rows = [(7, doc, "k", 1) for doc in ("a\tb", "a%09b", "a\nb")]
     exports.write_counts(frame(spark, rows, f"run_id bigint, {COUNTS}"), f"{tmp_path}/out[1]", by)
-    valid, rejected = saved.scan_counts(saved.read_saved_lines(spark, f"{tmp_path}/out[1]", run_id=run_id))
+    valid, rejected = saved.scan_counts(
+        saved.read_saved_lines(spark, f"{tmp_path}/out[1]", run_id=run_id)
+    )
     assert_rows(valid, rows)
     assert rejected.columns == ["run_id", "line", "reason"] and rejected.isEmpty()
 

@@ -163,7 +163,9 @@ def test_a_file_that_comes_weeks_out_of_order_is_counted(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "inbox", "page_uploads")
     for row in (upload(1, "sports", 500), upload(2, "sports", 501), upload(3, "sports", 0)):
         inbox.deliver([row])
-    assert_rows(DailyHits(spark, f"{tmp_path}/out").catch_up(inbox.stream).select("n_hits"), [(2,), (1,)])
+    assert_rows(
+        DailyHits(spark, f"{tmp_path}/out").catch_up(inbox.stream).select("n_hits"), [(2,), (1,)]
+    )
 
 
 def test_a_version_behind_a_settled_one_fails_instead_of_raising_a_false_event(spark, tmp_path):
@@ -189,11 +191,13 @@ def test_a_batch_reads_nothing_about_documents_that_it_does_not_change(spark, tm
 
 
 @pytest.mark.parametrize("max_terms", [0, 100])
-def test_trends_take_any_lexicon_and_count_a_page_once_per_window(spark, tmp_path, monkeypatch, max_terms):
+def test_trends_take_any_lexicon_and_count_a_page_once(spark, tmp_path, monkeypatch, max_terms):
     monkeypatch.setattr(lexicon, "MAX_BROADCAST_TERMS", max_terms)
     keyword, inbox = "k" * 257, Inbox(spark, tmp_path / "inbox", "page_uploads")
     inbox.deliver([upload(1, keyword, 24)])
-    job = TrendingKeywords(spark, f"{tmp_path}/out", frame(spark, [(1, keyword, None)], LEXICON), days=2)
+    job = TrendingKeywords(
+        spark, f"{tmp_path}/out", frame(spark, [(1, keyword, None)], LEXICON), days=2
+    )
     starts = [awkward.START.date() + timedelta(days) for days in (-1, 0, 1)]
     found = job.catch_up(inbox.deliver([upload(2, keyword, 0)]))
     assert_rows(found, [(start, 1, keyword, 1) for start in starts])

@@ -45,9 +45,15 @@ TABLES = {
         (5, "new", EARLY, EARLY, ""),
     ],
     "page_labels": [(A, "p"), (A, "z"), (C, "p"), (C, "p"), (B, "s"), (D, "s"), (E, None), ("?", "p")],
-    "lexicon": [(1, EDU, None), (2, POL, "state"), (3, SPO, "play"), (4, "SPORTS", "x"), (5, None, "x")],
-    "documents": [(1, "tion ent", "en", ""), (2, "tion ent", "en", ""), (3, "THAT", None, ""), (4, None, "de", "")],
-    "pages": [(1, "a://H/x", "tion ent"), (2, "a://h?y", "ent tion"), (3, None, "ent tion tion"), (4, "b", None)],
+    "lexicon": [
+        (1, EDU, None), (2, POL, "state"), (3, SPO, "play"), (4, "SPORTS", "x"), (5, None, "x")
+    ],
+    "documents": [
+        (1, "tion ent", "en", ""), (2, "tion ent", "en", ""), (3, "THAT", None, ""), (4, None, "de", "")
+    ],
+    "pages": [
+        (1, "a://H/x", "tion ent"), (2, "a://h?y", "ent tion"), (3, None, "ent tion tion"), (4, "b", None)
+    ],
 }
 
 RARE = math.log(5 / 2)
@@ -154,7 +160,9 @@ EXPECTED = {
         *[(POL, "absent", 1), (SPO, POL, 1), ("absent", "none", 1)],
         *((unchanged, unchanged, 1) for unchanged in (POL, "none", EDU)),
     ],
-    "winner_label_agreement": [("p", POL, 2, 1.0, 1.0), ("s", SPO, 1, 0.5, 1.0), ("s", "none", 1, 0.5, 1.0)],
+    "winner_label_agreement": [
+        ("p", POL, 2, 1.0, 1.0), ("s", SPO, 1, 0.5, 1.0), ("s", "none", 1, 0.5, 1.0)
+    ],
     "keyword_suggestions": [("p", 1, EDU, 2, 4.0), ("p", 2, POL, 2, 4.0)],
     "language_dominant_report": [("en", "ent", 2), ("unknown", "that", 1)],
     "site_ranking_report": [("h", "ent,tion", 2), ("", "tion,ent", 1)],
@@ -173,7 +181,9 @@ RUNS = {
     4: {"ranking": [None]},
 }
 TABLES |= {
-    "saved_runs": [(no, stage, line) for no, run in RUNS.items() for stage in run for line in run[stage]],
+    "saved_runs": [
+        (no, stage, line) for no, run in RUNS.items() for stage in run for line in run[stage]
+    ],
     "saved_counts": [(1, line) for line in RUNS[1]["counts"]],
     "saved_profiles": [(1, "a\tk-2,j-1,,"), (1, "a\tj-2,z-0"), (1, "b\tk-1,oops")],
 }
@@ -197,7 +207,9 @@ def outcomes(spark, tmp_path_factory):
     """Starts all queries a few at a time, since each one alone leaves most cores idle."""
     tables = awkward.write_tables(tmp_path_factory.mktemp("worked"), TABLES)
     pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda n: all_queries()[n](spark, tables).collect(), name) for name in EXPECTED}
+    yield {
+        name: pool.submit(lambda n: all_queries()[n](spark, tables).collect(), name) for name in EXPECTED
+    }
     pool.shutdown(cancel_futures=True)
 
 
