@@ -57,14 +57,18 @@ def furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
         chars[element.parent] += chars[element]
         holds[element.parent] |= holds[element]
 
-    found, in_landmark = set(), set()
+    found, in_landmark, in_article = set(), set(), set()
     for element in elements[1:]:
         if element.parent in found:
             found.add(element)
             continue
         if element.parent in in_landmark or is_landmark(element):
             in_landmark.add(element)
+        if element.parent in in_article or element.tag == "article":
+            in_article.add(element)
         words = _name_words(element)
+        is_nested = element.tag == "article" and element.parent in in_article
+        is_reply = is_nested and "h1" not in holds[element] and words & _ARTICLE_WORDS == {"article"}
         is_form = element.tag == "form"
         is_page_header = "header" in words and element not in in_landmark and not words & _ARTICLE_WORDS
         wraps_page = "main" in holds[element] or (
@@ -77,6 +81,7 @@ def furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
             element.tag in _FURNITURE_TAGS
             or element.attributes.get("role") in _FURNITURE_ROLES
             or words & _COMMENT_WORDS
+            or is_reply
             or ((is_form or is_page_header or words & _LAYOUT_WORDS) and not wraps_page)
         ):
             found.add(element)

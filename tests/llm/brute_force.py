@@ -119,10 +119,9 @@ def line_verdicts(rows: list[tuple]) -> list[tuple]:
 
 
 def plain_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [
-        (
-            "assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6
-        ),
+        ("assign", assign, 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),
         ("hex", "[0-9a-f]+", 0, 24),
     ]

@@ -15,6 +15,7 @@ ARTICLE, TEXT = f"<h1>Title</h1>{PARAGRAPHS}", "\n".join(["Title", *BODY])
 LINKS = "".join(f'<a href="/{no}">Page {no}</a> ' for no in range(8))
 NOTE = "We use cookies, like everyone."
 RANT = f"{prose('rant', 400)}, and so on. " * 3
+FRAGMENTS = [*'<>/&; ="x.', *"<p> </p> <li> <h1> <svg> </a> <td> <!--".split(), "<a href>"]
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}</article>"
@@ -32,6 +33,7 @@ LAYOUTS = {
     "form wrapper": f"<form><div>{LINKS}</div><div>{ARTICLE}</div></form><form>Search, here.</form>",
     "header in article": f"<article><header><h1><a href=/>Title</a></h1></header><div>{PARAGRAPHS}"
     f"</div><form><p>Sign up.</form><footer>Tags.</footer></article><div><p>{RANT}</div>",
+    "nested replies": f"<article>{ARTICLE}<section><article><p>{RANT}</article></section></article>",
     "hidden": f"<script>let x = '</p><p>{NOTE}'</script><style>p {{}}</style><!-- <p>{NOTE} -->"
     f"<div>{ARTICLE}<p hidden>{NOTE}</p><div style='display: none'>{NOTE}</div><button>Go</button>",
 }
@@ -71,9 +73,7 @@ def test_odd_markup(html, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(
-    st.lists(st.sampled_from([*"<>/&; =\"x.", *"<p> </p> <li> <h1> <svg> </a> <td> <!--".split(), "<a href>"]))
-)
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_blocks(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
