@@ -157,7 +157,9 @@ def invented_words(n: int) -> list[str]:
 def test_any_number_of_labels_and_words_can_be_learned(spark):
     words = invented_words(1400)
     rows = [
-        (f"{word}{no}", word, word if at < 1100 else "rest") for at, word in enumerate(words) for no in range(9)
+        (f"{word}{no}", word, word if at < 1100 else "rest")
+        for at, word in enumerate(words)
+        for no in range(9)
     ]
     pages = frame(spark, rows, "doc string, text string, label string")
     model = materialize(classifier.train(pages.drop("label"), pages.drop("text")), "model")
@@ -170,7 +172,9 @@ def test_any_number_of_labels_and_words_can_be_learned(spark):
 def test_a_subject_is_found_however_many_words_are_more_widespread(spark):
     rng, words = random.Random(5), invented_words(4000)
     rows = [
-        (f"{half}-{no}", " ".join(rng.sample(words[half::2], 500))) for half in (0, 1) for no in range(90)
+        (f"{half}-{no}", " ".join(rng.sample(words[half::2], 500)))
+        for half in (0, 1)
+        for no in range(90)
     ]
     rows += [(f"rare{no}", " ".join(rng.sample(SUBJECTS["farm"], 4))) for no in range(14)]
     found = topics.discover_topics(frame(spark, rows, CORPUS), 3, 6, max_doc_share=0.5).collect()

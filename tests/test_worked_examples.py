@@ -49,10 +49,16 @@ TABLES = {
         (1, EDU, None), (2, POL, "state"), (3, SPO, "play"), (4, "SPORTS", "x"), (5, None, "x")
     ],
     "documents": [
-        (1, "tion ent", "en", ""), (2, "tion ent", "en", ""), (3, "THAT", None, ""), (4, None, "de", "")
+        (1, "tion ent", "en", ""),
+        (2, "tion ent", "en", ""),
+        (3, "THAT", None, ""),
+        (4, None, "de", ""),
     ],
     "pages": [
-        (1, "a://H/x", "tion ent"), (2, "a://h?y", "ent tion"), (3, None, "ent tion tion"), (4, "b", None)
+        (1, "a://H/x", "tion ent"),
+        (2, "a://h?y", "ent tion"),
+        (3, None, "ent tion tion"),
+        (4, "b", None),
     ],
 }
 
@@ -206,10 +212,12 @@ EXPECTED |= {
 def outcomes(spark, tmp_path_factory):
     """Starts all queries a few at a time, since each one alone leaves most cores idle."""
     tables = awkward.write_tables(tmp_path_factory.mktemp("worked"), TABLES)
+
+    def run(name):
+        return all_queries()[name](spark, tables).collect()
+
     pool = ThreadPoolExecutor(4)
-    yield {
-        name: pool.submit(lambda n: all_queries()[n](spark, tables).collect(), name) for name in EXPECTED
-    }
+    yield {name: pool.submit(run, name) for name in EXPECTED}
     pool.shutdown(cancel_futures=True)
 
 
