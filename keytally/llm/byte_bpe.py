@@ -24,7 +24,7 @@ ship_with_plan(__name__)
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
 # Every chunk pays for a look through the cache, so these are larger than usual.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 # Pieces of up to this many bytes are merged side by side; longer ones each use a heap.
 SHORT_PIECE_BYTES = 64
