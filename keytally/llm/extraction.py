@@ -20,6 +20,7 @@ from keytally.execution import ship_with_plan
 from keytally.llm.arrays import chunks
 from keytally.llm.documents import in_small_batches, whole_text
 from keytally.llm.html_blocks import HEADINGS, Block, Element, read_blocks
+from keytally.llm.html_comments import without_comments
 from keytally.llm.html_furniture import furniture, is_landmark
 
 ship_with_plan(__name__)
@@ -143,7 +144,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     """The blocks of one page whose path scores at least `threshold` of the best, joined by LF."""
     elements, blocks = read_blocks(html)
     dropped = furniture(elements, blocks)
-    blocks = [block for block in blocks if block.element not in dropped]
+    blocks = without_comments(elements, [block for block in blocks if block.element not in dropped])
     paths, sequence = _trace(elements, blocks)
     scores = _smoothed_over_page(sequence, _smoothed_over_tree(paths, _fused(sequence)))
     return "\n".join(block.text for block, path in zip(blocks, sequence) if scores[path] >= threshold)

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +17,7 @@ ARTICLE, TEXT = f"<h1>Title</h1>{PARAGRAPHS}", "\n".join(["Title", *BODY])
 LINKS = "".join(f'<a href="/{no}">Page {no}</a> ' for no in range(8))
 NOTE = "We use cookies, like everyone."
 RANT = f"{prose('rant', 400)}, and so on. " * 3
+POSTS = "".join(f"<div><div>reader, {no} May</div><p>{RANT}</p></div>" for no in range(1, 5))
 FRAGMENTS = [*'<>/&; ="x.', *"<p> </p> <li> <h1> <svg> </a> <td> <!--".split(), "<a href>"]
 
 LAYOUTS = {
@@ -34,6 +37,9 @@ LAYOUTS = {
     "header in article": f"<article><header><h1><a href=/>Title</a></h1></header><div>{PARAGRAPHS}"
     f"</div><form><p>Sign up.</form><footer>Tags.</footer></article><div><p>{RANT}</div>",
     "nested replies": f"<article>{ARTICLE}<section><article><p>{RANT}</article></section></article>",
+    "announced comments": f"<div>{ARTICLE}</div><div><div><h3>2 Comments</h3></div><p>{RANT}<p>{RANT}",
+    "comments in the article's box": f"<article>{ARTICLE}<h2>Readers' comments (1)</h2><p>{RANT}",
+    "unnamed thread": f"<main><div class=a>{ARTICLE}</div><div class=b>{POSTS}</div></main>",
     "hidden": f"<script>let x = '</p><p>{NOTE}'</script><style>p {{}}</style><!-- <p>{NOTE} -->"
     f"<div>{ARTICLE}<p hidden>{NOTE}</p><div style='display: none'>{NOTE}</div><button>Go</button>",
 }
@@ -51,6 +57,20 @@ def test_short_blocks_of_the_article_stay_and_lists_of_links_go():
     assert main_text(page) == f"{TEXT}\nPart\none\ntwo\n1\n2\nx y\nEnd"
 
 
+@pytest.mark.parametrize(
+    "content",
+    [
+        f"{ARTICLE}<h2>Discussion</h2>{PARAGRAPHS}<h2>Responses</h2>{PARAGRAPHS}",
+        f"{ARTICLE}<h2>Comments in code</h2>{PARAGRAPHS}",
+        f"<h1>Title</h1><h4>3 comments</h4>{PARAGRAPHS}",
+        f"{ARTICLE}<div>{POSTS}</div>",
+    ],
+    ids=["own sections", "about comments", "count under the title", "dated entries"],
+)
+def test_parts_of_an_article_that_only_resemble_comments_stay(content):
+    assert main_text(f"<article>{content}</article>").split() == re.sub("<.*?>", " ", content).split()
+
+
 def test_the_threshold_decides_which_paths_are_content():
     page = f"<div class=a>{ARTICLE}</div><div class=b>{NOTE}</div>"
     assert main_text(page, threshold=0.01) == f"{TEXT}\n{NOTE}"
