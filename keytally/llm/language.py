@@ -9,6 +9,7 @@ random indexing", 2016). Tasks exchange only their sums per language.
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -21,28 +22,34 @@ from pyspark.sql import functions as F
 
 from keytally.execution import ship_with_plan
 from keytally.llm.arrays import chunks, code_points, every_character
-from keytally.llm.documents import id_and_text, whole_text
-from keytally.operators.matrices import as_lists, summed_matrix
+from keytally.llm.documents import id_and_text, in_small_batches, whole_text
+from keytally.operators.matrices import as_lists, as_matrix
+from keytally.sources.scratch import materialize
 
 ship_with_plan(__name__)
 
 UNDETERMINED = "und"
 
-# More than there are language codes. It bounds the model, and catches a wrong column of labels.
-MAX_LANGUAGES = 10_000
+# Texts meet this many prototypes in one pass, which is 16 MB by default. More take further passes.
+LANGUAGES_AT_ONCE = 1024
 
 _POINT_BITS = 21
 _TRIGRAMS_AT_ONCE = 512
 
 
 class LanguageModel(NamedTuple):
-    """The languages in code point order, a prototype for each, and the seed of the letter vectors."""
+    """A stored table of `(lang, prototype)`, and the seed of the letter vectors."""
 
-    languages: list[str]
-    prototypes: np.ndarray
+    prototypes: DataFrame
     seed: int
 
 
+class _Block(NamedTuple):
+    languages: pa.Array
+    directions: np.ndarray
+    is_last: bool
+
+
 class Profiler:
     """Turns texts into profiles. Letter vectors come from a hash, so any script has them."""
 
@@ -101,29 +108,75 @@ def _directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
 
 
+def _partial_sums(
+    dimensions: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def as_batch(sums: dict[str, np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"lang": list(sums), "sums": as_lists(np.array(list(sums.values())))})
+
+    profiler, sums = Profiler(dimensions, seed), {}
+    for chunk in chunks(batches):
+        coded = chunk["lang"].dictionary_encode()
+        bundles = profiler.bundle(chunk["text"], coded.indices.to_numpy())
+        for name, bundle in zip(coded.dictionary.to_pylist(), bundles):
+            sums[name] = sums.get(name, 0) + bundle.astype(np.int64)
+        if len(sums) >= LANGUAGES_AT_ONCE:
+            yield as_batch(sums)
+            sums = {}
+    if sums:
+        yield as_batch(sums)
+
+
 def fit_languages(examples: DataFrame, dimensions: int = 2048, seed: int = 0) -> LanguageModel:
-    """Bundle a prototype per language from all rows of `(text, lang)`.
+    """Bundle a prototype per language from all rows of `(text, lang)`, for any number of languages.
 
     Rows without a language or without a letter teach nothing, and repeated rows each count.
     """
-    examples = examples.select(F.col("lang").cast("string"), whole_text()).dropna(subset="lang")
-    named = examples.select("lang").distinct().orderBy("lang").limit(MAX_LANGUAGES + 1)
-    languages = [row.lang for row in named.collect()]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has over {MAX_LANGUAGES} values, so it cannot be a column of languages")
-
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        profiler, sums = Profiler(dimensions, seed), np.zeros((len(languages), dimensions), np.int64)
-        for chunk in chunks(batches):
-            targets, present = pd.factorize(pc.index_in(chunk["lang"], pa.array(languages)).to_numpy())
-            sums[present] += profiler.bundle(chunk["text"], targets).astype(np.int64)
-        seen = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch({"row": seen, "values": as_lists(sums[seen])})
-
-    parts = examples.mapInArrow(partial_sums, "row bigint, values array<bigint>")
-    prototypes = summed_matrix(parts, (len(languages), dimensions))
-    learned = np.flatnonzero(prototypes.any(axis=1))
-    return LanguageModel([languages[at] for at in learned], prototypes[learned], seed)
+    name = F.make_valid_utf8(F.col("lang").cast("string")).alias("lang")
+    examples = in_small_batches(examples).dropna(subset="lang").select(name, whole_text())
+    prototype = F.sort_array(F.collect_list(F.struct("dimension", "value")))["value"]
+    prototypes = (
+        examples.mapInArrow(partial(_partial_sums, dimensions, seed), "lang string, sums array<bigint>")
+        .select("lang", F.posexplode("sums").alias("dimension", "value"))
+        .groupBy("lang", "dimension")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("lang")
+        .agg(prototype.alias("prototype"))
+        .where(F.exists("prototype", lambda value: value != 0))
+    )
+    return LanguageModel(materialize(prototypes, "prototypes"), seed)
+
+
+def _blocks(prototypes: DataFrame) -> Iterator[_Block]:
+    """The prototypes in code point order, each block fetched when it is due."""
+    rest = prototypes
+    while len(found := rest.orderBy("lang").limit(LANGUAGES_AT_ONCE + 1).toArrow()):
+        names, vectors = (column.combine_chunks() for column in found[:LANGUAGES_AT_ONCE].columns)
+        is_last = len(found) <= LANGUAGES_AT_ONCE
+        yield _Block(names, _directions(as_matrix(vectors)), is_last)
+        if is_last:
+            return
+        rest = prototypes.where(F.col("lang") > names[-1].as_py())
+
+
+def _keep_nearest(
+    block: _Block, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Let a block improve on each text's best so far. Texts are passed on only for a later block."""
+    profiler = Profiler(block.directions.shape[1], seed)
+    for chunk in chunks(batches):
+        profiles = profiler.bundle(chunk["text"], np.arange(len(chunk)))
+        cosines = (_directions(profiles) @ block.directions.T).round(12)
+        names, best = block.languages.take(cosines.argmax(axis=1)), cosines.max(axis=1)
+        is_nearer = profiles.any(axis=1) & (best > chunk["cosine"].to_numpy())
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "text": pa.nulls(len(chunk), pa.string()) if block.is_last else chunk["text"],
+                "lang_pred": pc.if_else(is_nearer, names, chunk["lang_pred"]),
+                "cosine": pc.if_else(is_nearer, best, chunk["cosine"]),
+            }
+        )
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -134,20 +187,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     model that learned nothing. A null id is passed on, a repeated row is answered again, other
     columns are ignored, and an empty table gives no rows.
     """
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        profiler = Profiler(model.prototypes.shape[1], model.seed)
-        prototypes, names = _directions(model.prototypes), pa.array([UNDETERMINED, *model.languages])
-        for chunk in chunks(batches):
-            profiles = profiler.bundle(chunk["text"], np.arange(len(chunk)))
-            undetermined = np.where(profiles.any(axis=1), -2.0, 0.0)
-            cosines = np.column_stack([undetermined, _directions(profiles) @ prototypes.T]).round(12)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "lang_pred": names.take(cosines.argmax(axis=1)),
-                    "score": cosines.max(axis=1).clip(0, 1),
-                }
-            )
-
-    return id_and_text(documents).mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
+    rows = id_and_text(documents).withColumns({"lang_pred": F.lit(UNDETERMINED), "cosine": F.lit(-2.0)})
+    schema = "doc_id bigint, text string, lang_pred string, cosine double"
+    for block in _blocks(model.prototypes):
+        rows = rows.mapInArrow(partial(_keep_nearest, block, model.seed), schema)
+        rows = rows if block.is_last else materialize(rows, "nearest")
+    score = F.least(F.greatest("cosine", F.lit(0.0)), F.lit(1.0))
+    return rows.select("doc_id", "lang_pred", score.alias("score"))

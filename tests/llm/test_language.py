@@ -4,6 +4,7 @@ import pytest
 
 from keytally.llm import language
 from keytally.llm.language import Profiler, fit_languages, identify_languages
+from tests.helpers import assert_rows
 from tests.llm.samples import ODD_ROWS, documents, prose
 
 EXAMPLES = "text string, lang string"
@@ -44,9 +45,10 @@ def test_a_profile_bundles_the_bound_trigrams(monkeypatch):
 
 def test_a_prototype_is_the_sum_of_all_profiles_of_its_language(model):
     texts, names = zip(*examples(range(10), 50))
-    assert model.languages == list(SYLLABLES)
-    targets = np.array([model.languages.index(name) for name in names])
-    assert (model.prototypes == Profiler(2048, 0).bundle(pa.array(texts), targets)).all()
+    languages, prototypes = zip(*sorted(model.prototypes.collect()))
+    assert languages == tuple(SYLLABLES)
+    targets = np.array([languages.index(name) for name in names])
+    assert (np.array(prototypes) == Profiler(2048, 0).bundle(pa.array(texts), targets)).all()
 
 
 def test_unseen_texts_get_their_language(spark, model):
@@ -56,6 +58,18 @@ def test_unseen_texts_get_their_language(spark, model):
     assert [row.lang_pred for row in found] == [name for _, name in unseen]
 
 
+@pytest.mark.parametrize("at_once", [2, 5])
+def test_languages_in_several_blocks_give_the_same_answers(spark, model, monkeypatch, at_once):
+    rows = [(no, text, None) for no, (text, _) in enumerate(examples(range(100, 105), 8))]
+    table = documents(spark, rows + ODD_ROWS)
+    expected = identify_languages(table, model).collect()
+    monkeypatch.setattr(language, "LANGUAGES_AT_ONCE", at_once)
+    taught = examples(range(10), 50)
+    tied_with_first = [(text, "zz") for text, name in taught if name == "aa"]
+    in_blocks = fit_languages(documents(spark, taught + tied_with_first, EXAMPLES).coalesce(1))
+    assert_rows(identify_languages(table, in_blocks), expected)
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     rows = [*ODD_ROWS, (1, "12 + 3 😀", None), (2, "x", None)]
     found = identify_languages(documents(spark, rows), model).collect()
