@@ -86,6 +86,14 @@ def write_note(spark: SparkSession, path: str, text: str = "") -> None:
         raise OSError(f"could not create {path}")
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new path on the same store. A path that exists is refused."""
+    require_absent(spark, destination)
+    store, location = _locate(spark, destination)
+    if not (store.mkdirs(location.getParent()) and store.rename(_locate(spark, source)[1], location)):
+        raise OSError(f"could not move {source} to {destination}")
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     store, location = _locate(spark, path)

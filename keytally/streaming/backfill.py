@@ -1,52 +1,61 @@
 """Running a streaming job over the history in a stored table, with every row unchanged."""
 
 import math
-from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytally.sources import storage
 from keytally.sources.scratch import scratch_path
-from keytally.sources.storage import input_size
 from keytally.streaming.base import StreamJob, watch_folder
 
-# Each state partition writes files in every batch, so a small table gets fewer than one per core.
-PARTITION_BYTES = 2 * 1024 * 1024
+# A batch takes about this much of the stored table at most.
+BATCH_BYTES = 64 << 30
 
+# Each state partition writes files in every batch, so a small table gets only a few of them.
+PARTITION_BYTES = 2 << 20
 
-def _periods(table: DataFrame, timestamp: str, n: int) -> Iterator[DataFrame]:
-    """The table cut into at most `n` consecutive periods of about equal size."""
-    instant = F.unix_micros(timestamp)
+
+def _write_periods(table: DataFrame, timestamp: str, n: int) -> list[str]:
+    """Write at most `n` periods of about equal size in one pass. Gives their folders, oldest first."""
+    spark, instant = table.sparkSession, F.unix_micros(timestamp)
     (cuts,) = table.agg(F.percentile_approx(instant, [at / n for at in range(n)])).first()
-    for start, end in pairwise([None, *sorted(set(cuts or []))[1:], None]):
-        period = table if start is None else table.where(instant >= start)
-        yield period if end is None else period.where(instant < end)
+    starts = F.lit(sorted(set(cuts or []))[1:]).cast("array<bigint>")
+    period = F.format_string("%09d", F.size(F.filter(starts, lambda start: start <= instant)))
+    folder = scratch_path(spark, "periods")
+    table.withColumn("_period", period).write.partitionBy("_period").parquet(folder)
+    entries = storage.list_folder(spark, folder)
+    return [f"{folder}/{name}" for name, is_folder in entries.items() if is_folder]
 
 
 def backfill(
-    job: StreamJob, path: str, schema: str, batches: int = 3, in_order_of: str | None = None
+    job: StreamJob, path: str, schema: str, min_batches: int = 3, in_order_of: str | None = None
 ) -> DataFrame:
-    """Stream a Parquet table through a new job in about `batches` batches, and return its result.
+    """Stream a Parquet table through a new job, and return its result.
+
+    There is a batch for every `BATCH_BYTES`, and about `min_batches` for a smaller table. The state
+    is split by the table's size, into at most the session's number of shuffle partitions.
 
     A table of many files is streamed where it lies; one of too few is first split up in scratch space.
     With `in_order_of`, a timestamp column, it is delivered one period at a time, since the order in
-    which a stream picks up files cannot be set on every store.
+    which a stream picks up files cannot be set on every store. Rows without a time come first.
     """
     spark = job.spark
     reader = spark.read.schema(schema)
     table, inbox = reader.parquet(path), scratch_path(spark, "inbox")
-    size = input_size(table)
-    partitions = min(size.bytes // PARTITION_BYTES + 2, spark.sparkContext.defaultParallelism)
+    size = storage.input_size(table)
+    batches = max(math.ceil(size.bytes / BATCH_BYTES), min_batches)
+    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(size.bytes // PARTITION_BYTES + 2, most_partitions)
     if in_order_of is not None:
-        for period in _periods(table, in_order_of, batches):
-            period.write.mode("append").parquet(inbox)
-            job.catch_up(watch_folder(spark, inbox, schema, files_per_batch=None), partitions)
+        for number, period in enumerate(_write_periods(table, in_order_of, batches)):
+            storage.move(spark, period, f"{inbox}/{number}")
+            job.catch_up(watch_folder(spark, f"{inbox}/*", schema, files_per_batch=None), partitions)
         return job.result()
 
     enough_files = 2 * batches
     if size.files < enough_files:
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / enough_files)).parquet(inbox)
         path = inbox
-    files_per_batch = max(math.ceil(input_size(reader.parquet(path)).files / batches), 1)
+    files_per_batch = max(math.ceil(storage.input_size(reader.parquet(path)).files / batches), 1)
     return job.catch_up(watch_folder(spark, path, schema, files_per_batch), partitions)

@@ -242,3 +242,14 @@ def test_a_backfill_delivers_every_row_in_several_batches(spark, tmp_path, n_fil
     if in_order_of:
         times = [time for batch in batches for time in sorted(row.received_at for row in batch)]
         assert times == sorted(times)
+
+
+@pytest.mark.parametrize("in_order_of", [None, "received_at"])
+def test_a_larger_table_is_backfilled_in_more_batches(spark, tmp_path, monkeypatch, in_order_of):
+    folder = tmp_path / "table"
+    file = write_parquet(folder / "0.parquet", awkward.page_uploads(random.Random(4)), UPLOADS)
+    monkeypatch.setattr("keytally.streaming.backfill.BATCH_BYTES", os.path.getsize(file) // 5 + 1)
+    batches = backfill(BatchRecorder(spark, f"{tmp_path}/out"), str(folder), UPLOADS, 1, in_order_of)
+
+    assert len(batches) == 5
+    assert_rows(spark.read.parquet(str(folder)), [row for batch in batches for row in batch])
