@@ -29,12 +29,13 @@ ALL_STAGES = ("counts", "winners", "profiles", "dominant", "ranking")
 # Spark holds an entry for each file that it is reading, so a larger tree is landed in parts.
 FILES_PER_PART = 500_000
 
+# Keywords hold no white space, so only the stages that name documents can have records to set aside.
 _WRITERS = {
     "counts": exports.write_counts,
-    "winners": exports.write_winners,
+    "winners": partial(exports.write_winners, strict=True),
     "profiles": exports.write_profiles,
-    "dominant": exports.write_dominant,
-    "ranking": exports.write_ranking,
+    "dominant": partial(exports.write_dominant, strict=True),
+    "ranking": partial(exports.write_ranking, strict=True),
 }
 
 
@@ -131,8 +132,8 @@ def multi_list_reports(corpus: DataFrame, keyword_lists: DataFrame, output: str)
     both = write_table(reports.both_reports(profiles, by), f"{output}/report_table")
     writes = [
         partial(write_table, checked.where(F.col("reason").isNotNull()), f"{output}/refused"),
-        partial(exports.write_dominant, reports.dominant_part(both), f"{output}/dominant", by),
-        partial(exports.write_ranking, reports.ranking_part(both), f"{output}/ranking", by),
+        partial(_WRITERS["dominant"], reports.dominant_part(both), f"{output}/dominant", by),
+        partial(_WRITERS["ranking"], reports.ranking_part(both), f"{output}/ranking", by),
     ]
     run_together(spark, writes)
     storage.mark_success(spark, output)

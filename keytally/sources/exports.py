@@ -46,18 +46,32 @@ def write_tsv(
     value: Column | str,
     by: Sequence[str] = (),
     sorted_by: Column | str | None = None,
+    strict: bool = False,
 ) -> None:
-    """Write one record per row to a folder that must not exist yet. Null is written as nothing."""
+    """Write one record per row to a folder that must not exist yet. Null is written as nothing.
+
+    Looking for records to set aside computes the rows a second time. Where none can occur, `strict`
+    saves that: such a record then fails the write.
+    """
     spark = rows.sparkSession
     storage.require_absent(spark, path)
     fits = fits_one_field(F.concat(_field(key), _field(value)))
-    fitting = rows.where(fits) if sorted_by is None else sort_by_key(rows.where(fits), sorted_by, by)
-    lines = fitting.select(*by, F.concat_ws("\t", _field(key), _field(value)).alias("line"))
-    unfit = rows.where(~fits).select(*by, _field(key).alias("key"), _column(value).alias("value"))
-    write_lines = partial(lines.write.options(**storage.UNMARKED).partitionBy(*by).text, path)
-    _, all_fit = run_together(spark, [write_lines, unfit.isEmpty])
-    if not all_fit:
-        unfit.write.parquet(f"{path}/{SET_ASIDE}")
+    line = F.when(fits, F.concat_ws("\t", _field(key), _field(value))).otherwise(
+        F.raise_error("a record has a tab or a line end in a field")
+    )
+
+    def write_lines(records: DataFrame) -> None:
+        ordered = records if sorted_by is None else sort_by_key(records, sorted_by, by)
+        lines = ordered.select(*by, line.alias("line"))
+        lines.write.options(**storage.UNMARKED).partitionBy(*by).text(path)
+
+    if strict:
+        write_lines(rows)
+    else:
+        unfit = rows.where(~fits).select(*by, _field(key).alias("key"), _column(value).alias("value"))
+        _, all_fit = run_together(spark, [partial(write_lines, rows.where(fits)), unfit.isEmpty])
+        if not all_fit:
+            unfit.write.parquet(f"{path}/{SET_ASIDE}")
     storage.mark_success(spark, path)
 
 
@@ -71,10 +85,10 @@ def write_counts(counts: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     write_tsv(pack_counts(counts, by), path, "packed_key", "n", by, sorted_by="packed_key")
 
 
-def write_winners(winners: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+def write_winners(winners: DataFrame, path: str, by: Sequence[str] = (), strict: bool = False) -> None:
     """Write `(doc, keyword, n)` winners. The lines do not name the document but follow its order."""
     entry = entry_text("keyword", "n")
-    write_tsv(winners, path, entry, entry, by, sorted_by="doc")
+    write_tsv(winners, path, entry, entry, by, sorted_by="doc", strict=strict)
 
 
 def write_profiles(profiles: DataFrame, path: str, by: Sequence[str] = ()) -> None:
@@ -83,15 +97,15 @@ def write_profiles(profiles: DataFrame, path: str, by: Sequence[str] = ()) -> No
     write_tsv(profiles, path, "doc", listing, by, sorted_by="doc")
 
 
-def write_dominant(report: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+def write_dominant(report: DataFrame, path: str, by: Sequence[str] = (), strict: bool = False) -> None:
     """Write `(keyword, n_docs)` rows, sorted by keyword."""
-    write_tsv(report, path, "keyword", "n_docs", by, sorted_by="keyword")
+    write_tsv(report, path, "keyword", "n_docs", by, sorted_by="keyword", strict=strict)
 
 
-def write_ranking(report: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+def write_ranking(report: DataFrame, path: str, by: Sequence[str] = (), strict: bool = False) -> None:
     """Write `(signature, n_docs)` rows, sorted by the signature with its closing comma."""
     key = F.concat("signature", F.lit(","))
-    write_tsv(report, path, key, "n_docs", by, sorted_by=key)
+    write_tsv(report, path, key, "n_docs", by, sorted_by=key, strict=strict)
 
 
 def _key_and_value() -> list[Column]:

@@ -236,3 +236,10 @@ def test_upserts_time_travel_and_compaction(spark, tmp_path):
     assert len(table.superseded()) == 8
     needed = table.read(3).inputFiles() + table.read(4).inputFiles()
     assert not any(old in file for old in table.superseded() for file in needed)
+
+
+def test_a_strict_export_fails_on_a_record_that_no_line_can_carry(spark, tmp_path):
+    report = spark.createDataFrame([("a", 1), ("b\tc", 2)], "keyword string, n_docs bigint")
+    with pytest.raises(Exception, match="a tab or a line end"):
+        exports.write_dominant(report, f"{tmp_path}/report", strict=True)
+    assert not (tmp_path / "report" / "_SUCCESS").exists()
