@@ -8,6 +8,7 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -32,13 +33,15 @@ class Unwrapped(NamedTuple):
     origin: Origin
 
 
-# Percent, backslash and HTML escapes; full-width forms of ASCII; characters of no width.
+# Percent escapes, and a form's plus for a space beside an escaped colon or equals sign; backslash and
+# HTML escapes; full-width forms of ASCII; characters of no width.
 _ESCAPE = re.compile(
-    r"%u[0-9a-fA-F]{4}|%[0-9a-fA-F]{2}"
-    r"|\\(?:u[0-9a-fA-F]{4}|u\{[0-9a-fA-F]{1,6}\}|U[0-9a-fA-F]{8}|x[0-9a-fA-F]{2}|[\\/\"'])"
+    r"%u[0-9a-fA-F]{4}|%[0-9a-fA-F]{2}|\+(?=\+{0,15}%3[ADad])|\+(?<=%3[ADad]\+)\+*"
+    r"|\\(?:u[0-9a-fA-F]{4}|u\{[0-9a-fA-F]{1,6}\}|U[0-9a-fA-F]{8}|x[0-9a-fA-F]{2}|[\\/\"'nr])"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|amp|apos|colon|equals|lowbar|plus|quot|sol);"
     "|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff]"
 )
+_LINE_ENDS = {"n": "\n", "r": "\r"}
 _ESCAPE_START = re.compile("[%\\\\&\uff01-\uff5e\u200b-\u200d\u2060\ufeff]")
 _UTF_16 = re.compile(r"\x00(?:[\t-~]\x00){10,}+[\t-~]?")
 
@@ -46,10 +49,10 @@ _UTF_16 = re.compile(r"\x00(?:[\t-~]\x00){10,}+[\t-~]?")
 _BASE64 = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}", re.ASCII)
 _TO_STANDARD = str.maketrans("-_", "+/", "\r\n=")
 
-# The first bytes of gzip, zlib, bzip2, xz and Zstandard streams.
+# The first bytes of gzip, zlib, bzip2, xz and Zstandard streams; the header of a deflated zip entry.
 _COMPRESSED = re.compile(
     "(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])"
-    "|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\\(\xb5/\xfd)"
+    "|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\\(\xb5/\xfd)|(?P<zip>PK\x03\x04(?s:.{4}\x08\x00.{20}))"
 )
 
 # Input is fed in steps so small that even a bomb yields only some tens of megabytes from one.
@@ -59,10 +62,12 @@ _INFLATE_STEP = 32
 def _unescape(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)
+    if escape[0] == "+":
+        return " "
     if len(escape) == 1:
         return chr(ord(escape) - 0xFEE0) if escape >= "\uff01" else ""
     if len(escape) == 2:
-        return escape[1]
+        return _LINE_ENDS.get(escape[1], escape[1])
     return chr(min(int(escape[1:].strip("uUx{}"), 16), 0x10FFFF))
 
 
@@ -124,6 +129,8 @@ def _base64_runs(text: str) -> Iterator[Unwrapped]:
 def _decompressor(name: str):
     if name in ("gzip", "zlib"):
         return zlib.decompressobj(32 + zlib.MAX_WBITS)
+    if name == "zip":
+        return zlib.decompressobj(-zlib.MAX_WBITS)
     if name == "zstd":
         return zstandard.ZstdDecompressor().decompressobj()
     return bz2.BZ2Decompressor() if name == "bzip2" else lzma.LZMADecompressor(memlimit=1 << 27)
@@ -132,6 +139,9 @@ def _decompressor(name: str):
 def _inflated(text: str, header: re.Match, limit: int) -> Unwrapped:
     """As much of a stream as is intact. All of its content comes from all of the stream."""
     decompressor, content, end = _decompressor(header.lastgroup), bytearray(), header.start()
+    if header.lastgroup == "zip":
+        name_size, extra_size = struct.unpack("<HH", header[0][-4:].encode("latin-1", "replace"))
+        end = header.end() + name_size + extra_size
     while end < len(text) and len(content) <= limit and not decompressor.eof:
         step = text[end : end + _INFLATE_STEP].encode("latin-1", "replace")
         try:

@@ -1,9 +1,12 @@
 import base64
 import bz2
 import gzip
+import io
+import json
 import lzma
+import zipfile
 import zlib
-from urllib.parse import quote
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -112,3 +115,26 @@ def test_documents_are_scanned_and_redacted_whole(spark):
     assert_rows(found, spans + [(doc_id, []) for doc_id, *_ in ODD_ROWS])
     redacted = [(1, "😀 [REDACTED], [REDACTED].", "a"), (2, f"{filler}[REDACTED] y", "a")]
     assert_rows(own_columns(redact_secrets(table)), redacted + ODD_ROWS)
+
+
+def zipped(text: str) -> str:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as files:
+        files.writestr("readme.txt", "nothing to see " * 9)
+        files.writestr("settings.env", text)
+    return base64.b64encode(archive.getvalue()).decode()
+
+
+def mailed_in_json(text: str) -> str:
+    content = f"{list(range(99))} {text}".encode()
+    return json.dumps({"attachment": base64.encodebytes(gzip.compress(content, mtime=0)).decode()})
+
+
+@pytest.mark.parametrize("wrap", [quote_plus, zipped, mailed_in_json])
+def test_secrets_in_forms_archives_and_attachments(wrap):
+    # The password is made up for the test.
+    hidden = wrap('password = "made-up-1"')
+    spans = secret_spans(f"before {hidden} after")
+    assert spans and all(span.kind == "assign" and span.via for span in spans)
+    assert all(7 <= span.start < span.end <= 7 + len(hidden) for span in spans)
+    assert not secret_spans(wrap('greeting = "good-morning"'))
