@@ -34,6 +34,9 @@ _PROSE_TAGS = HEADINGS | frozenset(
     "ul".split()
 )
 
+# Elements that belong to the running text around them even if they hold nothing but a link.
+_LINK_HOLDERS = HEADINGS | frozenset("blockquote caption figcaption p pre td th".split())
+
 # The markup's hints multiply a score: a path lies in a landmark, or in one region with the title.
 _LANDMARK_WEIGHT = 10
 _TITLE_WEIGHT = 4
@@ -66,7 +69,10 @@ def _step(element: Element, n_children: int) -> tuple:
 
 
 def _trace(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path], list[_Path]]:
-    """All paths, parents first, and the path of each block. Blocks of links end in an `a` step."""
+    """All paths, parents first, and the path of each block.
+
+    Blocks of links end in an `a` step, except for titles and the odd link in a list of plain items.
+    """
     root = _Path("body", None)
     root.container = root
     paths = {(): root}
@@ -85,10 +91,15 @@ def _trace(elements: list[Element], blocks: list[Block]) -> tuple[list[_Path], l
         step = _step(element, n_children[element])
         path_of[element] = extended(path_of[element.parent], step, is_landmark(element))
 
+    plain_surplus = Counter()
+    for block in blocks:
+        plain_surplus[block.element.parent] += 1 if block.link_share <= 0.5 else -1
+
     sequence = []
     for block in blocks:
         path = path_of[block.element]
-        if block.link_share > 0.5 and path.tag != "h1":
+        in_plain_list = path.tag == "li" and plain_surplus[block.element.parent] > 0
+        if block.link_share > 0.5 and path.tag != "h1" and not in_plain_list:
             path = extended(path, ("a",), False)
         path.n_blocks += 1
         path.n_chars += len(block.text) * (1 - block.link_share)
@@ -122,7 +133,7 @@ def _smoothed_over_tree(paths: list[_Path], scores: dict[_Path, float]) -> dict[
     root = paths[0]
     for path in paths[1:]:
         if path.tag == "a":
-            borrows = path.container is not root and path.parent.tag in {"p", "td", *HEADINGS}
+            borrows = path.container is not root and path.parent.tag in _LINK_HOLDERS
         else:
             borrows = path.container is root or path.parent.container is not root or path.tag == "td"
         if borrows:

@@ -32,6 +32,16 @@ _IMPLIED_ENDS = {
     "tr": (("tr",), ("table",)),
 }
 
+# Words that class names and ids use for adverts.
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts sponsored".split()
+)
+
+# Class names that tell what an element has, is about or allows, not what it is.
+_DESCRIPTIVE = re.compile(
+    "(has|no|with|without|category|tag)-.*|comments-(open|closed|enabled|disabled)"
+)
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -106,6 +116,9 @@ class _Reader(HTMLParser):
         attributes = {name: value or "" for name, value in attrs}
         _, block, block_depth, hidden, linked = self._open[-1]
         hidden = hidden or tag in _NOT_PROSE or _is_hidden(attributes)
+        if not is_block and "class" in attributes:
+            hidden = hidden or not ADVERT_WORDS.isdisjoint(name_words(attributes["class"].split()))
+        linked = linked and tag not in ("article", "main")
         if is_block and not hidden:
             self.end_block()
             block, block_depth = Element(tag, attributes, block), len(self._open)
@@ -131,6 +144,12 @@ class _Reader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
 
+def name_words(names: list[str]) -> set[str]:
+    """The lower-case words of those class names or ids that tell what an element is."""
+    telling = " ".join(name for name in names if not _DESCRIPTIVE.fullmatch(name))
+    return {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])", telling)}
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return (
         "hidden" in attributes
@@ -148,7 +167,8 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     """The visible block elements and the non-empty runs of text, both in page order.
 
     Character references are decoded, and white space inside a run becomes single spaces. `br` and
-    `hr` end a run. Elements that are left open end where a browser would usually end them.
+    `hr` end a run, and adverts inside a run are cut out. Elements that are left open end where a
+    browser would usually end them, but no link reaches into an `article` or `main`.
     """
     reader = _Reader()
     reader.feed(re.sub(r"&#([0-9]{10,})", _shortened, html.removeprefix("\ufeff")))

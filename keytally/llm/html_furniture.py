@@ -4,7 +4,7 @@ import re
 from collections import Counter
 
 from keytally.execution import ship_with_plan
-from keytally.llm.html_blocks import HEADINGS, Block, Element
+from keytally.llm.html_blocks import ADVERT_WORDS, HEADINGS, Block, Element, name_words
 
 ship_with_plan(__name__)
 
@@ -14,17 +14,14 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
 _COMMENT_WORDS = frozenset("comment commentlist comments discussion replies reply respond".split())
-_LAYOUT_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs consent "
-    "cookie cookies copyright foot footer gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo recommended related share sharing side sidebar "
-    "signup social sponsor sponsored subscribe teaser toolbar topbar widget widgets".split()
+_LAYOUT_WORDS = ADVERT_WORDS | frozenset(
+    "aside banner breadcrumb breadcrumbs consent cookie cookies copyright foot footer gdpr login "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related share sharing side sidebar signup social sponsor subscribe teaser toolbar "
+    "topbar widget widgets".split()
 )
 _ARTICLE_WORDS = frozenset("article content entry post story".split())
 
-# Class names that tell what an element has or is about, not what it is.
-_DESCRIPTIVE = ("has-", "no-", "with-", "without-", "category-", "tag-")
-
 # A form with less text than this is a form, even if the page has little else.
 _LEAST_WRAPPED_CHARS = 200
 
@@ -34,20 +31,36 @@ def is_landmark(element: Element) -> bool:
     return not {"article", "main"}.isdisjoint([element.tag, element.attributes.get("role")])
 
 
-def _name_words(element: Element) -> set[str]:
-    """The words of an element's tag, classes and id. A heading's id only repeats its text."""
+def _chapters(blocks: list[Block]) -> set[Element]:
+    """Sections whose id repeats their heading, beside one such that cannot be taken for furniture."""
+    anchored = {}
+    for element, text, _ in blocks:
+        if element.tag in HEADINGS and element.parent.tag == "section":
+            words = name_words([element.parent.attributes.get("id", "")])
+            if words and words == name_words(text.split()):
+                anchored[element.parent] = words
+    texts = {
+        section.parent
+        for section, words in anchored.items()
+        if words.isdisjoint(_LAYOUT_WORDS) and words.isdisjoint(_COMMENT_WORDS | _ARTICLE_WORDS)
+    }
+    return {section for section in anchored if section.parent in texts}
+
+
+def _own_words(element: Element, chapters: set[Element]) -> set[str]:
+    """The words of an element's tag, classes and id, unless that id only repeats a heading."""
     names = [element.tag, *element.attributes.get("class", "").split()]
-    if element.tag not in HEADINGS:
+    if element.tag not in HEADINGS and element not in chapters:
         names.append(element.attributes.get("id", ""))
-    telling = " ".join(name for name in names if not name.startswith(_DESCRIPTIVE))
-    return {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])", telling)}
+    return name_words(names)
 
 
 def furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """Menus, page headers, footers, sidebars, notices, adverts, forms and comments, with all inside.
 
-    Sites also put such names, or a form, around the whole layout. So an element is spared if it
-    holds `main`, or holds most of the page's text together with a title or an article.
+    Sites also put such names, or a form, around the whole layout, or leave a menu unclosed. So an
+    element is spared if it holds `main`, or holds most of the page's text together with a title or
+    an article. One that is plainly declared needs both, and no other article before it.
     """
     chars = Counter()
     for block in blocks:
@@ -57,6 +70,7 @@ def furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
         chars[element.parent] += chars[element]
         holds[element.parent] |= holds[element]
 
+    chapters = _chapters(blocks)
     found, in_landmark, in_article = set(), set(), set()
     for element in elements[1:]:
         if element.parent in found:
@@ -66,7 +80,7 @@ def furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
             in_landmark.add(element)
         if element.parent in in_article or element.tag == "article":
             in_article.add(element)
-        words = _name_words(element)
+        words = _own_words(element, chapters)
         is_nested = element.tag == "article" and element.parent in in_article
         is_reply = is_nested and "h1" not in holds[element] and words & _ARTICLE_WORDS == {"article"}
         is_form = element.tag == "form"
@@ -77,10 +91,16 @@ def furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
             and holds[elements[0]] - {"h1"} <= holds[element]
             and element.tag != "header"
         )
-        if (
+        wraps_article = "main" in holds[element] or (
+            wraps_page and holds[element] == {"h1", "article"} and not in_article
+        )
+        is_declared = (
             element.tag in _FURNITURE_TAGS
             or element.attributes.get("role") in _FURNITURE_ROLES
             or words & _COMMENT_WORDS
+        )
+        if (
+            (is_declared and not wraps_article)
             or is_reply
             or ((is_form or is_page_header or words & _LAYOUT_WORDS) and not wraps_page)
         ):

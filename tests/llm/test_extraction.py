@@ -40,6 +40,13 @@ LAYOUTS = {
     "announced comments": f"<div>{ARTICLE}</div><div><div><h3>2 Comments</h3></div><p>{RANT}<p>{RANT}",
     "comments in the article's box": f"<article>{ARTICLE}<h2>Readers' comments (1)</h2><p>{RANT}",
     "unnamed thread": f"<main><div class=a>{ARTICLE}</div><div class=b>{POSTS}</div></main>",
+    "open for comments": f"<div class='post comments-open'>{ARTICLE}</div><footer>{NOTE}</footer>",
+    "unclosed menu": f"<nav>{LINKS}<article>{ARTICLE}</article><footer>{NOTE}</footer>",
+    "unclosed sidebar": f"<aside><p>{RANT}</p><main>{ARTICLE}</main>",
+    "unclosed link": f"<a href=/>Home<article>{ARTICLE}</article>",
+    "titled replies": f"<article>{ARTICLE}</article><div id=comments><article><h1>Re</h1><p>{RANT}",
+    "inline adverts": f"<article><h1>Title<span class=ad> Buy!</span></h1>{PARAGRAPHS}"
+    "<ins class=adsbygoogle>Buy, now.</ins></article>",
     "hidden": f"<script>let x = '</p><p>{NOTE}'</script><style>p {{}}</style><!-- <p>{NOTE} -->"
     f"<div>{ARTICLE}<p hidden>{NOTE}</p><div style='display: none'>{NOTE}</div><button>Go</button>",
 }
@@ -71,6 +78,24 @@ def test_parts_of_an_article_that_only_resemble_comments_stay(content):
     assert main_text(f"<article>{content}</article>").split() == re.sub("<.*?>", " ", content).split()
 
 
+def test_the_odd_link_in_a_list_or_a_quotation_stays():
+    extras = "<ul><li>one<li><a href=/>two</a><li>three</ul><blockquote><a href=/>four</a></blockquote>"
+    assert main_text(f"<article>{ARTICLE}{extras}</article>") == f"{TEXT}\none\ntwo\nthree\nfour"
+
+
+def test_chapters_stay_whatever_their_anchors_say():
+    def page(*headings: str) -> str:
+        sections = (
+            f"<section id={heading.lower().replace(' ', '-')}><h2>{heading}</h2><p>Text.</section>"
+            for heading in headings
+        )
+        return f"<article>{ARTICLE}{''.join(sections)}</article>"
+
+    headings = ["Dosage", "Side effects", "Related work", "Discussion"]
+    assert main_text(page(*headings, "Comments")) == TEXT + "".join(f"\n{h}\nText." for h in headings)
+    assert main_text(page("Newsletter", "Discussion")) == TEXT
+
+
 def test_the_threshold_decides_which_paths_are_content():
     page = f"<div class=a>{ARTICLE}</div><div class=b>{NOTE}</div>"
     assert main_text(page, threshold=0.01) == f"{TEXT}\n{NOTE}"
