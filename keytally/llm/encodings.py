@@ -9,6 +9,7 @@ import html
 import lzma
 import re
 import struct
+import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -33,16 +34,24 @@ class Unwrapped(NamedTuple):
     origin: Origin
 
 
-# Percent escapes, and a form's plus for a space beside an escaped colon or equals sign; backslash and
-# HTML escapes; full-width forms of ASCII; characters of no width.
+# Characters of no width, and stand-ins for ASCII: odd spaces, full-width and mathematical forms.
+_INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff"
+_LOOK_ALIKES = "\u2000-\u200a\u202f\u3000\uff01-\uff5e\U0001d400-\U0001d7ff"
+
+# Percent escapes, and a form's plus for a space beside an escaped colon or equals sign; surrogate
+# pairs, other backslash escapes and HTML escapes; the characters above, and their bytes in UTF-8. A
+# no-break space or a soft hyphen counts only amid ASCII, since binary layers are full of those two.
 _ESCAPE = re.compile(
     r"%u[0-9a-fA-F]{4}|%[0-9a-fA-F]{2}|\+(?=\+{0,15}%3[ADad])|\+(?<=%3[ADad]\+)\+*"
+    r"|\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}|\\[0-3][0-7]{2}"
     r"|\\(?:u[0-9a-fA-F]{4}|u\{[0-9a-fA-F]{1,6}\}|U[0-9a-fA-F]{8}|x[0-9a-fA-F]{2}|[\\/\"'nr])"
     r"|&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|amp|apos|colon|equals|lowbar|plus|quot|sol);"
-    "|[\uff01-\uff5e\u200b-\u200d\u2060\ufeff]"
+    f"|[{_INVISIBLE}{_LOOK_ALIKES}]"
+    r"|\xc2[\xa0\xad]|(?:\xe2[\x80\x81]|\xe3\x80|\xef[\xbb-\xbd]|\xf0\x9d[\x90-\x9f])[\x80-\xbf]"
+    r"|[\xa0\xad](?<=[ -~]{2}.)(?=[ -~])"
 )
 _LINE_ENDS = {"n": "\n", "r": "\r"}
-_ESCAPE_START = re.compile("[%\\\\&\uff01-\uff5e\u200b-\u200d\u2060\ufeff]")
+_ESCAPE_START = re.compile(rf"[%\\&\xa0\xad\xc2\xe2\xe3\xef\xf0{_INVISIBLE}{_LOOK_ALIKES}]")
 _UTF_16 = re.compile(r"\x00(?:[\t-~]\x00){10,}+[\t-~]?")
 
 # A run in either base64 alphabet. Long lines of it may go on in the next line, as in mail.
@@ -64,10 +73,15 @@ def _unescape(escape: str) -> str:
         return html.unescape(escape)
     if escape[0] == "+":
         return " "
-    if len(escape) == 1:
-        return chr(ord(escape) - 0xFEE0) if escape >= "\uff01" else ""
+    if not escape.isascii():
+        character = escape if len(escape) == 1 else escape.encode("latin-1").decode()
+        return "" if character in f"\xad{_INVISIBLE}" else unicodedata.normalize("NFKC", character)[0]
     if len(escape) == 2:
         return _LINE_ENDS.get(escape[1], escape[1])
+    if escape[0] == "\\" and escape[1].isdigit():
+        return chr(int(escape[1:], 8))
+    if escape.count("\\u") == 2:
+        return bytes.fromhex(escape.replace("\\u", "")).decode("utf-16-be")
     return chr(min(int(escape[1:].strip("uUx{}"), 16), 0x10FFFF))
 
 
@@ -153,6 +167,18 @@ def _inflated(text: str, header: re.Match, limit: int) -> Unwrapped:
     return Unwrapped(header.lastgroup, decoded, lambda *_: (header.start(), end))
 
 
+def _bare_deflate(text: str, limit: int) -> Iterator[Unwrapped]:
+    """A deflate stream has no header, so it counts only if it is the whole of a layer."""
+    decompressor = zlib.decompressobj(-zlib.MAX_WBITS)
+    try:
+        content = decompressor.decompress(text.encode("latin-1", "replace"), limit + 1)
+    except zlib.error:
+        return
+    if len(content) > limit or (decompressor.eof and not decompressor.unused_data):
+        decoded, size = content.decode("latin-1") if len(content) <= limit else None, len(text)
+        yield Unwrapped("deflate", decoded, lambda *_: (0, size))
+
+
 def unwrap(text: str, is_decoded: bool, limit: int) -> Iterator[Unwrapped]:
     """Whatever lies one encoding below a text, inflating no stream past `limit` bytes.
 
@@ -161,6 +187,8 @@ def unwrap(text: str, is_decoded: bool, limit: int) -> Iterator[Unwrapped]:
     yield from _escapes(text)
     yield from _wide_runs(text)
     yield from _base64_runs(text)
+    if is_decoded:
+        yield from _bare_deflate(text, limit)
     end = 0
     while is_decoded and (header := _COMPRESSED.search(text, end)):
         stream = _inflated(text, header, limit)

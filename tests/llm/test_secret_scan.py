@@ -29,6 +29,8 @@ WRAPPERS = {
     "url": lambda data: quote(data, safe="").encode(),
     "all url": lambda data: b"".join(b"%%%02X" % byte for byte in data),
     "unicode": lambda data: b"".join(b"\\u%04x" % byte for byte in data),
+    "octal": lambda data: b"".join(b"\\%03o" % byte for byte in data),
+    "deflate": lambda data: base64.b64encode(zlib.compress(data + b" " * 99, wbits=-15)),
     "html": lambda data: b"".join(b"&#%d;" % byte for byte in data),
     "base64": base64.b64encode,
     "url-safe base64": lambda data: base64.urlsafe_b64encode(data).rstrip(b"="),
@@ -81,6 +83,25 @@ def test_spans_map_back_to_exactly_the_encoded_secret(before, secret, after):
     assert [span[:3] for span in spans] == [("assign", len(before), len(before + secret))]
 
 
+@pytest.mark.parametrize(
+    "disguised",
+    ["ｔｏｋｅｎ＝made-up", "𝐭𝐨𝐤𝐞𝐧=made-up", "to\xadken=made-up", "token\xa0: made-up", "to\u200bken=made-up"],
+)
+@pytest.mark.parametrize(
+    "wrap",
+    [
+        str,
+        quote,
+        lambda text: json.dumps(text)[1:-1],
+        lambda text: base64.b64encode(text.encode()).decode(),
+    ],
+    ids=["plain", "url", "json", "base64"],
+)
+def test_look_alike_characters_are_folded_in_every_layer(disguised, wrap):
+    hidden = wrap(disguised).rstrip("=")
+    assert [span[:3] for span in secret_spans(f"é {hidden} end")] == [("assign", 2, 2 + len(hidden))]
+
+
 def test_harmless_and_damaged_encodings_are_clean():
     damaged = gzip.compress(b"nothing to see here " * 9)[:-12] + b"\xff" * 9
     texts = [
