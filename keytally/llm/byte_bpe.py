@@ -23,8 +23,8 @@ ship_with_plan(__name__)
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-# Every chunk pays for a look through the cache, so these are larger than usual.
-CHUNK_BYTES = 2 << 20
+# A task remembers this many pieces beside the tokens. Rarer ones cost less to merge again than to hold.
+MERGED_PIECES = 100_000
 
 # Pieces of up to this many bytes are merged side by side; longer ones each use a heap.
 SHORT_PIECE_BYTES = 64
@@ -129,8 +129,9 @@ class Ranks:
 def _encoded(ranks: Ranks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """`(doc_id, ids)`. A piece that is a token is that token, whatever merging would make of it."""
     pretokenizer = Pretokenizer()
-    cache = PieceCache(ranks.merge, fixed=(ranks.tokens, as_lists(ranks.ids[:, None])))
-    for chunk in chunks(batches, CHUNK_BYTES):
+    tokens = ranks.tokens, as_lists(ranks.ids[:, None])
+    cache = PieceCache(ranks.merge, fixed=tokens, max_pieces=len(ranks.ids) + MERGED_PIECES)
+    for chunk in chunks(batches):
         ids = cache.ids(*pretokenizer.split(chunk["text"]))
         yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": ids})
 

@@ -13,7 +13,7 @@ from keytally.sources import storage
 
 ship_with_plan(__name__)
 
-# A task remembers this many pieces, which takes some tens of megabytes, unless they are long.
+# By default a task remembers this many pieces, some tens of megabytes, or fewer if they are long.
 CACHED_PIECES = 1_000_000
 CACHED_BYTES = 64 * 1024 * 1024
 
@@ -38,8 +38,9 @@ class PieceCache:
         self,
         encode: Callable[[pa.BinaryArray], pa.ListArray],
         fixed: tuple[pa.BinaryArray, pa.ListArray] | None = None,
+        max_pieces: int | None = None,
     ):
-        self._encode = encode
+        self._encode, self._max_pieces = encode, max_pieces or CACHED_PIECES
         self._pieces, self._ids = fixed or (
             pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
         )
@@ -54,7 +55,8 @@ class PieceCache:
             self._pieces = coded.dictionary
         by_piece = self._ids.take(coded.indices[n_known:])
         while len(self._pieces) > self._n_fixed and (
-            len(self._pieces) > CACHED_PIECES or self._pieces.nbytes + self._ids.nbytes > CACHED_BYTES
+            len(self._pieces) > self._max_pieces
+            or self._pieces.nbytes + self._ids.nbytes > CACHED_BYTES
         ):
             n_kept = max(len(self._pieces) // 2, self._n_fixed)
             self._pieces, self._ids = self._pieces[:n_kept], self._ids[:n_kept]
