@@ -35,8 +35,16 @@ def _field(value: Column | str) -> Column:
 
 
 def sort_by_key(rows: DataFrame, key: Column | str, by: Sequence[str] = ()) -> DataFrame:
-    """Order rows by the UTF-8 bytes of a key. Written out, the order runs across all files."""
-    return rows.orderBy(*by, _field(key))
+    """Order rows by the UTF-8 bytes of a key. Written out, the order runs across all files.
+
+    With `by`, writing costs a folder per group, however few its bytes. Spark would merge partitions by
+    their bytes and leave one task to make every folder, so their number is fixed.
+    """
+    order = [*by, _field(key)]
+    if not by:
+        return rows.orderBy(*order)
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
 
 
 def write_tsv(

@@ -164,6 +164,15 @@ def test_a_run_with_suspects_gets_the_report_of_its_counts(spark, out):
     assert read_parquet(out / "quarantine") == [(2, "winners", "cut", "fields", 1)]
 
 
+def test_the_reports_of_many_runs_are_written_by_several_tasks(spark, out):
+    lines = [("counts", "a/k\t2"), ("counts", "b/j\t2"), ("winners", "k-2\tk-2")]
+    rows = [(run, *line) for run in range(30) for line in lines]
+    archive.trace_lost_documents(frame(spark, rows, SCHEMAS["saved_runs"]), str(out))
+    assert all(written_lines(out / f"dominant/run_id={run}") == ["j\t1", "k\t1"] for run in range(30))
+    tasks = [part.name.split("-")[1] for part in out.glob("dominant/run_id=*/part-*")]
+    assert max(map(tasks.count, tasks)) < len(tasks) / 2
+
+
 def test_a_stopped_run_is_not_resumed_under_another_direction_or_tie_rule(spark, pages, out):
     folder = ReportFolder(spark, str(out))
     rules = [{}, {"order": "asc"}, {"order": "asc", "ties": "collapse"}]
