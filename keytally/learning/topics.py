@@ -6,6 +6,8 @@ vectors, and a rotation turns them into topics (Damle, Minden and Ying, 2019). U
 that starts from a random guess, this cannot get stuck with two subjects merged into one.
 
 The vectors of all words live in a table. Only matrices of the size of the number of topics leave it.
+Documents are dealt into blocks. A word's vector travels once to each block that has the word, not once
+to each document, and the vectors of the documents never leave their block's task.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,15 +15,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytally.execution import ship_with_plan
 from keytally.functions.names import digest
+from keytally.functions.scalars import total
 from keytally.functions.text import prose_words
+from keytally.operators.blocks import chunks, count_blocks, gather
 from keytally.operators.counting import count_documents
-from keytally.operators.joins import lookup
-from keytally.operators.matrices import as_lists, as_matrix, summed_matrix
+from keytally.operators.joins import broadcast_if_small
+from keytally.operators.matrices import as_lists, as_matrix, owning_rows, summed_matrix
 from keytally.operators.ordering import top_per_group
 from keytally.sources.scratch import materialize
 
@@ -32,6 +37,10 @@ OVERSAMPLING = 3
 
 NO_TOPIC = 0
 
+# On average, the documents of a block have at most this much text, and are at most this many.
+BLOCK_BYTES = 256 * 1024 * 1024
+BLOCK_DOCUMENTS = 100_000
+
 
 def _mapped(words: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Store the words with each `vector` replaced, by a function of a matrix of them."""
@@ -43,18 +52,108 @@ def _mapped(words: DataFrame, function: Callable[[np.ndarray], np.ndarray]) -> D
     return materialize(words.withColumn("vector", apply("vector")), "words")
 
 
-def _vector_sum(width: int, divisor: Column) -> Column:
-    """An aggregate: the sum of each row's `vector` over its `scale`, all over `divisor`."""
-    sums = ", ".join(f"sum(vector[{at}] / scale)" for at in range(width))
-    return F.transform(F.expr(f"array({sums})"), lambda value: value / divisor).alias("vector")
+def _distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """The parts' values, sorted and once each."""
+    values = np.concatenate(parts)
+    values.sort()
+    return np.delete(values, np.flatnonzero(values[1:] == values[:-1]))
+
+
+def _numbered(values: pa.Array, known: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each value's place in a list of distinct values, and that list, with new values at its end."""
+    encoded = pa.concat_arrays([known.cast(values.type), values]).dictionary_encode()
+    return encoded.indices[len(known) :].to_numpy().astype(np.int64), encoded.dictionary
+
+
+def _word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk and document: its distinct `words`, joined by spaces."""
+    for chunk in chunks(batches, "words"):
+        docs, doc_names = _numbered(chunk["doc"], pa.array([]))
+        words, names = _numbered(chunk["words"].flatten(), pa.array([]))
+        cells = _distinct([docs[owning_rows(chunk["words"])] << 32 | words])
+        docs, words = gather(pa.array(cells >> 32), names.take(cells & 0xFFFFFFFF))
+        words = pc.binary_join(words, pa.scalar(" ", names.type))
+        yield pa.record_batch({"doc": doc_names.take(docs), "words": words})
+
+
+def _inverted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From all word lists of a block's documents, each word's list of documents."""
+    doc_names, names, parts = pa.array([b""]), pa.array([]), []
+    for chunk in chunks(batches, "words"):
+        docs, doc_names = _numbered(chunk["doc"], doc_names)
+        words, names = _numbered(chunk["words"].flatten(), names)
+        parts.append(words << 32 | docs[owning_rows(chunk["words"])])
+        if sum(map(len, parts)) > 2 * len(parts[0]):
+            parts = [_distinct(parts)]
+    if parts:
+        cells = _distinct(parts)
+        parts.clear()
+        offsets = cells.searchsorted(np.arange(len(names) + 1) << 32)
+        docs = pa.ListArray.from_arrays(offsets, cells.astype(np.int32))
+        sizes = np.full(len(names), len(doc_names), np.int32)
+        yield pa.record_batch({"word": names, "docs": docs, "block_size": sizes})
+
+
+def _postings(corpus: DataFrame, n_blocks: int) -> DataFrame:
+    """`(word, docs, block_size, block)`: per block, the numbers of the documents that have a word.
+
+    A block numbers its documents from 1 to below `block_size`. Rows without a `doc` are number 0.
+    """
+    return (
+        corpus.where(F.col("text").isNotNull())
+        .select(F.coalesce(digest("doc"), F.lit(b"")).alias("doc"), prose_words("text").alias("words"))
+        .mapInArrow(_word_lists, "doc binary, words string")
+        .repartitionById(n_blocks, F.pmod(F.hash("doc"), F.lit(n_blocks)))
+        .withColumn("words", F.split("words", " "))
+        .mapInArrow(_inverted, "word string, docs array<int>, block_size int")
+        .sortWithinPartitions("word")
+        .withColumn("block", F.spark_partition_id())
+    )
+
+
+def _with_vectors(postings: DataFrame, words: DataFrame, n_blocks: int) -> DataFrame:
+    """The postings with the `vector` of their word, each block in a task of its own."""
+    vectors = broadcast_if_small(words.select("word", "vector"))
+    return postings.join(vectors, "word").repartitionById(n_blocks, "block")
 
 
-def _one_pass(doc_words: DataFrame, words: DataFrame, width: int) -> DataFrame:
+def _document_sums(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, list]:
+    """Per document of a block, a column with the sum of its words' `vector / scale`, and their number.
+
+    Copies of the postings come back too, without the vectors, of which one batch is held at a time.
+    """
+    sums, n_words, postings = np.zeros((0, 0)), np.zeros(0), []
+    for batch in batches:
+        vectors = as_matrix(batch["vector"]).T / batch["scale"].to_numpy()
+        docs, lengths = batch["docs"].flatten().to_numpy(), batch["docs"].value_lengths().to_numpy()
+        size = batch["block_size"][0].as_py()
+        if not postings:
+            sums, n_words = np.zeros((len(vectors), size)), np.zeros(size)
+        for row, values in zip(sums, vectors):
+            row += np.bincount(docs, np.repeat(values, lengths), size)
+        n_words += np.bincount(docs, minlength=size)
+        postings.append(batch.select(["word", "docs", "scale"]).take(np.arange(len(batch))))
+    return sums, n_words, postings
+
+
+def _one_pass(blocks: DataFrame, width: int) -> DataFrame:
     """Documents average their words' vectors, and words add up their documents' averages."""
-    held = lookup(doc_words, words.select("word", "vector"), ["word"], spread="doc")
-    documents = materialize(held.groupBy("doc").agg(_vector_sum(width, F.count("*"))), "documents")
-    heard = lookup(doc_words, documents, ["doc"], spread="word")
-    return materialize(heard.groupBy("word").agg(_vector_sum(width, F.lit(1))), "words")
+
+    def block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        averages, n_words, postings = _document_sums(batches)
+        averages /= np.maximum(n_words, 1)
+        # Rows without a `doc` get a topic, but do not shape any.
+        averages[:, :1] = 0
+        for batch in postings:
+            docs, starts = batch["docs"].flatten().to_numpy(), batch["docs"].offsets.to_numpy()[:-1]
+            heard = np.array([np.add.reduceat(row.take(docs), starts) for row in averages])
+            vectors = as_lists((heard / batch["scale"].to_numpy()).T)
+            yield pa.record_batch({"word": batch["word"], "vector": vectors})
+
+    sums = ", ".join(f"sum(vector[{at}])" for at in range(width))
+    # A block has each word once, so there is nothing to add up before the shuffle.
+    parts = blocks.mapInArrow(block_sums, "word string, vector array<double>").repartition("word")
+    return materialize(parts.groupBy("word").agg(F.expr(f"array({sums})").alias("vector")), "words")
 
 
 def _whitening(words: DataFrame, width: int) -> np.ndarray:
@@ -100,12 +199,26 @@ def _topic_shares(words: DataFrame) -> DataFrame:
     return _mapped(words, shares)
 
 
-def _summary(doc_words: DataFrame, shares: DataFrame, n_topics: int, n_words: int) -> DataFrame:
-    held = lookup(doc_words, shares.select("word", "vector"), ["word"], spread="doc")
-    sums = held.withColumn("scale", F.lit(1)).groupBy("doc").agg(_vector_sum(n_topics, F.lit(1)))
-    dominant = F.array_position("vector", F.array_max("vector")) - 1
-    sizes = sums.groupBy(dominant.alias("topic")).count()
+def _topic_sizes(blocks: DataFrame) -> DataFrame:
+    """`(topic, count)`: in how many documents a topic has the largest sum of the words' shares."""
 
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, n_words, _ = _document_sums(batches)
+        if n_words.any():
+            dominant, counts = np.unique(sums.argmax(axis=0)[n_words > 0], return_counts=True)
+            yield pa.record_batch({"topic": dominant.astype(np.int32), "count": counts})
+
+    tallies = blocks.withColumn("scale", F.lit(1.0)).mapInArrow(tally, "topic int, count bigint")
+    return materialize(tallies.groupBy("topic").agg(F.sum("count").alias("count")), "sizes")
+
+
+def _without_topic(sizes: DataFrame, n_documents: int) -> DataFrame:
+    """The row for the documents that the `count` of no topic covers, if there are any."""
+    rows = sizes.agg(F.lit(NO_TOPIC).cast("long"), F.lit(""), n_documents - total("count"))
+    return rows.toDF("topic_no", "top_words", "n_docs").where(F.col("n_docs") > 0)
+
+
+def _summary(sizes: DataFrame, shares: DataFrame, n_words: int) -> DataFrame:
     # A leading word is both frequent within its topic and rare outside it.
     cells = shares.select("word", "spread", F.posexplode("vector").alias("topic", "share"))
     order = [(F.col("spread") * F.col("share") ** 2).desc(), "word"]
@@ -130,28 +243,32 @@ def discover_topics(
     counts once per document, which keeps one huge document from shaping every topic. Documents
     without such a word are counted under `NO_TOPIC`, so `n_docs` adds up to the whole corpus.
     """
-    n_documents, keyed = count_documents(corpus), corpus.withColumn("doc", digest("doc"))
-    doc_words = keyed.select("doc", F.explode(prose_words("text")).alias("word")).distinct()
-    doc_words = materialize(doc_words, "doc-words")
+    n_documents = count_documents(corpus)
+    n_blocks = max(count_blocks(corpus, BLOCK_BYTES), n_documents // BLOCK_DOCUMENTS + 1)
+    postings = materialize(_postings(corpus, n_blocks), "doc-words")
     telling = F.col("spread").between(2, max(max_doc_share * n_documents, 2))
-    spreads = doc_words.groupBy("word").agg(F.count("*").alias("spread")).where(telling)
+    spreads = postings.groupBy("word").agg(F.sum(F.size("docs")).alias("spread")).where(telling)
     spreads = materialize(spreads, "spreads")
 
-    # Adding the mean keeps a few rare words that go together from passing for a topic.
     (mean_spread,) = spreads.agg(F.avg("spread")).first()
-    scales = spreads.select("word", F.sqrt(F.col("spread") + (mean_spread or 0)).alias("scale"))
-    doc_words = materialize(lookup(doc_words, scales, ["word"], spread="doc"), "telling-words")
-    n_left = F.lit(n_documents - count_documents(doc_words)).cast("long")
-    rows = corpus.sparkSession.range(NO_TOPIC, NO_TOPIC + 1).select("id", F.lit(""), n_left)
-    rows = rows.where(n_left > 0).toDF("topic_no", "top_words", "n_docs")
     if mean_spread is None:
-        return rows
+        return _without_topic(corpus.sparkSession.range(0).toDF("count"), n_documents)
+    # Adding the mean keeps a few rare words that go together from passing for a topic.
+    scales = spreads.select("word", F.sqrt(F.col("spread") + mean_spread).alias("scale"))
+    postings = materialize(postings.join(broadcast_if_small(scales), "word"), "telling-words")
 
     width = OVERSAMPLING * n_topics
     noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda at: F.xxhash64("word", at) / 2.0**63)
     words = spreads.select("word", noise.alias("vector"))
+    # The first vectors follow from the words alone, so they need not travel.
+    blocks = postings.repartitionById(n_blocks, "block").withColumn("vector", noise)
     for passes_left in reversed(range(passes)):
-        words = _one_pass(doc_words, words, width)
+        words = _one_pass(blocks, width)
         whitening = _whitening(words, width)[:, : width if passes_left else n_topics]
         words, width = _mapped(words, partial(np.dot, b=whitening)), whitening.shape[1]
-    return rows.union(_summary(doc_words, _topic_shares(words).join(spreads, "word"), width, n_words))
+        if passes_left:
+            blocks = _with_vectors(postings, words, n_blocks)
+    shares = _topic_shares(words)
+    sizes = _topic_sizes(_with_vectors(postings, shares, n_blocks))
+    summary = _summary(sizes, shares.join(spreads, "word"), n_words)
+    return _without_topic(sizes, n_documents).union(summary)

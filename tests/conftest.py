@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from keytally.session import build_session
+from keytally.sources import scratch
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +53,28 @@ def many_partitions(configure):
             "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
         }
     )
+
+
+@pytest.fixture
+def shuffled_bytes(monkeypatch) -> list[int]:
+    """Fills with the uncompressed size of each shuffle that leads to a scratch table."""
+    sizes, write_table = [], scratch.write_table
+
+    def visit(node) -> None:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            visit(node.plan())
+        elif node.nodeName() == "Exchange":
+            sizes.append(node.metrics().apply("dataSize").value())
+        for at in range(node.children().size()):
+            visit(node.children().apply(at))
+
+    def measure_and_write(rows, path):
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
+        visit(execution.executedPlan())
+        return write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", measure_and_write)
+    return sizes
