@@ -3,21 +3,24 @@
 A word's vector is its positive pointwise mutual information with the words that stand near it (Levy
 and Goldberg, 2014). Every context counts: each is hashed, with a sign, to one of a fixed number of
 dimensions. That takes one pass over the corpus and no training, and always gives the same answer.
+
+Pairs are never rows. They travel in lists, first to the task of their context, which knows the
+context's total without a join, and then to the task of their word.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytally.execution import ship_with_plan
-from keytally.functions.scalars import let
 from keytally.functions.text import prose_terms
-from keytally.operators.joins import lookup
+from keytally.operators.blocks import chunks, count_blocks, gather
+from keytally.operators.joins import broadcast_if_small
 from keytally.operators.lexicon import lexicon_keywords
 from keytally.operators.matrices import owning_rows
 from keytally.operators.ordering import top_per_group
@@ -33,41 +36,100 @@ BLOCK_WORDS = 1024
 
 SIMILARITY_DECIMALS = 6
 
+# On average, a task adds up the pairs of at most this much text.
+BLOCK_BYTES = 8 * 1024 * 1024
+
+
+def _added_up(parts: Iterable[pa.Table]) -> list[pa.Array]:
+    """The parts' columns, the last one summed for each value of the others; none without rows."""
+    sums = None
+    for part in parts:
+        *keys, value = part.column_names
+        both = part if sums is None else pa.concat_tables([sums, part])
+        sums = both.group_by(keys, use_threads=False).aggregate([(value, "sum")])
+        sums = sums.select([*keys, f"{value}_sum"]).rename_columns(part.column_names)
+    return [column.combine_chunks() for column in sums.columns] if sums else []
+
+
+def _near_words(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per chunk and context: the `words` near it, joined by spaces, and how often each one is."""
+    for chunk in chunks(batches, "terms"):
+        terms, rows = chunk["terms"].flatten().dictionary_encode(), owning_rows(chunk["terms"])
+        names, numbers, pairs = terms.dictionary, terms.indices.to_numpy().astype(np.int64), []
+        for distance in range(1, window + 1):
+            together = rows[:-distance] == rows[distance:]
+            a, b = numbers[:-distance][together], numbers[distance:][together]
+            pairs += [a << 32 | b, b << 32 | a]
+        pairs = np.concatenate(pairs)
+        pairs, n = np.unique(pairs, return_counts=True)
+        contexts, words, n = gather(pa.array(pairs >> 32), names.take(pairs & 0xFFFFFFFF), pa.array(n))
+        words = pc.binary_join(words, pa.scalar(" ", names.type))
+        yield pa.record_batch({"context": names.take(contexts), "words": words, "n": n})
+
+
+def _counts_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up all that was seen near some contexts, and list it by word."""
+
+    def cells(chunk: pa.RecordBatch) -> pa.Table:
+        contexts = pa.table(chunk).select(["context", "slot"]).take(owning_rows(chunk["n"]))
+        words = pc.split_pattern(chunk["words"], " ").flatten()
+        return contexts.append_column("word", words).append_column("n", chunk["n"].flatten())
+
+    if summed := _added_up(map(cells, chunks(batches, "n"))):
+        contexts, slots, words, n = summed
+        numbers = contexts.dictionary_encode().indices.to_numpy()
+        n_context = pa.array(np.bincount(numbers, n.to_numpy()).astype(np.int64)[numbers])
+        slots = pc.if_else(pc.equal(words, contexts), None, slots)
+        yield pa.record_batch(gather(words, slots, n, n_context), ["word", "slot", "n", "n_context"])
+
+
+def context_counts(corpus: DataFrame, window: int, dimensions: int, n_blocks: int) -> DataFrame:
+    """How often two words stand at most `window` words apart in one row.
+
+    There is a row per `word` and block of contexts, with three lists that have an item per context:
+    the pair's count `n`, the context's total `n_context`, and its `slot`. That is twice its dimension,
+    plus 1 for a negative sign, or null for the word itself.
+    """
+    code = F.xxhash64("context")
+    slot = 2 * F.pmod(code, F.lit(dimensions)) + (code < 0).cast("long")
+    return (
+        corpus.where(F.col("text").isNotNull())
+        .select(prose_terms("text").alias("terms"))
+        .mapInArrow(partial(_near_words, window), "context string, words string, n array<bigint>")
+        .repartition(n_blocks, "context")
+        .withColumn("slot", slot.cast("int"))
+        .mapInArrow(
+            _counts_by_word, "word string, slot array<int>, n array<bigint>, n_context array<bigint>"
+        )
+    )
 
-def context_counts(corpus: DataFrame, window: int) -> DataFrame:
-    """`(word, context, n)`: how often two words stand at most `window` words apart in one row."""
 
-    def pairs(words: Column) -> Column:
-        def at_distance(distance: int) -> Column:
-            later = F.slice(words, distance + 1, F.size(words))
-            return F.arrays_zip(words, later).cast("array<struct<a: string, b: string>>")
+def _vectors(n_pairs: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vectors of some words, from all of their counts."""
 
-        return F.concat(*map(at_distance, range(1, window + 1)))
+    def weights(chunk: pa.RecordBatch) -> pa.Table:
+        rows, slots = owning_rows(chunk["n"]), chunk["slot"].flatten().fill_null(-1).to_numpy()
+        n, n_context = (chunk[name].flatten().to_numpy() for name in ("n", "n_context"))
+        expected = chunk["n_word"].to_numpy()[rows] * (n_context / n_pairs)
+        ratio = (n + SMOOTHING) / (expected + SMOOTHING)
+        weight = np.where(slots % 2, -1, 1) * np.log(ratio)
+        cells = pa.table({"word": chunk["word"].take(rows), "at": slots // 2, "weight": weight})
+        return cells.filter((slots >= 0) & (ratio > 1))
 
-    unordered = (
-        corpus.select(F.inline(let(prose_terms("text"), pairs)))
-        .where(F.col("b").isNotNull())
-        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.count("*").alias("n"))
-    )
-    return unordered.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "context"), "n")
+    if summed := _added_up(map(weights, chunks(batches, "n"))):
+        words, *cells = summed
+        vectors = gather(words, pa.StructArray.from_arrays(cells, ["at", "weight"]))
+        yield pa.record_batch(vectors, ["word", "vector"])
 
 
-def word_vectors(counts: DataFrame, dimensions: int, min_pairs: int) -> DataFrame:
+def word_vectors(counts: DataFrame, min_pairs: int, n_blocks: int) -> DataFrame:
     """`(word, vector)`: sparse `(at, weight)` vectors for the words with at least `min_pairs` pairs."""
-    totals = materialize(counts.groupBy("word").agg(F.sum("n").alias("n_word")), "word-totals")
-    share = F.col("n_word") / F.lit(totals.agg(F.sum("n_word")).first()[0])
-    contexts = totals.select(F.col("word").alias("context"), share.alias("share"))
-    cells = lookup(counts, totals.where(F.col("n_word") >= min_pairs), ["word"], spread="context")
-    ratio = (F.col("n") + SMOOTHING) / (F.col("n_word") * F.col("share") + SMOOTHING)
-    code = F.xxhash64("context")
-    return (
-        lookup(cells, contexts, ["context"], spread="word")
-        .where((F.col("word") != F.col("context")) & (ratio > 1))
-        .groupBy("word", F.pmod(code, F.lit(dimensions)).alias("at"))
-        .agg(F.sum(F.signum(code) * F.log(ratio)).alias("weight"))
-        .groupBy("word")
-        .agg(F.collect_list(F.struct("at", "weight")).alias("vector"))
+    n_word = F.sum(F.aggregate("n", F.lit(0).cast("long"), lambda so_far, n: so_far + n))
+    totals = materialize(counts.groupBy("word").agg(n_word.alias("n_word")), "word-totals")
+    (n_pairs,) = totals.agg(F.sum("n_word")).first()
+    placed = counts.join(broadcast_if_small(totals.where(F.col("n_word") >= min_pairs)), "word")
+    return placed.repartition(n_blocks, "word").mapInArrow(
+        partial(_vectors, n_pairs), "word string, vector array<struct<at: int, weight: double>>"
     )
 
 
@@ -117,8 +179,9 @@ def keyword_neighbours(
     `min_pairs` pairs are too rare to place, and serve only as contexts. Each block of keywords takes
     one scan of the vectors, which passes on only each task's leading candidates.
     """
-    counts = materialize(context_counts(corpus, window), "contexts")
-    vectors = materialize(word_vectors(counts, dimensions, min_pairs), "word-vectors")
+    n_tasks = count_blocks(corpus, BLOCK_BYTES)
+    counts = materialize(context_counts(corpus, window, dimensions, n_tasks), "contexts")
+    vectors = materialize(word_vectors(counts, min_pairs, n_tasks), "word-vectors")
     keywords = lexicon_keywords(lexicon).select(F.col("keyword").alias("word"))
     targets = materialize(vectors.join(keywords, "word", "left_semi"), "targets")
     n_blocks = targets.count() // BLOCK_WORDS + 1
