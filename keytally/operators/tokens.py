@@ -10,6 +10,13 @@ from keytally.functions.names import digest
 from keytally.functions.scalars import computed_once
 from keytally.keywords import validate_keywords
 
+# The stored bytes of a corpus that one task counts. As token counts they take some 50 times as much.
+PART_BYTES = 1_500_000
+
+# Documents with more lines than this are counted in pieces, the longest of them first.
+LONG_DOCUMENT_LINES = 10_000
+MAX_LONG_DOCUMENTS = 1_000
+
 
 def tokenize(corpus: DataFrame, keep: Sequence[str] = ("doc",)) -> DataFrame:
     """One `(doc, token)` row per token occurrence, in its original case."""
@@ -42,26 +49,56 @@ def keyword_tokens(corpus: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return filter_tokens(tokenize(lines), keywords)
 
 
-def vocabulary(corpus: DataFrame) -> DataFrame:
-    """Per lower-cased token: its occurrences `n`, its `n_docs` and its original `n_spellings`.
+def _long_documents(corpus: DataFrame) -> list[bytes]:
+    """The digests of the documents that are too long for one task. No text is read."""
+    sizes = corpus.where(F.col("doc").isNotNull()).groupBy("doc").count()
+    longest = sizes.where(F.col("count") > LONG_DOCUMENT_LINES).orderBy(F.desc("count"))
+    return [doc for (doc,) in longest.limit(MAX_LONG_DOCUMENTS).select(digest("doc")).collect()]
+
 
-    Documents and spellings are counted side by side in one shuffle, whose key spreads a frequent
-    token over its documents. Most tokens are in lower case already and need no row for their spelling.
+def _count_in_parts(corpus: DataFrame, n_parts: int) -> DataFrame:
+    """Deal the lines out by document, and count each token's documents and spellings in each part.
+
+    A document that is whole in its part only adds to `n_whole`. Long documents and spellings occur in
+    other parts too, so they keep their `value`. A token in lower case needs no row for its spelling.
     """
-    spellings = tokenize(corpus.withColumn("doc", digest("doc")))
+    long_docs = _long_documents(corpus)
+    piece = F.when(F.col("doc").isNull() | F.col("doc").isin(long_docs), F.spark_partition_id())
+    lines = corpus.withColumn("doc", digest("doc"))
+    dealt = lines.withColumn("part", F.pmod(F.hash("doc", piece), F.lit(n_parts)))
+    spellings = tokenize(dealt.repartitionById(n_parts, "part"), ["part", "doc"])
     as_is = F.col("spelling") == F.col("token")
     facets = F.array("doc", F.when(~as_is, F.col("spelling").cast("binary")))
-    is_doc = F.col("facet") == 0
+    whole = (F.col("facet") == 0) & ~F.col("value").isin(long_docs)
+    # Grouping by `part` as well keeps both sums inside the task.
     return (
         fold_case(spellings.withColumn("spelling", F.col("token")))
-        .select("token", as_is.alias("as_is"), F.posexplode(facets).alias("facet", "value"))
+        .select("part", "token", as_is.alias("as_is"), F.posexplode(facets).alias("facet", "value"))
         .where(F.col("value").isNotNull())
-        .groupBy("token", "facet", "value")
+        .groupBy("part", "token", "facet", "value")
         .agg(F.count("*").alias("n"), F.max("as_is").alias("as_is"))
+        .groupBy("part", "token", "facet", F.when(~whole, F.col("value")).alias("value"))
+        .agg(F.sum("n").alias("n"), F.count_if(whole).alias("n_whole"), F.max("as_is").alias("as_is"))
+    )
+
+
+def vocabulary(corpus: DataFrame, n_parts: int | None = None) -> DataFrame:
+    """Per lower-cased token: its occurrences `n`, its `n_docs` and its original `n_spellings`.
+
+    A task holds the pairs of token and document of one part, so take a part per `PART_BYTES`. The
+    default is the session's number of shuffle partitions. The call itself reads the documents' names.
+    """
+    n_parts = n_parts or int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_doc = F.col("facet") == 0
+    return (
+        _count_in_parts(corpus, n_parts)
+        .repartition("token")
+        .groupBy("token", "facet", "value")
+        .agg(F.sum("n").alias("n"), F.sum("n_whole").alias("n_whole"), F.max("as_is").alias("as_is"))
         .groupBy("token")
         .agg(
             F.sum(F.when(is_doc, F.col("n"))).alias("n"),
-            F.count_if(is_doc).alias("n_docs"),
+            (F.sum("n_whole") + F.count(F.when(is_doc, F.col("value")))).alias("n_docs"),
             (F.count_if(~is_doc) + F.max("as_is").cast("long")).alias("n_spellings"),
         )
     )

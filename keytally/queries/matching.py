@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from keytally.keywords import DEFAULT_KEYWORDS
 from keytally.operators import counting, lexicon, tokens
 from keytally.queries import sql
+from keytally.sources.storage import input_size
 from keytally.sources.tables import read_table
 
 TOKENIZE_SQL = f"SELECT doc, unnest({sql.tokens('text')}) AS token FROM page_lines"
@@ -23,7 +24,9 @@ FROM ({TOKENIZE_SQL}) AS tokens(doc, spelling) GROUP BY ALL"""
 
 def fold_case(spark: SparkSession, tables: str) -> DataFrame:
     """Give the lower-cased vocabulary, with frequencies and the spellings that fall together."""
-    return tokens.vocabulary(read_table(spark, tables, "page_lines"))
+    lines = read_table(spark, tables, "page_lines")
+    n_parts = input_size(lines).bytes // tokens.PART_BYTES + 1
+    return tokens.vocabulary(lines, max(n_parts, spark.sparkContext.defaultParallelism))
 
 
 FILTER_TOKENS_SQL = f"""{sql.PAGES}

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keytally.operators import components, history, joins, ordering, positions
+from keytally.operators import components, history, joins, ordering, positions, tokens
 from tests import brute_force
-from tests.helpers import LINES, assert_rows, frame
+from tests.helpers import CORPUS, LINES, assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -75,6 +75,27 @@ def test_proximity_looks_into_neighbouring_blocks(spark, lines, distance):
     assert_rows(positions.keyword_proximity(frame(spark, lines, LINES), KEYWORDS, distance), expected)
 
 
+@pytest.mark.parametrize(("n_parts", "max_long"), [(1, 50), (5, 0), (5, 1), (5, 50), (None, 2)])
+def test_the_vocabulary_adds_up_across_parts(spark, monkeypatch, n_parts, max_long):
+    monkeypatch.setattr(tokens, "LONG_DOCUMENT_LINES", 1)
+    monkeypatch.setattr(tokens, "MAX_LONG_DOCUMENTS", max_long)
+    rows = [("dump", "The the\tÉté")] * 30 + [(f"page {no}", "THE end") for no in range(12)] * 2
+    rows += [("", "the  End"), ("single", "été été"), ("blank", " "), ("blank", ""), ("blank", None)]
+    # A line without a document adds only its spellings that are not in lower case.
+    rows += [(None, "tHe end Stray lost")] * 40
+    random.Random(4).shuffle(rows)
+    expected = [("the", 85, 14, 4), ("été", 32, 2, 2), ("end", 25, 13, 2), ("stray", None, 0, 1)]
+    assert_rows(tokens.vocabulary(frame(spark, rows, CORPUS), n_parts), expected)
+    assert_rows(tokens.vocabulary(frame(spark, [], CORPUS), n_parts), [])
+
+
+def test_only_a_long_document_is_counted_in_several_parts(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "LONG_DOCUMENT_LINES", 20)
+    corpus = frame(spark, [("dump", "a"), ("dump", "a"), ("page", "b")] * 20, CORPUS)
+    n_parts = Counter(row.token for row in tokens._count_in_parts(corpus, 16).collect())
+    assert n_parts["a"] > 1 and n_parts["b"] == 1
+
+
 @pytest.fixture
 def skewed(spark):
     rng = random.Random(5)

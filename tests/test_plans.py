@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keytally import DEFAULT_KEYWORDS, dominant_report, keyword_counts, ranking_report
-from keytally.operators import counting, ranking
+from keytally.operators import counting, ranking, tokens
 from keytally.queries.catalog import all_queries
+from keytally.sources.storage import input_size
 from keytally.sources.tables import read_table
 
 
@@ -100,3 +101,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tables, plan_of, name):
 def test_lines_are_never_partitioned_by_document_alone(spark, tables, plan_of, name):
     plan = plan_of(all_queries()[name](spark, tables))
     assert all(re.search("block|line_no", keys) for keys in re.findall(r"hashpartitioning\(.*", plan))
+
+
+@pytest.mark.parametrize("n_parts", [10, 40])
+def test_the_vocabulary_is_counted_in_parts_that_follow_the_input_size(
+    spark, tables, lines, plan_of, monkeypatch, n_parts
+):
+    monkeypatch.setattr(tokens, "PART_BYTES", input_size(lines).bytes // n_parts + 1)
+    scan_stage = plan_of(all_queries()["fold_case"](spark, tables)).rpartition("Exchange ")[2]
+    assert "Aggregate" not in scan_stage and "Generate" not in scan_stage
+    assert f", {n_parts}), REPARTITION_BY_NUM" in scan_stage
