Bound what a counting task holds in fold_case

Symptom: The largest counting task of fold_case grew with the longest document, and the final sums grew with the vocabulary, so both would spill on a large corpus.
Evidence: A long document was cut only at input splits and added to parts that were already full, and the last shuffle had a fixed number of tasks. On 0.06 GB: 218 MB in the largest task, 191 MB shuffled, 0 MB spilled, 568 CPU seconds a GB.
Fix: Cut long documents into pieces of about 10,000 lines in parts of their own, add up the parts in tasks that follow their number, and derive the lower-case spelling from the counts instead of a flag on every row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1140 -> 675 s, shuffle 3.33 -> 1.90 GB, spill 2.67 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 81 -> 5 s, peak JVM execution memory of a task 919 -> 235 MB; at 6 GB of input CPU 4930 -> 2321 s, shuffle 19.22 -> 11.50 GB, spill 15.37 -> 0.00 GB, read 3.44 -> 3.48 GB, longest task 121 -> 8 s, peak JVM execution memory of a task 2080 -> 403 MB; with hot keys, at 1 GB of input CPU 1088 -> 581 s, shuffle 3.33 -> 1.90 GB, spill 2.67 -> 0.00 GB, read 0.57 -> 0.58 GB, longest task 77 -> 6 s, peak JVM execution memory of a task 919 -> 235 MB.

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from keytally.functions import text as T
 from keytally.functions.names import digest
-from keytally.functions.scalars import computed_once
+from keytally.functions.scalars import computed_once, total
 from keytally.keywords import validate_keywords
 
 # The stored bytes of a corpus that one task counts. As token counts they take some 50 times as much.
 PART_BYTES = 1_500_000
 
-# Documents with more lines than this are counted in pieces, the longest of them first.
+# One task adds up as many rows as this many parts give.
+PARTS_PER_MERGE = 8
+
+# Documents with more lines than this are counted in pieces of about this size, the longest first.
 LONG_DOCUMENT_LINES = 10_000
 MAX_LONG_DOCUMENTS = 1_000
 
@@ -49,11 +52,31 @@ def keyword_tokens(corpus: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return filter_tokens(tokenize(lines), keywords)
 
 
-def _long_documents(corpus: DataFrame) -> list[bytes]:
-    """The digests of the documents that are too long for one task. No text is read."""
+def _long_documents(corpus: DataFrame) -> dict[bytes, int]:
+    """By digest, the number of pieces for each document too long for one task. No text is read."""
     sizes = corpus.where(F.col("doc").isNotNull()).groupBy("doc").count()
     longest = sizes.where(F.col("count") > LONG_DOCUMENT_LINES).orderBy(F.desc("count"))
-    return [doc for (doc,) in longest.limit(MAX_LONG_DOCUMENTS).select(digest("doc")).collect()]
+    n_pieces = F.ceil(F.col("count") / LONG_DOCUMENT_LINES)
+    rows = longest.limit(MAX_LONG_DOCUMENTS).select(digest("doc"), n_pieces).collect()
+    return {bytes(doc): n for doc, n in rows}
+
+
+def _deal_lines(corpus: DataFrame, long_docs: dict[bytes, int], n_parts: int) -> DataFrame:
+    """Partition the lines by a new column `part`, with `doc` replaced by its digest.
+
+    Whole documents share `n_parts` parts. The pieces of long ones go to further parts of their own.
+    """
+    doc = F.col("doc")
+    # A line's position, unlike its text, also spreads the copies of one line.
+    spread = F.xxhash64(F.monotonically_increasing_id())
+    part = F.pmod(F.when(doc.isNull(), spread).otherwise(F.hash(doc)), n_parts)
+    n_further = min(sum(long_docs.values()), n_parts)
+    if long_docs:
+        n_pieces = F.create_map(*(F.lit(item) for pair in long_docs.items() for item in pair))
+        piece = F.hash(doc) + F.pmod(spread, n_pieces[doc])
+        part = F.when(doc.isin(*long_docs), n_parts + F.pmod(piece, n_further)).otherwise(part)
+    lines = corpus.withColumn("doc", digest("doc")).withColumn("part", part.cast("int"))
+    return lines.repartitionById(n_parts + n_further, "part")
 
 
 def _count_in_parts(corpus: DataFrame, n_parts: int) -> DataFrame:
@@ -63,22 +86,19 @@ def _count_in_parts(corpus: DataFrame, n_parts: int) -> DataFrame:
     other parts too, so they keep their `value`. A token in lower case needs no row for its spelling.
     """
     long_docs = _long_documents(corpus)
-    piece = F.when(F.col("doc").isNull() | F.col("doc").isin(long_docs), F.spark_partition_id())
-    lines = corpus.withColumn("doc", digest("doc"))
-    dealt = lines.withColumn("part", F.pmod(F.hash("doc", piece), F.lit(n_parts)))
-    spellings = tokenize(dealt.repartitionById(n_parts, "part"), ["part", "doc"])
+    spellings = tokenize(_deal_lines(corpus, long_docs, n_parts), ["part", "doc"])
     as_is = F.col("spelling") == F.col("token")
     facets = F.array("doc", F.when(~as_is, F.col("spelling").cast("binary")))
-    whole = (F.col("facet") == 0) & ~F.col("value").isin(long_docs)
+    whole = (F.col("facet") == 0) & ~F.col("value").isin(*long_docs)
     # Grouping by `part` as well keeps both sums inside the task.
     return (
         fold_case(spellings.withColumn("spelling", F.col("token")))
-        .select("part", "token", as_is.alias("as_is"), F.posexplode(facets).alias("facet", "value"))
+        .select("part", "doc", "token", F.posexplode(facets).alias("facet", "value"))
         .where(F.col("value").isNotNull())
         .groupBy("part", "token", "facet", "value")
-        .agg(F.count("*").alias("n"), F.max("as_is").alias("as_is"))
+        .agg(F.count("doc").alias("n"))
         .groupBy("part", "token", "facet", F.when(~whole, F.col("value")).alias("value"))
-        .agg(F.sum("n").alias("n"), F.count_if(whole).alias("n_whole"), F.max("as_is").alias("as_is"))
+        .agg(F.sum("n").alias("n"), F.count_if(whole).alias("n_whole"))
     )
 
 
@@ -87,18 +107,24 @@ def vocabulary(corpus: DataFrame, n_parts: int | None = None) -> DataFrame:
 
     A task holds the pairs of token and document of one part, so take a part per `PART_BYTES`. The
     default is the session's number of shuffle partitions. The call itself reads the documents' names.
+    A retried task must read its lines in the same order, as it does from files, so `materialize` a
+    corpus that comes out of a shuffle.
     """
-    n_parts = n_parts or int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = n_parts or n_partitions
     is_doc = F.col("facet") == 0
+    n_in_docs, n_in_spellings = F.when(is_doc, F.col("n")), F.when(~is_doc, F.col("n"))
+    # Occurrences that no other spelling accounts for are in lower case.
+    occurs_as_is = total(n_in_docs) > total(n_in_spellings)
     return (
         _count_in_parts(corpus, n_parts)
-        .repartition("token")
+        .repartition(max(n_partitions, n_parts // PARTS_PER_MERGE), "token")
         .groupBy("token", "facet", "value")
-        .agg(F.sum("n").alias("n"), F.sum("n_whole").alias("n_whole"), F.max("as_is").alias("as_is"))
+        .agg(F.sum("n").alias("n"), F.sum("n_whole").alias("n_whole"))
         .groupBy("token")
         .agg(
-            F.sum(F.when(is_doc, F.col("n"))).alias("n"),
+            F.sum(n_in_docs).alias("n"),
             (F.sum("n_whole") + F.count(F.when(is_doc, F.col("value")))).alias("n_docs"),
-            (F.count_if(~is_doc) + F.max("as_is").cast("long")).alias("n_spellings"),
+            (F.count_if(~is_doc) + occurs_as_is.cast("long")).alias("n_spellings"),
         )
     )

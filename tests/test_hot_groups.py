@@ -96,6 +96,28 @@ def test_only_a_long_document_is_counted_in_several_parts(spark, monkeypatch):
     assert n_parts["a"] > 1 and n_parts["b"] == 1
 
 
+@pytest.mark.parametrize("doc", ["dump", None])
+def test_the_lines_of_one_input_split_are_counted_in_many_parts(spark, monkeypatch, doc):
+    monkeypatch.setattr(tokens, "LONG_DOCUMENT_LINES", 50)
+    corpus = frame(spark, [(doc, f"Word{no}") for no in range(400)], CORPUS).repartition(1)
+    spellings = tokens._count_in_parts(corpus, 8).where(F.col("facet") == 1)
+    sizes = Counter(row.part for row in spellings.collect())
+    assert sizes.total() == 400 and max(sizes.values()) < 100
+
+
+def test_a_long_document_does_not_add_to_the_parts_of_the_others(spark, monkeypatch):
+    monkeypatch.setattr(tokens, "LONG_DOCUMENT_LINES", 20)
+    rows = [("dump", "a")] * 60 + [(f"page {no}", "b") for no in range(60)]
+    counts = tokens._count_in_parts(frame(spark, rows, CORPUS), 4).collect()
+    assert len({row.part for row in counts}) == len(counts)
+
+
+def test_lower_case_is_a_spelling_only_where_a_document_has_it(spark):
+    rows = [("page", "Up UP both Both low"), ("page", None), (None, "up Low Low Both Stray")] * 2
+    expected = [("up", 4, 1, 2), ("both", 4, 1, 2), ("low", 2, 1, 2), ("stray", None, 0, 1)]
+    assert_rows(tokens.vocabulary(frame(spark, rows, CORPUS)), expected)
+
+
 @pytest.fixture
 def skewed(spark):
     rng = random.Random(5)

@@ -111,3 +111,9 @@ def test_the_vocabulary_is_counted_in_parts_that_follow_the_input_size(
     scan_stage = plan_of(all_queries()["fold_case"](spark, tables)).rpartition("Exchange ")[2]
     assert "Aggregate" not in scan_stage and "Generate" not in scan_stage
     assert f", {n_parts}), REPARTITION_BY_NUM" in scan_stage
+
+
+@pytest.mark.parametrize("n_tasks", [10, 40])
+def test_more_parts_of_a_vocabulary_are_added_up_by_more_tasks(lines, plan_of, n_tasks):
+    plan = plan_of(tokens.vocabulary(lines, n_tasks * tokens.PARTS_PER_MERGE))
+    assert re.search(rf"hashpartitioning\(token#\d+, {n_tasks}\)", plan)
