Shuffle saved counts once in rerank_saved_runs

Symptom: rerank_saved_runs wrote 53 MB of shuffle and read 54 MB for 4 MB of saved counts and profiles.
Evidence: Each count crossed two shuffles with its document's name, one to drop repeats by keyword and one to build the profile; those made 40 of the 53 MB.
Fix: distinct_counts groups by run and document, merges repeats before the shuffle and keeps each keyword's largest count after it, so building the profile reuses that partitioning.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 537 s, shuffle 0.64 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 35 MB; at 6 GB of input CPU 1731 -> 1352 s, shuffle 3.80 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 38 MB; with hot keys, at 1 GB of input CPU 550 -> 528 s, shuffle 0.64 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 35 MB.

@@ -1,6 +1,6 @@
 """Comparing and combining the saved results of many runs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keytally.operators.joins import with_group_totals
@@ -9,8 +9,18 @@ from keytally.operators.ranking import keyword_profile
 
 
 def distinct_counts(counts: DataFrame) -> DataFrame:
-    """One row per `(run_id, doc, keyword)`; a key that was saved twice keeps its largest `n`."""
-    return counts.groupBy("run_id", "doc", "keyword").agg(F.max("n").alias("n"))
+    """One row per `(run_id, doc, keyword)`; a key that was saved twice keeps its largest `n`.
+
+    A document's counts are shuffled together, without repeats and with its name only once. Grouping
+    the result by run and document then needs no second shuffle.
+    """
+
+    def is_largest(entry: Column, at: Column) -> Column:
+        return (at == 0) | ~entry["keyword"].eqNullSafe(F.get("falling", at - 1)["keyword"])
+
+    falling = F.sort_array(F.collect_set(F.struct("keyword", "n")), asc=False)
+    docs = counts.groupBy("run_id", "doc").agg(falling.alias("falling"))
+    return docs.select("run_id", "doc", F.inline_outer(F.filter("falling", is_largest)))
 
 
 def run_diff(counts: DataFrame) -> DataFrame:

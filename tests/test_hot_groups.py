@@ -118,6 +118,17 @@ def test_lower_case_is_a_spelling_only_where_a_document_has_it(spark):
     assert_rows(tokens.vocabulary(frame(spark, rows, CORPUS)), expected)
 
 
+def test_distinct_counts_equal_a_plain_maximum(spark):
+    rng = random.Random(6)
+    choices = [(1, 2, None), ("dump", "dump", "", None), ("a", "B", "é", "", None), (0, 9, 10, None)]
+    rows = [tuple(map(rng.choice, choices)) for _ in range(150)] * 2
+    rows += [(3, "no keyword", None, 4), (3, "no count", "a", None), (3, "neither", None, None)]
+    counts = frame(spark, rows, "run_id bigint, doc string, keyword string, n bigint").repartition(5)
+    expected = counts.groupBy("run_id", "doc", "keyword").agg(F.max("n")).collect()
+    assert_rows(history.distinct_counts(counts), expected)
+    assert_rows(history.distinct_counts(counts.limit(0)), [])
+
+
 @pytest.fixture
 def skewed(spark):
     rng = random.Random(5)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from keytally import DEFAULT_KEYWORDS, dominant_report, keyword_counts, ranking_report
-from keytally.operators import counting, ranking, tokens
+from keytally.operators import counting, history, ranking, tokens
 from keytally.queries.catalog import all_queries
+from keytally.sources import saved
 from keytally.sources.storage import input_size
 from keytally.sources.tables import read_table
 
@@ -49,6 +50,13 @@ def test_steps_after_the_count_reuse_its_partitioning(lines, plan_of):
     assert shuffles(plan_of(ranking.dominant_keyword(counts))) == 1
 
 
+def test_saved_counts_become_profiles_in_one_shuffle_without_their_repeats(spark, tables, plan_of):
+    counts = saved.scan_counts(read_table(spark, tables, "saved_counts")).valid
+    plan = plan_of(ranking.keyword_profile(history.distinct_counts(counts), ["run_id", "doc"]))
+    assert shuffles(plan) == 1
+    assert "partial_collect_set" in plan.partition("Exchange ")[2]
+
+
 def test_a_filter_on_documents_reaches_the_scan(lines, plan_of):
     plan = plan_of(keyword_counts(lines, DEFAULT_KEYWORDS).where(F.col("doc") == "x"))
     assert "EqualTo(doc,x)" in plan
