Gather each profile once in rerank_saved_runs

Symptom: With a single shuffle, the tasks that build profiles in rerank_saved_runs held more memory than with two.
Evidence: They unpacked each document and grouped it again, which filled a second sort buffer beside the first.
Fix: keyword_profile gathers the counts without repeats, and distinct_counts now takes profiles and keeps each keyword's largest count in place. The notes record the figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 602 -> 537 s, shuffle 0.64 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 35 MB; at 6 GB of input CPU 1731 -> 1352 s, shuffle 3.80 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.24 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 336 -> 38 MB; with hot keys, at 1 GB of input CPU 550 -> 528 s, shuffle 0.64 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 84 -> 35 MB.

@@ -8,19 +8,14 @@ from keytally.operators.ordering import with_previous
 from keytally.operators.ranking import keyword_profile
 
 
-def distinct_counts(counts: DataFrame) -> DataFrame:
-    """One row per `(run_id, doc, keyword)`; a key that was saved twice keeps its largest `n`.
-
-    A document's counts are shuffled together, without repeats and with its name only once. Grouping
-    the result by run and document then needs no second shuffle.
-    """
+def distinct_counts(profiles: DataFrame) -> DataFrame:
+    """Leave one entry per keyword in each `profile`; one that was saved twice keeps its largest `n`."""
 
     def is_largest(entry: Column, at: Column) -> Column:
-        return (at == 0) | ~entry["keyword"].eqNullSafe(F.get("falling", at - 1)["keyword"])
+        following = F.get("profile", at + 1)
+        return following.isNull() | ~entry["keyword"].eqNullSafe(following["keyword"])
 
-    falling = F.sort_array(F.collect_set(F.struct("keyword", "n")), asc=False)
-    docs = counts.groupBy("run_id", "doc").agg(falling.alias("falling"))
-    return docs.select("run_id", "doc", F.inline_outer(F.filter("falling", is_largest)))
+    return profiles.withColumn("profile", F.filter("profile", is_largest))
 
 
 def run_diff(counts: DataFrame) -> DataFrame:
@@ -28,7 +23,7 @@ def run_diff(counts: DataFrame) -> DataFrame:
 
     A keyword that one of the two runs lacks counts as 0 there.
     """
-    runs = keyword_profile(distinct_counts(counts), ["doc", "run_id"])
+    runs = distinct_counts(keyword_profile(counts, ["doc", "run_id"], drop_repeats=True))
     pairs = with_previous(runs, "doc", ["run_id"], F.struct("run_id", "profile"))
     sides = F.map_zip_with(
         F.map_from_entries("previous.profile"),

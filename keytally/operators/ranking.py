@@ -17,9 +17,12 @@ def rekey_by_doc(counts: DataFrame) -> DataFrame:
     return counts.select("doc", entry_text("keyword", "n").alias("entry"))
 
 
-def keyword_profile(counts: DataFrame, by: Sequence[str] = ("doc",)) -> DataFrame:
-    """Gather each document's counts into `(doc, profile)`."""
-    profile = F.sort_array(F.collect_list(F.struct("keyword", "n")))
+def keyword_profile(
+    counts: DataFrame, by: Sequence[str] = ("doc",), drop_repeats: bool = False
+) -> DataFrame:
+    """Gather each document's counts into `(doc, profile)`; `drop_repeats` takes equal rows once."""
+    gather = F.collect_set if drop_repeats else F.collect_list
+    profile = F.sort_array(gather(F.struct("keyword", "n")))
     return counts.groupBy(*by).agg(profile.alias("profile"))
 
 

@@ -96,7 +96,7 @@ def _rank_documents(
     counts: DataFrame, rejected: DataFrame, output: str, order: Order, ties: Ties
 ) -> DataFrame:
     validate_ranking(order, ties)
-    profiles = ranking.keyword_profile(history.distinct_counts(counts), _RUN_AND_DOC)
+    profiles = history.distinct_counts(ranking.keyword_profile(counts, _RUN_AND_DOC, drop_repeats=True))
     landed = _land(profiles, rejected, output)
     report = ranking.signature_histogram(ranking.rank_signature(landed.table, order, ties), _RUN)
     _finish(

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from keytally.operators import components, history, joins, ordering, positions, tokens
+from keytally.operators import components, history, joins, ordering, positions, ranking, tokens
 from tests import brute_force
 from tests.helpers import CORPUS, LINES, assert_rows, frame
 
@@ -125,8 +125,10 @@ def test_distinct_counts_equal_a_plain_maximum(spark):
     rows += [(3, "no keyword", None, 4), (3, "no count", "a", None), (3, "neither", None, None)]
     counts = frame(spark, rows, "run_id bigint, doc string, keyword string, n bigint").repartition(5)
     expected = counts.groupBy("run_id", "doc", "keyword").agg(F.max("n")).collect()
-    assert_rows(history.distinct_counts(counts), expected)
-    assert_rows(history.distinct_counts(counts.limit(0)), [])
+    for given, wanted in ((counts, expected), (counts.limit(0), [])):
+        profiles = ranking.keyword_profile(given, ["run_id", "doc"], drop_repeats=True)
+        largest = history.distinct_counts(profiles)
+        assert_rows(largest.select("run_id", "doc", F.inline("profile")), wanted)
 
 
 @pytest.fixture

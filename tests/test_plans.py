@@ -52,8 +52,9 @@ def test_steps_after_the_count_reuse_its_partitioning(lines, plan_of):
 
 def test_saved_counts_become_profiles_in_one_shuffle_without_their_repeats(spark, tables, plan_of):
     counts = saved.scan_counts(read_table(spark, tables, "saved_counts")).valid
-    plan = plan_of(ranking.keyword_profile(history.distinct_counts(counts), ["run_id", "doc"]))
-    assert shuffles(plan) == 1
+    profiles = ranking.keyword_profile(counts, ["run_id", "doc"], drop_repeats=True)
+    plan = plan_of(history.distinct_counts(profiles))
+    assert shuffles(plan) == 1 and plan.count("Aggregate(") == 2
     assert "partial_collect_set" in plan.partition("Exchange ")[2]
 
 
